@@ -15,6 +15,9 @@ MATCH_KEY = ["key_hash", *SERVICE_KEY]
 # Of two reports on one service, the later one in this order counts. Arrival time plays no part.
 REPORT_ORDER = ["file_date", "line_id"]
 
+# A staged report may name any client number; only the delivered files limit its size.
+_CHECKED_FIELDS = [field for field in DELTA_LAYOUT if field.name != "cod_cliente"]
+
 
 def match_key() -> dict[str, Column]:
     """The columns of ``MATCH_KEY`` as expressions over a stored service key."""
@@ -30,12 +33,12 @@ def match_key() -> dict[str, Column]:
 def is_valid() -> Column:
     """Whether a report has a whole key and fits the declared layout of the feed. Never null."""
     valid = F.lit(True)
-    for field in DELTA_LAYOUT:
+    for name in SERVICE_KEY:
+        valid &= F.col(name).isNotNull()
+    for field in _CHECKED_FIELDS:
         value = F.col(field.name)
-        if field.name in SERVICE_KEY:
-            valid &= value.isNotNull() & field.fits(value)
-        else:
-            valid &= value.isNull() | field.fits(value)
+        fits = field.fits(value)
+        valid &= fits if field.name in SERVICE_KEY else value.isNull() | fits
     return valid
 
 
@@ -43,7 +46,7 @@ def with_verdict(delta: DataFrame) -> DataFrame:
     """Add ``verdict`` (null_key, out_of_range, too_long or valid) and the first ``bad_column``."""
     faults = [("null_key", name, F.col(name).isNull()) for name in SERVICE_KEY]
     for verdict, kind in (("out_of_range", Number), ("too_long", Text)):
-        fields = (field for field in DELTA_LAYOUT if isinstance(field, kind))
+        fields = (field for field in _CHECKED_FIELDS if isinstance(field, kind))
         faults += [(verdict, field.name, ~field.fits(F.col(field.name))) for field in fields]
     return delta.withColumns(
         {
