@@ -30,6 +30,8 @@ class LayeredTable:
         """Add a layer. An update whose ``number`` is already published is a replay: skipped."""
         published = self.store.numbers()
         if number in published:
+            # A stateful stream commits its state only as the rows of a batch are consumed.
+            changes.write.format("noop").mode("append").save()
             return
         with self.store.new_version(number) as version:
             rows = changes.withColumn(LAYER, F.lit(version.number).cast("bigint"))

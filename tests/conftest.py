@@ -10,9 +10,15 @@ from pyspark.sql import SparkSession
 
 from linekeeper.operators.running import HOT_GROUP_SETTING
 from linekeeper.session import build_session
+from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--sample", default="sf0.01", help="subfolder of TEST_DATA_DIR to check on")
+    parser.addoption("--seed", default=1, type=int, help="seed of the awkward tables")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -44,6 +50,27 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(spark, samples, pytestconfig, tmp_path_factory) -> dict[str, str]:
+    """The sets of tables that every job is checked on."""
+    awkward = awkward_tables(pytestconfig.getoption("seed"))
+    return {
+        "sample": str(samples / pytestconfig.getoption("sample")),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def dataset(request: pytest.FixtureRequest) -> str:
+    return request.param
+
+
+@pytest.fixture
+def data_dir(dataset: str, folders: dict[str, str]) -> str:
+    return folders[dataset]
+
+
 @pytest.fixture
 def tables(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
     """Writes the given rows as input tables into a new folder, and returns that folder."""
