@@ -11,20 +11,24 @@ from typing import get_args
 from linekeeper.jobs import JOBS
 from linekeeper.rules import RefreshRules
 from linekeeper.session import build_session
-from linekeeper.sources.deliveries import read_delivery_folder
+from linekeeper.sources.deliveries import read_delivery_folder, read_delta_file
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print the first rows of its result or save all of them."""
     options = vars(build_parser().parse_args(arguments))
     job, locations = JOBS[options.pop("job")], options.pop("data_dir")
-    delivery_dir, result_dir = options.pop("delivery_dir"), options.pop("result_dir")
+    delivery_dir, delta_file = options.pop("delivery_dir"), options.pop("delta_file")
+    result_dir = options.pop("result_dir")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("linekeeper").setLevel(logging.INFO)
     spark = build_session()
     if delivery_dir:
         locations.insert(0, {"partner_files": read_delivery_folder(spark, delivery_dir)})
+    if delta_file:
+        delta = read_delta_file(spark, delta_file, date.today())
+        locations.insert(0, {"master_servicio_delta": delta})
     result = job(spark, locations, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -42,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="folder of input tables or a job's output folder; may be repeated, the first wins",
     )
     common.add_argument("--delivery-dir", help="folder of raw files to use as partner_files")
+    common.add_argument("--delta-file", help="today's plain delta file, to use as the staged delta")
     common.add_argument("--result-dir", help="new folder in which to save the result as Parquet")
 
     parser = argparse.ArgumentParser(prog="linekeeper")
@@ -53,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         _, _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
+            if parameter.name == "run_date":
+                parameter = parameter.replace(default=date.today())
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_converter(parameter),

@@ -8,6 +8,7 @@ from linekeeper.plans import (
     deliveries,
     estimates,
     feed_checks,
+    load_summary,
     loading,
     matching,
     phone_book,
@@ -18,7 +19,7 @@ from linekeeper.plans import (
     service_master,
     status_history,
 )
-from linekeeper.streaming import actions, feed, files
+from linekeeper.streaming import actions, feed, files, live_refresh
 
 JOBS = {
     job.__name__: job
@@ -34,6 +35,7 @@ JOBS = {
         matching.phone_candidates_excluding,
         matching.phone_status_cascade,
         matching.apply_single_pass,
+        matching.conflicting_service_phones,
         matching.candidate_funnel,
         matching.unmatched_phone_reasons,
         phone_book.missing_debtor_phones,
@@ -62,6 +64,7 @@ JOBS = {
         loading.stage_daily_files,
         loading.daily_load,
         loading.feed_gaps,
+        loading.silent_load_failures,
         resumable_load.resume_daily_load,
         resumable_load.daily_load_restart,
         deliveries.route_partner_files,
@@ -73,9 +76,10 @@ JOBS = {
         run_log.notification_recipients,
         run_log.file_arrival_times,
         run_log.stage_durations,
-        run_log.load_audit,
         run_log.append_failure_log,
         run_log.run_outages,
+        load_summary.load_audit,
+        load_summary.load_summary_outbox,
         reports.export_daily_report,
         reports.export_report_backfill,
         reports.compose_report_lines,
@@ -97,7 +101,7 @@ JOBS = {
         next_status.next_status_model,
         load_duration.load_duration_model,
         segments.debtor_segments,
-        feed.stream_delta_refresh,
+        live_refresh.stream_delta_refresh,
         feed.stream_latest_status,
         feed.stream_delta_dedup,
         feed.stream_delta_hourly_counts,

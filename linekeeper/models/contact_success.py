@@ -24,6 +24,7 @@ from linekeeper.sources.versions import Draft, Store, Version
 KIND_PRIOR, HOUR_PRIOR, RECORD_PRIOR = 5, 300, 10
 
 _FEATURES = 3
+_LOOKUP_KEYS = {"kind_rates": "kind", "hour_lifts": "hour", "record_history": "id_detalle"}
 
 
 def contact_success_model(
@@ -49,11 +50,10 @@ def contact_success_model(
 def describe_attempts(actions: DataFrame, records: DataFrame) -> DataFrame:
     """One row per action, with its ``hour`` and the ``kind`` (type and state) of record used."""
     attempts = actions.select("id_gestion", "id_detalle", "recorded_at", "contacto").distinct()
-    codes = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("tipo_detalle", "tipo_estado"))
     return join_split(attempts, records, ["id_detalle"], "left").select(
         *attempts.columns,
         F.hour("recorded_at").alias("hour"),
-        F.concat_ws("/", *codes).alias("kind"),
+        F.format_string("%s/%s", "tipo_detalle", "tipo_estado").alias("kind"),
     )
 
 
@@ -87,7 +87,7 @@ def _train(attempts: DataFrame, model: Draft) -> None:
 
     # An attempt is left out of its own record's history, or the history would give the label away.
     features = _features(F.col("record_surplus") - surplus, F.col("record_attempts") - 1)
-    examples = _with_history(attempts, model).select(label.alias("label"), features.alias("features"))
+    examples = _with_history(attempts, model).select(label, features).toDF("label", "features")
     # One neutral example of each outcome keeps the fit defined when the history is thin.
     neutral = attempts.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double"), array_to_vector(F.array_repeat(F.lit(0.0), _FEATURES))
@@ -97,19 +97,13 @@ def _train(attempts: DataFrame, model: Draft) -> None:
 
 
 def _with_history(attempts: DataFrame, model: Version) -> DataFrame:
-    for table, key in {
-        "kind_rates": "kind",
-        "hour_lifts": "hour",
-        "record_history": "id_detalle",
-    }.items():
+    for table, key in _LOOKUP_KEYS.items():
         attempts = join_split(attempts, model.read(table), [key], "left")
     overall = model.read("overall_rate").scalar()
     return attempts.withColumn("kind_rate", F.coalesce("kind_rate", overall))
 
 
 def _features(record_surplus: Column, record_attempts: Column) -> Column:
-    rate, none = F.col("kind_rate"), F.lit(0.0)
-    record_lift = record_surplus / (record_attempts + RECORD_PRIOR)
-    return array_to_vector(
-        F.array(F.log(rate / (1 - rate)), F.coalesce("hour_lift", none), F.coalesce(record_lift, none))
-    )
+    kind_odds = F.log(F.col("kind_rate") / (1 - F.col("kind_rate")))
+    lifts = F.col("hour_lift"), record_surplus / (record_attempts + RECORD_PRIOR)
+    return array_to_vector(F.array(kind_odds, *map(F.zeroifnull, lifts)))

@@ -84,15 +84,16 @@ def _status_rates(tables: Tables, first_day: date | None, last_day: date | None)
         )
     )
     steps = F.greatest("steps", F.lit(1))
+
+    def with_rate(way_out: Column) -> Column:
+        return way_out.withField("rate", way_out["moves"] / steps).dropFields("moves")
+
     return totals.select(
         "cod_estado",
         "services",
         "is_entered",
         (1 - F.col("departures") / steps).alias("stay_rate"),
-        F.transform(
-            "exits",
-            lambda out: F.struct(out["to_estado"].alias("to_estado"), (out["moves"] / steps).alias("rate")),
-        ).alias("exits"),
+        F.transform("exits", with_rate).alias("exits"),
     )
 
 
@@ -115,5 +116,8 @@ def _project(entered: DataFrame, inflows: DataFrame, horizon: int) -> pa.Table:
     counts, rows = np.array([status.services for status in statuses], dtype=float), []
     for days_ahead in range(1, horizon + 1):
         counts = counts @ rates + added[days_ahead]
-        rows += [(days_ahead, code, counts[at]) for code, at in index.items()]
-    return pa.Table.from_pylist([dict(zip(_SCHEMA.names, row, strict=True)) for row in rows], _SCHEMA)
+        rows += [
+            {"days_ahead": days_ahead, "cod_estado": code, "expected_services": counts[at]}
+            for code, at in index.items()
+        ]
+    return pa.Table.from_pylist(rows, _SCHEMA)

@@ -1,7 +1,7 @@
 """From services to the (person, phone) pairs that the passes push to debtors' records.
 
-The chain is walked once for all passes. Every table but the client list only filters, so repeated
-accounts, clients and debtors never multiply a service.
+The chain is walked once for all passes. Debtors, clients and accounts are first reduced to who owns
+which account, so the services, the largest table, are joined once and never multiplied by repeats.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,31 +36,50 @@ def hits_column(pass_no: int) -> str:
     return f"hits_{pass_no}"
 
 
+def all_hits(rules: RefreshRules) -> Column:
+    """The counts of :func:`count_hits` added up over the passes."""
+    return sum(F.col(hits_column(pass_no)) for pass_no in rules.numbered)
+
+
+def with_service_number(services: DataFrame) -> DataFrame:
+    """The services that have a phone, with the number they are matched by as ``phone``."""
+    return services.where(F.col("telefono").isNotNull()).withColumn(
+        "phone", service_number("telefono")
+    )
+
+
+def client_owners(clients: DataFrame) -> DataFrame:
+    """Each client once for each ``cod_luna`` that it stands for."""
+    return clients.where(F.col("cod_luna").isNotNull()).distinct()
+
+
 def with_owners(services: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per service that has a ``phone`` and per ``cod_luna`` that its client has."""
-    owners = clients.dropna(subset="cod_luna").distinct()
-    phones = services.dropna(subset="telefono").withColumn("phone", service_number("telefono"))
-    return join_split(phones, owners, CLIENT_KEY)
+    return join_split(with_service_number(services), client_owners(clients), CLIENT_KEY)
 
 
-def debtor_clients(tables: Tables, rules: RefreshRules) -> DataFrame:
-    """The client rows whose person is an eligible debtor."""
-    return keep_matching(tables.clients, tables.debtors.where(is_eligible(rules)), ["cod_luna"])
+def debtor_accounts(tables: Tables, rules: RefreshRules) -> DataFrame:
+    """Each account of a listed system, once for each owner who is an eligible debtor."""
+    clients = client_owners(tables.clients.where(is_listed(tables.systems, "cod_sistema")))
+    owing = keep_matching(clients, tables.debtors.where(is_eligible(rules)), ["cod_luna"])
+    return join_split(trim_account(tables.accounts).distinct(), owing, CLIENT_KEY)
 
 
-def counting_services(services: DataFrame, tables: Tables, rules: RefreshRules) -> DataFrame:
+def counting_services(
+    services: DataFrame, tables: Tables, rules: RefreshRules, accounts: DataFrame | None = None
+) -> DataFrame:
     """The services that some pass reacts to, once for each person they count for.
 
     A service counts if it has a phone, its system, status and account are on record, and its client
-    stands for a person who is an eligible debtor.
+    stands for a person who is an eligible debtor. ``accounts`` are the :func:`debtor_accounts`,
+    for a caller that already has them.
     """
-    listed = services.where(
-        F.col("cod_estado").isin(rules.statuses)
-        & is_listed(tables.statuses, "cod_estado")
-        & is_listed(tables.systems, "cod_sistema")
+    if accounts is None:
+        accounts = debtor_accounts(tables, rules)
+    listed = with_service_number(services).where(
+        F.col("cod_estado").isin(rules.statuses) & is_listed(tables.statuses, "cod_estado")
     )
-    on_account = keep_matching(trim_account(listed), trim_account(tables.accounts), ACCOUNT_KEY)
-    return with_owners(on_account, debtor_clients(tables, rules))
+    return join_split(trim_account(listed), accounts, ACCOUNT_KEY)
 
 
 def count_hits(counting: DataFrame, rules: RefreshRules, *aggregates: Column) -> DataFrame:

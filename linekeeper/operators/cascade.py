@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.phones import record_number
-from linekeeper.operators.candidates import PAIR, hits_column, pair_hits
+from linekeeper.operators.candidates import PAIR, hits_column
 from linekeeper.operators.joins import join_split
 from linekeeper.rules import PHONE_RECORD_TYPE, PhonePass, RefreshRules
-from linekeeper.sources.tables import Tables
 
 
 def is_phone_record() -> Column:
@@ -46,6 +45,11 @@ def is_hit(pass_no: int) -> Column:
     return F.coalesce(F.col(hits_column(pass_no)) > 0, F.lit(False))
 
 
+def hit_groups(rules: RefreshRules) -> Column:
+    """One character per pass, in order: 1 if it hits, else 0."""
+    return F.concat(*(F.when(is_hit(pass_no), "1").otherwise("0") for pass_no in rules.numbered))
+
+
 def apply_pass(state: Column, hit: Column, rule: PhonePass) -> Column:
     """The state after one pass. A null state never changes."""
     may_change = ~state.isin(rule.new_state, *rule.protected_states)
@@ -62,12 +66,12 @@ def cascade_states(
     return states
 
 
-def refreshed_records(services: DataFrame, tables: Tables, rules: RefreshRules) -> DataFrame:
-    """All contact records, with the states that the passes give them for these services."""
-    hits = pair_hits(services, tables, rules)
-    records = with_hits(with_number(tables.records), tables.debtors, hits)
-    final = cascade_states(rules)[-1]
-    return records.withColumn("tipo_estado", final).select(tables.records.columns)
+def refreshed_records(
+    records: DataFrame, debtors: DataFrame, hits: DataFrame, rules: RefreshRules
+) -> DataFrame:
+    """The contact records, with the states that the passes leave them in."""
+    matched = with_hits(with_number(records), debtors, hits)
+    return matched.withColumn("tipo_estado", cascade_states(rules)[-1]).select(records.columns)
 
 
 def with_old_state(refreshed: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linekeeper.functions.phones import SHORTEST_REAL_NUMBER
 from linekeeper.functions.values import total
-from linekeeper.operators.candidates import trim_account
+from linekeeper.operators.candidates import client_owners, trim_account
 from linekeeper.operators.cascade import phone_records
 from linekeeper.operators.graph import connected_components
 from linekeeper.operators.joins import join_split
@@ -34,7 +34,7 @@ def portfolios(tables: Tables) -> DataFrame:
         F.count_if(~F.col("is_account")).alias("n_services"),
     )
     per_person = (
-        join_split(tables.clients.dropna(subset="cod_luna").distinct(), per_client, CLIENT_KEY)
+        join_split(client_owners(tables.clients), per_client, CLIENT_KEY)
         .groupBy("cod_luna")
         .agg(total("n_accounts").alias("n_accounts"), total("n_services").alias("n_services"))
     )

@@ -35,11 +35,8 @@ def judged_lines(files: DataFrame) -> DataFrame:
     )
     key = ["file_id", *SERVICE_KEY]
     repeated = materialise(ok_lines(lines).groupBy(*key).count().where(F.col("count") > 1))
-    return (
-        join_split(lines, repeated, key, "left")
-        .withColumn("verdict", F.when(F.col("count") > 1, "duplicate_key").otherwise(F.col("verdict")))
-        .drop("count")
-    )
+    final = F.when(F.col("count") > 1, "duplicate_key").otherwise(F.col("verdict"))
+    return join_split(lines, repeated, key, "left").withColumn("verdict", final).drop("count")
 
 
 def ok_lines(lines: DataFrame) -> DataFrame:

@@ -59,9 +59,10 @@ def nearest_sources(
     pending = _with_distances(edges, known)
     found = []
     for step in count(1):
+        # The full sort makes the blocks the same if a lost task has to be run again.
         claims = (
             pending.hint("rebalance", "component")
-            .sortWithinPartitions("component")
+            .sortWithinPartitions("component", "right", "left")
             .mapInArrow(partial(local_distances, block_edges=block_edges), schema)
         )
         claim = F.struct("distance", "source")

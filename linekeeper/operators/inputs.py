@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linekeeper.functions.paths import DATE_PATTERN, dated_name, join_path
+from linekeeper.functions.paths import DATE_PATTERN, dated_name, join_path, without_suffix
 from linekeeper.functions.times import is_after_day
 from linekeeper.functions.values import list_items
 from linekeeper.operators.joins import join_split
@@ -16,6 +16,11 @@ RUN_ORDER = ["run_date", "started_at", "run_id"]
 VERSION_ORDER = ["mtime", "file_id"]
 
 
+def delivery_folder() -> Column:
+    """The folder that a run fetches from, the same with and without a closing slash."""
+    return without_suffix("remote_dir", "/")
+
+
 def expected_files(runs: DataFrame, date_pattern: str = DATE_PATTERN) -> DataFrame:
     """One row per run and listed template: the run's columns, ``file_no``, ``file_name`` and
     ``remote_path``.
@@ -69,7 +74,7 @@ def picked_versions(runs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def mark_downloads(picks: DataFrame) -> DataFrame:
-    """Add ``downloaded``: false where an earlier run already took a copy that is at least as new."""
+    """Add ``downloaded``: false where an earlier run already took a copy at least as new."""
     # A run may list a path twice; it is one fetch, and must not count as its own predecessor.
     fetches = picks.groupBy(*(name for name in picks.columns if name != "file_no")).agg(
         F.collect_list("file_no").alias("file_no")

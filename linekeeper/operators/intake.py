@@ -12,6 +12,7 @@ from linekeeper.operators.delta_files import DELTA_FIELDS, bad_lines, judged_lin
 from linekeeper.operators.inputs import RUN_ORDER, picked_versions
 from linekeeper.operators.joins import join_split, keep_matching
 from linekeeper.operators.latest import latest_by
+from linekeeper.session import side_by_side
 from linekeeper.sources.deliveries import payload_sizes
 from linekeeper.sources.scratch import materialise
 
@@ -59,12 +60,13 @@ class Intake:
     def outcomes(self) -> DataFrame:
         """For every run, whether it loads or why not, and how many lines it stages and skips."""
         verdict = F.col("verdict")
-        per_file = self.lines.groupBy("file_id").agg(
+        lines, sizes = side_by_side(self._runs.sparkSession, lambda: self.lines, lambda: self.sizes)
+        per_file = lines.groupBy("file_id").agg(
             F.count_if(verdict == "ok").alias("n_ok"),
             F.count_if(verdict == "malformed").alias("n_malformed"),
             F.bool_or(verdict.isin("null_key", "duplicate_key")).alias("bad_key"),
         )
-        files = self.sizes.join(per_file, "file_id", "left")
+        files = sizes.join(per_file, "file_id", "left")
         per_run = (
             join_split(_once_per_run(self.picks), files, ["file_id"])
             .groupBy("run_id")
@@ -149,7 +151,7 @@ class Intake:
             unusable, "file_id", "left_semi"
         )
         entries = other_archives.select(
-            "file_id", F.lit(0).cast("bigint").alias("line_no"), F.lit("unreadable").alias("verdict")
+            "file_id", F.lit(0).alias("line_no"), F.lit("unreadable").alias("verdict")
         )
         return bad_lines(self.lines).unionByName(entries, allowMissingColumns=True)
 

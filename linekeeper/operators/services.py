@@ -53,14 +53,11 @@ def merge_newer_statuses(services: DataFrame, reports: DataFrame) -> DataFrame:
     newer = F.coalesce(
         F.col("reported_as_of") > F.col("status_as_of"), F.col("reported_as_of").isNotNull()
     )
+    status = F.when(newer, F.col("reported_estado")).otherwise(F.col("cod_estado"))
+    as_of = F.greatest("status_as_of", "reported_as_of")
     return (
         join_reports(services, reports, "left")
-        .withColumns(
-            {
-                "cod_estado": F.when(newer, F.col("reported_estado")).otherwise(F.col("cod_estado")),
-                "status_as_of": F.greatest("status_as_of", "reported_as_of"),
-            }
-        )
+        .withColumns({"cod_estado": status, "status_as_of": as_of})
         .drop("reported_estado", "reported_as_of")
     )
 
@@ -98,7 +95,7 @@ def status_moves(services: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def status_flows(moves: DataFrame) -> DataFrame:
-    """Each move as two rows: ``flow`` -1 in the ``cod_estado`` it left, +1 in the one it entered."""
+    """Each move as two rows: ``flow`` -1 in the ``cod_estado`` left, +1 in the one entered."""
     sides = F.array(
         F.struct(F.col("from_estado").alias("cod_estado"), F.lit(-1).alias("flow")),
         F.struct(F.col("to_estado").alias("cod_estado"), F.lit(1).alias("flow")),

@@ -1,15 +1,17 @@
 """Jobs over the seven base tables as a whole."""
 
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linekeeper.functions.values import any_null, total
 from linekeeper.operators.candidates import trim_account
+from linekeeper.session import side_by_side
 from linekeeper.sources.schemas import ACCOUNT_KEY, BASE_TABLES, CLIENT_KEY, SERVICE_KEY
 from linekeeper.sources.tables import DataDir, Tables
-from linekeeper.sources.versions import Draft, Store, side_by_side
+from linekeeper.sources.versions import Draft, Store
 
 # Keys that the refresh relies on: a repeat would multiply records or services in its joins.
 UNIQUE_KEYS = {"moroso": ["moroso"], "master_servicio": SERVICE_KEY}
@@ -45,7 +47,8 @@ def snapshot_base_tables(
         profiles = side_by_side(
             spark, *(partial(_copy_checked, version, name, tables) for name in BASE_TABLES)
         )
-        return version.write("control_totals", reduce(DataFrame.union, profiles))
+        totals = spark.tvf.inline(F.array(*chain.from_iterable(profiles)))
+        return version.write("control_totals", totals)
 
 
 def referential_integrity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -60,17 +63,34 @@ def referential_integrity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _copy_checked(version: Draft, name: str, tables: Tables) -> DataFrame:
-    """Copy one table, check the copy, and return its profile."""
-    source, while_writing = tables.read(name), Observation()
-    copy = version.write(name, source.observe(while_writing, *_fingerprint(source)))
-    if copy.agg(*_fingerprint(copy)).first().asDict() != while_writing.get:
-        raise SnapshotError(f"The copy of {name} differs from its source.")
-    if key := UNIQUE_KEYS.get(name):
-        repeated = copy.groupBy(*key).count().where(F.col("count") > 1).first()
-        if repeated:
-            raise SnapshotError(f"{name} holds a key more than once: {repeated.asDict()}")
-    return _profile(copy).select(F.lit(name).alias("table_name"), "*")
+def _copy_checked(version: Draft, table: str, tables: Tables) -> list[Column]:
+    """Copy one table and check the copy in one pass. Returns the totals of each column."""
+    source, while_writing = tables.read(table), Observation()
+    copy = version.write(table, source.observe(while_writing, *_fingerprint(source)))
+    figures = [
+        F.struct(*_fingerprint(copy)).alias("fingerprint"),
+        F.array(*map(F.count, copy.columns)).alias("filled"),
+        F.array(*map(F.count_distinct, copy.columns)).alias("distinct"),
+    ]
+    if key := UNIQUE_KEYS.get(table):
+        figures.append(F.count_distinct(*key).alias("n_keys"))
+    found = copy.agg(*figures).first()
+
+    n_rows = found.fingerprint.n_rows
+    if found.fingerprint.asDict() != while_writing.get:
+        raise SnapshotError(f"The copy of {table} differs from its source.")
+    if key and found.n_keys != n_rows:
+        raise SnapshotError(f"{table} lacks a key or holds one more than once: {', '.join(key)}")
+    return [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(n_rows).cast("bigint").alias("n_rows"),
+            F.lit(n_rows - filled).cast("bigint").alias("n_null"),
+            F.lit(distinct).cast("bigint").alias("n_distinct"),
+        )
+        for column, filled, distinct in zip(copy.columns, found.filled, found.distinct, strict=True)
+    ]
 
 
 def _fingerprint(table: DataFrame) -> list[Column]:
@@ -79,27 +99,10 @@ def _fingerprint(table: DataFrame) -> list[Column]:
     return [F.count("*").alias("n_rows"), checksum.alias("checksum")]
 
 
-def _profile(table: DataFrame) -> DataFrame:
-    cells = table.select(*(F.col(name).cast("string") for name in table.columns)).unpivot(
-        [], table.columns, "column_name", "value"
-    )
-    even_if_empty = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("column_name")
-    return (
-        cells.groupBy("column_name", "value")
-        .count()
-        .unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            total("count").alias("n_rows"),
-            total("count", F.col("value").isNull()).alias("n_null"),
-            F.count("value").alias("n_distinct"),
-        )
-    )
-
-
 def _broken_links(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
     """Both sides are counted per key in one aggregation, which leaves no hot key to join."""
-    sides = child.select(*key, F.lit(True).alias("is_child")).union(parent.select(*key, F.lit(False)))
+    children = child.select(*key, F.lit(True).alias("is_child"))
+    sides = children.union(parent.select(*key, F.lit(False)))
     if "cod_cuenta" in key:
         sides = trim_account(sides)
     orphaned = ~any_null(key) & F.col("no_parent")

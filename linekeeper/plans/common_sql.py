@@ -15,7 +15,8 @@ IS_VALID = """coalesce(
 
 REPORTS = f"""
 valid AS (
-    SELECT * REPLACE (rtrim(cod_cuenta, ' ') AS cod_cuenta, rtrim(cod_servicio, ' ') AS cod_servicio)
+    SELECT * REPLACE (rtrim(cod_cuenta, ' ') AS cod_cuenta,
+                      rtrim(cod_servicio, ' ') AS cod_servicio)
     FROM master_servicio_delta WHERE {IS_VALID}
 ),
 daily AS (

@@ -67,7 +67,8 @@ def debtor_clusters(
     tables = Tables(spark, data_dir)
     clusters = households(shared_ties(tables, most_debtors))
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return tables.debtors.join(join_split(clusters, sizes, ["cluster_id"]), "moroso", "left").select(
+    sized = join_split(clusters, sizes, ["cluster_id"])
+    return tables.debtors.join(sized, "moroso", "left").select(
         "moroso",
         F.coalesce("cluster_id", "moroso").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

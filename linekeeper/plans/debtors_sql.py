@@ -32,7 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY id_gestion ORDER BY file_date DESC, line
 
 _LINKS = f"""{PHONE_RECORDS},
 numbers AS (
-    SELECT * FROM (SELECT DISTINCT moroso, phone FROM phones WHERE has_debtor AND length(phone) >= 7)
+    SELECT *
+    FROM (SELECT DISTINCT moroso, phone FROM phones WHERE has_debtor AND length(phone) >= 7)
     QUALIFY count(*) OVER (PARTITION BY phone) <= 20
 ),
 links AS MATERIALIZED (

@@ -41,16 +41,14 @@ def load_debt_transactions(
     """
     tables = Tables(spark, data_dir)
     picks = picked_versions(tables.runs, tables.files).where(is_debt_file("remote_path"))
-    delivery = ["remote_path", "run_date"]
-    booked = materialise(latest_by(picks.select(*delivery, *VERSION_ORDER), delivery, VERSION_ORDER))
-    lines = materialise(_debt_lines(keep_matching(tables.files, booked, ["file_id"])))
+    booked = _newest_versions(picks, "remote_path", "run_date")
+    lines = _debt_lines(keep_matching(tables.files, booked, ["file_id"]))
     days = booked.select("file_id", F.col("run_date").alias("business_date"))
     is_ok = F.col("verdict") == "ok"
+    dated = join_split(lines.where(is_ok), days, ["file_id"])
     with Store(spark, out_dir).new_version() as version:
         transactions, _ = version.write_all(
-            debt_transactions=join_split(lines.where(is_ok), days, ["file_id"]).drop(
-                "verdict", "line"
-            ),
+            debt_transactions=dated.drop("verdict", "line"),
             quarantine=lines.where(~is_ok).select("file_id", "line_no", "verdict", "line"),
         )
         balances = transactions.groupBy(*ACCOUNT_KEY).agg(
@@ -69,9 +67,8 @@ def debt_balance_summary(
     Publishes and returns ``balance_summary``.
     """
     tables = Tables(spark, data_dir)
-    delivery = ["path", "business_date"]
     dated = tables.files.where(is_debt_file("path")).withColumn("business_date", _named_day())
-    newest = materialise(latest_by(dated.select(*delivery, *VERSION_ORDER), delivery, VERSION_ORDER))
+    newest = _newest_versions(dated, "path", "business_date")
     lines = _debt_lines(tables.files.join(newest, "file_id", "left_semi"))
     movements = join_split(lines.where(F.col("verdict") == "ok"), newest, ["file_id"])
     movements = flag_matching(movements, trim_account(tables.accounts), ACCOUNT_KEY, "has_account")
@@ -89,6 +86,10 @@ def debt_balance_summary(
         return version.write("balance_summary", summary)
 
 
+def _newest_versions(files: DataFrame, *delivery: str) -> DataFrame:
+    return materialise(latest_by(files.select(*delivery, *VERSION_ORDER), delivery, VERSION_ORDER))
+
+
 def _debt_lines(files: DataFrame) -> DataFrame:
     verdict = first_label(
         {
@@ -99,7 +100,7 @@ def _debt_lines(files: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    return (
+    return materialise(
         parse_lines(payload_lines(files), DEBT_LAYOUT)
         .withColumn("verdict", verdict)
         .withColumn("line", F.when(F.col("verdict") != "ok", F.col("line")))
@@ -124,7 +125,7 @@ def _movement_totals(net: str) -> list[Column]:
 
 
 def _named_day() -> Column:
-    """The day in a file's name, in the year that puts it nearest to the upload; else the upload's."""
+    """The day in a file's name, in the year nearest to its upload; else the day of upload."""
     uploaded = date_of("mtime")
     day_and_month = F.regexp_extract(base_name("path"), r"(\d{4})\.\w+\z", 1)
     month_and_day = [F.substring(day_and_month, 3, 2), F.substring(day_and_month, 1, 2)]

@@ -92,14 +92,14 @@ def redelivery_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     is_new = F.col("file_id") == F.col("new_id")
     in_new, in_old, changed = F.col("in_new"), F.col("in_old"), F.col("changed")
-    new_status, old_status = (F.max(F.when(side, F.col("cod_estado"))) for side in (is_new, ~is_new))
+    statuses = (F.max(F.when(side, F.col("cod_estado"))) for side in (is_new, ~is_new))
     counts = (
         join_split(lines, sides, ["file_id"])
         .groupBy("new_id", *SERVICE_KEY)
         .agg(
             F.bool_or(is_new).alias("in_new"),
             F.bool_or(~is_new).alias("in_old"),
-            differs(new_status, old_status).alias("changed"),
+            differs(*statuses).alias("changed"),
         )
         .groupBy("new_id")
         .agg(
@@ -124,9 +124,10 @@ def stale_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     files = Tables(spark, data_dir).files.where(F.length("content") > 0)
     same_bytes = {"folder": folder_of("path"), "digest": F.unhex(F.sha2("content", 256))}
     digests = materialise(files.withColumns(same_bytes).drop("content", "size_bytes"))
+    version = F.struct(*VERSION_ORDER, "path")
     originals = (
         digests.groupBy(*same_bytes)
-        .agg(F.min(F.struct(*VERSION_ORDER, "path")).alias("original"), F.count("*").alias("copies"))
+        .agg(F.min(version).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (

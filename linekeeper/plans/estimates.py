@@ -94,7 +94,8 @@ def approx_frequent_phones(
     A frequent-items sketch of fixed size is off by less than a quarter of that share. Cutting at
     three quarters of it therefore keeps every such value, and none that is under half as common.
     """
-    frequent = F.call_function("approx_top_k", F.col("phone"), F.lit(2 * one_in), F.lit(16 * one_in))
+    most_results, counters = F.lit(2 * one_in), F.lit(16 * one_in)
+    frequent = F.call_function("approx_top_k", F.col("phone"), most_results, counters)
     return (
         Tables(spark, data_dir)
         .services.select(service_number("telefono").alias("phone"))

@@ -84,5 +84,7 @@ SELECT *, if(count(*) OVER week = 7, (median(n_rows) OVER week)::BIGINT, NULL) A
        CASE WHEN usual_rows IS NULL THEN 'unknown' WHEN 2 * n_rows < usual_rows THEN 'low'
             WHEN n_rows > 2 * usual_rows THEN 'high' ELSE 'normal' END AS verdict
 FROM volumes
-WINDOW week AS (PARTITION BY cod_sistema ORDER BY file_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+WINDOW week AS (
+    PARTITION BY cod_sistema ORDER BY file_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+)
 """

@@ -8,34 +8,32 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linekeeper.functions.paths import (
-    DATE_PATTERN,
-    is_zipped,
-    join_path,
-    unzipped_name,
-    without_suffix,
-)
+from linekeeper.functions.paths import DATE_PATTERN, is_zipped, join_path, unzipped_name
 from linekeeper.functions.times import within_days
 from linekeeper.functions.values import total
+from linekeeper.operators.candidates import pair_hits
 from linekeeper.operators.cascade import refreshed_records, with_old_state
 from linekeeper.operators.inputs import (
     RUN_ORDER,
     VERSION_ORDER,
+    delivery_folder,
     expected_files,
     first_arrivals,
     mark_downloads,
     readiness,
 )
 from linekeeper.operators.intake import MOST_MALFORMED_LINES, Intake
-from linekeeper.operators.joins import join_split
+from linekeeper.operators.joins import flag_matching, join_split
 from linekeeper.operators.latest import latest_by, latest_groups
 from linekeeper.operators.services import updated_master
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
+from linekeeper.session import side_by_side
 from linekeeper.sources.failure_log import FailureLog
 from linekeeper.sources.layered import LAYER, LayeredTable
+from linekeeper.sources.logs import append_new
 from linekeeper.sources.schemas import SERVICE_STATUS_FIELDS
 from linekeeper.sources.tables import DataDir, Tables
-from linekeeper.sources.versions import Store, side_by_side
+from linekeeper.sources.versions import Store
 
 # For each way in which a run can fail: the stage that notices it and what the log says.
 FAILURES = {
@@ -77,18 +75,23 @@ def fetch_daily_files(
 ) -> DataFrame:
     """Pick the newest version of each file of each ready run, and fetch those not already held.
 
-    Publishes all picks as ``fetches``, the bytes of the downloaded versions as ``landed_files``,
-    and the newest copy of each path as ``held_copies``. Returns the picks.
+    The downloaded versions are appended to ``landed_files``, so a rerun lands nothing twice. Then
+    the picks are published as ``fetches``, with ``held_copies``, the ledger of each path's newest
+    copy. Returns the picks.
     """
     tables = Tables(spark, data_dir)
     intake = Intake(tables.runs, tables.files)
     marked = join_split(mark_downloads(intake.picks), intake.sizes, ["file_id"])
-    with Store(spark, out_dir).new_version() as version:
+    store = Store(spark, out_dir)
+    with store.new_version() as version:
         fetches = version.write("fetches", marked)
         downloads = fetches.where("downloaded").select("remote_path", *VERSION_ORDER, "run_id")
-        version.write_all(
-            landed_files=tables.files.join(downloads, "file_id", "left_semi"),
-            held_copies=latest_by(downloads, ["remote_path"], VERSION_ORDER),
+        landing = tables.files.join(downloads, "file_id", "left_semi")
+        ledger = latest_by(downloads, ["remote_path"], VERSION_ORDER)
+        side_by_side(
+            spark,
+            partial(append_new, landing, f"{store.root}/landed_files", ["file_id"]),
+            partial(version.write, "held_copies", ledger),
         )
     return fetches.select(
         "run_id", "file_no", "file_name", "file_id", "mtime", "downloaded", "text_bytes"
@@ -170,7 +173,9 @@ def daily_load(
             merged = updated_master(tables.services, intake.latest_reports(intake.loaded_runs))
             services = version.write("master_servicio", merged)
         with stages.running("phone"):
-            records = version.write("detalle_moroso", refreshed_records(services, tables, rules))
+            hits = pair_hits(services, tables, rules)
+            refreshed = refreshed_records(tables.records, tables.debtors, hits, rules)
+            records = version.write("detalle_moroso", refreshed)
         version.write("stage_times", stages.times(spark))
     return with_old_state(records, tables.records).select(
         "id_detalle", "moroso", "descripcion", "old_estado", "tipo_estado"
@@ -179,12 +184,10 @@ def daily_load(
 
 def feed_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stretches of days on which a delivery folder gave no run that loads."""
-    tables = Tables(spark, data_dir)
-    runs = tables.runs.dropna(subset="remote_dir")
-    outcomes = Intake(runs, tables.files).outcomes.select("run_id", "outcome")
     days = (
-        runs.join(outcomes, "run_id")
-        .groupBy(without_suffix("remote_dir", "/").alias("folder"), "run_date")
+        _judged_runs(Tables(spark, data_dir))
+        .dropna(subset="folder")
+        .groupBy("folder", "run_date")
         .agg(F.bool_or(F.col("outcome") == "loaded").alias("covered"), F.count("*").alias("n_runs"))
     )
     # Days that follow the same covered day form one group: a gap, and the covered day that ends it.
@@ -206,6 +209,26 @@ def feed_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def silent_load_failures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Find runs that logged a clean finish although their files could not be loaded.
+
+    Nobody was alerted to these, so the day's statuses may be missing from the service master
+    unless another run of the same folder and date could load (``made_up_for``).
+    """
+    runs = _judged_runs(Tables(spark, data_dir))
+    loaded = F.col("outcome") == "loaded"
+    silent = runs.where(~loaded & F.col("sql2_end").isNotNull() & F.col("error_at").isNull())
+    return flag_matching(silent, runs.where(loaded), ["folder", "run_date"], "made_up_for").select(
+        "run_id", "folder", "run_date", "outcome", "made_up_for"
+    )
+
+
+def _judged_runs(tables: Tables) -> DataFrame:
+    """All runs with their ``outcome`` and their delivery ``folder``."""
+    outcomes = Intake(tables.runs, tables.files).outcomes.select("run_id", "outcome")
+    return tables.runs.join(outcomes, "run_id").withColumn("folder", delivery_folder())
+
+
 class _Stages:
     """Times the stages of a load, and logs an error under the stage in which it occurs."""
 

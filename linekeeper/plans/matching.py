@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.functions.phones import dialling_prefix, service_number
+from linekeeper.functions.phones import dialling_prefix
 from linekeeper.functions.values import first_label, total
 from linekeeper.operators.candidates import (
     PAIR,
+    all_hits,
     is_eligible,
     list_candidates,
     pair_hits,
     trim_account,
     with_owners,
+    with_service_number,
 )
 from linekeeper.operators.cascade import (
     apply_pass,
     cascade_states,
+    hit_groups,
     is_hit,
     phone_records,
     with_hits,
@@ -95,6 +98,30 @@ def apply_single_pass(
     )
 
 
+def conflicting_service_phones(
+    spark: SparkSession, data_dir: DataDir, *, rules: RefreshRules = DEFAULT_RULES
+) -> DataFrame:
+    """List the numbers whose services, for one person, fall into more than one status group.
+
+    For these the order of the passes decides the state, and not the data, so they are the ones to
+    query with the partner. ``n_records`` is how many phone records hang on the answer.
+    """
+    tables = Tables(spark, data_dir)
+    n_groups = sum(is_hit(pass_no).cast("int") for pass_no in rules.numbered)
+    conflicts = pair_hits(tables.services, tables, rules).where(n_groups > 1)
+    on_file = (
+        with_person(phone_records(tables.records), tables.debtors, "inner")
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("n_records"))
+    )
+    return conflicts.join(on_file, PAIR, "left").select(
+        *PAIR,
+        hit_groups(rules).alias("hit_groups"),
+        all_hits(rules).alias("n_services"),
+        F.coalesce("n_records", F.lit(0)).alias("n_records"),
+    )
+
+
 def candidate_funnel(
     spark: SparkSession, data_dir: DataDir, *, rules: RefreshRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -144,10 +171,7 @@ def unmatched_phone_reasons(
         "is_eligible": (tables.debtors.where(is_eligible(rules)), ["cod_luna"]),
         "has_client": (tables.clients, ["cod_luna"]),
         "on_own_service": (with_owners(tables.services, tables.clients), PAIR),
-        "on_any_service": (
-            tables.services.select(service_number("telefono").alias("phone")),
-            ["phone"],
-        ),
+        "on_any_service": (with_service_number(tables.services), ["phone"]),
     }
     for flag, (lookup, key) in lookups.items():
         missed = flag_matching(missed, lookup, key, flag)

@@ -39,6 +39,15 @@ UNION ALL SELECT 2, id_detalle, moroso, s0, 8 FROM states WHERE h2 AND s0 NOT IN
 UNION ALL SELECT 3, id_detalle, moroso, s0, 6 FROM states WHERE h3 AND s0 NOT IN (2, 3, 6)
 """
 
+CONFLICTING_SERVICE_PHONES = f"""
+WITH {PASSES_ON_STORED}
+SELECT cod_luna, phone, printf('%03d', sum([100, 10, 1][pass_no])::INTEGER) AS hit_groups,
+       sum(n_services)::BIGINT AS n_services,
+       (SELECT count(*) FROM phones p
+        WHERE p.cod_luna = c.cod_luna AND p.phone = c.phone) AS n_records
+FROM candidates c GROUP BY cod_luna, phone HAVING count(*) > 1
+"""
+
 CANDIDATE_FUNNEL = f"""
 WITH {STORED_SERVICES},
 tested AS (

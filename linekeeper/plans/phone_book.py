@@ -11,8 +11,8 @@ from linekeeper.functions.phones import (
 )
 from linekeeper.operators.candidates import (
     PAIR,
+    all_hits,
     counting_services,
-    hits_column,
     is_eligible,
     pair_hits,
 )
@@ -49,7 +49,7 @@ def missing_debtor_phones(
         *PAIR,
         "moroso",
         F.coalesce(*states).alias("tipo_estado"),
-        sum(F.col(hits_column(pass_no)) for pass_no in rules.numbered).alias("n_services"),
+        all_hits(rules).alias("n_services"),
     )
     with Store(spark, out_dir).new_version() as version:
         return version.write("proposed_records", proposals)

@@ -22,7 +22,9 @@ WITH {PHONE_RECORDS}
 SELECT id_detalle, max(id_detalle) OVER same AS kept_id, count(*) OVER same AS n_records,
        count(DISTINCT coalesce(tipo_estado::VARCHAR, '')) OVER same > 1 AS states_differ
 FROM phones
-WINDOW same AS (PARTITION BY moroso, phone, if(moroso IS NOT NULL AND phone <> '', NULL, id_detalle))
+WINDOW same AS (
+    PARTITION BY moroso, phone, if(moroso IS NOT NULL AND phone <> '', NULL, id_detalle)
+)
 """
 
 SHARED_PHONE_NUMBERS = f"""
@@ -55,7 +57,8 @@ WHERE list_bool_or([
 
 PHONE_FORMAT_PROFILE = f"""
 WITH {PHONE_RECORDS}, {STORED_SERVICES}
-SELECT side, regexp_replace(regexp_replace(phone, '[0-9]', '9', 'g'), '[A-Za-z]', 'A', 'g') AS shape,
+SELECT side,
+       regexp_replace(regexp_replace(phone, '[0-9]', '9', 'g'), '[A-Za-z]', 'A', 'g') AS shape,
        count(*) AS n_values, count(DISTINCT phone) AS n_distinct,
        count(*) / sum(count(*)) OVER (PARTITION BY side) AS side_share
 FROM (SELECT 'record' AS side, phone FROM phones UNION ALL SELECT 'service', phone FROM stored)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.functions.phones import service_number
 from linekeeper.functions.times import within_days
 from linekeeper.functions.values import differs
 from linekeeper.operators.candidates import (
@@ -16,9 +15,11 @@ from linekeeper.operators.candidates import (
     in_pass,
     pair_hits,
     with_owners,
+    with_service_number,
 )
 from linekeeper.operators.cascade import (
     cascade_states,
+    hit_groups,
     is_hit,
     phone_records,
     refreshed_records,
@@ -60,7 +61,9 @@ def refresh_phone_status(
             master_servicio=updated_master(tables.services, latest_reports(tables.delta)),
             quarantine=rejected_reports(tables.delta),
         )
-        records = version.write("detalle_moroso", refreshed_records(services, tables, rules))
+        hits = pair_hits(services, tables, rules)
+        refreshed = refreshed_records(tables.records, tables.debtors, hits, rules)
+        records = version.write("detalle_moroso", refreshed)
     return with_old_state(records, tables.records).select("id_detalle", "old_estado", "tipo_estado")
 
 
@@ -83,7 +86,7 @@ def incremental_phone_refresh(
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_changed_services"))
     )
-    numbered = tables.services.withColumn("phone", service_number("telefono"))
+    numbered = with_service_number(tables.services)
     relevant = updated_master(keep_matching(numbered, changed, ["phone"]), reports)
     owned = with_person(phone_records(tables.records), tables.debtors, "inner")
     judged = join_split(
@@ -204,12 +207,11 @@ def phone_state_transitions(
     """
     tables = Tables(spark, data_dir)
     hits = pair_hits(_merged(tables), tables, rules)
-    digits = (F.when(is_hit(pass_no), "1").otherwise("0") for pass_no in rules.numbered)
     return (
         with_hits(phone_records(tables.records), tables.debtors, hits)
         .groupBy(
             F.col("tipo_estado").alias("old_estado"),
-            F.concat(*digits).alias("hit_groups"),
+            hit_groups(rules).alias("hit_groups"),
             cascade_states(rules)[-1].alias("new_estado"),
         )
         .agg(F.count("*").alias("n_records"), F.count_distinct("moroso").alias("n_debtors"))

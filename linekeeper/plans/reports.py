@@ -79,7 +79,8 @@ def export_report_backfill(
     folders = _folders(store.root, outbound_dir)
     lines = report_lines(tables.actions, creditor)
     sizes = lines.groupBy("report_date").agg(
-        F.count("*").alias("n_lines"), total(F.octet_length("line") + len(LINE_END)).alias("n_bytes")
+        F.count("*").alias("n_lines"),
+        total(F.octet_length("line") + len(LINE_END)).alias("n_bytes"),
     )
     due = (
         tables.runs.groupBy(previous_business_day("run_date").alias("report_date"))

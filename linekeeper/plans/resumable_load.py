@@ -74,7 +74,7 @@ def _committed(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
 
 
 def _prepare_commits(tables: Tables, store: Store, days_per_commit: int) -> Iterator[Draft]:
-    """Write one draft per batch of pending runs. Each must be published before the next is taken."""
+    """Write one draft per batch of pending runs. Publish each before taking the next."""
     draft = store.draft()
     services, ledger = _committed(tables, store)
     intake = Intake(tables.runs.join(ledger, "run_id", "left_anti"), tables.files)

@@ -1,27 +1,17 @@
 """What the settings and logs of the load's runs say: timings, failures and outages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.functions.paths import file_kind, without_suffix
-from linekeeper.functions.shares import share_floor, share_half_even
-from linekeeper.functions.times import add_seconds, clock, seconds_between, start_of_second
+from linekeeper.functions.times import seconds_between
 from linekeeper.functions.values import any_null, first_label, list_items, parse_flag, parse_int
-from linekeeper.operators.intake import Intake
+from linekeeper.operators.inputs import delivery_folder
+from linekeeper.operators.run_stamps import STAGE_ENDS, sightings
 from linekeeper.operators.running import exact_medians, with_preceding
 from linekeeper.sources.failure_log import FailureLog
+from linekeeper.sources.schemas import ADDRESS_LISTS
 from linekeeper.sources.scratch import output_folder
 from linekeeper.sources.tables import DataDir, Tables
-from linekeeper.sources.versions import Store
-
-# The stages of a run in order, and the stamp that a run writes when it completes each.
-STAGE_ENDS = {
-    "wait": "download_start",
-    "download": "download_end",
-    "unzip": "sql1_start",
-    "debt": "sql1_end",
-    "service": "sql2_end",
-}
 
 
 def parse_run_settings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -41,8 +31,8 @@ def parse_run_settings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def notification_recipients(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List who is to get each run's load summary, by address list and position. Sends nothing."""
     lists = (
-        F.struct(F.lit(name).alias("list_name"), F.col(f"emails_{name}").alias("addresses"))
-        for name in ("to", "cc", "bcc")
+        F.struct(F.lit(name).alias("list_name"), F.col(column).alias("addresses"))
+        for name, column in ADDRESS_LISTS.items()
     )
     return (
         Tables(spark, data_dir)
@@ -54,7 +44,7 @@ def notification_recipients(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 def file_arrival_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read from the poll log when each run first and last saw each kind of file."""
-    return _sightings(Tables(spark, data_dir).runs)
+    return sightings(Tables(spark, data_dir).runs)
 
 
 def stage_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -81,50 +71,6 @@ def stage_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return stages.join(F.broadcast(five_medians), "stage").select(*stages.columns, "median_secs")
 
 
-def load_audit(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Summarise each completed run per file: size, download time, update time and when it was seen.
-
-    A run times its download as a whole, so each file is given its share by unpacked size.
-    Publishes ``load_summary``, formatted for people to read.
-    """
-    tables = Tables(spark, data_dir)
-    stamps = list(STAGE_ENDS.values())
-    runs = tables.runs.dropna(subset=stamps)
-    run = Window.partitionBy("run_id")
-    size = F.col("text_bytes")
-    files = (
-        Intake(runs, tables.files)
-        .sized_picks.withColumns(
-            {
-                "kind": file_kind("file_name"),
-                "all_unpacked": F.bool_and(size.isNotNull()).over(run),
-                "run_bytes": F.sum(size).over(run),
-                "bytes_before": F.sum(size).over(run.orderBy("file_no")) - size,
-            }
-        )
-        .where("all_unpacked")
-        .join(runs.select("run_id", *(start_of_second(s).alias(s) for s in stamps)), "run_id")
-        .join(_sightings(runs), ["run_id", "kind"], "left")
-    )
-    download_secs = seconds_between("download_start", "download_end")
-    download_offset = share_floor(download_secs, F.col("bytes_before"), F.col("run_bytes"))
-    update_start, update_end = _by_kind("sql1_start", "sql1_end"), _by_kind("sql1_end", "sql2_end")
-    summary = files.select(
-        "run_id",
-        "file_no",
-        "file_name",
-        F.try_divide(size, "run_bytes").alias("byte_share"),
-        share_half_even(download_secs, size, F.col("run_bytes")).alias("download_secs"),
-        clock(add_seconds("download_start", download_offset)).alias("download_clock"),
-        F.format_number(F.floor(size / 1024), 0).alias("size_kb"),
-        clock(update_start).alias("query_clock"),
-        seconds_between(update_start, update_end).cast("bigint").alias("query_secs"),
-        clock("last_seen").alias("seen_clock"),
-    )
-    with Store(spark, out_dir).new_version() as version:
-        return version.write("load_summary", summary)
-
-
 def append_failure_log(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
@@ -157,9 +103,7 @@ def run_outages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     finished = F.col("sql2_end").isNotNull()
     # An outage and the run that ends it have the same number of finished runs before them.
     stretches = with_preceding(
-        runs.select(
-            without_suffix("remote_dir", "/").alias("folder"), *order, "sql2_end", "error_at"
-        ),
+        runs.select(delivery_folder().alias("folder"), *order, "sql2_end", "error_at"),
         ["folder"],
         order,
         totals={"finished_before": finished.cast("int")},
@@ -179,24 +123,3 @@ def run_outages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         "recovered_at",
         seconds_between("first.started_at", "recovered_at").cast("double").alias("outage_secs"),
     )
-
-
-def _sightings(runs: DataFrame) -> DataFrame:
-    found_at = F.when(F.col("found"), F.col("polled_at"))
-    return (
-        runs.select("run_id", F.inline("polls"))
-        .withColumn("kind", file_kind("path"))
-        .dropna(subset=["kind", "polled_at"])
-        .groupBy("run_id", "kind")
-        .agg(
-            F.count("*").alias("n_polls"),
-            F.count(found_at).alias("n_found"),
-            F.min(found_at).alias("first_seen"),
-            F.max(found_at).alias("last_seen"),
-        )
-    )
-
-
-def _by_kind(for_debt: str, for_service: str) -> Column:
-    kind = F.col("kind")
-    return F.when(kind == "debt", F.col(for_debt)).when(kind == "service", F.col(for_service))

@@ -7,7 +7,8 @@ SELECT run_id,
        CASE WHEN time_out IS NULL THEN 0
             WHEN regexp_full_match(trim(time_out, {WHITESPACE}), '[+-]?[0-9]+')
             THEN try_cast(trim(time_out, {WHITESPACE}) AS INTEGER) END AS time_out_ms,
-       CASE translate(trim(coalesce(send_excel_file, 'false'), {WHITESPACE}), 'TRUEFALS', 'truefals')
+       CASE translate(trim(coalesce(send_excel_file, 'false'), {WHITESPACE}),
+                      'TRUEFALS', 'truefals')
             WHEN 'true' THEN true WHEN 'false' THEN false END AS send_workbook,
        time_out_ms IS NOT NULL AND send_workbook IS NOT NULL
            AND remote_dir || local_dir || remote_files IS NOT NULL AS settings_ok

@@ -2,7 +2,9 @@
 
 from linekeeper.plans.common_sql import KEY, MERGED_SERVICES
 
-_STORED_KEY = "cod_sistema, cod_cliente, stored_cuenta AS cod_cuenta, stored_servicio AS cod_servicio"
+_STORED_KEY = (
+    "cod_sistema, cod_cliente, stored_cuenta AS cod_cuenta, stored_servicio AS cod_servicio"
+)
 
 MERGE_SERVICE_STATUS = f"""
 WITH {MERGED_SERVICES}

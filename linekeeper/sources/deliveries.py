@@ -6,6 +6,7 @@ cluster before they are decoded and split, so one very large file is parsed by m
 
 import re
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linekeeper.functions.paths import is_zipped, payload_member, without_suffix
 from linekeeper.sources import unpack
 from linekeeper.sources.filesystem import Folder
-from linekeeper.sources.layouts import SEPARATOR, Field
+from linekeeper.sources.layouts import DELTA_LAYOUT, SEPARATOR, Field, parse_lines
 
 FEED_ENCODING = "ISO-8859-1"
 
@@ -39,6 +40,22 @@ def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_delta_file(spark: SparkSession, path: str, file_date: date) -> DataFrame:
+    """One plain delta file in the shape of ``master_servicio_delta``, ready for the refresh.
+
+    The file is read in splits, so it may be of any size. A malformed line becomes a report without
+    a key, which the jobs quarantine. ``line_id`` rises through the file but is not a line number.
+    """
+    # The text reader does not check the encoding, so the cast gives back the bytes of the line.
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(file_date).alias("file_date"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        without_suffix(F.decode(F.col("value").cast("binary"), FEED_ENCODING), "\r").alias("line"),
+    )
+    return parse_lines(lines.where(F.col("line") != ""), DELTA_LAYOUT).drop("line", "malformed")
+
+
 def payload_sizes(files: DataFrame) -> DataFrame:
     """``file_id`` and ``text_bytes``: the length of a plain file, or of an archive's payload.
 

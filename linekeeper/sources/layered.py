@@ -26,26 +26,28 @@ class LayeredTable:
     partition_by: str | None = None
     fold_every: int = 32
 
-    def update(self, changes: DataFrame, number: int | None = None) -> None:
-        """Add a layer. An update whose ``number`` is already published is a replay: skipped."""
+    def update(self, changes: DataFrame, number: int | None = None) -> DataFrame:
+        """Add a layer and return its rows. A ``number`` that is already published is a replay."""
         published = self.store.numbers()
         if number in published:
             # A stateful stream commits its state only as the rows of a batch are consumed.
             changes.write.format("noop").mode("append").save()
-            return
+            return self.store.version(number).read("rows").drop(LAYER)
         with self.store.new_version(number) as version:
             rows = changes.withColumn(LAYER, F.lit(version.number).cast("bigint"))
             if published and len(published) % self.fold_every == 0:
-                rows = self.resolve(self._stack(published).unionByName(rows))
-            version.write("rows", rows, self.partition_by)
+                rows = self.resolve(self._stack(published).unionByName(rows)).select(rows.columns)
+            return version.write("rows", rows, self.partition_by).drop(LAYER)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``only`` may pick whole keys first, so that just those are resolved."""
         published = self.store.numbers()
         if not published:
             return self.store.spark.createDataFrame([], self.schema)
         layers = self._stack(published)
-        return self.resolve(layers).select(layers.columns).drop(LAYER)
+        picked = only(layers) if only else layers
+        current = self.resolve(picked) if len(published) > 1 else picked
+        return current.select(layers.columns).drop(LAYER)
 
     def _stack(self, published: list[int]) -> DataFrame:
         last_fold = (len(published) - 1) // self.fold_every * self.fold_every

@@ -21,6 +21,8 @@ def write_named_files(
     A file holds the ``line`` of its rows in ``lines`` by ascending ``order``, or nothing if it has
     none. Many tasks sort and write a file's lines as consecutive parts. Only the last step, a plain
     byte copy in constant memory, has one writer per file, as a single file demands.
+
+    ``lines`` must be read straight from a table, so a retried task sees them in the same order.
     """
     spark = lines.sparkSession
     parts_path = scratch_path(spark)

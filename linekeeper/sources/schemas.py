@@ -40,6 +40,9 @@ SCHEMAS = {
     ),
 }
 
+# The columns of load_runs that list who is told about a run.
+ADDRESS_LISTS = {"to": "emails_to", "cc": "emails_cc", "bcc": "emails_bcc"}
+
 # The tables that the phone refresh joins, from the service down to the contact record.
 BASE_TABLES = (
     "master_servicio",

@@ -11,30 +11,20 @@ midway, and nothing is ever overwritten::
 
 import json
 import logging
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from typing import TypeVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linekeeper.session import side_by_side
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
-Result = TypeVar("Result")
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
 
 
 def write_parquet(

@@ -20,7 +20,9 @@ from linekeeper.sources.versions import Store
 from linekeeper.streaming.landing import catch_up, each_batch
 
 _ACTIONS = ["gestion"]
-_SPOOL_SCHEMA = "id_gestion bigint, report_date date, file_name string, line string, is_late boolean"
+_SPOOL_SCHEMA = (
+    "id_gestion bigint, report_date date, file_name string, line string, is_late boolean"
+)
 
 
 def follow_report_lines(

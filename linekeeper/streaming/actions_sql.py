@@ -16,7 +16,8 @@ WITH pauses AS (
 SELECT moroso, min(recorded_at) AS first_at, max(recorded_at) AS last_at, count(*) AS n_actions,
        count(DISTINCT id_detalle) AS n_records, coalesce(bool_or(contacto), false) AS reached
 FROM (
-    SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY moroso ORDER BY recorded_at) AS session_no
+    SELECT *,
+           sum(if(after_pause, 1, 0)) OVER (PARTITION BY moroso ORDER BY recorded_at) AS session_no
     FROM pauses
 )
 GROUP BY moroso, session_no

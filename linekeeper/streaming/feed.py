@@ -8,23 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linekeeper.functions.times import is_after_day, start_of_hour
 from linekeeper.operators.candidates import in_pass
-from linekeeper.operators.cascade import refreshed_records, with_old_state
-from linekeeper.operators.delta import (
-    MATCH_KEY,
-    REPORT_ORDER,
-    is_valid,
-    latest_reports,
-    rejected_reports,
-    valid_reports,
-)
+from linekeeper.operators.delta import is_valid, latest_reports, valid_reports
 from linekeeper.operators.latest import latest_by
-from linekeeper.operators.services import merge_newer_statuses
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.sources.layered import LAYER, LayeredTable
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.schemas import SERVICE_KEY, SERVICE_STATUS_FIELDS
 from linekeeper.sources.scratch import output_folder
-from linekeeper.sources.tables import DataDir, Tables
+from linekeeper.sources.tables import DataDir
 from linekeeper.sources.versions import Store
 from linekeeper.streaming.landing import catch_up, each_batch
 
@@ -32,63 +23,6 @@ _DELTA = ["master_servicio_delta"]
 _REPORT = ["file_date", *SERVICE_KEY, "cod_estado"]
 
 
-def follow_refresh(
-    delta: DataFrame, data_dir: DataDir, out_dir: str, rules: RefreshRules = DEFAULT_RULES
-) -> DataStreamWriter:
-    """Publish ``master_servicio``, ``detalle_moroso`` and ``quarantine`` after each batch.
-
-    A service remembers which report gave it its status, so an older report that arrives later is
-    ignored. Phone states always start from those in ``data_dir``. The tables therefore depend only
-    on which reports have arrived, not on how they were batched.
-    """
-    spark = delta.sparkSession
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        store, tables = Store(spark, out_dir), Tables(spark, data_dir)
-        previous = store.latest()
-        if previous and previous.number >= batch_id:
-            return
-        reports = latest_reports(batch).select(
-            *MATCH_KEY, "cod_estado", F.struct(*REPORT_ORDER).alias("reported_as_of")
-        )
-        if previous:
-            services = previous.read("master_servicio")
-        else:
-            never_reported = F.lit(None).cast(reports.schema["reported_as_of"].dataType)
-            services = tables.services.withColumn("status_as_of", never_reported)
-        with store.new_version(batch_id) as version:
-            services, _ = version.write_all(
-                master_servicio=merge_newer_statuses(services, reports),
-                quarantine=rejected_reports(batch),
-            )
-            version.write("detalle_moroso", refreshed_records(services, tables, rules))
-
-    return each_batch(delta, out_dir, refresh)
-
-
-def stream_delta_refresh(
-    spark: SparkSession,
-    data_dir: DataDir,
-    out_dir: str | None = None,
-    *,
-    landing_dir: str | None = None,
-    rules: RefreshRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Keep service statuses and phone states current as reports arrive.
-
-    Returns every record's stored and current state: what the batch refresh gives on these reports.
-    """
-    out_dir = output_folder(spark, out_dir)
-    follow = partial(follow_refresh, data_dir=data_dir, out_dir=out_dir, rules=rules)
-    catch_up(spark, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
-    tables = Tables(spark, data_dir)
-    if version := Store(spark, out_dir).latest():
-        records = version.read("detalle_moroso")
-    else:
-        records = refreshed_records(tables.services, tables, rules)
-    return with_old_state(records, tables.records).select("id_detalle", "old_estado", "tipo_estado")
-
-
 def follow_latest_status(delta: DataFrame, out_dir: str) -> DataStreamWriter:
     """Keep each key's latest report and report count in state; upsert the keys a batch touches."""
     latest = latest_reports(delta, F.count("*").alias("n_reports")).drop("key_hash")
@@ -157,7 +91,10 @@ def follow_hourly_counts(
         F.count("*").alias("n_rows"),
         F.count_if(~valid).alias("n_invalid"),
         F.count_if(is_after_day("received_at", "file_date")).alias("n_late"),
-        *(F.count_if(valid & in_pass(rule)).alias(f"n_pass{n}") for n, rule in rules.numbered.items()),
+        *(
+            F.count_if(valid & in_pass(rule)).alias(f"n_pass{pass_no}")
+            for pass_no, rule in rules.numbered.items()
+        ),
     )
     return each_batch(counts, out_dir, _hourly_table(delta.sparkSession, out_dir, rules).update)
 

@@ -1,9 +1,6 @@
 """The final results of the streams over the status reports, stated in DuckDB SQL."""
 
 from linekeeper.plans.common_sql import IS_VALID, KEY, REPORTS
-from linekeeper.plans.refresh_sql import REFRESH_PHONE_STATUS
-
-STREAM_DELTA_REFRESH = REFRESH_PHONE_STATUS
 
 STREAM_LATEST_STATUS = f"""
 WITH {REPORTS}

@@ -18,12 +18,13 @@ from linekeeper.operators.inputs import (
 )
 from linekeeper.operators.joins import join_split
 from linekeeper.operators.latest import latest_by, latest_groups
+from linekeeper.session import side_by_side
 from linekeeper.sources.layered import LAYER, LayeredTable
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.schemas import SERVICE_STATUS_FIELDS
 from linekeeper.sources.scratch import output_folder
 from linekeeper.sources.tables import DataDir
-from linekeeper.sources.versions import Store, side_by_side
+from linekeeper.sources.versions import Store
 from linekeeper.streaming.landing import catch_up, each_batch
 
 _SIGNAL_SCHEMA = "run_id bigint, n_files bigint, ready_at timestamp_ntz, wait_secs double"

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from linekeeper.session import side_by_side
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.schemas import SCHEMAS
 from linekeeper.sources.tables import DataDir, Tables
-from linekeeper.sources.versions import Draft, Store, side_by_side
+from linekeeper.sources.versions import Store
 
 REPLAY_BATCHES = 3
 
@@ -38,7 +39,7 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
 
 
 def each_batch(
-    stream: DataFrame, out_dir: str, action: Callable[[DataFrame, int], None]
+    stream: DataFrame, out_dir: str, action: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """A writer that hands new and changed rows to ``action`` and checkpoints under ``out_dir``."""
     return (
@@ -72,11 +73,12 @@ def catch_up(
     if (parts := store.latest()) is None:
         stored = Tables(spark, data_dir)
         with store.new_version() as parts:
-            side_by_side(spark, *(partial(_cut, stored, name, batches, parts) for name in tables))
+            cuts = (partial(_cut, stored, table, batches, parts.path) for table in tables)
+            side_by_side(spark, *cuts)
     folder = Folder(spark, parts.path)
     for batch in range(batches):
         for table in tables:
-            waiting = f"{table}.parquet/batch={batch}"
+            waiting = f"waiting/{table}/batch={batch}"
             folder.create(f"landing/{table}")
             if folder.exists(waiting):
                 folder.rename(waiting, f"landing/{table}/{batch}")
@@ -88,10 +90,10 @@ def _drain(spark: SparkSession, tables: Sequence[str], follow: Follower, landing
     follow(*streams).trigger(availableNow=True).start().awaitTermination()
 
 
-def _cut(stored: Tables, table: str, batches: int, parts: Draft) -> None:
+def _cut(stored: Tables, table: str, batches: int, folder: str) -> None:
     """Write a table's rows, unchanged, as consecutive spans of arrival time of about equal size."""
     rows, arrival = stored.read(table), F.col(ARRIVAL_TIMES[table])
     shares = [part / batches for part in range(1, batches + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).scalar()
     batch = sum(((arrival > ends[part]).cast("int") for part in range(batches - 1)), F.lit(0))
-    parts.write(table, rows.withColumn("batch", batch), partition_by="batch")
+    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting/{table}")

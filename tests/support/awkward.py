@@ -112,7 +112,8 @@ def _reports(random: Random) -> list[tuple]:
     rows = []
     for line_id in random.sample(range(-50, 5000), 700):
         anywhere = _pick(random, SYSTEMS, CLIENTS, ACCOUNTS, SERVICES)
-        fields = [*random.choice([random.choice(busy), anywhere, anywhere]), random.choice(STATUSES)]
+        key = random.choice([random.choice(busy), anywhere, anywhere])
+        fields = [*key, random.choice(STATUSES)]
         while random.random() < 0.1:
             at = random.randrange(5)
             fields[at] = random.choice(flaws[at])
@@ -176,8 +177,8 @@ def _files(random: Random) -> list[tuple]:
             rows.append((folder + name, _moment(random, day), content))
     for suffix, (path, mtime, content) in zip([".part", ".ZIP", " "], rows, strict=False):
         rows += [(path + suffix, mtime + timedelta(2), content), (suffix, mtime, b"no folder")]
-    ids = random.sample(range(5000), len(rows))
-    return [(id_, path, at, len(data), data) for id_, (path, at, data) in zip(ids, rows, strict=True)]
+    ids = iter(random.sample(range(5000), len(rows)))
+    return [(next(ids), path, mtime, len(content), content) for path, mtime, content in rows]
 
 
 def _run(random: Random, run_id: int) -> tuple:
@@ -203,5 +204,6 @@ def _run(random: Random, run_id: int) -> tuple:
         *[addresses] * 3,
         [polls, polls, [*polls, None], None],
     )
-    error = _pick(random, [None, None, _moment(random, day)], ["disk full", " two\nlines", "", None])
+    messages = ["disk full", " two\nlines", "", None]
+    error = _pick(random, [None, None, _moment(random, day)], messages)
     return run_id, day, start, *settings, *stamps, *error

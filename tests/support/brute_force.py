@@ -19,11 +19,17 @@ from itertools import groupby, pairwise
 
 from tests.support.tables import read_table
 
+STAMPS = ["download_start", "download_end", "sql1_start", "sql1_end", "sql2_end"]
+
 
 def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
 
+def items(text: str | None) -> list[str]:
+    return [item for raw in (text or "").split(",") if (item := raw.strip(" \t\r\n"))]
+
+
 def unzip(content: bytes) -> dict[str, bytes] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as reader:
@@ -83,7 +89,8 @@ def ok_statuses(file) -> dict[tuple, int | None]:
 
 
 def debt_movements(file) -> Iterator[tuple[tuple, str, Decimal]]:
-    layout = r"([0-9]+)\|([0-9]+)\|([^|]{1,10}) *\|(-?[0-9]+(?:\.[0-9]{1,2})?)\|(cargo|interés|abono) *"
+    account, amount = r"([0-9]+)\|([0-9]+)\|([^|]{1,10}) *", r"(-?[0-9]+(?:\.[0-9]{1,2})?)"
+    layout = rf"{account}\|{amount}\|(cargo|interés|abono) *"
     for _, line in numbered_lines(payload(file)):
         if match := re.fullmatch(layout, line):
             yield (int(match[1]), int(match[2]), match[3].rstrip(" ")), match[5], Decimal(match[4])
@@ -185,6 +192,15 @@ class BruteForce:
                 if not is_covered:
                     yield folder, days[0], days[-1], len(days), sum(day in days for day in dates)
 
+    def silent_load_failures(self) -> Iterator[tuple]:
+        def day_of(run) -> tuple:
+            return run.remote_dir and run.remote_dir.removesuffix("/"), run.run_date
+
+        covered = {day_of(run) for run in self._runs if run.outcome == "loaded"}
+        for run in self._runs:
+            if run.outcome != "loaded" and run.sql2_end and not run.error_at:
+                yield run.run_id, *day_of(run), run.outcome, day_of(run) in covered
+
     def daily_load_restart(self) -> Iterator[tuple]:
         for service in self._services:
             touches = self._touches[key_of(service)]
@@ -207,7 +223,7 @@ class BruteForce:
 
     def load_audit(self) -> Iterator[tuple]:
         for run in self._runs:
-            stamps = run.download_start, run.download_end, run.sql1_start, run.sql1_end, run.sql2_end
+            stamps = [getattr(run, name) for name in STAMPS]
             if None in stamps or None in map(payload, run.files):
                 continue
             start, end, *updates = (stamp.replace(microsecond=0) for stamp in stamps)
@@ -227,6 +243,23 @@ class BruteForce:
                     update = clock(began), secs, clock(max(seen, default=None))
                 yield run.run_id, at + 1, run.names[at], *download, f"{size // 1024:,}", *update
 
+    def load_summary_outbox(self) -> Iterator[tuple]:
+        lines = defaultdict(list)
+        for run_id, _, name, _, secs, start, size, applied, apply_secs, seen in self.load_audit():
+            parts = [
+                f"{name}: {size} KB",
+                seen and f"seen at {seen}",
+                start and f"fetched in {secs} s from {start}",
+                applied and f"applied in {apply_secs:.0f} s from {applied}",
+            ]
+            lines[run_id].append(", ".join(filter(None, parts)))
+        for run in self._runs:
+            addresses = map(items, (run.emails_to, run.emails_cc, run.emails_bcc))
+            lists = list(map(", ".join, addresses))
+            if lines[run.run_id] and any(lists):
+                subject = f"CARGA DE ARCHIVOS AL {run.run_date:%d.%m}"
+                yield run.run_id, *lists, subject, "\n".join(lines[run.run_id])
+
     def load_duration_model(self) -> Iterator[tuple]:
         loads = [
             (
@@ -235,8 +268,8 @@ class BruteForce:
                 (run.sql2_end - run.download_start).total_seconds(),
             )
             for run in self._runs
-            if run.files and None not in (run.download_start, run.sql2_end, *map(payload, run.files))
-            if run.sql2_end > run.download_start
+            if run.files and None not in map(payload, run.files)
+            if run.sql2_end and run.download_start and run.sql2_end > run.download_start
         ]
         sizes, times = [load[1] for load in loads], [load[2] for load in loads]
         if len(set(sizes)) > 1:
@@ -310,10 +343,8 @@ class BruteForce:
 
     @staticmethod
     def _expected(run) -> list[str]:
-        if None in (run.remote_dir, run.remote_files):
-            return []
-        items = (item.strip(" \t\r\n") for item in run.remote_files.split(","))
-        return [item.replace("$$$", f"{run.run_date:%d%m}") for item in items if item]
+        templates = [] if run.remote_dir is None else items(run.remote_files)
+        return [template.replace("$$$", f"{run.run_date:%d%m}") for template in templates]
 
     def _picks(self, run) -> list:
         paths = (f"{run.remote_dir.removesuffix('/')}/{name}" for name in run.names)
@@ -367,7 +398,8 @@ class BruteForce:
         systems = {row.cod_sistema for row in self._table("core_sistema")}
         listed = {row.cod_estado for row in self._table("core_estado_servicio")}
         statuses = defaultdict(set)
-        for service, (*_, status, _, _) in zip(self._services, self.daily_load_restart(), strict=True):
+        merged = (row[4] for row in self.daily_load_restart())
+        for service, status in zip(self._services, merged, strict=True):
             on_record = service.cod_sistema in systems and account_of(service) in accounts
             if on_record and status in listed and service.telefono is not None:
                 for person in self._persons[service.cod_sistema, service.cod_cliente] & eligible:

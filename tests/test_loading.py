@@ -77,12 +77,13 @@ def test_only_newer_versions_are_landed(spark, tables, out_dir):
         load_runs=[run(hour, f"2025-01-01 0{hour}:30") for hour in (2, 3, 5)],
         partner_files=[delta_file(hour, 1, b"", hour) for hour in (1, 2, 5, 8)],
     )
-    fetches = loading.fetch_daily_files(spark, data_dir, out_dir)
+    for _ in range(2):
+        fetches = loading.fetch_daily_files(spark, data_dir, out_dir)
 
     version = Store(spark, out_dir).latest()
     picks = [(2, 2, True), (3, 2, False), (5, 5, True)]
     assert rows_of(fetches.select("run_id", "file_id", "downloaded")) == picks
-    assert rows_of(version.read("landed_files").select("file_id")) == [(2,), (5,)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/landed_files").select("file_id")) == [(2,), (5,)]
     assert rows_of(version.read("held_copies").select("file_id")) == [(5,)]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from linekeeper.operators.latest import latest_groups
 from linekeeper.plans import deliveries
-from linekeeper.sources.deliveries import payload_lines, read_delivery_folder
+from linekeeper.sources.deliveries import payload_lines, read_delivery_folder, read_delta_file
 from linekeeper.sources.layered import LAYER, LayeredTable
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.scratch import materialise, shared_folder
@@ -121,6 +121,21 @@ def test_a_folder_of_real_files_reads_like_the_table(spark, tmp_path):
     assert listed.select("file_id").distinct().count() == len(files)
 
 
+def test_a_plain_delta_file_is_read_in_splits_and_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    # The junk line is made up for the test.
+    lines = [f'200|{client}|Ñ" |s|' for client in range(100)] + ["", "junk"]
+    file = tmp_path / "MASTER_SERVICIO_DELTA_0601.txt"
+    file.write_bytes("\r\n".join(lines).encode("latin-1"))
+
+    delta = read_delta_file(session, str(file), date(2025, 1, 6))
+
+    assert delta.rdd.getNumPartitions() > 1
+    reports = [(200, client, 'Ñ"', "s", None) for client in range(100)] + [(None,) * 5]
+    assert [row[3:] for row in rows_of(delta)] == reports
+
+
 def test_the_catalogue_has_one_folder_per_kind(spark, tables, out_dir):
     paths = ["/TRAN_DEUDA_0101.zip", "/MASTER_SERVICIO_DELTA_0101.txt", "/notes.txt"]
     files = [delivered(file_id, path, "2025-01-01", b"") for file_id, path in enumerate(paths)]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from linekeeper.sources.versions import Store
-from linekeeper.streaming import actions, feed, files
+from linekeeper.streaming import actions, feed, files, live_refresh
 from tests.support.compare import rows_of
 from tests.support.tables import ONE_DEBTOR, action, archive, delivered, report, run
 
@@ -43,13 +43,31 @@ def test_refresh_ignores_older_reports_and_forgets_passing_states(spark, feed_to
     )
 
     def states_after(*reports):
-        return feed_to(feed.stream_delta_refresh, static, master_servicio_delta=reports)
+        return feed_to(live_refresh.stream_delta_refresh, static, master_servicio_delta=reports)
 
     invalid = report(2, "2025-01-09", "s", 999)
     assert states_after(report(1, "2025-01-02", "s", 20), invalid) == [(1, 2, 7)]
     assert states_after(report(3, "2025-01-01", "s", None)) == [(1, 2, 7)]
     assert states_after(report(4, "2025-01-02", "s", 30)) == [(1, 2, 2)]
-    assert Store(spark, out_dir).version(0).read("quarantine").first().line_id == 2
+    assert rows_of(live_refresh.read_services(spark, out_dir)) == [(1, 1, "A", "s", 30, "911")]
+    assert rows_of(spark.read.parquet(f"{out_dir}/quarantine").select("line_id")) == [(2,)]
+
+
+def test_a_later_batch_rewrites_only_the_rows_it_affects(spark, feed_to, tables, out_dir):
+    phones = {"reported": (40, "911"), "same phone": (20, "911 "), "apart": (10, "922")}
+    static = tables(
+        **ONE_DEBTOR,
+        master_servicio=[(1, 1, "A", service, *rest) for service, rest in phones.items()],
+        detalle_moroso=[(1, 1, "0911", 2, 1), (2, 1, "922", 1, 1)],
+    )
+
+    def states_after(*reports):
+        return feed_to(live_refresh.stream_delta_refresh, static, master_servicio_delta=reports)
+
+    assert states_after(report(1, "2025-01-01", "unknown", 30)) == [(1, 2, 7), (2, 1, 6)]
+    assert states_after(report(2, "2025-01-02", "reported", 30)) == [(1, 2, 8), (2, 1, 6)]
+    for table in ("master_servicio", "detalle_moroso"):
+        assert Store(spark, f"{out_dir}/{table}").latest().read("rows").count() == 1
 
 
 def test_latest_status_counts_late_reports_without_taking_them(feed_to):
