@@ -23,6 +23,8 @@ def join_split(
     join key with its hash gives the join shuffles of its own, so the split always applies. The hash
     is also a cheap and selective prefix to sort by.
     """
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise TypeError(f"Equal keys of different types hash differently; cast {list(on)} first.")
     tag = F.xxhash64(*on)
     joined = rows.withColumn("_tag", tag).join(lookup.withColumn("_tag", tag), ["_tag", *on], how)
     return joined.select(*rows.columns, *(joined.columns[len(rows.columns) + 1 :]))

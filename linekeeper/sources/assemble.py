@@ -13,10 +13,20 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
+PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
 _COPY_BYTES = 8 << 20
 
 
+def can_reach(uri: str) -> bool:
+    """Whether Arrow has a working client for the file system of a folder."""
+    try:
+        system, path = _open_folder(uri)
+        system.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def assemble_files(
     batches: Iterable[pa.RecordBatch], parts_uri: str, folder_uris: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -51,6 +61,6 @@ def _parts_in_order(system: fs.FileSystem, folder: str) -> list[str]:
     numbered = (
         (int(match[1]), int(match[2]), entry.path)
         for entry in entries
-        if (match := _PART_NAME.fullmatch(entry.base_name))
+        if (match := PART_NAME.fullmatch(entry.base_name))
     )
     return [path for _, _, path in sorted(numbered)]

@@ -5,6 +5,7 @@ Only names and small marker files pass through here, never table data.
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,7 @@ class Folder:
     """A folder addressed as Spark addresses it, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._root = self._hadoop.Path(path)
@@ -58,19 +59,46 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if self._system.exists(target):
             raise FileExistsError(target.toString())
-        if not self._system.rename(self._entry(name), target):
-            raise OSError(f"Could not rename {name} to {target.toString()}")
+        self._move(self._entry(name), target)
+
+    def replace(self, name: str, source: str) -> None:
+        """Move the file at the path ``source`` here, over any file that already has the name."""
+        target, source = self._entry(name), self._hadoop.Path(source)
+        if self._system.exists(target):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+            context.rename(source, target, options)
+        else:
+            self._move(source, target)
 
     def create(self, name: str = ".") -> None:
         """Make sure that the folder, or the named subfolder, exists."""
         self._system.mkdirs(self._entry(name))
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, to be removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
+    def _move(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._system.rename(source, target):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._hadoop.Path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new, random name under ``parent``. Nothing else is ever removed.
+
+    It goes at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self.create()
         self._system.deleteOnExit(self._root)
 
-    def _entry(self, name: str):
-        return self._hadoop.Path(self._root, name)
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)

@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekeeper.sources.assemble import assemble_files
-from linekeeper.sources.filesystem import Folder
+from linekeeper.functions.paths import without_suffix
+from linekeeper.sources.assemble import PART_NAME, assemble_files, can_reach
+from linekeeper.sources.filesystem import Folder, TemporaryFolder
 from linekeeper.sources.scratch import scratch_path
 
 LINE_END = "\r\n"
+LINES_PER_PART = 100_000
 
 
 def write_named_files(
@@ -19,8 +21,8 @@ def write_named_files(
     """Write one UTF-8 file for each ``file_name`` in ``names`` into each of ``folders``.
 
     A file holds the ``line`` of its rows in ``lines`` by ascending ``order``, or nothing if it has
-    none. Many tasks sort and write a file's lines as consecutive parts. Only the last step, a plain
-    byte copy in constant memory, has one writer per file, as a single file demands.
+    none. Many tasks sort and write a file's lines as consecutive parts. Only the last step, which
+    strings the finished parts together, has one writer per file, as a single file demands.
 
     ``lines`` must be read straight from a table, so a retried task sees them in the same order.
     """
@@ -33,12 +35,45 @@ def write_named_files(
         .sortWithinPartitions("file_name", order)
         .select("file_name", "line")
         .write.partitionBy("file_name")
+        .option("maxRecordsPerFile", LINES_PER_PART)
         .text(parts_path, compression="none", lineSep=LINE_END)
     )
-    assemble = partial(
-        assemble_files,
-        parts_uri=Folder(spark, parts_path).uri,
-        folder_uris=[Folder(spark, folder).uri for folder in folders],
-    )
-    spread = names.select("file_name").repartition(spark.sparkContext.defaultParallelism)
+    parts_uri, *folder_uris = (Folder(spark, path).uri for path in (parts_path, *folders))
+    if all(map(can_reach, (parts_uri, *folder_uris))):
+        _stream_parts(names, parts_uri, folder_uris)
+    else:
+        for folder in folders:
+            _rewrite_parts(names, parts_path, folder)
+
+
+def _stream_parts(names: DataFrame, parts_uri: str, folder_uris: Sequence[str]) -> None:
+    """Copy bytes from store to store in the tasks, with no shuffle and in constant memory."""
+    assemble = partial(assemble_files, parts_uri=parts_uri, folder_uris=folder_uris)
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    spread = names.select("file_name").repartition(tasks)
     spread.mapInArrow(assemble, spread.schema).write.format("noop").mode("append").save()
+
+
+def _rewrite_parts(names: DataFrame, parts_path: str, folder: str) -> None:
+    """For file systems that only Spark can reach: pass whole parts, in order, to its writer."""
+    spark = names.sparkSession
+    parts = spark.read.text(parts_path, wholetext=True, recursiveFileLookup=True)
+    belongs_to = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1)
+    numbers = (F.regexp_extract("_metadata.file_name", PART_NAME.pattern, at) for at in (1, 2))
+    place = F.array(*(number.cast("int") for number in numbers))
+    with TemporaryFolder(spark, folder, "_unfinished") as unfinished:
+        (
+            parts.select("value", belongs_to.alias("file_name"), place.alias("place"))
+            .repartition("file_name")
+            .sortWithinPartitions("file_name", "place")
+            .select("file_name", without_suffix("value", LINE_END).alias("lines"))
+            .write.partitionBy("file_name")
+            .text(f"{unfinished}/files", compression="none", lineSep=LINE_END)
+        )
+        for (name,) in names.select("file_name").toLocalIterator():
+            path = f"{unfinished}/files/file_name={name}"
+            written = Folder(spark, path)
+            if not written.exists():
+                written.create_text("empty", "")
+            (file,) = written.names()
+            Folder(spark, folder).replace(name, f"{path}/{file}")

@@ -1,12 +1,18 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linekeeper.sources.filesystem import Folder
+from linekeeper.sources.filesystem import TemporaryFolder
+
+_PREFIX = "linekeeper-scratch"
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +33,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path whose content lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path whose content lasts until the :func:`scratch_scope` or application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, for long-lived applications."""
+    with TemporaryFolder(spark, shared_folder(spark), _PREFIX) as path:
+        token = _scope_folder.set(path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -43,8 +60,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    path = f"{parent}/linekeeper-scratch-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = TemporaryFolder(spark, parent, _PREFIX).path
+    return _application_folders[parent]

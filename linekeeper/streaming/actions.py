@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linekeeper.functions.times import is_after_day
+from linekeeper.functions.times import date_of, is_after_day
 from linekeeper.operators.joins import keep_matching
 from linekeeper.operators.latest import latest_groups
 from linekeeper.operators.report_lines import report_lines
@@ -76,11 +76,12 @@ def follow_sessions(
     sessions = _session_table(spark, out_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch.distinct(), log_path, ["id_gestion"])
+        append_new(batch.distinct(), log_path, ["id_gestion"], day="day")
         affected = keep_matching(read_log(spark, log_path, batch.schema), batch, ["moroso"])
         sessions.update(contact_sessions(affected, gap_minutes), batch_id)
 
-    attempts = actions.select("id_gestion", "moroso", "recorded_at", "id_detalle", "contacto")
+    day = date_of("recorded_at").alias("day")
+    attempts = actions.select("id_gestion", "moroso", "recorded_at", "id_detalle", "contacto", day)
     return each_batch(attempts.where(F.col("moroso").isNotNull()), out_dir, update)
 
 

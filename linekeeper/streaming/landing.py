@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from linekeeper.session import side_by_side
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.schemas import SCHEMAS
+from linekeeper.sources.scratch import scratch_scope
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
 
@@ -42,10 +43,15 @@ def each_batch(
     stream: DataFrame, out_dir: str, action: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """A writer that hands new and changed rows to ``action`` and checkpoints under ``out_dir``."""
+
+    def with_own_scratch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            action(batch, batch_id)
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .foreachBatch(action)
+        .foreachBatch(with_own_scratch)
     )
 
 

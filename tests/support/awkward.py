@@ -58,7 +58,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "luna_control": [(101,), (101,), (None,), (555,)],
         "gestion": _actions(random, debtors),
         "partner_files": _files(random),
-        "load_runs": [_run(random, run_id) for run_id in random.sample(range(999), 120)],
+        "load_runs": [_run(random, run_id) for run_id in random.sample(range(999), 200)],
     }
 
 
@@ -171,10 +171,11 @@ def _files(random: Random) -> list[tuple]:
         day = FIRST_DAY + timedelta(offset)
         name = template.replace("$$$", f"{day:%d%m}")
         for _ in range(random.choice([0, 1, 1, 1, 1, 2, 2, 3])):
-            debts = "\n".join(random.choices(DEBT_LINES, k=random.choice([0, 4, 300])))
+            debts = "\n".join(random.choices(DEBT_LINES, k=random.choice([0, 9, 9, 300, 300])))
             text = debts.encode("latin-1") if "DEUDA" in name else _delta_text(random)
             content = _zipped(random, name, text) if name.endswith(".zip") else text
-            rows.append((folder + name, _moment(random, day), content))
+            uploaded = _moment(random, day - timedelta(random.choice([0, 0, 1])))
+            rows.append((folder + name, uploaded, content))
     for suffix, (path, mtime, content) in zip([".part", ".ZIP", " "], rows, strict=False):
         rows += [(path + suffix, mtime + timedelta(2), content), (suffix, mtime, b"no folder")]
     ids = iter(random.sample(range(5000), len(rows)))
@@ -198,7 +199,7 @@ def _run(random: Random, run_id: int) -> tuple:
         random,
         ["/in", "/in", "/in/", "/in/", "/TRAN_DEUDA", "/TRAN_DEUDA/", "/in//", "", None],
         ["C:\\load", "C:\\load\\", " ", None],
-        [*TEMPLATES * 3, " , ", None],
+        [*TEMPLATES * 3, *TEMPLATES[:1] * 4, " , ", None],
         ["5", " +07\n", "-2147483648", "2147483648", "3e5", "1.0", "", "٣", None],
         ["True", "\tFALSE ", "1", "yes", "t", "falſe", "", None],
         *[addresses] * 3,

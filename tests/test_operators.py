@@ -43,6 +43,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, h
     assert "skew=true" in final_plan(regrouped, capsys)
 
 
+def test_keys_of_different_types_are_refused_rather_than_missed(spark):
+    with pytest.raises(TypeError, match="different types"):
+        joins.join_split(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
 @pytest.mark.parametrize("longest_inlined", [0, 1_000])
 def test_code_lists_of_any_length(spark, monkeypatch, longest_inlined):
     monkeypatch.setattr(joins, "LONGEST_INLINED_LIST", longest_inlined)

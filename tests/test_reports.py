@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from linekeeper.plans import reports
+from linekeeper.sources import report_files
 from linekeeper.sources.failure_log import FailureLog
 from tests.support.compare import rows_of
 from tests.support.tables import action, run
@@ -52,6 +53,20 @@ def test_a_rerun_replaces_the_file_even_with_an_empty_one(spark, tables, out_dir
     assert contents(f"{out_dir}/outbound") == {"10_20250103.txt": b""}
 
 
+def test_reports_on_a_file_system_that_only_spark_can_reach(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_files, "LINES_PER_PART", 2)
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.transfer.link./mounted", tmp_path.as_uri())
+    out_dir, delivered = "viewfs://transfer/mounted/out", tmp_path / "out/outbound/10_20250103.txt"
+
+    for lines in (["ñ", "", "", "a\r\n", *"bcdefghijklmnopqrstuvwxyz", ""], []):
+        actions = [action(id_, "2025-01-03", linea=line) for id_, line in enumerate(lines)]
+        reports.export_daily_report(session, tables(gestion=actions[::-1]), out_dir)
+
+        assert delivered.read_bytes() == "".join(f"{line}\r\n" for line in lines).encode()
+        assert list(delivered.parent.glob("[!.]*")) == [delivered]
+
+
 def test_a_failed_export_is_logged_and_raised(spark, tmp_path, out_dir):
     with pytest.raises(FileNotFoundError):
         reports.export_daily_report(spark, str(tmp_path / "nowhere"), out_dir)

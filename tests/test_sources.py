@@ -5,15 +5,17 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from linekeeper.operators.latest import latest_groups
 from linekeeper.plans import deliveries
+from linekeeper.session import side_by_side
 from linekeeper.sources.deliveries import payload_lines, read_delivery_folder, read_delta_file
 from linekeeper.sources.layered import LAYER, LayeredTable
 from linekeeper.sources.logs import append_new, read_log
-from linekeeper.sources.scratch import materialise, shared_folder
+from linekeeper.sources.scratch import materialise, scratch_scope, shared_folder
 from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
 from tests.support.compare import assert_same_rows, rows_of
@@ -48,6 +50,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    lasting = file_of(materialise(spark.range(1)))
+    with scratch_scope(spark):
+        (passing,) = map(file_of, side_by_side(spark, partial(materialise, spark.range(1))))
+        assert passing.exists()
+
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
