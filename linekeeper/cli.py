@@ -9,9 +9,20 @@ from pathlib import Path
 from typing import get_args
 
 from linekeeper.jobs import JOBS
+from linekeeper.operators.delta_files import read_delta_file
 from linekeeper.rules import RefreshRules
 from linekeeper.session import build_session
-from linekeeper.sources.deliveries import read_delivery_folder, read_delta_file
+from linekeeper.sources.deliveries import read_delivery_folder
+
+_OPTION_HELP = {
+    "out_dir": "folder to write to; default: a new one under spark.checkpoint.dir",
+    "outbound_dir": "folder to deliver reports to; default: outbound in the output folder",
+    "landing_dir": "folder in which new rows land; default: backfill from the stored tables",
+    "first_day": "first day to take, as YYYY-MM-DD; default: no limit",
+    "last_day": "last day to take, as YYYY-MM-DD; default: no limit",
+    "run_date": "the day of the run, as YYYY-MM-DD; default: today",
+    "rules": "JSON file with passes and excluded debtors",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -64,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=_converter(parameter),
                 default=parameter.default,
-                help=_hint(parameter),
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )
     return parser
 
@@ -80,9 +91,3 @@ def rules_file(path: str) -> RefreshRules:
 def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     return {date: date.fromisoformat, RefreshRules: rules_file}.get(kind, kind)
-
-
-def _hint(parameter: inspect.Parameter) -> str | None:
-    if parameter.annotation is RefreshRules:
-        return "JSON file with passes and excluded debtors"
-    return None if parameter.default is None else f"default: {parameter.default}"

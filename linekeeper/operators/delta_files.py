@@ -1,26 +1,75 @@
 """Delivered service delta files as typed lines, each with a verdict."""
 
-from pyspark.sql import DataFrame
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekeeper.functions.paths import is_delta_file
 from linekeeper.functions.values import any_null, first_label
 from linekeeper.operators.joins import join_split
-from linekeeper.sources.deliveries import payload_lines
+from linekeeper.sources.deliveries import payload_lines, plain_file_lines
 from linekeeper.sources.layouts import DELTA_LAYOUT, parse_lines
 from linekeeper.sources.schemas import SERVICE_KEY
 from linekeeper.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 DELTA_FIELDS = [field.name for field in DELTA_LAYOUT]
 
+# How many malformed lines of one file may be skipped before the file is refused.
+MOST_MALFORMED_LINES = 10
+
+
+class DeltaFileError(Exception):
+    """A delta file is too faulty to be loaded."""
 
-def judged_lines(files: DataFrame) -> DataFrame:
+
+def checked_lines(files: DataFrame) -> DataFrame:
     """``file_id``, ``line_no``, ``verdict`` and the five fields of each line of the delta files.
 
     The verdict is malformed, null_key, duplicate_key (within the file) or ok. A damaged archive,
     or one without its payload, gives line 0 with the verdict unreadable. ``line`` is the raw text.
     The files are read once, here; the result can be used many times.
     """
+    return _with_verdicts(payload_lines(files.where(is_delta_file("path"))))
+
+
+def read_delta_file(
+    spark: SparkSession, path: str, file_date: date, most_malformed: int = MOST_MALFORMED_LINES
+) -> DataFrame:
+    """One plain delta file of any size in the shape of ``master_servicio_delta``.
+
+    As in the daily load, a few malformed lines are skipped, here with a warning, while more of them
+    or any empty or repeated key refuses the whole file.
+    """
+    lines = _with_verdicts(plain_file_lines(spark, path))
+    faults = bad_lines(lines).groupBy("verdict").agg(F.count("*"), F.min("line")).collect()
+    for verdict, n_lines, example in faults:
+        finding = f"{path} has {n_lines} {verdict} line(s), such as {example!r}"
+        if verdict != "malformed" or n_lines > most_malformed:
+            raise DeltaFileError(finding)
+        log.warning(finding)
+    return ok_lines(lines).select(
+        F.col("line_no").alias("line_id"),
+        F.lit(file_date).alias("file_date"),
+        F.localtimestamp().alias("received_at"),
+        *DELTA_FIELDS,
+    )
+
+
+def ok_lines(lines: DataFrame) -> DataFrame:
+    """The lines that can be loaded, without verdict and raw text."""
+    return lines.where(F.col("verdict") == "ok").drop("verdict", "line")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """What belongs in quarantine: where each other line was, why it failed and what it said."""
+    return lines.where(F.col("verdict") != "ok").select("file_id", "line_no", "verdict", "line")
+
+
+def _with_verdicts(text: DataFrame) -> DataFrame:
     verdict = first_label(
         {
             "unreadable": F.col("line").isNull(),
@@ -29,7 +78,7 @@ def judged_lines(files: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    parsed = parse_lines(payload_lines(files.where(is_delta_file("path"))), DELTA_LAYOUT)
+    parsed = parse_lines(text, DELTA_LAYOUT)
     lines = materialise(
         parsed.select("file_id", "line_no", verdict.alias("verdict"), *DELTA_FIELDS, "line")
     )
@@ -37,13 +86,3 @@ def judged_lines(files: DataFrame) -> DataFrame:
     repeated = materialise(ok_lines(lines).groupBy(*key).count().where(F.col("count") > 1))
     final = F.when(F.col("count") > 1, "duplicate_key").otherwise(F.col("verdict"))
     return join_split(lines, repeated, key, "left").withColumn("verdict", final).drop("count")
-
-
-def ok_lines(lines: DataFrame) -> DataFrame:
-    """The lines that can be loaded, without verdict and raw text."""
-    return lines.where(F.col("verdict") == "ok").drop("verdict", "line")
-
-
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """What belongs in quarantine: where each other line was, why it failed and what it said."""
-    return lines.where(F.col("verdict") != "ok").select("file_id", "line_no", "verdict", "line")

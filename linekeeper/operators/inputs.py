@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linekeeper.functions.paths import DATE_PATTERN, dated_name, join_path, without_suffix
 from linekeeper.functions.times import is_after_day
 from linekeeper.functions.values import list_items
-from linekeeper.operators.joins import join_split
+from linekeeper.operators.joins import join_split, keep_matching
 from linekeeper.operators.running import join_as_of, with_preceding
 
 # The order in which runs take effect on the service master.
@@ -73,6 +73,16 @@ def picked_versions(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def picked_files(files: DataFrame, picks: DataFrame) -> DataFrame:
+    """The delivered files, with their content, whose ``file_id`` occurs in ``picks``.
+
+    The range of ids reaches the scan, so one day's runs skip the bytes of most other days.
+    """
+    lowest, highest = picks.agg(F.min("file_id"), F.max("file_id")).first()
+    in_range = files.where(F.col("file_id").between(F.lit(lowest), F.lit(highest)))
+    return keep_matching(in_range, picks, ["file_id"])
+
+
 def mark_downloads(picks: DataFrame) -> DataFrame:
     """Add ``downloaded``: false where an earlier run already took a copy at least as new."""
     # A run may list a path twice; it is one fetch, and must not count as its own predecessor.

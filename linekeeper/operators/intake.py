@@ -8,43 +8,41 @@ from pyspark.sql import functions as F
 from linekeeper.functions.paths import is_delta_file
 from linekeeper.functions.values import first_label, list_items, total
 from linekeeper.operators.delta import MATCH_KEY, match_key
-from linekeeper.operators.delta_files import DELTA_FIELDS, bad_lines, judged_lines, ok_lines
-from linekeeper.operators.inputs import RUN_ORDER, picked_versions
-from linekeeper.operators.joins import join_split, keep_matching
+from linekeeper.operators.delta_files import (
+    DELTA_FIELDS,
+    MOST_MALFORMED_LINES,
+    bad_lines,
+    checked_lines,
+    ok_lines,
+)
+from linekeeper.operators.inputs import RUN_ORDER, picked_files, picked_versions
+from linekeeper.operators.joins import join_split
 from linekeeper.operators.latest import latest_by
 from linekeeper.session import side_by_side
 from linekeeper.sources.deliveries import payload_sizes
 from linekeeper.sources.scratch import materialise
 
-# How many malformed lines of one file may be skipped before its run fails.
-MOST_MALFORMED_LINES = 10
-
 
 class Intake:
     """Takes all given runs through wait, fetch, unzip and validation together.
 
     ``picks``, the version of each expected file that each ready run takes, is settled at once.
     Every later step is computed when it is first needed. A file that several runs pick is unpacked
-    and judged once; the runs then succeed or fail independently.
+    and checked once; the runs then succeed or fail independently.
     """
 
     def __init__(
         self, runs: DataFrame, files: DataFrame, most_malformed: int = MOST_MALFORMED_LINES
     ) -> None:
         self._runs = runs
-        self._files = files
         self._most_malformed = most_malformed
         self.picks = materialise(picked_versions(runs, files))
-
-    @property
-    def picked_files(self) -> DataFrame:
-        """The delivered files that some run takes."""
-        return keep_matching(self._files, self.picks, ["file_id"])
+        self._picked = picked_files(files, self.picks)
 
     @cached_property
     def sizes(self) -> DataFrame:
         """The unpacked ``text_bytes`` of each picked file; null for an unusable archive."""
-        return materialise(payload_sizes(self.picked_files))
+        return materialise(payload_sizes(self._picked))
 
     @property
     def sized_picks(self) -> DataFrame:
@@ -53,31 +51,12 @@ class Intake:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The judged lines of the picked delta files."""
-        return judged_lines(self.picked_files)
+        """The checked lines of the picked delta files."""
+        return checked_lines(self._picked)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """For every run, whether it loads or why not, and how many lines it stages and skips."""
-        verdict = F.col("verdict")
-        lines, sizes = side_by_side(self._runs.sparkSession, lambda: self.lines, lambda: self.sizes)
-        per_file = lines.groupBy("file_id").agg(
-            F.count_if(verdict == "ok").alias("n_ok"),
-            F.count_if(verdict == "malformed").alias("n_malformed"),
-            F.bool_or(verdict.isin("null_key", "duplicate_key")).alias("bad_key"),
-        )
-        files = sizes.join(per_file, "file_id", "left")
-        per_run = (
-            join_split(_once_per_run(self.picks), files, ["file_id"])
-            .groupBy("run_id")
-            .agg(
-                F.bool_or(F.col("text_bytes").isNull()).alias("bad_archive"),
-                F.bool_or("bad_key").alias("bad_key"),
-                F.max("n_malformed").alias("worst_file"),
-                total("n_ok").alias("n_ok"),
-                total("n_malformed").alias("n_malformed"),
-            )
-        )
         expects_files = F.col("remote_dir").isNotNull() & (F.size(list_items("remote_files")) > 0)
         outcome = first_label(
             {
@@ -90,9 +69,9 @@ class Intake:
             otherwise="loaded",
         )
         loaded = F.col("outcome") == "loaded"
-        judged = self._runs.join(per_run, "run_id", "left").withColumn("outcome", outcome)
+        checked = self._runs.join(self._findings(), "run_id", "left").withColumn("outcome", outcome)
         return materialise(
-            judged.select(
+            checked.select(
                 *RUN_ORDER,
                 "outcome",
                 F.when(loaded, F.col("n_ok")).otherwise(0).alias("staged_rows"),
@@ -146,15 +125,37 @@ class Intake:
     @property
     def quarantine(self) -> DataFrame:
         """The bad lines and unusable archives among the picked files."""
-        unusable = self.sizes.where(F.col("text_bytes").isNull())
-        other_archives = self._files.where(~is_delta_file("path")).join(
-            unusable, "file_id", "left_semi"
+        # Unusable delta archives are already among the lines.
+        other_archives = self.sized_picks.where(
+            F.col("text_bytes").isNull() & ~is_delta_file("remote_path")
         )
         entries = other_archives.select(
             "file_id", F.lit(0).alias("line_no"), F.lit("unreadable").alias("verdict")
-        )
+        ).distinct()
         return bad_lines(self.lines).unionByName(entries, allowMissingColumns=True)
 
+    def _findings(self) -> DataFrame:
+        """What the files of each ready run hold, taken together."""
+        lines, sizes = side_by_side(self._runs.sparkSession, lambda: self.lines, lambda: self.sizes)
+        verdict = F.col("verdict")
+        per_file = lines.groupBy("file_id").agg(
+            F.count_if(verdict == "ok").alias("n_ok"),
+            F.count_if(verdict == "malformed").alias("n_malformed"),
+            F.bool_or(verdict.isin("null_key", "duplicate_key")).alias("bad_key"),
+        )
+        files = sizes.join(per_file, "file_id", "left")
+        return (
+            join_split(_once_per_run(self.picks), files, ["file_id"])
+            .groupBy("run_id")
+            .agg(
+                F.bool_or(F.col("text_bytes").isNull()).alias("bad_archive"),
+                F.bool_or("bad_key").alias("bad_key"),
+                F.max("n_malformed").alias("worst_file"),
+                total("n_ok").alias("n_ok"),
+                total("n_malformed").alias("n_malformed"),
+            )
+        )
+
     def _picks_of(self, runs: DataFrame) -> DataFrame:
         return self.picks.where(is_delta_file("remote_path")).join(runs, "run_id", "left_semi")
 

@@ -12,8 +12,8 @@ from linekeeper.functions.paths import base_name, is_debt_file
 from linekeeper.functions.times import date_of
 from linekeeper.functions.values import any_null, first_label, total
 from linekeeper.operators.candidates import trim_account
-from linekeeper.operators.inputs import VERSION_ORDER, picked_versions
-from linekeeper.operators.joins import flag_matching, join_split, keep_matching
+from linekeeper.operators.inputs import VERSION_ORDER, picked_files, picked_versions
+from linekeeper.operators.joins import flag_matching, join_split
 from linekeeper.operators.latest import latest_by
 from linekeeper.sources.deliveries import payload_lines
 from linekeeper.sources.layouts import ACCOUNT_FIELDS, Amount, Text, parse_lines
@@ -42,7 +42,7 @@ def load_debt_transactions(
     tables = Tables(spark, data_dir)
     picks = picked_versions(tables.runs, tables.files).where(is_debt_file("remote_path"))
     booked = _newest_versions(picks, "remote_path", "run_date")
-    lines = _debt_lines(keep_matching(tables.files, booked, ["file_id"]))
+    lines = _debt_lines(picked_files(tables.files, booked))
     days = booked.select("file_id", F.col("run_date").alias("business_date"))
     is_ok = F.col("verdict") == "ok"
     dated = join_split(lines.where(is_ok), days, ["file_id"])

@@ -13,7 +13,7 @@ from linekeeper.functions.paths import (
 )
 from linekeeper.functions.times import date_of
 from linekeeper.functions.values import differs
-from linekeeper.operators.delta_files import bad_lines, judged_lines, ok_lines
+from linekeeper.operators.delta_files import bad_lines, checked_lines, ok_lines
 from linekeeper.operators.inputs import VERSION_ORDER
 from linekeeper.operators.joins import join_split
 from linekeeper.operators.running import number_rows, with_previous
@@ -70,7 +70,7 @@ def read_service_delta(
 
     Publishes the lines that cannot be loaded, with their raw text, as ``quarantine``.
     """
-    lines = judged_lines(Tables(spark, data_dir).files)
+    lines = checked_lines(Tables(spark, data_dir).files)
     with Store(spark, out_dir).new_version() as version:
         version.write("quarantine", bad_lines(lines))
     return lines.where(F.col("line_no") > 0).drop("line")
@@ -88,7 +88,7 @@ def redelivery_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .dropna()
     )
     sides = pairs.select("new_id", F.explode(F.array("new_id", "old_id")).alias("file_id"))
-    lines = ok_lines(judged_lines(files.join(sides, "file_id", "left_semi")))
+    lines = ok_lines(checked_lines(files.join(sides, "file_id", "left_semi")))
 
     is_new = F.col("file_id") == F.col("new_id")
     in_new, in_old, changed = F.col("in_new"), F.col("in_old"), F.col("changed")

@@ -50,7 +50,7 @@ QUALIFY row_number() OVER (
 
 DELTA_FEED_QUALITY = f"""
 WITH {STORED_SERVICES},
-judged AS (
+checked AS (
     SELECT *, {IS_VALID} AS ok,
            (cod_cliente, rtrim(cod_cuenta, ' '), rtrim(cod_servicio, ' ')) AS service,
            EXISTS (
@@ -66,7 +66,7 @@ SELECT file_date, cod_sistema, count(*) AS n_rows, count(*) FILTER (NOT ok) AS n
        count(*) FILTER (ok AND cod_estado IS NULL) AS n_null_status,
        count(cod_estado) FILTER (ok AND NOT listed) AS n_unlisted_status,
        count(*) FILTER (ok AND received_at::DATE > file_date) AS n_late
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 DELTA_VOLUME_ANOMALIES = """

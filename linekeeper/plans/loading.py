@@ -13,6 +13,7 @@ from linekeeper.functions.times import within_days
 from linekeeper.functions.values import total
 from linekeeper.operators.candidates import pair_hits
 from linekeeper.operators.cascade import refreshed_records, with_old_state
+from linekeeper.operators.delta_files import MOST_MALFORMED_LINES
 from linekeeper.operators.inputs import (
     RUN_ORDER,
     VERSION_ORDER,
@@ -22,7 +23,7 @@ from linekeeper.operators.inputs import (
     mark_downloads,
     readiness,
 )
-from linekeeper.operators.intake import MOST_MALFORMED_LINES, Intake
+from linekeeper.operators.intake import Intake
 from linekeeper.operators.joins import flag_matching, join_split
 from linekeeper.operators.latest import latest_by, latest_groups
 from linekeeper.operators.services import updated_master
@@ -185,7 +186,7 @@ def daily_load(
 def feed_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stretches of days on which a delivery folder gave no run that loads."""
     days = (
-        _judged_runs(Tables(spark, data_dir))
+        _runs_with_outcome(Tables(spark, data_dir))
         .dropna(subset="folder")
         .groupBy("folder", "run_date")
         .agg(F.bool_or(F.col("outcome") == "loaded").alias("covered"), F.count("*").alias("n_runs"))
@@ -215,7 +216,7 @@ def silent_load_failures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     Nobody was alerted to these, so the day's statuses may be missing from the service master
     unless another run of the same folder and date could load (``made_up_for``).
     """
-    runs = _judged_runs(Tables(spark, data_dir))
+    runs = _runs_with_outcome(Tables(spark, data_dir))
     loaded = F.col("outcome") == "loaded"
     silent = runs.where(~loaded & F.col("sql2_end").isNotNull() & F.col("error_at").isNull())
     return flag_matching(silent, runs.where(loaded), ["folder", "run_date"], "made_up_for").select(
@@ -223,7 +224,7 @@ def silent_load_failures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
-def _judged_runs(tables: Tables) -> DataFrame:
+def _runs_with_outcome(tables: Tables) -> DataFrame:
     """All runs with their ``outcome`` and their delivery ``folder``."""
     outcomes = Intake(tables.runs, tables.files).outcomes.select("run_id", "outcome")
     return tables.runs.join(outcomes, "run_id").withColumn("folder", delivery_folder())

@@ -76,7 +76,7 @@ def incremental_phone_refresh(
 ) -> DataFrame:
     """Refresh only the phone records whose services the delta changes.
 
-    A touched record is judged on all services with its number, changed or not, so it ends as the
+    All services with a touched record's number count, changed or not, so the record ends as the
     full refresh would leave it. Publishes all of ``detalle_moroso``; returns the touched records.
     """
     tables = Tables(spark, data_dir)
@@ -89,7 +89,7 @@ def incremental_phone_refresh(
     numbered = with_service_number(tables.services)
     relevant = updated_master(keep_matching(numbered, changed, ["phone"]), reports)
     owned = with_person(phone_records(tables.records), tables.debtors, "inner")
-    judged = join_split(
+    checked = join_split(
         join_split(owned, changed, PAIR), pair_hits(relevant, tables, rules), PAIR, "left"
     ).select(
         "id_detalle",
@@ -98,7 +98,7 @@ def incremental_phone_refresh(
         cascade_states(rules)[-1].alias("tipo_estado"),
     )
     with Store(spark, out_dir).new_version() as version:
-        touched = version.write("touched_records", judged)
+        touched = version.write("touched_records", checked)
         updates = touched.select("id_detalle", F.col("tipo_estado").alias("new_estado"))
         version.write(
             "detalle_moroso",

@@ -1,5 +1,6 @@
 """Applying runs to the service master exactly once, however often the job is stopped."""
 
+import logging
 from collections.abc import Iterator
 from datetime import date
 
@@ -15,6 +16,8 @@ from linekeeper.sources.schemas import SERVICE_KEY
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Draft, Store
 
+log = logging.getLogger(__name__)
+
 DAYS_PER_COMMIT = 14
 
 _RUN_POSITION = "struct<run_date: date, started_at: timestamp_ntz, run_id: bigint>"
@@ -42,24 +45,21 @@ def resume_daily_load(
 
 
 def daily_load_restart(
-    spark: SparkSession,
-    data_dir: DataDir,
-    out_dir: str | None = None,
-    *,
-    days_per_commit: int = DAYS_PER_COMMIT,
-    stop_after_commits: int = 1,
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
     """Rehearse recovery: stop the load at its worst moment, then resume it from what is on disk.
 
-    The first start ends when a version has been written but not published. The second must pass
-    over that version and reach the same services as an unbroken :func:`resume_daily_load`.
+    The first start commits the earlier half of the days, writes the later half, and stops before
+    publishing it. The second must pass over that version and reach the same services as an unbroken
+    :func:`resume_daily_load`.
     """
     store = Store(spark, out_dir)
-    for done, draft in enumerate(_prepare_commits(Tables(spark, data_dir), store, days_per_commit)):
-        if done == stop_after_commits:
-            break
-        store.publish(draft)
-    return resume_daily_load(spark, data_dir, store.root, days_per_commit=days_per_commit)
+    halves = _prepare_commits(Tables(spark, data_dir), store, days_per_commit=None)
+    if earlier_half := next(halves, None):
+        store.publish(earlier_half)
+    if later_half := next(halves, None):
+        log.info("Stopping with %s written but not published", later_half.path)
+    return resume_daily_load(spark, data_dir, store.root)
 
 
 def _committed(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +73,7 @@ def _committed(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
     return tables.services.withColumns(untouched), tables.runs.select(RUN_ORDER).limit(0)
 
 
-def _prepare_commits(tables: Tables, store: Store, days_per_commit: int) -> Iterator[Draft]:
+def _prepare_commits(tables: Tables, store: Store, days_per_commit: int | None) -> Iterator[Draft]:
     """Write one draft per batch of pending runs. Publish each before taking the next."""
     draft = store.draft()
     services, ledger = _committed(tables, store)
@@ -91,6 +91,8 @@ def _prepare_commits(tables: Tables, store: Store, days_per_commit: int) -> Iter
         draft = store.draft(draft.number + 1)
 
 
-def _batches(runs: DataFrame, size: int) -> list[tuple[date, date]]:
+def _batches(runs: DataFrame, size: int | None) -> list[tuple[date, date]]:
+    """The first and last day of each batch of ``size`` run dates; without one, of each half."""
     days = sorted(runs.agg(F.collect_set("run_date")).first()[0])
+    size = size or max(1, (len(days) + 1) // 2)
     return [(days[at], days[: at + size][-1]) for at in range(0, len(days), size)]

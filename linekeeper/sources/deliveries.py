@@ -6,7 +6,6 @@ cluster before they are decoded and split, so one very large file is parsed by m
 
 import re
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +15,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from linekeeper.functions.paths import is_zipped, payload_member, without_suffix
 from linekeeper.sources import unpack
 from linekeeper.sources.filesystem import Folder
-from linekeeper.sources.layouts import DELTA_LAYOUT, SEPARATOR, Field, parse_lines
+from linekeeper.sources.layouts import SEPARATOR, Field
 
 FEED_ENCODING = "ISO-8859-1"
 
+# How streams watch a folder. A backlog is worked off in batches of bounded size, and no file is
+# passed over for its age, which Spark would otherwise do after a week.
+STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 100 << 30,
+    "maxFileAge": "36500d",
+}
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``root`` in the shape of ``partner_files``.
@@ -29,31 +38,28 @@ def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     list files of zero bytes; an empty delta must hold at least a line end to be seen here.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    address = _decoded_path(F.col("_metadata.file_path"))
-    root_length = F.length(_decoded_path(F.lit(Folder(spark, root).uri.rstrip("/"))))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substr(address, root_length + 1).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("mtime"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+    return _as_partner_files(files, root)
+
 
+def watch_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_delivery_folder` as a stream. A stream takes each path once, as first seen."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_partner_files(reader.options(**STREAM_OPTIONS).load(root), root)
 
-def read_delta_file(spark: SparkSession, path: str, file_date: date) -> DataFrame:
-    """One plain delta file in the shape of ``master_servicio_delta``, ready for the refresh.
 
-    The file is read in splits, so it may be of any size. A malformed line becomes a report without
-    a key, which the jobs quarantine. ``line_id`` rises through the file but is not a line number.
+def plain_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`payload_lines` for one plain file, which is read in splits and has no size limit.
+
+    Here ``line_no`` is unique but does not count the lines.
     """
     # The text reader does not check the encoding, so the cast gives back the bytes of the line.
+    text = F.decode(F.col("value").cast("binary"), FEED_ENCODING)
     lines = spark.read.text(path, lineSep="\n").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.lit(file_date).alias("file_date"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        without_suffix(F.decode(F.col("value").cast("binary"), FEED_ENCODING), "\r").alias("line"),
+        F.lit(0).cast("bigint").alias("file_id"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        without_suffix(text, "\r").alias("line"),
     )
-    return parse_lines(lines.where(F.col("line") != ""), DELTA_LAYOUT).drop("line", "malformed")
+    return lines.where(F.col("line") != "")
 
 
 def payload_sizes(files: DataFrame) -> DataFrame:
@@ -90,6 +96,18 @@ def write_feed_lines(lines: DataFrame, path: str) -> None:
     lines.select(F.encode("line", FEED_ENCODING).cast("string")).write.text(path)
 
 
+def _as_partner_files(files: DataFrame, root: str) -> DataFrame:
+    root_uri = Folder(files.sparkSession, root).uri.rstrip("/")
+    address = _decoded_path(F.col("_metadata.file_path"))
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substr(address, F.length(_decoded_path(F.lit(root_uri))) + 1).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("mtime"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )
+
+
 def _requests(files: DataFrame, member: Column) -> DataFrame:
     return files.select(
         "file_id", is_zipped("path").alias("zipped"), member.alias("member"), "content"

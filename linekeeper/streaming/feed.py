@@ -17,7 +17,7 @@ from linekeeper.sources.schemas import SERVICE_KEY, SERVICE_STATUS_FIELDS
 from linekeeper.sources.scratch import output_folder
 from linekeeper.sources.tables import DataDir
 from linekeeper.sources.versions import Store
-from linekeeper.streaming.landing import catch_up, each_batch
+from linekeeper.streaming.landing import catch_up, each_batch, session_for_state
 
 _DELTA = ["master_servicio_delta"]
 _REPORT = ["file_date", *SERVICE_KEY, "cod_estado"]
@@ -45,7 +45,8 @@ def stream_latest_status(
     """Maintain the latest reported status of every service key, in whatever order reports come."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_latest_status, out_dir=out_dir)
-    catch_up(spark, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
+    session = session_for_state(spark)
+    catch_up(session, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
     return read_latest_status(spark, out_dir)
 
 
@@ -117,7 +118,8 @@ def stream_delta_hourly_counts(
     """Monitor the arriving feed per hour and system: volume, rejects, late rows, status groups."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_hourly_counts, out_dir=out_dir, rules=rules)
-    catch_up(spark, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
+    session = session_for_state(spark)
+    catch_up(session, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
     return read_hourly_counts(spark, out_dir, rules)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linekeeper.functions.paths import is_delta_file
 from linekeeper.functions.times import seconds_between
-from linekeeper.operators.delta_files import DELTA_FIELDS, bad_lines, judged_lines, ok_lines
+from linekeeper.operators.delta_files import DELTA_FIELDS, bad_lines, checked_lines, ok_lines
 from linekeeper.operators.inputs import (
     RUN_ORDER,
     VERSION_ORDER,
@@ -36,7 +36,7 @@ def follow_delta_files(files: DataFrame, out_dir: str) -> DataStreamWriter:
     staging = _staging_table(spark, out_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = judged_lines(batch)
+        lines = checked_lines(batch)
         newest = latest_by(batch.select("path", *VERSION_ORDER), ["path"], VERSION_ORDER)
         # A row without a line stands for the version itself, so that an empty one replaces too.
         layer = join_split(ok_lines(lines), newest, ["file_id"]).unionByName(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linekeeper.session import side_by_side
+from linekeeper.sources.deliveries import STREAM_OPTIONS
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.schemas import SCHEMAS
 from linekeeper.sources.scratch import scratch_scope
@@ -15,9 +16,7 @@ from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
 
 REPLAY_BATCHES = 3
-
-# A backlog is worked off in micro-batches of about this size.
-BYTES_PER_BATCH = 100 << 30
+FEWEST_STATE_PARTITIONS = 8
 
 # The column that says when a row of each streamed table arrived.
 ARRIVAL_TIMES = {
@@ -34,11 +33,27 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     """The Parquet files that land anywhere under ``landing_dir/table``, as a stream."""
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
+        .options(**STREAM_OPTIONS)
         .parquet(f"{landing_dir}/{table}")
     )
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """The session to start a stateful stream in.
+
+    Every state partition writes files in every batch, and adaptive execution cannot merge them. So
+    unless the session has chosen a number of partitions, a copy of it with one per core is used.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(setting, max(spark.sparkContext.defaultParallelism, FEWEST_STATE_PARTITIONS))
+    return session
+
+
 def each_batch(
     stream: DataFrame, out_dir: str, action: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:

@@ -114,21 +114,22 @@ def daily_runs(tables):
 
 def test_a_restart_passes_over_unpublished_work(spark, daily_runs, out_dir):
     data_dir = daily_runs(1, 2, 3)
-    restarted = resumable_load.daily_load_restart(spark, data_dir, out_dir, days_per_commit=1)
+    restarted = resumable_load.daily_load_restart(spark, data_dir, out_dir)
     started_again = resumable_load.resume_daily_load(spark, data_dir, out_dir)
 
     assert rows_of(restarted) == rows_of(started_again) == [(1, 1, "A", "s", 3, 3, 3)]
     store = Store(spark, out_dir)
     ledgers = [store.version(number).read("applied_runs") for number in store.numbers()]
-    assert [ledger.count() for ledger in ledgers] == [1, 2, 3]
+    assert [ledger.count() for ledger in ledgers] == [2, 3]
     assert len(list(Path(out_dir).glob("v000002-*/master_servicio.parquet"))) == 2
 
 
 def test_a_run_that_turns_up_late_is_counted_but_does_not_win(spark, daily_runs, out_dir):
-    resumable_load.resume_daily_load(spark, daily_runs(3), out_dir)
-    services = resumable_load.resume_daily_load(spark, daily_runs(1, 3), out_dir)
+    resumable_load.resume_daily_load(spark, daily_runs(2, 3), out_dir, days_per_commit=1)
+    services = resumable_load.resume_daily_load(spark, daily_runs(1, 2, 3), out_dir)
 
-    assert rows_of(services) == [(1, 1, "A", "s", 3, 3, 2)]
+    assert rows_of(services) == [(1, 1, "A", "s", 3, 3, 3)]
+    assert Store(spark, out_dir).numbers() == [1, 2, 3]
 
 
 def test_the_failure_log_grows_without_repeats_or_rewrites(spark, tables, out_dir):

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows against simple baselines, and must not see their answers."""
+"""Models are scored on held-out rows against simple baselines, and must not see their answers."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta

@@ -9,15 +9,17 @@ from urllib.parse import urlparse
 
 import pytest
 
+from linekeeper.operators.delta_files import DeltaFileError, read_delta_file
 from linekeeper.operators.latest import latest_groups
 from linekeeper.plans import deliveries
 from linekeeper.session import side_by_side
-from linekeeper.sources.deliveries import payload_lines, read_delivery_folder, read_delta_file
+from linekeeper.sources.deliveries import payload_lines, read_delivery_folder, watch_delivery_folder
 from linekeeper.sources.layered import LAYER, LayeredTable
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.scratch import materialise, scratch_scope, shared_folder
 from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
+from linekeeper.streaming.files import follow_delta_files, read_ingested_lines
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import archive, delivered
 
@@ -135,19 +137,45 @@ def test_a_folder_of_real_files_reads_like_the_table(spark, tmp_path):
     assert listed.select("file_id").distinct().count() == len(files)
 
 
-def test_a_plain_delta_file_is_read_in_splits_and_in_order(spark, tmp_path):
+def test_real_files_are_ingested_as_they_land_whatever_their_age(spark, tmp_path, out_dir):
+    server = tmp_path / "server"
+    server.mkdir()
+    for day, year in ((1, 2025), (2, 2001)):
+        name = f"MASTER_SERVICIO_DELTA_0{day}01"
+        (server / f"{name}.zip").write_bytes(archive((f"{name}.txt", b"1|1|A|s|%d" % day)))
+        os.utime(server / f"{name}.zip", (datetime(year, 1, 1).timestamp(),) * 2)
+        ingest = follow_delta_files(watch_delivery_folder(spark, str(server)), out_dir)
+        ingest.trigger(availableNow=True).start().awaitTermination()
+
+    assert rows_of(read_ingested_lines(spark, out_dir).select("path", "cod_estado")) == [
+        (f"/MASTER_SERVICIO_DELTA_0{day}01.zip", day) for day in (1, 2)
+    ]
+
+
+def test_a_plain_delta_file_is_read_in_splits(spark, tmp_path, caplog):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     # The junk line is made up for the test.
-    lines = [f'200|{client}|Ñ" |s|' for client in range(100)] + ["", "junk"]
-    file = tmp_path / "MASTER_SERVICIO_DELTA_0601.txt"
+    lines = [f'200|{client}|Ñ" |s|' for client in range(200)] + ["", "junk"]
+    file = tmp_path / "delta.txt"
     file.write_bytes("\r\n".join(lines).encode("latin-1"))
 
-    delta = read_delta_file(session, str(file), date(2025, 1, 6))
+    delta = rows_of(read_delta_file(session, str(file), date(2025, 1, 6)))
+
+    assert [row[3:] for row in delta] == [(200, client, 'Ñ"', "s", None) for client in range(200)]
+    assert "1 malformed line(s), such as 'junk'" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("text", "verdict"),
+    [("x\n" * 11, "malformed"), ("1||A|s|1", "null_key"), ("1|1|A|s|1\n" * 2, "duplicate_key")],
+)
+def test_a_faulty_plain_delta_file_is_refused(spark, tmp_path, text, verdict):
+    file = tmp_path / "delta.txt"
+    file.write_text(text)
 
-    assert delta.rdd.getNumPartitions() > 1
-    reports = [(200, client, 'Ñ"', "s", None) for client in range(100)] + [(None,) * 5]
-    assert [row[3:] for row in rows_of(delta)] == reports
+    with pytest.raises(DeltaFileError, match=verdict):
+        read_delta_file(spark, str(file), date(2025, 1, 6))
 
 
 def test_the_catalogue_has_one_folder_per_kind(spark, tables, out_dir):

@@ -8,6 +8,7 @@ import pytest
 
 from linekeeper.sources.versions import Store
 from linekeeper.streaming import actions, feed, files, live_refresh
+from linekeeper.streaming.landing import session_for_state
 from tests.support.compare import rows_of
 from tests.support.tables import ONE_DEBTOR, action, archive, delivered, report, run
 
@@ -157,6 +158,20 @@ def test_a_late_action_bridges_two_sessions(feed_to):
     assert sessions_after((4, "10:30", 6), apart[0]) == [(3, 2, True), (1, 0, False)]
 
 
+def test_state_partitions_follow_the_session_or_else_the_cores(spark):
+    setting = "spark.sql.shuffle.partitions"
+    undecided = spark.newSession()
+    undecided.conf.unset(setting)
+    undecided.conf.set("spark.sql.session.timeZone", "America/Lima")
+
+    copy = session_for_state(undecided)
+
+    assert session_for_state(spark) is spark
+    assert int(copy.conf.get(setting)) >= spark.sparkContext.defaultParallelism
+    assert copy.conf.get("spark.sql.session.timeZone") == "America/Lima"
+    assert undecided.conf.get(setting, None) is None
+
+
 def test_a_backfill_run_twice_counts_nothing_twice(spark, tables, out_dir):
     reports = [report(day, f"2025-01-0{day}", "s", day) for day in range(1, 7)]
     data_dir = tables(master_servicio_delta=reports)
