@@ -21,6 +21,7 @@ _OPTION_HELP = {
     "first_day": "first day to take, as YYYY-MM-DD; default: no limit",
     "last_day": "last day to take, as YYYY-MM-DD; default: no limit",
     "run_date": "the day of the run, as YYYY-MM-DD; default: today",
+    "buckets": "number of buckets; default: that of the shuffle partitions",
     "rules": "JSON file with passes and excluded debtors",
 }
 

@@ -3,6 +3,7 @@
 from linekeeper.models import contact_success, forecast, load_duration, next_status, segments
 from linekeeper.plans import (
     base_tables,
+    bucketed_master,
     debtors,
     debts,
     deliveries,
@@ -48,6 +49,7 @@ JOBS = {
         service_master.export_service_changes,
         service_master.unmatched_delta_rows,
         service_master.service_status_rollup,
+        bucketed_master.merge_bucketed_master,
         feed_checks.validate_service_delta,
         feed_checks.delta_key_violations,
         feed_checks.client_delta_probe,

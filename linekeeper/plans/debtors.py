@@ -22,13 +22,13 @@ from linekeeper.sources.tables import DataDir, Tables
 
 
 def debtor_overview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Give one line per debtor with accounts, services, known phones and collection effort."""
+    """Put what a debtor holds with the partner next to what the agency has done to reach them."""
     overview = portfolios(Tables(spark, data_dir))
     return overview.select("moroso", "cod_luna", *PORTFOLIO_COUNTS, "last_contact")
 
 
 def action_status_as_of(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Attach to each action the latest status that had been received for the phone it dialled.
+    """Look back at each attempt: what was the status of the dialled line, as known at the time?
 
     This is what the agency could have known at that moment, so reports that came in later play no
     part even if they are about an earlier day. ``age_days`` is how old that knowledge was.
@@ -60,7 +60,7 @@ def action_status_as_of(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def debtor_clusters(
     spark: SparkSession, data_dir: DataDir, *, most_debtors: int = MOST_DEBTORS_PER_NUMBER
 ) -> DataFrame:
-    """Group debtors into households that are connected by shared person codes or phones.
+    """Find debtors who belong together, through any chain of common person codes and numbers.
 
     A number held by more than ``most_debtors`` is taken for a placeholder and connects nobody.
     """

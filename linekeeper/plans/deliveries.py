@@ -27,7 +27,7 @@ from linekeeper.sources.versions import Store
 def route_partner_files(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Catalogue the delivered files by kind and number the versions of each path.
+    """Sort deliveries into debt, service and other, and tell a resent file from its forerunners.
 
     Publishes ``file_catalogue`` with one folder per kind. File contents are not read.
     """
@@ -66,7 +66,7 @@ def read_zipped_files(
 def read_service_delta(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Read all delta files, plain or zipped, into typed rows with a verdict for each line.
+    """Parse every delivered delta and say of each line whether it can be loaded, or why not.
 
     Publishes the lines that cannot be loaded, with their raw text, as ``quarantine``.
     """
@@ -77,7 +77,7 @@ def read_service_delta(
 
 
 def redelivery_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Compare each delta file that was sent again with the version before it, key by key.
+    """Tell a correction from a mere resend: the keys added, removed and changed in a new version.
 
     Files that were delivered only once are not unpacked.
     """
@@ -117,7 +117,7 @@ def redelivery_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def stale_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Catch files that repeat the bytes of an earlier file in their folder under another name.
+    """Warn when an old file was sent under a new name, so that a day's data never really came.
 
     Contents are read once and compared by SHA-256 digest, so they are never shuffled.
     """

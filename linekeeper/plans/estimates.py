@@ -19,7 +19,7 @@ RANK_ACCURACY = 2_000
 
 
 def approx_distinct_phones(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Estimate the distinct phones and clients per system and status, to size candidate sets."""
+    """Gauge how many different numbers and clients each system has in each status."""
     phone = F.nullif(service_number("telefono"), F.lit(""))
     return (
         Tables(spark, data_dir)
@@ -35,7 +35,7 @@ def approx_distinct_phones(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def approx_reported_clients(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many distinct clients the feed touched each day, each week and so far.
+    """Gauge the reach of the feed: different clients per day, over seven days and up to date.
 
     Publishes one sketch per day as ``client_sketches``. Ranges of days are answered by merging
     those, here and in :func:`estimate_clients`, without reading the feed again.

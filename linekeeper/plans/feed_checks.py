@@ -88,7 +88,7 @@ def client_delta_probe(
 
 
 def superseded_delta_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Find late reports that would undo a newer status if the feed were applied as it arrives."""
+    """Show why arrival order is not trusted: the reports that came in after a newer one."""
     reports = with_preceding(
         valid_reports(Tables(spark, data_dir).delta),
         MATCH_KEY,
@@ -104,7 +104,7 @@ def superseded_delta_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def delta_feed_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Score each day's feed per billing system for invalid, repeated, unknown and late reports."""
+    """Count each kind of fault per day and billing system, to take up with the partner."""
     tables = Tables(spark, data_dir)
     day_and_system = ["file_date", "cod_sistema"]
     valid = F.col("valid")

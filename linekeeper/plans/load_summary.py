@@ -20,7 +20,7 @@ SUBJECT = "'CARGA DE ARCHIVOS AL' dd.MM"
 
 
 def load_audit(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Summarise each completed run per file: size, download time, update time and when it was seen.
+    """Account for every file of a completed run: how big it was and how long each step took.
 
     A run times its download as a whole, so each file is given its share by unpacked size.
     Publishes ``load_summary``, formatted for people to read.

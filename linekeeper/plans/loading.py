@@ -49,7 +49,7 @@ FAILURES = {
 def expand_file_templates(
     spark: SparkSession, data_dir: DataDir, *, date_pattern: str = DATE_PATTERN
 ) -> DataFrame:
-    """Turn each run's file name templates into the dated paths it fetches from and unpacks to."""
+    """Spell out what each run will look for on its date, and where the unpacked text belongs."""
     return expected_files(Tables(spark, data_dir).runs, date_pattern).select(
         "run_id",
         "file_no",
@@ -184,7 +184,7 @@ def daily_load(
 
 
 def feed_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """List the stretches of days on which a delivery folder gave no run that loads."""
+    """Work out which days to ask the partner for again: per folder, those with no good run."""
     days = (
         _runs_with_outcome(Tables(spark, data_dir))
         .dropna(subset="folder")

@@ -125,7 +125,7 @@ def conflicting_service_phones(
 def candidate_funnel(
     spark: SparkSession, data_dir: DataDir, *, rules: RefreshRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show per billing system how many services are left after each condition for a candidate."""
+    """Locate where a system's services drop out on the way to becoming candidates."""
     tables = Tables(spark, data_dir)
     eligible = tables.debtors.where(is_eligible(rules))
     clients = (

@@ -91,7 +91,7 @@ def merge_duplicate_phones(
 
 
 def shared_phone_numbers(spark: SparkSession, data_dir: DataDir, *, top: int = 100) -> DataFrame:
-    """Rank the numbers on file for the most debtors: placeholders and third-party phones."""
+    """Show the ``top`` numbers that so many debtors have on file that they identify nobody."""
     tables = Tables(spark, data_dir)
     most_shared = materialise(
         with_person(phone_records(tables.records), tables.debtors, "inner")

@@ -74,7 +74,7 @@ def incremental_phone_refresh(
     *,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Refresh only the phone records whose services the delta changes.
+    """Save work on a quiet day: revisit a record only if a service with its number moved.
 
     All services with a touched record's number count, changed or not, so the record ends as the
     full refresh would leave it. Publishes all of ``detalle_moroso``; returns the touched records.
@@ -201,7 +201,7 @@ def cascade_counts(
 def phone_state_transitions(
     spark: SparkSession, data_dir: DataDir, *, rules: RefreshRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Preview the refresh as a matrix of stored state, passes that hit, and final state.
+    """Try the rules without writing: how many records would go from each state to which.
 
     ``hit_groups`` has one character per pass: 1 if its status group holds the record's number.
     """

@@ -143,7 +143,7 @@ def compose_report_lines(
 def unexported_actions(
     spark: SparkSession, data_dir: DataDir, *, creditor: int = PARTNER_CREDITOR
 ) -> DataFrame:
-    """Find the actions that no daily export ever delivers.
+    """Reveal work that the partner never hears about under the previous-business-day rule.
 
     They have no date, are dated on a Sunday, or were recorded after their day was last exported.
     """

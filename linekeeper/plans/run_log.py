@@ -15,7 +15,7 @@ from linekeeper.sources.tables import DataDir, Tables
 
 
 def parse_run_settings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Type each run's text settings and flag the runs whose settings cannot be used.
+    """Check the configuration of each run, which is all text, before anything depends on it.
 
     An absent time-out or flag takes its default; one that cannot be read becomes null.
     """
@@ -43,12 +43,12 @@ def notification_recipients(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 
 def file_arrival_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Read from the poll log when each run first and last saw each kind of file."""
+    """Show how long runs waited for the debt and service files, going by their own polls."""
     return sightings(Tables(spark, data_dir).runs)
 
 
 def stage_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Turn each run's stamps into stages, each beside the exact median length of that stage.
+    """Show where a run spent its time, next to the exact median of each stage over all runs.
 
     Where a stamp was lost, the next stage starts at the last one that was not.
     """
@@ -97,7 +97,7 @@ def append_failure_log(
 
 
 def run_outages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Group each folder's consecutive unfinished runs into outages, with the time to recovery."""
+    """Measure how long a folder's load stayed down: from its first failure to the next success."""
     runs = Tables(spark, data_dir).runs.dropna(subset="remote_dir")
     order = ["started_at", "run_id"]
     finished = F.col("sql2_end").isNotNull()

@@ -95,7 +95,7 @@ def export_service_changes(
 def unmatched_delta_rows(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """List the valid reports that the merge ignores, with the level at which their key is unknown.
+    """Surface reports that change nothing because their service is unknown, and say how unknown.
 
     Publishes the reports with ``reason`` and the key's ``first_date`` as ``delta_exceptions``.
     """
@@ -122,7 +122,7 @@ def unmatched_delta_rows(
 
 
 def service_status_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Count services, clients and phones by system and merged status, with all subtotals.
+    """Size up the portfolio as it stands after the merge, at every level of system and status.
 
     ``grain`` tells a subtotal from a service without status. Distinct counts are exact.
     """

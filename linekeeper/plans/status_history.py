@@ -19,7 +19,7 @@ from linekeeper.sources.versions import Store
 def service_status_history(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Build each service's status history as periods that neither overlap nor leave gaps.
+    """Store from when to when each service had each status, so that any date can be looked up.
 
     A late report takes its place by the day it is about. Publishes ``status_history``.
     """
@@ -75,7 +75,7 @@ def flapping_services(
 
 
 def daily_status_census(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Count the services in each status at the end of each reported day, with inflow and outflow.
+    """Track the stock of services per status from day to day, and what came and went.
 
     The counts are the stored ones plus a running sum of moves, so no service is expanded by day.
     """

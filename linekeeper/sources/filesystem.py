@@ -16,9 +16,14 @@ class Folder:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._root = self._hadoop.Path(path)
+        self._root = self._hadoop.Path(str(path))
         self._system = self._root.getFileSystem(self._settings)
 
+    @property
+    def absolute_path(self) -> str:
+        """The path with its scheme, as Spark takes it."""
+        return self._system.makeQualified(self._root).toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address."""

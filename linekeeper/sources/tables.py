@@ -1,6 +1,7 @@
 """The input tables of a job, read with their declared schemas."""
 
 from collections.abc import Mapping, Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +10,7 @@ from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.schemas import SCHEMAS
 from linekeeper.sources.versions import Store
 
-Location = str | Mapping[str, DataFrame]
+Location = str | PathLike | Mapping[str, DataFrame]
 DataDir = Location | Sequence[Location]
 
 
@@ -40,7 +41,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self.spark = spark
-        self._locations = [data_dir] if isinstance(data_dir, str | Mapping) else list(data_dir)
+        is_single = isinstance(data_dir, str | PathLike | Mapping)
+        self._locations = [data_dir] if is_single else list(data_dir)
         self._found: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -54,7 +56,7 @@ class Tables:
             if isinstance(location, Mapping):
                 if name in location:
                     return location[name].to(StructType.fromDDL(SCHEMAS[name]))
-            elif folder := self._folder_holding(name, location):
+            elif folder := self._folder_holding(name, str(location)):
                 return self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
         raise FileNotFoundError(f"Table {name} is in none of {self._locations}")
 

@@ -56,7 +56,7 @@ def stream_report_export(
     landing_dir: str | None = None,
     creditor: int = PARTNER_CREDITOR,
 ) -> DataFrame:
-    """Spool report lines as actions are recorded, so that late ones still reach their day."""
+    """Collect each day's report lines continuously, even those that the daily export misses."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_report_lines, out_dir=out_dir, creditor=creditor)
     catch_up(spark, _ACTIONS, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
@@ -98,7 +98,7 @@ def stream_contact_sessions(
     landing_dir: str | None = None,
     gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> DataFrame:
-    """Group each debtor's actions into sessions of attempts, and show which reached the debtor."""
+    """Count tries in quick succession as one effort to reach a debtor, with its outcome."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_sessions, out_dir=out_dir, gap_minutes=gap_minutes)
     catch_up(spark, _ACTIONS, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)

@@ -42,7 +42,7 @@ def stream_latest_status(
     *,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Maintain the latest reported status of every service key, in whatever order reports come."""
+    """Keep a lookup table of what the feed last said about each key, known to the master or not."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_latest_status, out_dir=out_dir)
     session = session_for_state(spark)
@@ -76,7 +76,7 @@ def stream_delta_dedup(
     *,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Pass each distinct valid report on exactly once, however late the partner sends it again."""
+    """Give consumers a clean feed, in which a report that is sent twice appears once."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_distinct_reports, out_dir=out_dir)
     catch_up(spark, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
@@ -115,7 +115,7 @@ def stream_delta_hourly_counts(
     landing_dir: str | None = None,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Monitor the arriving feed per hour and system: volume, rejects, late rows, status groups."""
+    """Keep the hourly figures that show a stalled or faulty feed while it is still coming in."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_hourly_counts, out_dir=out_dir, rules=rules)
     session = session_for_state(spark)

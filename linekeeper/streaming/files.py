@@ -115,7 +115,7 @@ def stream_input_readiness(
     *,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Signal each run once, as soon as all its files have arrived, so that nothing has to poll."""
+    """Replace polling with a go-ahead for each run at the moment its last file lands."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_readiness, out_dir=out_dir)
     tables = ["load_runs", "partner_files"]

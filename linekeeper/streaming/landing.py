@@ -84,7 +84,8 @@ def catch_up(
 
     With a ``landing_dir`` this takes what has landed since the last call. Without one, it backfills
     from the stored tables: they land under ``out_dir`` in order of arrival, in ``batches`` parts,
-    and the stream is stopped after each part and resumed from its checkpoint.
+    and the stream is stopped after each part and resumed from its checkpoint. An ``out_dir`` is
+    backfilled once, and can then go on from a ``landing_dir``.
     """
     if landing_dir:
         _drain(spark, tables, follow, landing_dir)

@@ -65,7 +65,7 @@ def stream_delta_refresh(
     landing_dir: str | None = None,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Keep service statuses and phone states current as reports arrive.
+    """Run the refresh continuously, so that agents need not wait for the next daily load.
 
     Returns every record's stored and current state: what the batch refresh gives on these reports.
     """

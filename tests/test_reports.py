@@ -1,5 +1,6 @@
 """Report files, byte for byte."""
 
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -10,11 +11,11 @@ from linekeeper.plans import reports
 from linekeeper.sources import report_files
 from linekeeper.sources.failure_log import FailureLog
 from tests.support.compare import rows_of
-from tests.support.tables import action, run
+from tests.support.tables import action, read_table, run
 
 
 def contents(folder):
-    return {path.name: path.read_bytes() for path in Path(folder).iterdir()}
+    return {path.name: path.read_bytes() for path in Path(folder).glob("*")}
 
 
 def test_the_file_holds_exactly_the_lines(spark, tables, tmp_path):
@@ -75,6 +76,18 @@ def test_a_failed_export_is_logged_and_raised(spark, tmp_path, out_dir):
     assert entry.stage == "export" and "gestion" in entry.log_line
 
 
+def test_backfilled_files_hold_what_the_manifest_says(spark, data_dir, out_dir):
+    texts = defaultdict(bytes)
+    for row in sorted(read_table(data_dir, "gestion"), key=lambda row: row.id_gestion):
+        if row.gestion_cliente == 15:
+            texts[row.fecha_gestion] += f"{row.linea or ''}\r\n".encode()
+
+    manifest = reports.export_report_backfill(spark, data_dir, out_dir).collect()
+
+    assert contents(f"{out_dir}/outbound") == {r.file_name: texts[r.report_date] for r in manifest}
+    assert all(row.n_bytes == len(texts[row.report_date]) for row in manifest)
+
+
 def test_backfill_writes_only_the_files_still_missing(spark, tables, out_dir):
     data_dir = tables(
         load_runs=[run(day, f"2025-01-0{day}") for day in (2, 3, 4, 6)],

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
 from linekeeper.streaming import actions, feed, files, live_refresh
 from linekeeper.streaming.landing import session_for_state
@@ -172,7 +173,7 @@ def test_state_partitions_follow_the_session_or_else_the_cores(spark):
     assert undecided.conf.get(setting, None) is None
 
 
-def test_a_backfill_run_twice_counts_nothing_twice(spark, tables, out_dir):
+def test_a_backfill_happens_once_and_hands_over_to_live_files(spark, tables, tmp_path, out_dir):
     reports = [report(day, f"2025-01-0{day}", "s", day) for day in range(1, 7)]
     data_dir = tables(master_servicio_delta=reports)
 
@@ -180,3 +181,8 @@ def test_a_backfill_run_twice_counts_nothing_twice(spark, tables, out_dir):
         result = feed.stream_latest_status(spark, data_dir, out_dir)
         assert rows_of(result) == [(1, 1, "A", "s", 6, date(2025, 1, 6), 6, 6)]
     assert len(Store(spark, f"{out_dir}/current_status").numbers()) == 3
+
+    live = Tables(spark, tables(master_servicio_delta=[report(7, "2025-01-07", "s", 7)])).delta
+    live.write.parquet(f"{tmp_path}/landing/master_servicio_delta/today")
+    result = feed.stream_latest_status(spark, data_dir, out_dir, landing_dir=f"{tmp_path}/landing")
+    assert rows_of(result) == [(1, 1, "A", "s", 7, date(2025, 1, 7), 7, 7)]

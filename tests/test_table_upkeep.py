@@ -4,13 +4,21 @@ from pathlib import Path
 
 import pytest
 
-from linekeeper.plans import base_tables, deliveries, feed_checks, phone_book, service_master
+from linekeeper.plans import (
+    base_tables,
+    bucketed_master,
+    deliveries,
+    feed_checks,
+    phone_book,
+    service_master,
+)
+from linekeeper.plans.bucketed_master_sql import MERGE_BUCKETED_MASTER
 from linekeeper.sources.schemas import BASE_TABLES
 from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import ONE_DEBTOR, delivered, report
+from tests.support.tables import ONE_DEBTOR, delivered, report, run_sql
 
 
 def test_merge_clears_statuses_and_ignores_unknown_keys(spark, tables, out_dir):
@@ -30,6 +38,27 @@ def test_merge_clears_statuses_and_ignores_unknown_keys(spark, tables, out_dir):
     assert rows_of(version.read("quarantine").select("line_id", "verdict")) == [(3, "null_key")]
 
 
+def test_later_merges_into_a_bucketed_master_shuffle_only_the_delta(spark, tables, out_dir, capsys):
+    rows = awkward_tables(seed=2)
+    delta = sorted(rows["master_servicio_delta"], key=lambda row: (row[1], row[0]))
+    first = tables(master_servicio=rows["master_servicio"], master_servicio_delta=delta[:300])
+    later = tables(master_servicio_delta=delta[300:])
+
+    bucketed_master.merge_bucketed_master(spark, first, out_dir, buckets=5)
+    elsewhere = spark.newSession()
+    elsewhere.sql("CREATE DATABASE knows_no_tables")
+    elsewhere.catalog.setCurrentDatabase("knows_no_tables")
+    bucketed_master.merge_bucketed_master(elsewhere, later, out_dir)
+
+    merged = Tables(spark, out_dir).services
+    assert_same_rows(merged, run_sql(tables(**rows), MERGE_BUCKETED_MASTER))
+    assert len(merged.inputFiles()) == 5
+    services = bucketed_master.read_bucketed(Store(spark, out_dir).latest(), 5)
+    bucketed_master.merge_by_bucket(services, Tables(spark, later).delta, 5).explain()
+    master_side = capsys.readouterr().out.partition("SelectedBucketsCount: 5")
+    assert master_side[1] and "Exchange" not in master_side[0]
+
+
 def test_validation_splits_the_delta_without_losing_a_row(spark, tables, out_dir):
     delta = awkward_tables(seed=2)["master_servicio_delta"]
     data_dir = tables(master_servicio_delta=delta)
