@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.paths import DATE_PATTERN, dated_name, join_path, without_suffix
-from linekeeper.functions.times import is_after_day
+from linekeeper.functions.times import date_of, is_after_day
 from linekeeper.functions.values import list_items
 from linekeeper.operators.joins import join_split, keep_matching
 from linekeeper.operators.running import join_as_of, with_preceding
@@ -76,11 +76,21 @@ def picked_versions(runs: DataFrame, files: DataFrame) -> DataFrame:
 def picked_files(files: DataFrame, picks: DataFrame) -> DataFrame:
     """The delivered files, with their content, whose ``file_id`` occurs in ``picks``.
 
-    The range of ids reaches the scan, so one day's runs skip the bytes of most other days.
+    The ranges of their upload times and ids reach the scan, so one day's runs skip the bytes of
+    most other days.
     """
-    lowest, highest = picks.agg(F.min("file_id"), F.max("file_id")).first()
-    in_range = files.where(F.col("file_id").between(F.lit(lowest), F.lit(highest)))
-    return keep_matching(in_range, picks, ["file_id"])
+    lowest, highest, since, until = picks.agg(
+        F.min("file_id"),
+        F.max("file_id"),
+        # A day to spare on each side keeps clock changes away from the bounds.
+        F.date_sub(F.min(date_of("mtime")), 1),
+        F.date_add(F.max(date_of("mtime")), 2),
+    ).first()
+    nearby = files.where(
+        F.col("file_id").between(F.lit(lowest), F.lit(highest))
+        & F.col("mtime").between(F.lit(since), F.lit(until))
+    )
+    return keep_matching(nearby, picks, ["file_id"])
 
 
 def mark_downloads(picks: DataFrame) -> DataFrame:

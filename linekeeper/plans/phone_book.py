@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.functions.phones import (
-    SHORTEST_REAL_NUMBER,
-    number_shape,
-    service_number,
-    typo_signatures,
-)
+from linekeeper.functions.phones import SHORTEST_REAL_NUMBER, number_shape, service_number
 from linekeeper.operators.candidates import (
     PAIR,
     all_hits,
@@ -18,6 +13,7 @@ from linekeeper.operators.candidates import (
 )
 from linekeeper.operators.cascade import is_hit, phone_records, with_person
 from linekeeper.operators.joins import drop_matching, join_split
+from linekeeper.operators.typos import one_typo_apart
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
@@ -129,8 +125,7 @@ def near_miss_phone_matches(
 ) -> DataFrame:
     """Suggest the person's service phones that are one typing error away from an unmatched record.
 
-    Numbers meet on their typo signatures, so a person with a million phones costs a million
-    lookups and not a million comparisons per record. Every pair is found.
+    Every such pair is found, however many phones the person has.
     """
     tables = Tables(spark, data_dir)
     candidates = materialise(
@@ -144,14 +139,9 @@ def near_miss_phone_matches(
         )
     )
     typed = ["cod_luna", "typed_number"]
-    # A number has few one-error neighbours, so neither a signature nor a list of them can be hot.
+    # A number has few one-error neighbours, so the list of them stays short.
     suggestions = (
-        _with_signatures(unmatched.select(*typed).distinct(), "typed_number", candidates, "phone")
-        .join(
-            _with_signatures(candidates, "phone", unmatched, "typed_number"),
-            ["signature", "cod_luna"],
-        )
-        .where(F.levenshtein("typed_number", "phone", threshold=1) == 1)
+        one_typo_apart(unmatched.select(*typed).distinct(), candidates)
         .groupBy(*typed)
         .agg(F.collect_set("phone").alias("phones"))
     )
@@ -182,11 +172,3 @@ def phone_format_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .withColumn("side_share", F.col("n_values") / F.col("side_total"))
         .drop("side_total")
     )
-
-
-def _with_signatures(rows: DataFrame, number: str, others: DataFrame, other: str) -> DataFrame:
-    """One row per signature. Text too long to be near any of the ``others`` needs none."""
-    longest = others.agg(F.max(F.length(other))).scalar()
-    return rows.where(F.length(number) <= longest + 1).withColumn(
-        "signature", F.explode(typo_signatures(number))
-    )

@@ -29,6 +29,7 @@ from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
 
+# A fixed day keeps calls without a date reproducible. The command line passes today instead.
 DEFAULT_RUN_DATE = date(2025, 1, 6)
 
 

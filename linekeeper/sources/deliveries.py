@@ -102,7 +102,7 @@ def _as_partner_files(files: DataFrame, root: str) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substr(address, F.length(_decoded_path(F.lit(root_uri))) + 1).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("mtime"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("mtime"),
         F.col("length").alias("size_bytes"),
         "content",
     )

@@ -31,6 +31,7 @@ TEMPLATES = [
     "MASTER_SERVICIO_DELTA_$$$.txt,MASTER_SERVICIO_DELTA_$$$.zip,MASTER_SERVICIO_DELTA_$$$.txt",
     "sub/MASTER_SERVICIO_DELTA_.zip.zip, AVISO_$$$_$$$.txt",
 ]
+# Corrupted on purpose, and made up for the tests like the debt lines after them.
 BAD_LINES = [
     *("1|2|A|1", "1|2|A|1|10|", "1;2;A;1;10", "256|2|A|1|10", "1|2147483648|A|1|10", " "),
     *("1|2|A|1|256", "+1|2|A|1|10", "1| 2|A|1|10", "1|2|A|1|10 ", "1|2|A|1|²", "1|2|A|1|10\r\r"),
@@ -194,6 +195,7 @@ def _run(random: Random, run_id: int) -> tuple:
         _pick(random, [*paths, None], [_moment(random, day), start, None], [True, False, None])
         for _ in range(random.randrange(6))
     ]
+    # These mail addresses are made up for the tests.
     addresses = ["a@x.example, Á@x.example,a@x.example", " ,\t", "", "no address\r\n", None]
     settings = _pick(
         random,

@@ -3,7 +3,7 @@
 import logging
 import statistics
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linekeeper.operators import joins
 from linekeeper.operators.graph import connected_components, nearest_sources
 from linekeeper.operators.running import exact_medians, join_as_of, with_preceding
+from linekeeper.operators.typos import one_typo_apart
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -117,6 +118,28 @@ def test_exact_medians(either_route):
     assert_same_rows(medians, [(group, statistics.median(v)) for group, v in groups.items()])
 
 
+@pytest.mark.parametrize("few_phones", [0, 16, 1_000])
+def test_every_number_one_typo_away_is_found(spark, few_phones):
+    random, alphabet = Random(6), "1 😀"
+    texts = ["".join(letters) for n in range(5) for letters in product(alphabet, repeat=n)]
+    typed, known = (
+        [(person, text) for person in (9, 60) for text in random.sample(texts, person)]
+        for _ in range(2)
+    )
+    found = one_typo_apart(
+        spark.createDataFrame(typed, "cod_luna long, typed_number string"),
+        spark.createDataFrame(known, "cod_luna long, phone string"),
+        few_phones,
+    )
+
+    def neighbours(text):
+        edits = product(range(len(text) + 1), ["", *alphabet], (0, 1))
+        return {text[:at] + new + text[at + cut :] for at, new, cut in edits} - {text}
+
+    expected = [(p, text, near) for p, text in typed for near in neighbours(text)]
+    assert_same_rows(found.distinct(), [row for row in expected if row[::2] in known])
+
+
 def spread(edges, sources):
     """Breadth-first search: each reachable node with its distance and least nearest source."""
     neighbours = defaultdict(list)

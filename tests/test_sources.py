@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from linekeeper.operators.delta_files import DeltaFileError, read_delta_file
+from linekeeper.operators.inputs import picked_files
 from linekeeper.operators.latest import latest_groups
 from linekeeper.plans import deliveries
 from linekeeper.session import side_by_side
@@ -137,6 +138,18 @@ def test_a_folder_of_real_files_reads_like_the_table(spark, tmp_path):
     assert listed.select("file_id").distinct().count() == len(files)
 
 
+def test_files_uploaded_outside_the_span_of_the_picks_are_not_opened(spark, tmp_path):
+    for year in (2023, 2025):
+        (tmp_path / f"{year}.txt").write_text(str(year))
+        os.utime(tmp_path / f"{year}.txt", (datetime(year, 1, 1).timestamp(),) * 2)
+    listed = read_delivery_folder(spark, str(tmp_path))
+    picks = materialise(listed.where("path = '/2025.txt'").drop("content"))
+
+    (tmp_path / "2023.txt").unlink()
+
+    assert rows_of(picked_files(listed, picks).select("content")) == [(b"2025",)]
+
+
 def test_real_files_are_ingested_as_they_land_whatever_their_age(spark, tmp_path, out_dir):
     server = tmp_path / "server"
     server.mkdir()
@@ -166,6 +179,7 @@ def test_a_plain_delta_file_is_read_in_splits(spark, tmp_path, caplog):
     assert "1 malformed line(s), such as 'junk'" in caplog.text
 
 
+# The faulty lines are made up for the test.
 @pytest.mark.parametrize(
     ("text", "verdict"),
     [("x\n" * 11, "malformed"), ("1||A|s|1", "null_key"), ("1|1|A|s|1\n" * 2, "duplicate_key")],
