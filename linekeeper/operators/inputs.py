@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linekeeper.functions.paths import DATE_PATTERN, dated_name, join_path, without_suffix
 from linekeeper.functions.times import date_of, is_after_day
 from linekeeper.functions.values import list_items
-from linekeeper.operators.joins import join_split, keep_matching
+from linekeeper.operators.joins import join_split
 from linekeeper.operators.running import join_as_of, with_preceding
 
 # The order in which runs take effect on the service master.
@@ -15,6 +15,8 @@ RUN_ORDER = ["run_date", "started_at", "run_id"]
 # The order of the versions of one delivered path.
 VERSION_ORDER = ["mtime", "file_id"]
 
+MOST_BROADCAST_PICKS = 2_000_000
+
 
 def delivery_folder() -> Column:
     """The folder that a run fetches from, the same with and without a closing slash."""
@@ -73,13 +75,15 @@ def picked_versions(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def picked_files(files: DataFrame, picks: DataFrame) -> DataFrame:
-    """The delivered files, with their content, whose ``file_id`` occurs in ``picks``.
+def files_to_open(files: DataFrame, picks: DataFrame) -> DataFrame:
+    """Delivered files that include all in ``picks``, found without shuffling their content.
 
-    The ranges of their upload times and ids reach the scan, so one day's runs skip the bytes of
-    most other days.
+    The ranges of the picks' upload times and ids reach the scan, so one day's runs skip the bytes
+    of most other days. If the picks are few enough to broadcast, exactly their files are returned.
+    Otherwise all files in those ranges are: opening some in vain is cheaper than moving them all.
     """
-    lowest, highest, since, until = picks.agg(
+    n_picks, lowest, highest, since, until = picks.agg(
+        F.count("*"),
         F.min("file_id"),
         F.max("file_id"),
         # A day to spare on each side keeps clock changes away from the bounds.
@@ -90,7 +94,9 @@ def picked_files(files: DataFrame, picks: DataFrame) -> DataFrame:
         F.col("file_id").between(F.lit(lowest), F.lit(highest))
         & F.col("mtime").between(F.lit(since), F.lit(until))
     )
-    return keep_matching(nearby, picks, ["file_id"])
+    if n_picks > MOST_BROADCAST_PICKS:
+        return nearby
+    return nearby.join(F.broadcast(picks.select("file_id")), "file_id", "left_semi")
 
 
 def mark_downloads(picks: DataFrame) -> DataFrame:

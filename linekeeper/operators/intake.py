@@ -15,8 +15,8 @@ from linekeeper.operators.delta_files import (
     checked_lines,
     ok_lines,
 )
-from linekeeper.operators.inputs import RUN_ORDER, picked_files, picked_versions
-from linekeeper.operators.joins import join_split
+from linekeeper.operators.inputs import RUN_ORDER, files_to_open, picked_versions
+from linekeeper.operators.joins import join_split, keep_matching
 from linekeeper.operators.latest import latest_by
 from linekeeper.session import side_by_side
 from linekeeper.sources.deliveries import payload_sizes
@@ -37,12 +37,12 @@ class Intake:
         self._runs = runs
         self._most_malformed = most_malformed
         self.picks = materialise(picked_versions(runs, files))
-        self._picked = picked_files(files, self.picks)
+        self._files = files_to_open(files, self.picks)
 
     @cached_property
     def sizes(self) -> DataFrame:
-        """The unpacked ``text_bytes`` of each picked file; null for an unusable archive."""
-        return materialise(payload_sizes(self._picked))
+        """The unpacked ``text_bytes`` of each opened file; null for an unusable archive."""
+        return materialise(payload_sizes(self._files))
 
     @property
     def sized_picks(self) -> DataFrame:
@@ -51,8 +51,8 @@ class Intake:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The checked lines of the picked delta files."""
-        return checked_lines(self._picked)
+        """The checked lines of the opened delta files."""
+        return checked_lines(self._files)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -132,7 +132,8 @@ class Intake:
         entries = other_archives.select(
             "file_id", F.lit(0).alias("line_no"), F.lit("unreadable").alias("verdict")
         ).distinct()
-        return bad_lines(self.lines).unionByName(entries, allowMissingColumns=True)
+        faults = keep_matching(bad_lines(self.lines), self.picks, ["file_id"])
+        return faults.unionByName(entries, allowMissingColumns=True)
 
     def _findings(self) -> DataFrame:
         """What the files of each ready run hold, taken together."""

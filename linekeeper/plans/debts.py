@@ -12,7 +12,7 @@ from linekeeper.functions.paths import base_name, is_debt_file
 from linekeeper.functions.times import date_of
 from linekeeper.functions.values import any_null, first_label, total
 from linekeeper.operators.candidates import trim_account
-from linekeeper.operators.inputs import VERSION_ORDER, picked_files, picked_versions
+from linekeeper.operators.inputs import VERSION_ORDER, files_to_open, picked_versions
 from linekeeper.operators.joins import flag_matching, join_split
 from linekeeper.operators.latest import latest_by
 from linekeeper.sources.deliveries import payload_lines
@@ -42,14 +42,14 @@ def load_debt_transactions(
     tables = Tables(spark, data_dir)
     picks = picked_versions(tables.runs, tables.files).where(is_debt_file("remote_path"))
     booked = _newest_versions(picks, "remote_path", "run_date")
-    lines = _debt_lines(picked_files(tables.files, booked))
+    lines = _debt_lines(files_to_open(tables.files, booked))
     days = booked.select("file_id", F.col("run_date").alias("business_date"))
     is_ok = F.col("verdict") == "ok"
-    dated = join_split(lines.where(is_ok), days, ["file_id"])
+    dated = join_split(lines, days, ["file_id"])
     with Store(spark, out_dir).new_version() as version:
         transactions, _ = version.write_all(
-            debt_transactions=dated.drop("verdict", "line"),
-            quarantine=lines.where(~is_ok).select("file_id", "line_no", "verdict", "line"),
+            debt_transactions=dated.where(is_ok).drop("verdict", "line"),
+            quarantine=dated.where(~is_ok).drop(*(field.name for field in DEBT_LAYOUT)),
         )
         balances = transactions.groupBy(*ACCOUNT_KEY).agg(
             *_movement_totals(net="balance"), F.max("business_date").alias("last_movement")
@@ -69,7 +69,7 @@ def debt_balance_summary(
     tables = Tables(spark, data_dir)
     dated = tables.files.where(is_debt_file("path")).withColumn("business_date", _named_day())
     newest = _newest_versions(dated, "path", "business_date")
-    lines = _debt_lines(tables.files.join(newest, "file_id", "left_semi"))
+    lines = _debt_lines(files_to_open(tables.files, newest))
     movements = join_split(lines.where(F.col("verdict") == "ok"), newest, ["file_id"])
     movements = flag_matching(movements, trim_account(tables.accounts), ACCOUNT_KEY, "has_account")
     persons = tables.clients.dropna(subset="cod_luna")

@@ -14,7 +14,7 @@ from linekeeper.operators.delta import (
     valid_reports,
     with_verdict,
 )
-from linekeeper.operators.joins import is_listed, join_split
+from linekeeper.operators.joins import is_listed
 from linekeeper.operators.running import with_preceding, with_previous
 from linekeeper.operators.services import known_keys
 from linekeeper.rules import CATCH_ALL_CLIENT, CATCH_ALL_SYSTEM
@@ -106,31 +106,31 @@ def superseded_delta_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def delta_feed_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each kind of fault per day and billing system, to take up with the partner."""
     tables = Tables(spark, data_dir)
-    day_and_system = ["file_date", "cod_sistema"]
-    valid = F.col("valid")
     unlisted = F.col("cod_estado").isNotNull() & ~is_listed(tables.statuses, "cod_estado")
-    per_key = {
-        "n_rows": F.count("*"),
-        "n_invalid": F.count_if(~valid),
-        "n_repeats": F.greatest(F.count_if(valid) - 1, F.lit(0)),
-        "n_null_status": F.count_if(valid & F.col("cod_estado").isNull()),
-        "n_unlisted_status": F.count_if(valid & F.col("unlisted")),
-        "n_late": F.count_if(valid & is_after_day("received_at", "file_date")),
-    }
-    scores = (
+    per_key = (
         tables.delta.withColumns({"valid": is_valid(), "unlisted": unlisted, **match_key()})
-        .groupBy("file_date", *SERVICE_KEY)
-        .agg(*(count.alias(name) for name, count in per_key.items()))
-        .drop("cod_cliente", "cod_cuenta", "cod_servicio")
+        .groupBy("file_date", *MATCH_KEY, "valid")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("cod_estado").isNull()).alias("null_status"),
+            F.count_if("unlisted").alias("unlisted"),
+            F.count_if(is_after_day("received_at", "file_date")).alias("late"),
+        )
     )
-    unknown = join_split(
-        valid_reports(tables.delta), known_keys(tables.services), MATCH_KEY, "left_anti"
-    ).select(*day_and_system, F.lit(1).alias("n_unknown_key"))
-    counts = [*list(per_key)[:3], "n_unknown_key", *list(per_key)[3:]]
+    services = known_keys(tables.services).distinct().withColumn("known", F.lit(True))
+    valid = F.col("valid")
     return (
-        scores.unionByName(unknown, allowMissingColumns=True)
-        .groupBy(*day_and_system)
-        .agg(*(total(name).alias(name) for name in counts))
+        per_key.join(services, MATCH_KEY, "left")
+        .groupBy("file_date", "cod_sistema")
+        .agg(
+            total("rows").alias("n_rows"),
+            total("rows", ~valid).alias("n_invalid"),
+            total(F.col("rows") - 1, valid).alias("n_repeats"),
+            total("rows", valid & F.col("known").isNull()).alias("n_unknown_key"),
+            total("null_status", valid).alias("n_null_status"),
+            total("unlisted", valid).alias("n_unlisted_status"),
+            total("late", valid).alias("n_late"),
+        )
     )
 
 

@@ -7,7 +7,9 @@ cluster before they are decoded and split, so one very large file is parsed by m
 import re
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -34,15 +36,15 @@ def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``root`` in the shape of ``partner_files``.
 
     ``root`` mirrors the partner's server: ``root/in/a.txt`` gets the path ``/in/a.txt``. A file's
-    id is a hash of its path and upload time, so it is the same in every listing. Spark does not
-    list files of zero bytes; an empty delta must hold at least a line end to be seen here.
+    id is a hash of its path and upload time, so it is the same in every listing.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_partner_files(files, root)
+    listed = _as_partner_files(files, root)
+    return listed.union(_as_partner_files(_empty_files(files, root), root))
 
 
 def watch_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`read_delivery_folder` as a stream. A stream takes each path once, as first seen."""
+    """:func:`read_delivery_folder` as a stream. It takes each path once, and no empty files."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _as_partner_files(reader.options(**STREAM_OPTIONS).load(root), root)
 
@@ -96,6 +98,20 @@ def write_feed_lines(lines: DataFrame, path: str) -> None:
     lines.select(F.encode("line", FEED_ENCODING).cast("string")).write.text(path)
 
 
+def _empty_files(files: DataFrame, root: str) -> DataFrame:
+    """Rows for the files that Spark lists but leaves out of the scan for having no bytes."""
+    spark, folder = files.sparkSession, Folder(files.sparkSession, root)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    scanned = files.select(_decoded_path(F.col("_metadata.file_path")).alias("scanned"))
+    skipped = listed.join(scanned, _decoded_path(F.col("uri")) == F.col("scanned"), "left_anti")
+    rows = []
+    for (uri,) in skipped.collect():
+        modified = folder.modified_at(unquote(uri))
+        rows.append((uri, modified, 0, b"", (uri, modified)))
+    metadata = "_metadata struct<file_path: string, file_modification_time: timestamp>"
+    return spark.createDataFrame(rows, f"{_BINARY_FILE_SCHEMA}, {metadata}")
+
+
 def _as_partner_files(files: DataFrame, root: str) -> DataFrame:
     root_uri = Folder(files.sparkSession, root).uri.rstrip("/")
     address = _decoded_path(F.col("_metadata.file_path"))

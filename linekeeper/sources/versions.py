@@ -79,10 +79,16 @@ class Store:
         self.spark = spark
         self.root = output_folder(spark, root)
         self._markers = Folder(spark, f"{self.root}/_published")
+        self._seen: list[int] = []
 
     def numbers(self) -> list[int]:
         """The numbers of the published versions, oldest first."""
-        return sorted(int(name) for name in self._markers.names())
+        # Numbers are consecutive, so a long-running stream lists the markers only once.
+        numbers = list(self._seen) or sorted(int(name) for name in self._markers.names())
+        while numbers and self._markers.exists(f"{numbers[-1] + 1:06d}"):
+            numbers.append(numbers[-1] + 1)
+        self._seen = numbers
+        return list(numbers)
 
     def version(self, number: int) -> Version:
         """A published version. Earlier ones stay readable."""
@@ -96,7 +102,7 @@ class Store:
         return self.version(numbers[-1]) if numbers else None
 
     def draft(self, number: int | None = None) -> Draft:
-        """Begin a version, by default the one after the latest."""
+        """Begin the next version. A stream passes its batch id, so that a replay is recognised."""
         if number is None:
             number = max(self.numbers(), default=0) + 1
         return Draft(self, number, f"v{number:06d}-{uuid4().hex[:8]}")

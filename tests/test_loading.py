@@ -1,11 +1,13 @@
 """The daily load: what it writes, what it logs, and how it takes reruns and stops."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from linekeeper.plans import loading, resumable_load, run_log
+from linekeeper.operators import inputs
+from linekeeper.plans import debts, loading, resumable_load, run_log
 from linekeeper.sources.failure_log import FailureLog
 from linekeeper.sources.versions import Store
 from tests.support.compare import rows_of
@@ -19,8 +21,14 @@ def delta_file(file_id, day, text, hour=5):
     return delivered(file_id, path, f"2025-01-0{day} 0{hour}:00", text)
 
 
+@pytest.fixture(params=[inputs.MOST_BROADCAST_PICKS, 0], ids=["few picks", "many picks"])
+def either_way_to_open_files(request, monkeypatch):
+    monkeypatch.setattr(inputs, "MOST_BROADCAST_PICKS", request.param)
+
+
+@pytest.mark.usefixtures("either_way_to_open_files")
 def test_failed_runs_are_logged_once_and_change_nothing(spark, tables, out_dir):
-    # The junk line and the cut-off archive are made up for the test.
+    # The junk lines and the cut-off archive are made up for the test.
     data_dir = tables(
         **ONE_DEBTOR,
         **SERVICE,
@@ -35,6 +43,7 @@ def test_failed_runs_are_logged_once_and_change_nothing(spark, tables, out_dir):
         partner_files=[
             delta_file(1, 1, b"junk\n1|1|A|s|30\n"),
             delta_file(2, 2, b"1|1|A|s|10\n1|1|A |s|10\n"),
+            delta_file(3, 1, b"junk sent after the run\n1|1|A|s|10\n", hour=9),
             delta_file(4, 4, b"1|1|A|s|10\n"),
             delivered(9, "/in/TRAN_DEUDA_0401.zip", "2025-01-04", archive(("a", b"b"))[:20]),
             delta_file(5, 5, b"1|1|A|s|20\n"),
@@ -60,6 +69,29 @@ def test_failed_runs_are_logged_once_and_change_nothing(spark, tables, out_dir):
     assert [row.stage for row in stages] == ["download", "unzip", "service", "phone"]
 
 
+@pytest.mark.usefixtures("either_way_to_open_files")
+def test_a_corrected_debt_file_is_booked_instead_of_the_first(spark, tables, out_dir):
+    # The debt lines, good and faulty, are made up for the test.
+    versions = {
+        2: "1|1|A|999.00|cargo\nfaulty, but replaced",
+        3: "1|1|A|10.00|cargo  \n1|1|A |0.50|interés\n1|1|A|4|abono\n1|1|A|1|ajuste",
+    }
+    files = [
+        delivered(hour, "/in/TRAN_DEUDA_0201.txt", f"2025-01-02 0{hour}:00", text.encode("latin-1"))
+        for hour, text in versions.items()
+    ]
+    files.append(delivered(1, "/in/TRAN_DEUDA_0101.txt", "2025-01-01", b"1|1|A|1.25|cargo"))
+    starts = ["2025-01-01 06:00", "2025-01-02 02:30", "2025-01-02 03:30", "2025-01-02 04:30"]
+    runs = [run(number, start, "TRAN_DEUDA_$$$.txt") for number, start in enumerate(starts)]
+    data_dir = tables(load_runs=runs, partner_files=files)
+
+    (account,) = debts.load_debt_transactions(spark, data_dir, out_dir).collect()
+
+    assert (account.n_transactions, account.balance) == (4, Decimal("7.75"))
+    quarantine = Store(spark, out_dir).latest().read("quarantine")
+    assert rows_of(quarantine.select("verdict", "line")) == [("unknown_movement", "1|1|A|1|ajuste")]
+
+
 def test_an_error_is_logged_under_its_stage_and_nothing_is_published(spark, tables, out_dir):
     data_dir = tables(**SERVICE)
     Path(data_dir, "moroso.parquet").unlink()

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from linekeeper.operators.delta_files import DeltaFileError, read_delta_file
-from linekeeper.operators.inputs import picked_files
+from linekeeper.operators.inputs import files_to_open
 from linekeeper.operators.latest import latest_groups
 from linekeeper.plans import deliveries
 from linekeeper.session import side_by_side
@@ -48,6 +48,14 @@ def test_of_two_jobs_that_start_from_one_version_only_the_first_publishes(spark,
     assert store.latest().folder == first.folder
 
 
+def test_a_store_sees_what_others_publish_after_it_has_looked(spark, out_dir):
+    reader = Store(spark, out_dir)
+    for expected in ([1], [1, 2], [1, 2, 3]):
+        writer = Store(spark, out_dir)
+        writer.publish(writer.draft())
+        assert reader.numbers() == expected
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialise(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
@@ -123,7 +131,11 @@ def test_no_single_damaged_byte_stops_the_unpacking(spark, tables, out_dir):
 
 def test_a_folder_of_real_files_reads_like_the_table(spark, tmp_path):
     root = tmp_path / "servidor ñ+1"
-    files = {"/in/zona sur/a+b%20.txt": b"1|1|A|s|10", "/in/b.zip": archive(("b.txt", b"x"))}
+    files = {
+        "/in/zona sur/a+b%20.txt": b"1|1|A|s|10",
+        "/in/zona sur/vacío+%20.txt": b"",
+        "/in/b.zip": archive(("b.txt", b"x")),
+    }
     uploaded = datetime(2025, 1, 6, 5, 30)
     for path, content in files.items():
         file = Path(f"{root}{path}")
@@ -147,7 +159,7 @@ def test_files_uploaded_outside_the_span_of_the_picks_are_not_opened(spark, tmp_
 
     (tmp_path / "2023.txt").unlink()
 
-    assert rows_of(picked_files(listed, picks).select("content")) == [(b"2025",)]
+    assert rows_of(files_to_open(listed, picks).select("content")) == [(b"2025",)]
 
 
 def test_real_files_are_ingested_as_they_land_whatever_their_age(spark, tmp_path, out_dir):
