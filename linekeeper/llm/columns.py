@@ -12,6 +12,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """Like :func:`or_empty`, with U+FFFD for bytes that are not UTF-8 and so cannot be decoded."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

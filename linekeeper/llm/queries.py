@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.llm import hamming_search, mixing, secret_scan, simhash
+from linekeeper.llm import bpe, hamming_search, mixing, pii, quality, secret_scan, simhash
 from linekeeper.llm.columns import span_list
 from linekeeper.llm.license_scan import find_licenses
 from linekeeper.llm.license_templates import BASE_TEMPLATES
+from linekeeper.llm.pii_patterns import KINDS
 
 QUERY_SPACING = 20
 
@@ -36,6 +37,33 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_summary(kinds, base, F.col("secrets")))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from: those that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~quality.is_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its chance of being good, the verdict, and whether its label was held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(documents, training_labels(spark, data_dir))
+    return quality.score_quality(documents, model).select(
+        "doc_id",
+        quality.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.ACCEPTED_FROM).cast("int").alias("predicted"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of its tokens, and a digest of what they decode to."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    digests = {"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)}
+    decoded = bpe.decode(encoded.withColumns(digests), ranks, keep=["doc_id", *digests])
+    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where the base phrases stand, all labels found, and the best coverage."""
     found = find_licenses(read_table(spark, data_dir, "documents"))
@@ -56,6 +84,13 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the patterns' finds, and those with the tagger's."""
+    documents = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(documents, pii.tagger_from_patterns(documents))
+    return found.select("doc_id", *_span_summary(KINDS, F.col("sure_spans"), F.col("spans")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of the same size, in which sources weigh the square root of their size."""
     documents = read_table(spark, data_dir, "documents")
