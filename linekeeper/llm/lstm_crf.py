@@ -58,11 +58,12 @@ class Network(NamedTuple):
         Viterbi's search is skipped where it provably gives all zeros: where at no position any tag
         outscores tag 0, even when granted the best way in and out that the transitions offer.
         """
-        scores = self.scores(symbols, (step.hidden for step in self._steps(symbols)))
+        scores = self.scores(symbols, (step.hidden for step in self.steps(symbols)))
         gain = self.transitions - self.transitions[0, 0]
-        allowance = gain.max(axis=0) + gain[:, 0].clip(0)
-        lead = (scores[:, 1:] - scores[:, :1]).max(axis=0) + allowance[1:, None]
-        contested = np.flatnonzero(lead.max(axis=0, initial=0) > 0)
+        lead = scores[:, 1:] - scores[:, :1]
+        # The first position has no way in.
+        entered = np.maximum(lead[0], lead[1:].max(axis=0) + gain.max(axis=0)[1:, None])
+        contested = np.flatnonzero((entered + gain[1:, :1].clip(0) > 0).any(axis=0))
         tags = np.zeros(symbols.shape, np.uint8)
         if len(contested):
             tags[:, contested] = viterbi(scores[:, :, contested], self.transitions)
@@ -79,7 +80,7 @@ class Network(NamedTuple):
 
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> "Network":
         """The slope of the loss (see :func:`_loss_gradient`), by backpropagation through time."""
-        read, gates, cell, squashed, hidden = map(np.array, zip(*self._steps(symbols), strict=True))
+        read, gates, cell, squashed, hidden = map(np.array, zip(*self.steps(symbols), strict=True))
         scores = self.scores(symbols, hidden)
         d_scores, d_transitions = _loss_gradient(scores, self.transitions, tags)
         d_scores = np.stack([d_scores, d_scores[::-1]], axis=1).astype(hidden.dtype)
@@ -107,7 +108,7 @@ class Network(NamedTuple):
             d_transitions * (self.transitions > _BARRED),
         )
 
-    def _steps(self, symbols: np.ndarray) -> Iterator["_Step"]:
+    def steps(self, symbols: np.ndarray) -> Iterator["_Step"]:
         """Both directions side by side: at step t they read positions t and -1 - t."""
         hidden = cell = np.zeros((2, HIDDEN, symbols.shape[1]), self.recurrent.dtype)
         for pair in zip(symbols, symbols[::-1], strict=True):
