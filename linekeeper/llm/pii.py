@@ -14,7 +14,7 @@ from linekeeper.llm.pii_patterns import (
     KINDS,
     RESPELLINGS,
     Span,
-    has_essentials,
+    confirmed,
     shaped_spans,
     sure_spans,
 )
@@ -29,7 +29,7 @@ def tagger_from_patterns(
     """Train a tagger where nobody has labelled spans: the patterns' matches serve as labels.
 
     They come from about ``training_documents`` texts, picked by hash. The tagger learns their
-    looks, and so also finds mistyped card numbers, local phone numbers and disguised addresses.
+    looks, and so also finds local phone numbers, disguised addresses and numbers run together.
     With spans labelled by hand, call :func:`~linekeeper.llm.tagger.train_tagger` instead.
     """
 
@@ -48,9 +48,9 @@ def find_personal_data(
     """Every row with the patterns' ``sure_spans``, and as ``spans`` those and the tagger's.
 
     A span has kind, start and exclusive end in code points; lists are ordered by kind, then start.
-    A tagged span is left out if sure ones cover it, or if it lacks the essentials of its kind, such
-    as the digits of a phone number. Null and empty texts have no spans, repeated rows each get a
-    row, and no rows give no rows.
+    A tagged span is left out if sure ones cover it, or if it cannot be of its kind, like a card
+    number with a wrong checksum. Null and empty texts have no spans, repeated rows each get a row,
+    and no rows give no rows.
     """
 
     def compute(texts: pa.Array) -> tuple:
@@ -82,11 +82,8 @@ def _find(texts: list[str], tagger: Tagger) -> tuple[list[list[Span]], list[list
         covered = np.zeros(len(text), bool)
         for _, start, end in known:
             covered[start:end] = True
-        added = [
-            (kind, start, end)
-            for kind, start, end in tagged
-            if not covered[start:end].all() and has_essentials(kind, text[start:end])
-        ]
+        possible = (span for guess in tagged for span in confirmed(text, guess))
+        added = [span for span in possible if not covered[span[1] : span[2]].all()]
         everything.append(sorted(known + added, key=lambda span: (order.index(span[0]), span)))
     return sure, everything
 

@@ -18,7 +18,7 @@ class Shape(NamedTuple):
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return list(map(int, re.findall("[0-9]", text)))
 
 
 def _passes_luhn(digits: list[int]) -> bool:
@@ -81,18 +81,14 @@ DECOYS = (
     "@ @name at [1] example.org www.example.com https://example.com/a notes_2.txt <b> x-ray"
 ).split()
 
-# The least that a span must hold to be of a kind, however it is written.
-_ESSENTIALS = {
-    "email": re.compile(r"\w ?(@|[\[(]at[\])]) ?\w"),
-    "ip": re.compile(r"[0-9](\W{1,3}[0-9]{1,3}){3}"),
-    "card": re.compile(r"[0-9](\W{0,3}[0-9]){12}"),
-    "phone": re.compile(r"[0-9](\W{0,3}[0-9]){6}"),
-}
-
 
-def has_essentials(kind: str, text: str) -> bool:
-    """Whether a text could be of a kind at all. Any text could be of a kind that has no shape."""
-    return kind not in _ESSENTIALS or bool(_ESSENTIALS[kind].search(text))
+def confirmed(text: str, span: Span) -> list[Span]:
+    """A guessed span if it could be of its kind, or else those of its words that could."""
+    kind, start, end = span
+    if _could_be(kind, text[start:end]):
+        return [span]
+    words = re.compile(r"\S+").finditer(text, start, end)
+    return [(kind, *word.span()) for word in words if _could_be(kind, word[0])]
 
 
 def sure_spans(text: str) -> list[Span]:
@@ -105,6 +101,19 @@ def shaped_spans(text: str) -> list[Span]:
     return [span for span, _ in _matches(text)]
 
 
+def _could_be(kind: str, text: str) -> bool:
+    """What holds for a kind however it is written. Nothing is known of kinds without a shape."""
+    digits = _digits(text)
+    if kind == "email":
+        return bool(re.search(r"\w ?(@|[\[(]at[\])]) ?\w", text))
+    if kind == "ip":
+        parts = re.findall("[0-9]+", text)
+        return len(parts) == 4 and max(map(float, parts)) <= 255
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and _passes_luhn(digits)
+    return kind != "phone" or (len(digits) >= 7 and not text.isalnum())
+
+
 def _matches(text: str) -> list[tuple[Span, bool]]:
     return [
         ((shape.kind, *match.span()), shape.valid(match[0]))
