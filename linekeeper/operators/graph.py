@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 BLOCK_EDGES = 1_000_000
 
+_CLAIM = ["node", "distance", "source"]
+
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Each ``node`` that has an edge, and as ``component`` the least node connected to it.
@@ -51,44 +53,27 @@ def nearest_sources(
 
     ``edges`` also carry their ``component``. ``sources`` give each start ``node`` an integer
     ``source``; the least wins among equally near ones. Edges are blocked by component, so one step
-    settles every component that fits in a block, however long its paths. Only the others go on.
+    settles every component that fits in a block, however long its paths. In the others, each step
+    also bypasses a third of the nodes that lie on chains, so a chain takes a number of steps that
+    grows with the log of its length, and the edges left to move shrink with each.
     """
-    node_type = edges.schema["left"].dataType.simpleString()
-    schema = f"component bigint, node {node_type}, distance bigint, source bigint"
+    edges = edges.select("component", "left", "right", F.lit(1).cast("bigint").alias("length"))
     known = sources.withColumn("distance", F.lit(0).cast("bigint"))
-    pending = _with_distances(edges, known)
-    found = []
+    levels = []
     for step in count(1):
-        # The full sort makes the blocks the same if a lost task has to be run again.
-        claims = (
-            pending.hint("rebalance", "component")
-            .sortWithinPartitions("component", "right", "left")
-            .mapInArrow(partial(local_distances, block_edges=block_edges), schema)
-        )
-        claim = F.struct("distance", "source")
-        known = materialise(
-            claims.groupBy("component", "node")
-            .agg(F.min(claim).alias("best"), (F.min(claim) != F.max(claim)).alias("disputed"))
-            .select("component", "node", "best.*", "disputed")
-        )
-        found.append(known)
+        known = materialise(_relaxed(edges, known, block_edges))
         disputed = known.where("disputed")
         if disputed.isEmpty():
             log.info("Found the nearest sources in %d steps", step)
             break
         # Distances up to the number of steps are final, so edges between such nodes are spent.
-        pending = materialise(
-            _with_distances(keep_matching(pending, disputed, ["component"]), known).where(
-                F.greatest("left_distance", "right_distance") > step
-            )
-        )
-    return (
-        reduce(DataFrame.unionByName, found)
-        .where(F.col("distance") < UNREACHED)
-        .groupBy("node")
-        .agg(F.min(F.struct("distance", "source")).alias("best"))
-        .select("node", "best.*")
-    )
+        pending = _with_distances(keep_matching(edges, disputed, ["component"]), known)
+        pending = materialise(pending.where(F.greatest("left_distance", "right_distance") > step))
+        bypassed = materialise(_chain_nodes(pending, step))
+        edges = materialise(_without(pending.select(edges.columns), bypassed))
+        levels.append((known, bypassed))
+    settled = reduce(_settle, reversed(levels), known.select(_CLAIM))
+    return settled.where(F.col("distance") < UNREACHED)
 
 
 def _contracted(roots: DataFrame, merge: DataFrame) -> DataFrame:
@@ -110,8 +95,75 @@ def _merge_further(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return materialise(joined.select("node", F.coalesce("final", "component").alias("component")))
 
 
+def _relaxed(edges: DataFrame, known: DataFrame, block_edges: int) -> DataFrame:
+    """Each node's best claim from any block, and whether it is ``disputed`` between blocks."""
+    node_type = edges.schema["left"].dataType.simpleString()
+    schema = f"component bigint, node {node_type}, distance bigint, source bigint"
+    # The full sort makes the blocks the same if a lost task has to be run again.
+    claims = (
+        _with_distances(edges, known)
+        .hint("rebalance", "component")
+        .sortWithinPartitions("component", "right", "left")
+        .mapInArrow(partial(local_distances, block_edges=block_edges), schema)
+    )
+    claim = F.struct("distance", "source")
+    return (
+        claims.groupBy("component", "node")
+        .agg(F.min(claim).alias("best"), (F.min(claim) != F.max(claim)).alias("disputed"))
+        .select("component", "node", "best.*", "disputed")
+    )
+
+
+def _chain_nodes(pending: DataFrame, step: int) -> DataFrame:
+    """Unsettled nodes with at most two edges, no two adjacent, and their ``one`` and ``other`` way.
+
+    A node is picked if its hash is less than those of its neighbours.
+    """
+    ends = (
+        F.struct(
+            F.col(near).alias("node"),
+            F.col(f"{near}_distance").alias("distance"),
+            F.struct(F.col(far).alias("via"), "length").alias("way"),
+        )
+        for near, far in (("left", "right"), ("right", "left"))
+    )
+    own, *neighbours = (F.xxhash64(node, F.lit(step)) for node in ("node", "one.via", "other.via"))
+    return (
+        pending.select("component", F.inline(F.array(*ends)))
+        .where(F.col("distance") > step)
+        .groupBy("component", "node")
+        .agg(F.count("*").alias("degree"), F.min("way").alias("one"), F.max("way").alias("other"))
+        .where((F.col("degree") <= 2) & (own < F.least(*neighbours)))
+    )
+
+
+def _without(edges: DataFrame, bypassed: DataFrame) -> DataFrame:
+    """The graph with a shortcut in place of each bypassed node. No other distance changes."""
+    for side in ("left", "right"):
+        edges = join_split(edges, bypassed.select(F.col("node").alias(side)), [side], "left_anti")
+    length = F.col("one.length") + F.col("other.length")
+    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    return (
+        edges.union(bypassed.select("component", "one.via", "other.via", length))
+        .where(F.col("left") != F.col("right"))
+        .groupBy("component", *ends)
+        .agg(F.min("length").alias("length"))
+    )
+
+
+def _settle(later: DataFrame, level: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The final claims of a step's nodes, given those of the next step's."""
+    known, bypassed = level
+    claims = known.select(_CLAIM).union(later)
+    ways = bypassed.select("node", F.inline(F.array("one", "other")))
+    offers = join_split(ways, claims.withColumnRenamed("node", "via"), ["via"]).select(
+        "node", F.col("distance") + F.col("length"), "source"
+    )
+    best = F.min(F.struct("distance", "source")).alias("best")
+    return materialise(claims.union(offers).groupBy("node").agg(best).select("node", "best.*"))
+
+
 def _with_distances(edges: DataFrame, known: DataFrame) -> DataFrame:
-    edges = edges.select("component", "left", "right")
     for side in ("left", "right"):
         ends = known.select(
             F.col("node").alias(side),

@@ -41,23 +41,25 @@ def local_distances(
 
         # One integer per node that sorts like (distance, source).
         sources, rank = np.unique(source, return_inverse=True)
-        best = _relax(distance * len(sources) + rank, tails, heads, step=len(sources))
+        steps = np.tile(block["length"].to_numpy(), 2) * len(sources)
+        best = _relax(distance * len(sources) + rank, tails, heads, steps)
         distance, rank = np.divmod(best, len(sources))
         yield pa.record_batch(
             {"component": component, "node": nodes, "distance": distance, "source": sources[rank]}
         )
 
 
-def _relax(best: np.ndarray, tails: np.ndarray, heads: np.ndarray, step: int) -> np.ndarray:
-    """Lower each node to a neighbour's value plus ``step``, following only nodes that changed."""
-    heads = heads[np.argsort(tails)]
+def _relax(best: np.ndarray, tails: np.ndarray, heads: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Lower each node to a neighbour's value plus their edge's step, following only changes."""
+    by_tail = np.argsort(tails)
+    heads, steps = heads[by_tail], steps[by_tail]
     degree = np.bincount(tails, minlength=len(best))
     last_edge = np.cumsum(degree)
     changed = np.arange(len(best))
     while len(changed):
         counts = degree[changed]
         edges = np.repeat(last_edge[changed] - np.cumsum(counts), counts) + np.arange(counts.sum())
-        targets, offers = heads[edges], np.repeat(best[changed], counts) + step
+        targets, offers = heads[edges], np.repeat(best[changed], counts) + steps[edges]
         better = offers < best[targets]
         np.minimum.at(best, targets[better], offers[better])
         changed = np.unique(targets[better])

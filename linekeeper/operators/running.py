@@ -16,10 +16,8 @@ from linekeeper.sources.scratch import materialise
 HOT_GROUP_SETTING = "spark.linekeeper.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# A group that ranks lower holds under a thousandth of the rows, and is left to the plain window.
-_MOST_HOT_GROUPS = 1_000
 _SAMPLED_PER_HOT_GROUP = 100
-_SLICE = "_slice"
+_HASH, _SLICE = "_group_hash", "_slice"
 
 
 def with_preceding(
@@ -36,18 +34,21 @@ def with_preceding(
     Rows that tie in ``order`` are taken in no particular order and cannot be sliced apart.
     """
     totals, maxima = totals or {}, maxima or {}
-    hot_hashes, slices = _hot_groups(rows, group)
+    hot = _hot_groups(rows, group)
     measured = rows.withColumns({**totals, **maxima})
-    if not hot_hashes:
+    if hot.isEmpty():
         return _scan(measured, group, order, totals, maxima)
 
-    is_hot = F.xxhash64(*group).isin(hot_hashes)
+    hot = materialise(hot)
+    slices = min(int(hot.agg(F.sum("slices")).first()[0] or 0) + 1, _most_tasks(rows.sparkSession))
+    hashed = measured.withColumn(_HASH, F.xxhash64(*group))
+    in_hot, in_others = (
+        join_split(hashed, hot, [_HASH], how).drop(_HASH) for how in ("left_semi", "left_anti")
+    )
     sliced = materialise(
-        measured.where(is_hot)
-        .repartitionByRange(slices, *group, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
+        in_hot.repartitionByRange(slices, *group, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    ordinary = _scan(measured.where(~is_hot), group, order, totals, maxima)
+    ordinary = _scan(in_others, group, order, totals, maxima)
     return ordinary.unionByName(_scan_slices(sliced, group, order, totals, maxima))
 
 
@@ -114,23 +115,17 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
     return middle.groupBy(*group).agg(F.avg(value).cast("double").alias(name))
 
 
-def _hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[list[int], int]:
-    """Hashes of the groups that seem too large for one task, and how many slices they need."""
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+def _hot_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The hash of every group that seems too large for one task, and the ``slices`` it needs."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_GROUP / hot_rows)
-    largest = (
-        rows.select(F.xxhash64(*group).alias("hash"))
+    return (
+        rows.select(F.xxhash64(*group).alias(_HASH))
         .sample(fraction=fraction, seed=0)
-        .groupBy("hash")
-        .agg((F.count("*") / fraction).alias("estimate"))
-        .where(F.col("estimate") > hot_rows)
-        .orderBy(F.desc("estimate"))
-        .limit(_MOST_HOT_GROUPS)
-        .collect()
+        .groupBy(_HASH)
+        .agg((F.count("*") / fraction / hot_rows).alias("slices"))
+        .where(F.col("slices") > 1)
     )
-    wanted = int(sum(row.estimate for row in largest) / hot_rows) + 1
-    return [row.hash for row in largest], min(wanted, _most_tasks(spark))
 
 
 def _most_tasks(spark: SparkSession) -> int:
@@ -168,9 +163,8 @@ def _scan_slices(
         place.alias("_place"), F.struct(*totals, *maxima).alias("_carry")
     )
     within = _scan(sliced, [*group, _SLICE], order, totals, maxima)
-    # Slices are ranges, so there are fewer carries than slices and hot groups together.
     return (
-        within.join(F.broadcast(carries), place == F.col("_place"))
+        within.join(materialise(carries), place == F.col("_place"))
         .withColumns(
             {name: F.col(name) + F.col("_carry")[name] for name in totals}
             | {name: F.greatest(name, F.col("_carry")[name]) for name in maxima}

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from linekeeper.operators import joins
+from linekeeper.operators import joins, running
 from linekeeper.operators.graph import connected_components, nearest_sources
 from linekeeper.operators.running import exact_medians, join_as_of, with_preceding
 from linekeeper.operators.typos import one_typo_apart
@@ -86,6 +86,17 @@ def test_a_hot_group_is_scanned_in_slices_under_default_settings(spark, capsys):
     assert rows_of(summary) == [(False, 399_600, 399_599), (True, 400, 399)]
 
 
+def test_any_number_of_hot_groups_is_sliced(strained, monkeypatch):
+    sliced, scan_slices = [], running._scan_slices
+    monkeypatch.setattr(running, "_scan_slices", lambda *a: sliced.append(a[0]) or scan_slices(*a))
+    rows = strained.range(7_500).withColumn("g", F.col("id") % 1_500)
+
+    counted = with_preceding(rows, ["g"], ["id"], totals={"before": F.lit(1)})
+
+    assert sliced[0].count() == 7_500
+    assert rows_of(counted) == [(n, n % 1_500, n // 1_500) for n in range(7_500)]
+
+
 def test_as_of_takes_the_best_event_known_in_time(either_route):
     random = Random(2)
     probes, events = (
@@ -196,3 +207,21 @@ def test_nearest_sources_across_blocks_and_along_chains(strained, chain, block_e
 
     expected = spread([row[1:] for row in rows], sources)
     assert_same_rows(nearest, [(node, *best) for node, best in expected.items()])
+
+
+def test_nearest_sources_take_few_steps_on_a_shuffled_chain_many_blocks_long(spark, caplog):
+    random = Random(7)
+    names = random.sample(range(10_000), 1_000)
+    spurs = [(random.choice(names), 20_000 + n) for n in range(30)]
+    edges = [*pairwise(names), *spurs, (names[500], names[520]), (names[1], names[2])]
+    sources, rows = [names[0], names[300]], [(1, *edge) for edge in edges]
+
+    with caplog.at_level(logging.INFO, "linekeeper.operators.graph"):
+        nearest = nearest_sources(
+            spark.createDataFrame(rows, "component long, left long, right long"),
+            spark.createDataFrame([(s, s) for s in sources], "node long, source long"),
+            block_edges=100,
+        )
+
+    assert_same_rows(nearest, [(node, *best) for node, best in spread(edges, sources).items()])
+    assert caplog.records[-1].args[0] <= 8
