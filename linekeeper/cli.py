@@ -22,6 +22,8 @@ _OPTION_HELP = {
     "last_day": "last day to take, as YYYY-MM-DD; default: no limit",
     "run_date": "the day of the run, as YYYY-MM-DD; default: today",
     "buckets": "number of buckets; default: that of the shuffle partitions",
+    "state_partitions": "partitions of the stream's state, fixed for good by its first start",
+    "watch_dir": "folder of raw deliveries whose new and replaced files are landed first",
     "rules": "JSON file with passes and excluded debtors",
 }
 

@@ -65,14 +65,16 @@ def file_kind(name: ColumnOrName, otherwise: str | None = None) -> Column:
 
 def is_delta_file(path: ColumnOrName) -> Column:
     """Whether a path is a finished service delta, plain or zipped."""
-    return _is_data_file(path, DELTA_FILE_PREFIX)
+    path = as_column(path)
+    return base_name(path).startswith(DELTA_FILE_PREFIX) & (path.endswith(".txt") | is_zipped(path))
 
 
 def is_debt_file(path: ColumnOrName) -> Column:
-    """Whether a path is a finished file of debt transactions, plain or zipped."""
-    return _is_data_file(path, KIND_MARKERS["debt"])
+    """Whether a file's name marks it as one of debt transactions."""
+    return base_name(path).contains(KIND_MARKERS["debt"])
 
 
-def _is_data_file(path: ColumnOrName, prefix: str) -> Column:
-    path = as_column(path)
-    return base_name(path).startswith(prefix) & (path.endswith(".txt") | is_zipped(path))
+def day_in_name(path: ColumnOrName) -> Column:
+    """The last four digits in a file's name, usually day and month, as a number; -1 without any."""
+    digits = F.regexp_extract(path, r"([0-9]{4})[^0-9/]*\z", 1)
+    return F.coalesce(digits.try_cast("int"), F.lit(-1))

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def literally(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Inequality in which null is a value like any other. Never null itself."""
     return ~as_column(left).eqNullSafe(as_column(right))

@@ -2,6 +2,7 @@
 
 from linekeeper.models import contact_success, forecast, load_duration, next_status, segments
 from linekeeper.plans import (
+    balance_summary,
     base_tables,
     bucketed_master,
     debtors,
@@ -19,6 +20,7 @@ from linekeeper.plans import (
     run_log,
     service_master,
     status_history,
+    whole_day,
 )
 from linekeeper.streaming import actions, feed, files, live_refresh
 
@@ -87,7 +89,12 @@ JOBS = {
         reports.compose_report_lines,
         reports.unexported_actions,
         debts.load_debt_transactions,
-        debts.debt_balance_summary,
+        debts.reconcile_debt_files,
+        debts.debt_aging,
+        debts.attribute_payments,
+        balance_summary.debt_balance_summary,
+        balance_summary.balance_summary_outbox,
+        whole_day.whole_day_cycle,
         base_tables.snapshot_base_tables,
         base_tables.referential_integrity,
         debtors.debtor_overview,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekeeper.functions.times import seconds_between
-from linekeeper.operators.intake import Intake
+from linekeeper.operators.intake import measured_picks
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
 
@@ -17,8 +17,8 @@ def load_duration_model(
     runs = tables.runs.where(F.col("sql2_end") > F.col("download_start"))
     secs = seconds_between("download_start", "sql2_end").cast("double")
     loads = materialise(
-        Intake(runs, tables.files)
-        .sized_picks.groupBy("run_id")
+        measured_picks(runs, tables.files)
+        .groupBy("run_id")
         .agg(
             F.sum("text_bytes").alias("total_bytes"),
             F.bool_and(F.col("text_bytes").isNotNull()).alias("all_unpacked"),

@@ -69,12 +69,7 @@ def cascade_states(
 def refreshed_records(
     records: DataFrame, debtors: DataFrame, hits: DataFrame, rules: RefreshRules
 ) -> DataFrame:
-    """The contact records, with the states that the passes leave them in."""
+    """The contact records with the states that the passes leave them in, and ``old_estado``."""
+    states = {"old_estado": F.col("tipo_estado"), "tipo_estado": cascade_states(rules)[-1]}
     matched = with_hits(with_number(records), debtors, hits)
-    return matched.withColumn("tipo_estado", cascade_states(rules)[-1]).select(records.columns)
-
-
-def with_old_state(refreshed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to refreshed records their stored state as ``old_estado``."""
-    before = stored.select("id_detalle", F.col("tipo_estado").alias("old_estado"))
-    return refreshed.join(before, "id_detalle")
+    return matched.withColumns(states).select(*records.columns, "old_estado")

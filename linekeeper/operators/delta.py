@@ -30,6 +30,16 @@ def match_key() -> dict[str, Column]:
     return {"key_hash": F.xxhash64(*parts.values()), **parts}
 
 
+def delta_id(delta: DataFrame) -> str:
+    """A name for a delta: its first and last day and a fingerprint of its reports.
+
+    Arrival times play no part, so a delta keeps its name when it is loaded again.
+    """
+    hashes = F.xxhash64(*REPORT_ORDER, *SERVICE_KEY, "cod_estado").cast("decimal(28,0)")
+    first, last, checksum = delta.agg(F.min("file_date"), F.max("file_date"), F.sum(hashes)).first()
+    return "empty" if checksum is None else f"{first}_{last}_{int(checksum) % 2**64:016x}"
+
+
 def is_valid() -> Column:
     """Whether a report has a whole key and fits the declared layout of the feed. Never null."""
     valid = F.lit(True)

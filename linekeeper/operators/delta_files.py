@@ -3,14 +3,14 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekeeper.functions.paths import is_delta_file
 from linekeeper.functions.values import any_null, first_label
 from linekeeper.operators.joins import join_split
 from linekeeper.sources.deliveries import payload_lines, plain_file_lines
-from linekeeper.sources.layouts import DELTA_LAYOUT, parse_lines
+from linekeeper.sources.layouts import DELTA_LAYOUT, join_fields, parse_lines
 from linekeeper.sources.schemas import SERVICE_KEY
 from linekeeper.sources.scratch import materialise
 
@@ -21,11 +21,53 @@ DELTA_FIELDS = [field.name for field in DELTA_LAYOUT]
 # How many malformed lines of one file may be skipped before the file is refused.
 MOST_MALFORMED_LINES = 10
 
+_LINE_KEY = ["file_id", *SERVICE_KEY]
+
 
 class DeltaFileError(Exception):
     """A delta file is too faulty to be loaded."""
 
 
+class DeltaLines:
+    """Numbered lines of text, parsed once into a table that can be used many times.
+
+    In ``parsed`` each line is judged on its own. ``repeated`` lists the keys that a file has twice.
+    Rows that give a file's ``text_bytes`` in place of a line pass through without a verdict.
+    """
+
+    def __init__(self, text: DataFrame) -> None:
+        verdict = first_label(
+            {
+                "unreadable": F.col("line").isNull(),
+                "malformed": F.col("malformed"),
+                "null_key": any_null(SERVICE_KEY),
+            },
+            otherwise="ok",
+        )
+        sizes = [name for name in text.columns if name == "text_bytes"]
+        parsed = parse_lines(text, DELTA_LAYOUT).select(
+            "file_id",
+            "line_no",
+            (F.when(F.isnull("text_bytes"), verdict) if sizes else verdict).alias("verdict"),
+            *DELTA_FIELDS,
+            # The raw text is stored only where the fields do not spell it.
+            F.nullif("line", _spelled_line()).alias("line"),
+            *sizes,
+        )
+        self.parsed = materialise(parsed)
+        counts = ok_lines(self.parsed).groupBy(*_LINE_KEY).count()
+        self.repeated = materialise(counts.where(F.col("count") > 1))
+
+    @property
+    def checked(self) -> DataFrame:
+        """The lines with their raw text and final verdict: duplicate_key for a repeated key."""
+        verdict = F.when(F.col("count") > 1, "duplicate_key").otherwise(F.col("verdict"))
+        line = F.when(F.col("line_no") > 0, F.coalesce("line", _spelled_line()))
+        return join_split(self.parsed, self.repeated, _LINE_KEY, "left").select(
+            "file_id", "line_no", verdict.alias("verdict"), *DELTA_FIELDS, line.alias("line")
+        )
+
+
 def checked_lines(files: DataFrame) -> DataFrame:
     """``file_id``, ``line_no``, ``verdict`` and the five fields of each line of the delta files.
 
@@ -33,7 +75,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
     or one without its payload, gives line 0 with the verdict unreadable. ``line`` is the raw text.
     The files are read once, here; the result can be used many times.
     """
-    return _with_verdicts(payload_lines(files.where(is_delta_file("path"))))
+    return DeltaLines(payload_lines(files.where(is_delta_file("path")))).checked
 
 
 def read_delta_file(
@@ -44,7 +86,7 @@ def read_delta_file(
     As in the daily load, a few malformed lines are skipped, here with a warning, while more of them
     or any empty or repeated key refuses the whole file.
     """
-    lines = _with_verdicts(plain_file_lines(spark, path))
+    lines = DeltaLines(plain_file_lines(spark, path)).checked
     faults = bad_lines(lines).groupBy("verdict").agg(F.count("*"), F.min("line")).collect()
     for verdict, n_lines, example in faults:
         finding = f"{path} has {n_lines} {verdict} line(s), such as {example!r}"
@@ -69,20 +111,5 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("verdict") != "ok").select("file_id", "line_no", "verdict", "line")
 
 
-def _with_verdicts(text: DataFrame) -> DataFrame:
-    verdict = first_label(
-        {
-            "unreadable": F.col("line").isNull(),
-            "malformed": F.col("malformed"),
-            "null_key": any_null(SERVICE_KEY),
-        },
-        otherwise="ok",
-    )
-    parsed = parse_lines(text, DELTA_LAYOUT)
-    lines = materialise(
-        parsed.select("file_id", "line_no", verdict.alias("verdict"), *DELTA_FIELDS, "line")
-    )
-    key = ["file_id", *SERVICE_KEY]
-    repeated = materialise(ok_lines(lines).groupBy(*key).count().where(F.col("count") > 1))
-    final = F.when(F.col("count") > 1, "duplicate_key").otherwise(F.col("verdict"))
-    return join_split(lines, repeated, key, "left").withColumn("verdict", final).drop("count")
+def _spelled_line() -> Column:
+    return join_fields(*map(F.col, DELTA_FIELDS))

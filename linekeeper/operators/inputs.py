@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.paths import DATE_PATTERN, dated_name, join_path, without_suffix
-from linekeeper.functions.times import date_of, is_after_day
+from linekeeper.functions.times import is_after_day
 from linekeeper.functions.values import list_items
 from linekeeper.operators.joins import join_split
 from linekeeper.operators.running import join_as_of, with_preceding
@@ -15,7 +15,8 @@ RUN_ORDER = ["run_date", "started_at", "run_id"]
 # The order of the versions of one delivered path.
 VERSION_ORDER = ["mtime", "file_id"]
 
-MOST_BROADCAST_PICKS = 2_000_000
+# What the ledger says of a download: which run took which version.
+DOWNLOAD = ["remote_path", *VERSION_ORDER, "started_at", "run_id"]
 
 
 def delivery_folder() -> Column:
@@ -75,39 +76,22 @@ def picked_versions(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def files_to_open(files: DataFrame, picks: DataFrame) -> DataFrame:
-    """Delivered files that include all in ``picks``, found without shuffling their content.
+def mark_downloads(picks: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Add ``downloaded``: false where an earlier run already took a copy at least as new.
 
-    The ranges of the picks' upload times and ids reach the scan, so one day's runs skip the bytes
-    of most other days. If the picks are few enough to broadcast, exactly their files are returned.
-    Otherwise all files in those ranges are: opening some in vain is cheaper than moving them all.
+    Earlier runs are those in ``picks`` and those in the ``ledger`` of past downloads.
     """
-    n_picks, lowest, highest, since, until = picks.agg(
-        F.count("*"),
-        F.min("file_id"),
-        F.max("file_id"),
-        # A day to spare on each side keeps clock changes away from the bounds.
-        F.date_sub(F.min(date_of("mtime")), 1),
-        F.date_add(F.max(date_of("mtime")), 2),
-    ).first()
-    nearby = files.where(
-        F.col("file_id").between(F.lit(lowest), F.lit(highest))
-        & F.col("mtime").between(F.lit(since), F.lit(until))
-    )
-    if n_picks > MOST_BROADCAST_PICKS:
-        return nearby
-    return nearby.join(F.broadcast(picks.select("file_id")), "file_id", "left_semi")
-
-
-def mark_downloads(picks: DataFrame) -> DataFrame:
-    """Add ``downloaded``: false where an earlier run already took a copy at least as new."""
     # A run may list a path twice; it is one fetch, and must not count as its own predecessor.
     fetches = picks.groupBy(*(name for name in picks.columns if name != "file_no")).agg(
         F.collect_list("file_no").alias("file_no")
     )
+    if ledger is not None:
+        others = ledger.join(picks, ["run_id", "remote_path"], "left_anti")
+        fetches = fetches.unionByName(others, allowMissingColumns=True)
     compared = with_preceding(
         fetches, ["remote_path"], ["started_at", "run_id"], maxima={"held": F.col("mtime")}
     )
+    # The ledger's rows have no file numbers, and so drop out here.
     return (
         compared.withColumn("downloaded", F.coalesce(F.col("mtime") > F.col("held"), F.lit(True)))
         .withColumn("file_no", F.explode("file_no"))

@@ -11,24 +11,39 @@ from linekeeper.operators.delta import MATCH_KEY, match_key
 from linekeeper.operators.delta_files import (
     DELTA_FIELDS,
     MOST_MALFORMED_LINES,
+    DeltaLines,
     bad_lines,
-    checked_lines,
     ok_lines,
 )
-from linekeeper.operators.inputs import RUN_ORDER, files_to_open, picked_versions
+from linekeeper.operators.file_contents import files_to_open
+from linekeeper.operators.inputs import RUN_ORDER, picked_versions
 from linekeeper.operators.joins import join_split, keep_matching
 from linekeeper.operators.latest import latest_by
-from linekeeper.session import side_by_side
-from linekeeper.sources.deliveries import payload_sizes
+from linekeeper.sources.deliveries import measured_lines, payload_sizes
 from linekeeper.sources.scratch import materialise
 
+# For each way in which a run can fail: the stage that notices it and what the log says.
+FAILURES = {
+    "no_settings": ("wait", "The run's settings name no file."),
+    "missing_input": ("wait", "An expected file had not arrived by the end of the run date."),
+    "bad_archive": ("unzip", "An archive is damaged or lacks its text file."),
+    "bad_key": ("service", "A delta file holds an empty or repeated service key."),
+    "too_many_errors": ("service", "A delta file holds too many malformed lines."),
+}
+
+
+def measured_picks(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Like ``Intake.sized_picks``, for jobs that need none of the files' lines."""
+    picks = materialise(picked_versions(runs, files))
+    return join_split(picks, materialise(payload_sizes(files_to_open(files, picks))), ["file_id"])
+
 
 class Intake:
     """Takes all given runs through wait, fetch, unzip and validation together.
 
     ``picks``, the version of each expected file that each ready run takes, is settled at once.
-    Every later step is computed when it is first needed. A file that several runs pick is unpacked
-    and checked once; the runs then succeed or fail independently.
+    Every later step is computed when it is first needed. A file that several runs pick is read,
+    measured and checked in one pass; the runs then succeed or fail independently.
     """
 
     def __init__(
@@ -40,19 +55,15 @@ class Intake:
         self._files = files_to_open(files, self.picks)
 
     @cached_property
-    def sizes(self) -> DataFrame:
-        """The unpacked ``text_bytes`` of each opened file; null for an unusable archive."""
-        return materialise(payload_sizes(self._files))
+    def lines(self) -> DeltaLines:
+        """The lines of the opened delta files, and the size of every opened file."""
+        return DeltaLines(measured_lines(self._files, wanted=is_delta_file("path")))
 
     @property
     def sized_picks(self) -> DataFrame:
-        """The picks with their ``text_bytes``."""
-        return join_split(self.picks, self.sizes, ["file_id"])
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The checked lines of the opened delta files."""
-        return checked_lines(self._files)
+        """The picks with their unpacked ``text_bytes``; null for an unusable archive."""
+        sizes = self.lines.parsed.where(F.col("line_no") == 0).select("file_id", "text_bytes")
+        return join_split(self.picks, sizes, ["file_id"])
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -85,21 +96,37 @@ class Intake:
         return self.outcomes.where(F.col("outcome") == "loaded")
 
     def staged_rows(self, runs: DataFrame) -> DataFrame:
-        """The ok lines of each of the given runs."""
-        staged = join_split(ok_lines(self.lines), _once_per_run(self._picks_of(runs)), ["file_id"])
+        """The ok lines of each of the given runs, which must be runs that load."""
+        staged = join_split(self._ok_lines(), _once_per_run(self._picks_of(runs)), ["file_id"])
         return staged.select(*RUN_ORDER, "file_no", "file_id", "line_no", *DELTA_FIELDS)
 
-    def latest_reports(self, runs: DataFrame) -> DataFrame:
-        """Per service key, the status from the last of the given runs, and files, to report it.
+    @property
+    def failures(self) -> DataFrame:
+        """An entry of the failure log for each run that does not load."""
+        entries = (
+            F.when(
+                F.col("outcome") == outcome,
+                F.struct(F.lit(stage).alias("stage"), F.lit(message).alias("message")),
+            )
+            for outcome, (stage, message) in FAILURES.items()
+        )
+        return (
+            self.outcomes.withColumn("entry", F.coalesce(*entries))
+            .dropna(subset="entry")
+            .select("run_id", "entry.*", F.localtimestamp().alias("error_at"))
+        )
+
+    def latest_reports(self, runs: DataFrame, *per: str) -> DataFrame:
+        """Per service key, and ``per`` column of the runs, the status that was reported last.
 
-        ``reported_as_of`` is that run's place in the order of runs. Only a file's last use can
+        ``reported_as_of`` is its run's place in the order of runs. Only a file's last use can
         win, so its lines are not repeated for the other runs that picked it.
         """
         order = ["reported_as_of", "file_no"]
         uses = self._picks_of(runs).withColumn("reported_as_of", F.struct(*RUN_ORDER))
-        last_use = latest_by(uses.select("file_id", *order), ["file_id"], order)
+        last_use = latest_by(uses.select("file_id", *per, *order), ["file_id", *per], order)
         reports = join_split(self._keyed_lines(), last_use, ["file_id"])
-        return latest_by(reports.drop("file_id"), MATCH_KEY, order).drop("file_no")
+        return latest_by(reports.drop("file_id"), [*MATCH_KEY, *per], order).drop("file_no")
 
     def report_counts(self, runs: DataFrame) -> DataFrame:
         """Per service key, how many of the given runs report it (``n_runs``).
@@ -125,31 +152,25 @@ class Intake:
     @property
     def quarantine(self) -> DataFrame:
         """The bad lines and unusable archives among the picked files."""
-        # Unusable delta archives are already among the lines.
-        other_archives = self.sized_picks.where(
-            F.col("text_bytes").isNull() & ~is_delta_file("remote_path")
-        )
-        entries = other_archives.select(
-            "file_id", F.lit(0).alias("line_no"), F.lit("unreadable").alias("verdict")
-        ).distinct()
-        faults = keep_matching(bad_lines(self.lines), self.picks, ["file_id"])
-        return faults.unionByName(entries, allowMissingColumns=True)
+        return keep_matching(bad_lines(self.lines.checked), self.picks, ["file_id"])
 
     def _findings(self) -> DataFrame:
         """What the files of each ready run hold, taken together."""
-        lines, sizes = side_by_side(self._runs.sparkSession, lambda: self.lines, lambda: self.sizes)
         verdict = F.col("verdict")
-        per_file = lines.groupBy("file_id").agg(
+        verdicts = self.lines.parsed.select("file_id", verdict).union(
+            self.lines.repeated.select("file_id", F.lit("duplicate_key"))
+        )
+        files = verdicts.groupBy("file_id").agg(
             F.count_if(verdict == "ok").alias("n_ok"),
             F.count_if(verdict == "malformed").alias("n_malformed"),
+            F.bool_or(verdict == "unreadable").alias("bad_archive"),
             F.bool_or(verdict.isin("null_key", "duplicate_key")).alias("bad_key"),
         )
-        files = sizes.join(per_file, "file_id", "left")
         return (
             join_split(_once_per_run(self.picks), files, ["file_id"])
             .groupBy("run_id")
             .agg(
-                F.bool_or(F.col("text_bytes").isNull()).alias("bad_archive"),
+                F.bool_or("bad_archive").alias("bad_archive"),
                 F.bool_or("bad_key").alias("bad_key"),
                 F.max("n_malformed").alias("worst_file"),
                 total("n_ok").alias("n_ok"),
@@ -160,8 +181,12 @@ class Intake:
     def _picks_of(self, runs: DataFrame) -> DataFrame:
         return self.picks.where(is_delta_file("remote_path")).join(runs, "run_id", "left_semi")
 
+    def _ok_lines(self) -> DataFrame:
+        # A run that loads has no file with repeated keys, so those need not be looked for.
+        return ok_lines(self.lines.parsed)
+
     def _keyed_lines(self) -> DataFrame:
-        keyed = ok_lines(self.lines).withColumns(match_key())
+        keyed = self._ok_lines().withColumns(match_key())
         return keyed.select("file_id", *MATCH_KEY, "cod_estado")
 
 

@@ -13,21 +13,55 @@ from pyspark.sql import functions as F
 from linekeeper.functions.values import differs, total
 from linekeeper.operators.candidates import PAIR, counting_services, hits_column, in_pass
 from linekeeper.operators.cascade import cascade_states, with_hits, with_number
-from linekeeper.operators.delta import is_valid
-from linekeeper.operators.services import status_flows, status_moves
+from linekeeper.operators.delta import MATCH_KEY
+from linekeeper.operators.services import join_reports
 from linekeeper.rules import RefreshRules
+from linekeeper.sources.schemas import ACCOUNT_KEY
 from linekeeper.sources.tables import Tables
 
 
-def replayed_records(delta: DataFrame, tables: Tables, rules: RefreshRules) -> DataFrame:
-    """All contact records after a refresh on each reported day, with how often and when it last
-    changed them (``n_changes``, ``last_change``).
+def replayed_services(services: DataFrame, daily: DataFrame) -> DataFrame:
+    """The services with their final status, and ``old_estado`` and the ``history`` that led there.
+
+    ``daily`` has at most one report per key and ``file_date``. As in
+    :func:`~linekeeper.operators.services.merge_newer_statuses`, a report counts only if its
+    ``reported_as_of`` is later than the service's ``status_as_of``, where services have one.
+    """
+    report = F.struct("file_date", "reported_as_of", "cod_estado")
+    histories = daily.groupBy(*MATCH_KEY).agg(F.sort_array(F.collect_list(report)).alias("history"))
+    if "status_as_of" not in services.columns:
+        never_reported = F.lit(None).cast(daily.schema["reported_as_of"].dataType)
+        services = services.withColumn("status_as_of", never_reported)
+
+    def is_newer(entry: Column) -> Column:
+        return F.coalesce(entry["reported_as_of"] > F.col("status_as_of"), F.lit(True))
+
+    last = F.try_element_at("history", F.lit(-1))
+    final = {
+        "old_estado": F.col("cod_estado"),
+        "cod_estado": F.when(last.isNull(), F.col("cod_estado")).otherwise(last["cod_estado"]),
+        "status_as_of": F.coalesce(last["reported_as_of"], "status_as_of"),
+    }
+    history = F.coalesce(F.filter("history", is_newer), F.array())
+    joined = join_reports(services, histories, "left")
+    return joined.withColumn("history", history).withColumns(final)
+
+
+def replayed_records(
+    records: DataFrame,
+    services: DataFrame,
+    first_day: date | None,
+    tables: Tables,
+    rules: RefreshRules,
+) -> DataFrame:
+    """The records after a refresh on ``first_day`` and each later day of :func:`replayed_services`.
+
+    Adds on how many days a record changed and the last of them (``n_changes``, ``last_change``).
     """
     if not rules.is_idempotent():
         raise ValueError("These passes keep changing states on unchanged services: no replay.")
-    first_day = delta.where(is_valid()).agg(F.min("file_date")).first()[0]
-    timelines = _timelines(delta, first_day, tables, rules)
-    records = with_hits(with_number(tables.records), tables.debtors, timelines)
+    counting = counting_services(_flows(services, first_day), tables, rules)
+    matched = with_hits(with_number(records), tables.debtors, _timelines(counting, rules))
 
     def refresh(so_far: Column, day: Column) -> Column:
         before = so_far["tipo_estado"]
@@ -36,25 +70,30 @@ def replayed_records(delta: DataFrame, tables: Tables, rules: RefreshRules) -> D
         return F.when(differs(before, after), changed).otherwise(so_far)
 
     start = _progress(F.col("tipo_estado"), F.lit(0).cast("bigint"), F.lit(None).cast("date"))
-    replayed = records.withColumn("end", F.coalesce(F.aggregate("timeline", start, refresh), start))
+    replayed = matched.withColumn("end", F.coalesce(F.aggregate("timeline", start, refresh), start))
     return replayed.withColumn("tipo_estado", F.col("end.tipo_estado")).select(
-        *tables.records.columns, "end.n_changes", "end.last_change"
+        *records.columns, "end.n_changes", "end.last_change"
     )
 
 
-def _timelines(
-    delta: DataFrame, first_day: date | None, tables: Tables, rules: RefreshRules
-) -> DataFrame:
+def _flows(services: DataFrame, first_day: date | None) -> DataFrame:
+    """For each status that a service had: ``flow`` +1 on the day it came, -1 on the day it went."""
+    statuses = F.array_prepend("history.cod_estado", F.col("old_estado"))
+    days = F.array_prepend("history.file_date", F.lit(first_day).cast("date"))
+    each_status = F.posexplode(statuses).alias("at", "cod_estado")
+    periods = services.select(*ACCOUNT_KEY, "telefono", days.alias("days"), each_status)
+    ends = (
+        F.struct(F.get("days", F.col("at") + later).alias("file_date"), F.lit(flow).alias("flow"))
+        for later, flow in ((0, 1), (1, -1))
+    )
+    return periods.select("*", F.inline(F.array(*ends))).drop("days").dropna(subset="file_date")
+
+
+def _timelines(flows: DataFrame, rules: RefreshRules) -> DataFrame:
     """Per pair, the days on which its services moved and which passes hit it from then on."""
-    stored = tables.services.withColumns(
-        {"file_date": F.lit(first_day).cast("date"), "flow": F.lit(1)}
-    ).dropna(subset="file_date")
-    flows = stored.unionByName(status_flows(status_moves(tables.services, delta)))
     passes = {hits_column(pass_no): rule for pass_no, rule in rules.numbered.items()}
-    daily = (
-        counting_services(flows, tables, rules)
-        .groupBy(*PAIR, "file_date")
-        .agg(*(total("flow", in_pass(rule)).alias(name) for name, rule in passes.items()))
+    daily = flows.groupBy(*PAIR, "file_date").agg(
+        *(total("flow", in_pass(rule)).alias(name) for name, rule in passes.items())
     )
     # From here on a pair has at most one row per calendar day, however many services share it.
     so_far = Window.partitionBy(*PAIR).orderBy("file_date")

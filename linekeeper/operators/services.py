@@ -50,16 +50,17 @@ def merge_newer_statuses(services: DataFrame, reports: DataFrame) -> DataFrame:
     Reports carry a sortable ``reported_as_of``. The master keeps that of its current status in
     ``status_as_of``, null for a stored status, so batches may be applied in any order.
     """
+    return take_newer_status(join_reports(services, reports, "left"))
+
+
+def take_newer_status(joined: DataFrame) -> DataFrame:
+    """The step of :func:`merge_newer_statuses` that follows the join."""
     newer = F.coalesce(
         F.col("reported_as_of") > F.col("status_as_of"), F.col("reported_as_of").isNotNull()
     )
     status = F.when(newer, F.col("reported_estado")).otherwise(F.col("cod_estado"))
-    as_of = F.greatest("status_as_of", "reported_as_of")
-    return (
-        join_reports(services, reports, "left")
-        .withColumns({"cod_estado": status, "status_as_of": as_of})
-        .drop("reported_estado", "reported_as_of")
-    )
+    taken = {"cod_estado": status, "status_as_of": F.greatest("status_as_of", "reported_as_of")}
+    return joined.withColumns(taken).drop("reported_estado", "reported_as_of")
 
 
 def status_changed() -> Column:

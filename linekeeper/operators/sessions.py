@@ -1,9 +1,9 @@
 """Sessions of collection actions: stretches of attempts on one debtor without a long pause."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linekeeper.functions.times import seconds_between
+from linekeeper.functions.times import add_seconds, date_of, seconds_between
 from linekeeper.operators.joins import join_split
 
 SESSION_GAP_MINUTES = 30
@@ -16,11 +16,8 @@ def contact_sessions(actions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     formed from one summary row per slot; a debtor's actions, however many, never meet in one task.
     """
     gap = gap_minutes * 60
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     slot = ["moroso", "slot"]
-    slotted = actions.withColumn(
-        "slot", F.floor(seconds_between(epoch, "recorded_at") / gap).cast("bigint")
-    )
+    slotted = actions.withColumn("slot", _slot(gap))
     in_order = Window.partitionBy("moroso").orderBy("slot")
     pause = seconds_between(F.lag("slot_last").over(in_order), "slot_first")
     session_of_slot = (
@@ -39,3 +36,37 @@ def contact_sessions(actions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
             (F.count_if("contacto") > 0).alias("reached"),
         )
     )
+
+
+def reaches(actions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Spans of time, at most one per debtor and slot, in which another action would join these."""
+    gap = gap_minutes * 60
+    return (
+        actions.groupBy("moroso", _slot(gap).alias("slot"))
+        .agg(
+            add_seconds(F.min("recorded_at"), F.lit(-gap)).alias("first_at"),
+            add_seconds(F.max("recorded_at"), F.lit(gap)).alias("last_at"),
+        )
+        .drop("slot")
+    )
+
+
+def on_each_day(spans: DataFrame) -> DataFrame:
+    """Each span from ``first_at`` to ``last_at``, once for every ``day`` that it touches."""
+    return spans.withColumn("day", F.explode(F.sequence(date_of("first_at"), date_of("last_at"))))
+
+
+def overlapping(rows: DataFrame, spans: DataFrame, first: str, last: str) -> DataFrame:
+    """The rows whose time from ``first`` to ``last`` meets a span of their debtor and ``day``."""
+    listed = F.collect_set(F.struct("first_at", "last_at")).alias("spans")
+    daily = on_each_day(spans).groupBy("moroso", "day").agg(listed)
+
+    def meets(span: Column) -> Column:
+        return (span["first_at"] <= F.col(last)) & (F.col(first) <= span["last_at"])
+
+    return join_split(rows, daily, ["moroso", "day"]).where(F.exists("spans", meets)).drop("spans")
+
+
+def _slot(gap_seconds: int) -> Column:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.floor(seconds_between(epoch, "recorded_at") / gap_seconds).cast("bigint")

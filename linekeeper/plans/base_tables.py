@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.functions.values import any_null, total
+from linekeeper.functions.values import any_null, literally, total
 from linekeeper.operators.candidates import trim_account
 from linekeeper.session import side_by_side
 from linekeeper.sources.schemas import ACCOUNT_KEY, BASE_TABLES, CLIENT_KEY, SERVICE_KEY
@@ -36,7 +36,7 @@ class SnapshotError(Exception):
 def snapshot_base_tables(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Copy the base tables into one new version, and profile every column of the copy.
+    """Copy the base tables, undeclared columns too, into one new version, and profile the copy.
 
     The version is published only if each copy has its source's row count and checksum, and debtor
     ids and service keys are unique. ``out_dir`` can then serve as the input of any job. Returns
@@ -65,12 +65,12 @@ def referential_integrity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def _copy_checked(version: Draft, table: str, tables: Tables) -> list[Column]:
     """Copy one table and check the copy in one pass. Returns the totals of each column."""
-    source, while_writing = tables.read(table), Observation()
+    source, while_writing = tables.whole(table), Observation()
     copy = version.write(table, source.observe(while_writing, *_fingerprint(source)))
     figures = [
         F.struct(*_fingerprint(copy)).alias("fingerprint"),
-        F.array(*map(F.count, copy.columns)).alias("filled"),
-        F.array(*map(F.count_distinct, copy.columns)).alias("distinct"),
+        F.array(*map(F.count, _values(copy))).alias("filled"),
+        F.array(*map(F.count_distinct, _values(copy))).alias("distinct"),
     ]
     if key := UNIQUE_KEYS.get(table):
         figures.append(F.count_distinct(*key).alias("n_keys"))
@@ -84,7 +84,7 @@ def _copy_checked(version: Draft, table: str, tables: Tables) -> list[Column]:
     return [
         F.struct(
             F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
+            F.lit(column.lower()).alias("column_name"),
             F.lit(n_rows).cast("bigint").alias("n_rows"),
             F.lit(n_rows - filled).cast("bigint").alias("n_null"),
             F.lit(distinct).cast("bigint").alias("n_distinct"),
@@ -93,9 +93,17 @@ def _copy_checked(version: Draft, table: str, tables: Tables) -> list[Column]:
     ]
 
 
+def _values(table: DataFrame) -> list[Column]:
+    """Every column in a form that can be hashed and compared, which maps and variants cannot."""
+    return [
+        literally(name).cast("string") if "map<" in kind or "variant" in kind else literally(name)
+        for name, kind in table.dtypes
+    ]
+
+
 def _fingerprint(table: DataFrame) -> list[Column]:
     """Aggregates that depend on every value but not on the order of the rows."""
-    checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))
+    checksum = F.sum(F.xxhash64(*_values(table)).cast("decimal(20,0)"))
     return [F.count("*").alias("n_rows"), checksum.alias("checksum")]
 
 

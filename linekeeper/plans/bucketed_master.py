@@ -8,13 +8,17 @@ database, named after the version's folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linekeeper.operators.delta import latest_reports, match_key, rejected_reports
+from linekeeper.operators.delta import REPORT_ORDER, latest_reports, match_key, rejected_reports
+from linekeeper.operators.services import take_newer_status
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.schemas import SERVICE_KEY
 from linekeeper.sources.tables import DataDir, Tables
-from linekeeper.sources.versions import Draft, Store, Version
+from linekeeper.sources.versions import NOTE_PREFIX, Draft, Store, Version
+from linekeeper.sources.write_back import packed, unpacked
 
 _TABLE = "master_servicio"
+_BUCKET_COLUMN = f"{NOTE_PREFIX}key_hash"
+_REPORT_POSITION = "struct<file_date: date, line_id: bigint>"
 
 
 def merge_bucketed_master(
@@ -27,7 +31,8 @@ def merge_bucketed_master(
     """Merge the delta into a bucketed master, which later merges then read without a shuffle.
 
     The first call takes the master from ``data_dir`` and fixes the number of ``buckets``, by
-    default that of the shuffle partitions. Later calls go on from ``out_dir``. Publishes
+    default that of the shuffle partitions. Later calls go on from ``out_dir``. A service remembers
+    which report gave it its status, so an older one in a later call changes nothing. Publishes
     ``master_servicio``, which any job can read, and ``quarantine``. Returns the new master.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
@@ -37,14 +42,15 @@ def merge_bucketed_master(
             services = read_bucketed(previous, buckets)
         else:
             buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            hashed = tables.services.withColumn("key_hash", match_key()["key_hash"])
-            services = hashed.repartition(buckets, "key_hash")
+            never_reported = F.lit(None).cast(_REPORT_POSITION)
+            notes = {"key_hash": match_key()["key_hash"], "status_as_of": never_reported}
+            services = tables.for_update(_TABLE).withColumns(notes).repartition(buckets, "key_hash")
         _write_bucketed(version, merge_by_bucket(services, tables.delta, buckets), buckets)
         version.write_all(
             layout=spark.range(1).select(F.lit(buckets).alias("buckets")),
             quarantine=rejected_reports(tables.delta),
         )
-    return version.read(_TABLE).drop("key_hash")
+    return version.read(_TABLE)
 
 
 def merge_by_bucket(services: DataFrame, delta: DataFrame, buckets: int) -> DataFrame:
@@ -53,7 +59,9 @@ def merge_by_bucket(services: DataFrame, delta: DataFrame, buckets: int) -> Data
     Spark uses buckets only for a join on exactly their column. So the reports are joined by hash
     alone, and the full key then picks among the very few that share one.
     """
-    entry = F.struct(F.struct(*SERVICE_KEY), F.struct("cod_estado"))
+    entry = F.struct(
+        F.struct(*SERVICE_KEY), F.struct("cod_estado", F.struct(*REPORT_ORDER).alias("as_of"))
+    )
     reports = (
         latest_reports(delta)
         .repartition(buckets, "key_hash")
@@ -62,9 +70,9 @@ def merge_by_bucket(services: DataFrame, delta: DataFrame, buckets: int) -> Data
     )
     own_key = F.struct(*(match_key()[name].alias(name) for name in SERVICE_KEY))
     report = F.try_element_at("reports", own_key)
-    status = F.when(report.isNotNull(), report["cod_estado"]).otherwise(F.col("cod_estado"))
+    reported = {"reported_estado": report["cod_estado"], "reported_as_of": report["as_of"]}
     joined = services.join(reports.hint("merge"), "key_hash", "left")
-    return joined.withColumn("cod_estado", status).select(services.columns)
+    return take_newer_status(joined.withColumns(reported)).select(services.columns)
 
 
 def read_bucketed(version: Version, buckets: int) -> DataFrame:
@@ -73,16 +81,18 @@ def read_bucketed(version: Version, buckets: int) -> DataFrame:
     location = _location(version).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {_catalog_name(version)} ({version.schemas[_TABLE].toDDL()})
-        USING parquet CLUSTERED BY (key_hash) SORTED BY (key_hash) INTO {buckets} BUCKETS
+        USING parquet
+        CLUSTERED BY ({_BUCKET_COLUMN}) SORTED BY ({_BUCKET_COLUMN}) INTO {buckets} BUCKETS
         LOCATION '{location}'
     """)
-    return spark.table(_catalog_name(version))
+    return packed(_TABLE, spark.table(_catalog_name(version)))
 
 
 def _write_bucketed(version: Draft, services: DataFrame, buckets: int) -> None:
-    writer = services.write.bucketBy(buckets, "key_hash").sortBy("key_hash")
+    stored = unpacked(_TABLE, services)
+    writer = stored.write.bucketBy(buckets, _BUCKET_COLUMN).sortBy(_BUCKET_COLUMN)
     writer.saveAsTable(_catalog_name(version), "parquet", path=_location(version))
-    version.schemas[_TABLE] = services.schema.toNullable()
+    version.schemas[_TABLE] = stored.schema.toNullable()
 
 
 def _location(version: Version) -> str:

@@ -1,137 +1,176 @@
-"""Debt transactions from the partner's daily debt files, and the balances they add up to.
+"""What accounts owe: booking the partner's daily debt files, and looking into the balances.
 
-The partner declares no layout for these files. ``DEBT_LAYOUT`` is the one its deliveries have shown
-so far; a line that departs from it is quarantined and never guessed at. Balances are sums of the
-delivered movements: the files carry no opening balance.
+Money is in cents. :mod:`linekeeper.operators.booking` says which files count.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linekeeper.functions.paths import base_name, is_debt_file
-from linekeeper.functions.times import date_of
-from linekeeper.functions.values import any_null, first_label, total
-from linekeeper.operators.candidates import trim_account
-from linekeeper.operators.inputs import VERSION_ORDER, files_to_open, picked_versions
+from linekeeper.functions.paths import is_debt_file
+from linekeeper.functions.values import first_label, total
+from linekeeper.operators.booking import (
+    book_debts,
+    booked_movements,
+    debt_lines,
+    picked_debt_files,
+    with_booked,
+    with_usable,
+)
+from linekeeper.operators.candidates import client_owners, trim_account
+from linekeeper.operators.cascade import with_person
+from linekeeper.operators.inputs import expected_files, picked_versions
 from linekeeper.operators.joins import flag_matching, join_split
 from linekeeper.operators.latest import latest_by
-from linekeeper.sources.deliveries import payload_lines
-from linekeeper.sources.layouts import ACCOUNT_FIELDS, Amount, Text, parse_lines
+from linekeeper.operators.running import join_as_of
+from linekeeper.rules import PARTNER_CREDITOR
+from linekeeper.sources.quarantine import append_quarantine
 from linekeeper.sources.schemas import ACCOUNT_KEY, CLIENT_KEY
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
 
-DEBT_LAYOUT = (*ACCOUNT_FIELDS, Amount("amount"), Text("movement", 20))
-
-# The partner's words for the movements that raise a debt, and for the one that lowers it.
-CHARGE, INTEREST, PAYMENT = "cargo", "interés", "abono"
-
-_MONEY = "decimal(28,2)"
+# The age bands of unpaid debt with the greatest age of each, in days, and the band for the rest.
+AGE_BANDS = {"cents_0_30": 30, "cents_31_60": 60, "cents_61_90": 90}
+OLDEST_BAND = "cents_over_90"
 
 
 def load_debt_transactions(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
 ) -> DataFrame:
-    """Book the debt files that the ready runs pick, and derive each account's balance.
+    """Book the debt files that the ready runs pick into the accounts' balances, each exactly once.
 
-    When several runs pick a folder's file for the same day, only the newest version is booked, so
-    retries and corrections never count twice. Publishes ``debt_transactions``, ``debt_balances``
-    and the lines and archives that could not be booked (``quarantine``). Returns the balances.
+    The first call starts from the opening balances, and later calls go on from ``out_dir``: a file
+    that is already booked changes nothing, and a correction takes the place of the file it
+    corrects. Publishes ``debt_balances`` with the ledger ``debt_files`` and the new files'
+    ``debt_movements``, and appends rejects to ``quarantine``. Returns the balances.
     """
-    tables = Tables(spark, data_dir)
-    picks = picked_versions(tables.runs, tables.files).where(is_debt_file("remote_path"))
-    booked = _newest_versions(picks, "remote_path", "run_date")
-    lines = _debt_lines(files_to_open(tables.files, booked))
-    days = booked.select("file_id", F.col("run_date").alias("business_date"))
-    is_ok = F.col("verdict") == "ok"
-    dated = join_split(lines, days, ["file_id"])
-    with Store(spark, out_dir).new_version() as version:
-        transactions, _ = version.write_all(
-            debt_transactions=dated.where(is_ok).drop("verdict", "line"),
-            quarantine=dated.where(~is_ok).drop(*(field.name for field in DEBT_LAYOUT)),
-        )
-        balances = transactions.groupBy(*ACCOUNT_KEY).agg(
-            *_movement_totals(net="balance"), F.max("business_date").alias("last_movement")
-        )
-        return version.write("debt_balances", balances)
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    picks = materialise(picked_versions(tables.runs, tables.files))
+    with store.new_version() as version:
+        append_quarantine(store.root, book_debts(version, store.latest(), picks, tables), picks)
+    return version.read("debt_balances")
 
 
-def debt_balance_summary(
-    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None
-) -> DataFrame:
-    """Sum up the delivered debt movements per day and billing system, with the running balance.
+def reconcile_debt_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Account for every delivered debt file: whether it is booked, why not, and what it carries.
 
-    The newest version of each day's file counts. The parts of a day's net change that belong to no
-    account, or to no person, on record are shown apart, because nobody can be asked to pay those.
-    Publishes and returns ``balance_summary``.
+    A file that is not booked is unusable, was replaced by a newer version, was not fetched though
+    some run expected its path, or was unexpected. ``path_booked`` tells a harmless resend from
+    money that never reached the books.
     """
     tables = Tables(spark, data_dir)
-    dated = tables.files.where(is_debt_file("path")).withColumn("business_date", _named_day())
-    newest = _newest_versions(dated, "path", "business_date")
-    lines = _debt_lines(files_to_open(tables.files, newest))
-    movements = join_split(lines.where(F.col("verdict") == "ok"), newest, ["file_id"])
-    movements = flag_matching(movements, trim_account(tables.accounts), ACCOUNT_KEY, "has_account")
-    persons = tables.clients.dropna(subset="cod_luna")
-    movements = flag_matching(movements, persons, CLIENT_KEY, "has_person")
-    daily = movements.groupBy("business_date", "cod_sistema").agg(
-        F.count_distinct(*ACCOUNT_KEY).alias("n_accounts"),
-        *_movement_totals(net="net_change"),
-        total(_signed_amount(), ~F.col("has_account")).cast(_MONEY).alias("net_without_account"),
-        total(_signed_amount(), ~F.col("has_person")).cast(_MONEY).alias("net_without_person"),
+    files = tables.files.where(is_debt_file("path"))
+    lines = debt_lines(files, tables.movement_kinds)
+    picked = picked_debt_files(picked_versions(tables.runs, tables.files))
+    ledger = materialise(with_booked(materialise(with_usable(picked, lines))))
+    is_ok, is_line = F.col("verdict") == "ok", F.col("line_no") > 0
+    figures = lines.groupBy("file_id").agg(
+        F.bool_or(~is_line).alias("unusable"),
+        F.count_if(is_ok).alias("n_movements"),
+        F.count_if(is_line & ~is_ok).alias("n_rejected"),
+        total("value_cents", is_ok).alias("net_cents"),
     )
-    so_far = Window.partitionBy("cod_sistema").orderBy("business_date")
-    summary = daily.withColumn("closing_balance", F.sum("net_change").over(so_far).cast(_MONEY))
-    with Store(spark, out_dir).new_version() as version:
-        return version.write("balance_summary", summary)
 
+    listed = files.select("file_id", F.col("path").alias("remote_path"))
+    listed = flag_matching(listed, expected_files(tables.runs), ["remote_path"], "expected")
+    listed = flag_matching(listed, ledger.where("booked"), ["remote_path"], "path_booked")
+    outcome = first_label(
+        {
+            "unusable": F.col("unusable"),
+            "booked": F.col("booked"),
+            "replaced": ~F.col("booked"),
+            "not_fetched": F.col("expected"),
+        },
+        otherwise="unexpected",
+    )
+    return (
+        listed.join(ledger.select("file_id", "booked", "day"), "file_id", "left")
+        .join(figures, "file_id", "left")
+        .select(
+            "file_id",
+            outcome.alias("outcome"),
+            F.when(F.col("booked"), F.col("day")).alias("booked_day"),
+            "path_booked",
+            "n_movements",
+            "n_rejected",
+            "net_cents",
+        )
+        .fillna(0)
+    )
 
-def _newest_versions(files: DataFrame, *delivery: str) -> DataFrame:
-    return materialise(latest_by(files.select(*delivery, *VERSION_ORDER), delivery, VERSION_ORDER))
 
+def debt_aging(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Split what each owing account owes by the age of the debt, as of the last run date.
 
-def _debt_lines(files: DataFrame) -> DataFrame:
-    verdict = first_label(
-        {
-            "unreadable": F.col("line").isNull(),
-            "malformed": F.col("malformed"),
-            "empty_field": any_null(field.name for field in DEBT_LAYOUT),
-            "unknown_movement": ~F.col("movement").isin(CHARGE, INTEREST, PAYMENT),
-        },
-        otherwise="ok",
+    Payments and credits settle the oldest debt first, and undated debt before any other. Debt of
+    unknown age counts as the oldest band.
+    """
+    tables = Tables(spark, data_dir)
+    today = F.lit(tables.runs.agg(F.max("run_date")).first()[0]).cast("date")
+    movements = booked_movements(picked_versions(tables.runs, tables.files), tables)
+    items = trim_account(tables.opening_items).select(*ACCOUNT_KEY, "fecha_origen", "saldo_cents")
+    value = F.col("value_cents")
+    daily = (
+        movements.select(*ACCOUNT_KEY, "day", value)
+        .union(items)
+        .groupBy(*ACCOUNT_KEY, "day")
+        .agg(total(value, value > 0).alias("debt"), total(-value, value < 0).alias("credit"))
     )
-    return materialise(
-        parse_lines(payload_lines(files), DEBT_LAYOUT)
-        .withColumn("verdict", verdict)
-        .withColumn("line", F.when(F.col("verdict") != "ok", F.col("line")))
-        .drop("malformed")
+    # From here on an account has at most one row per calendar day, however many entries it has.
+    account = Window.partitionBy(ACCOUNT_KEY)
+    uncovered = F.sum("debt").over(account.orderBy("day")) - F.sum("credit").over(account)
+    age = F.datediff(today, "day")
+    band = first_label({name: age <= oldest for name, oldest in AGE_BANDS.items()}, OLDEST_BAND)
+    return (
+        daily.withColumn("unpaid", F.least("debt", uncovered))
+        .where(F.col("unpaid") > 0)
+        .groupBy(ACCOUNT_KEY)
+        .agg(
+            F.sum("unpaid").alias("balance_cents"),
+            *(total("unpaid", band == name).alias(name) for name in (*AGE_BANDS, OLDEST_BAND)),
+            F.min("day").alias("oldest_unpaid"),
+        )
     )
 
 
-def _signed_amount() -> Column:
-    return F.when(F.col("movement") == PAYMENT, -F.col("amount")).otherwise(F.col("amount"))
-
-
-def _movement_totals(net: str) -> list[Column]:
-    kinds = {"charges": CHARGE, "interest": INTEREST, "payments": PAYMENT}
-    return [
-        F.count("*").alias("n_transactions"),
-        *(
-            total("amount", F.col("movement") == movement).cast(_MONEY).alias(name)
-            for name, movement in kinds.items()
-        ),
-        total(_signed_amount()).cast(_MONEY).alias(net),
-    ]
-
-
-def _named_day() -> Column:
-    """The day in a file's name, in the year nearest to its upload; else the day of upload."""
-    uploaded = date_of("mtime")
-    day_and_month = F.regexp_extract(base_name("path"), r"(\d{4})\.\w+\z", 1)
-    month_and_day = [F.substring(day_and_month, 3, 2), F.substring(day_and_month, 1, 2)]
-    readings = [
-        F.concat_ws("-", F.year(uploaded) + years, *month_and_day).try_cast("date")
-        for years in (-1, 0, 1)
-    ]
-    nearest = (F.when(F.abs(F.datediff(day, uploaded)) <= 183, day) for day in readings)
-    return F.coalesce(*nearest, uploaded)
+def attribute_payments(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    creditor: int = PARTNER_CREDITOR,
+    window_days: int = 30,
+) -> DataFrame:
+    """Credit each booked payment to the last action that reached one of the payer's debtors.
+
+    The action must be the creditor's and lie at most ``window_days`` before the payment. Payments
+    without one came in unprompted, and have nulls.
+    """
+    tables = Tables(spark, data_dir)
+    movements = booked_movements(picked_versions(tables.runs, tables.files), tables)
+    payments = movements.where(F.col("value_cents") < 0)
+    reached = tables.actions.where(F.col("contacto") & (F.col("gestion_cliente") == creditor))
+    order, occasion = ["fecha_gestion", "id_gestion"], [*CLIENT_KEY, "day"]
+    # Both sides are reduced to one row per day before they meet, so no pairs are formed.
+    contacts = latest_by(
+        with_person(reached.select(*order, "moroso"), tables.debtors, "inner"),
+        ["cod_luna", "fecha_gestion"],
+        ["id_gestion"],
+    )
+    last_contacts = join_as_of(
+        join_split(payments.select(occasion).distinct(), client_owners(tables.clients), CLIENT_KEY),
+        contacts,
+        ["cod_luna"],
+        probe_time="day",
+        event_time="fecha_gestion",
+        ranking=[*order, "moroso"],
+    ).withColumn("days_after", F.datediff("day", "fecha_gestion"))
+    credited = latest_by(last_contacts.where(F.col("days_after") <= window_days), occasion, order)
+    return join_split(payments, credited, occasion, "left").select(
+        "file_id",
+        "line_no",
+        F.col("day").alias("paid_on"),
+        F.abs("value_cents").alias("paid_cents"),
+        "id_gestion",
+        "moroso",
+        "days_after",
+    )

@@ -14,6 +14,7 @@ from linekeeper.functions.paths import (
 from linekeeper.functions.times import date_of
 from linekeeper.functions.values import differs
 from linekeeper.operators.delta_files import bad_lines, checked_lines, ok_lines
+from linekeeper.operators.file_contents import files_to_open
 from linekeeper.operators.inputs import VERSION_ORDER
 from linekeeper.operators.joins import join_split
 from linekeeper.operators.running import number_rows, with_previous
@@ -84,11 +85,11 @@ def redelivery_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     files = Tables(spark, data_dir).files.where(is_delta_file("path"))
     pairs = materialise(
         with_previous(files.select("file_id", "path", "mtime"), ["path"], VERSION_ORDER)
-        .select(F.col("file_id").alias("new_id"), F.col("previous.file_id").alias("old_id"))
-        .dropna()
+        .withColumn("new_id", F.col("file_id"))
+        .dropna(subset="previous")
     )
-    sides = pairs.select("new_id", F.explode(F.array("new_id", "old_id")).alias("file_id"))
-    lines = ok_lines(checked_lines(files.join(sides, "file_id", "left_semi")))
+    sides = pairs.select("new_id", F.inline(F.array(F.struct(*VERSION_ORDER), "previous")))
+    lines = ok_lines(checked_lines(files_to_open(files, sides)))
 
     is_new = F.col("file_id") == F.col("new_id")
     in_new, in_old, changed = F.col("in_new"), F.col("in_old"), F.col("changed")
@@ -110,9 +111,10 @@ def redelivery_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         )
     )
     return (
-        pairs.join(counts, "new_id", "left")
+        pairs.select("new_id", F.col("previous.file_id").alias("previous_file_id"))
+        .join(counts, "new_id", "left")
         .fillna(0)
-        .withColumnsRenamed({"new_id": "file_id", "old_id": "previous_file_id"})
+        .withColumnRenamed("new_id", "file_id")
     )
 
 

@@ -7,7 +7,7 @@ from linekeeper.functions.paths import file_kind
 from linekeeper.functions.shares import share_floor, share_half_even
 from linekeeper.functions.times import add_seconds, clock, seconds_between, start_of_second
 from linekeeper.functions.values import list_items
-from linekeeper.operators.intake import Intake
+from linekeeper.operators.intake import measured_picks
 from linekeeper.operators.run_stamps import STAGE_ENDS, sightings
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.schemas import ADDRESS_LISTS
@@ -58,8 +58,8 @@ def _file_summaries(tables: Tables) -> DataFrame:
     run = Window.partitionBy("run_id")
     size = F.col("text_bytes")
     files = (
-        Intake(runs, tables.files)
-        .sized_picks.withColumns(
+        measured_picks(runs, tables.files)
+        .withColumns(
             {
                 "kind": file_kind("file_name"),
                 "all_unpacked": F.bool_and(size.isNotNull()).over(run),

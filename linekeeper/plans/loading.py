@@ -12,9 +12,11 @@ from linekeeper.functions.paths import DATE_PATTERN, is_zipped, join_path, unzip
 from linekeeper.functions.times import within_days
 from linekeeper.functions.values import total
 from linekeeper.operators.candidates import pair_hits
-from linekeeper.operators.cascade import refreshed_records, with_old_state
+from linekeeper.operators.cascade import refreshed_records
 from linekeeper.operators.delta_files import MOST_MALFORMED_LINES
+from linekeeper.operators.file_contents import land_files
 from linekeeper.operators.inputs import (
+    DOWNLOAD,
     RUN_ORDER,
     VERSION_ORDER,
     delivery_folder,
@@ -23,27 +25,19 @@ from linekeeper.operators.inputs import (
     mark_downloads,
     readiness,
 )
-from linekeeper.operators.intake import Intake
-from linekeeper.operators.joins import flag_matching, join_split
+from linekeeper.operators.intake import Intake, measured_picks
+from linekeeper.operators.joins import flag_matching
 from linekeeper.operators.latest import latest_by, latest_groups
 from linekeeper.operators.services import updated_master
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.session import side_by_side
 from linekeeper.sources.failure_log import FailureLog
 from linekeeper.sources.layered import LAYER, LayeredTable
-from linekeeper.sources.logs import append_new
 from linekeeper.sources.schemas import SERVICE_STATUS_FIELDS
+from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
-
-# For each way in which a run can fail: the stage that notices it and what the log says.
-FAILURES = {
-    "no_settings": ("wait", "The run's settings name no file."),
-    "missing_input": ("wait", "An expected file had not arrived by the end of the run date."),
-    "bad_archive": ("unzip", "An archive is damaged or lacks its text file."),
-    "bad_key": ("service", "A delta file holds an empty or repeated service key."),
-    "too_many_errors": ("service", "A delta file holds too many malformed lines."),
-}
+from linekeeper.sources.write_back import write_back
 
 
 def expand_file_templates(
@@ -76,23 +70,23 @@ def fetch_daily_files(
 ) -> DataFrame:
     """Pick the newest version of each file of each ready run, and fetch those not already held.
 
-    The downloaded versions are appended to ``landed_files``, so a rerun lands nothing twice. Then
-    the picks are published as ``fetches``, with ``held_copies``, the ledger of each path's newest
-    copy. Returns the picks.
+    A copy counts as held if an earlier run took it, in this call or in one before with the same
+    ``out_dir``. New versions are appended to ``landed_files``, so a rerun lands nothing twice. Then
+    the picks are published as ``fetches``, with the ledger of all ``downloads`` so far and each
+    path's newest as ``held_copies``. Returns the picks.
     """
-    tables = Tables(spark, data_dir)
-    intake = Intake(tables.runs, tables.files)
-    marked = join_split(mark_downloads(intake.picks), intake.sizes, ["file_id"])
-    store = Store(spark, out_dir)
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     with store.new_version() as version:
-        fetches = version.write("fetches", marked)
-        downloads = fetches.where("downloaded").select("remote_path", *VERSION_ORDER, "run_id")
-        landing = tables.files.join(downloads, "file_id", "left_semi")
-        ledger = latest_by(downloads, ["remote_path"], VERSION_ORDER)
+        ledger = previous.read("downloads") if (previous := store.latest()) else None
+        picks = materialise(measured_picks(tables.runs, tables.files))
+        fetches = version.write("fetches", mark_downloads(picks, ledger))
+        downloads = fetches.where("downloaded").select(DOWNLOAD)
+        ledger = (downloads if ledger is None else ledger.union(downloads)).distinct()
+        held = latest_by(ledger, ["remote_path"], VERSION_ORDER)
         side_by_side(
             spark,
-            partial(append_new, landing, f"{store.root}/landed_files", ["file_id"]),
-            partial(version.write, "held_copies", ledger),
+            partial(land_files, tables.files, downloads, f"{store.root}/landed_files"),
+            partial(version.write_all, downloads=ledger, held_copies=held),
         )
     return fetches.select(
         "run_id", "file_no", "file_name", "file_id", "mtime", "downloaded", "text_bytes"
@@ -111,8 +105,8 @@ def stage_daily_files(
     """Validate each run's files, stage the rows of the runs that can load, and say why others fail.
 
     A run that is staged again replaces its earlier rows, with none if it now fails; other runs keep
-    theirs. :func:`read_staged_rows` reads the staging table. Also publishes ``run_outcomes`` and
-    the bad lines and archives (``quarantine``).
+    theirs. :func:`read_staged_rows` reads the staging table. The same version holds
+    ``run_outcomes`` and the bad lines and archives (``quarantine``).
     """
     tables = Tables(spark, data_dir)
     runs = tables.runs.where(within_days("run_date", first_day, last_day))
@@ -124,15 +118,15 @@ def stage_daily_files(
     with store.new_version() as version:
         side_by_side(
             spark,
-            partial(_staging_table(spark, store.root).update, layer),
-            partial(version.write_all, run_outcomes=intake.outcomes, quarantine=intake.quarantine),
+            partial(_staging_table(store).add_layer, version, layer),
+            lambda: version.write_all(run_outcomes=intake.outcomes, quarantine=intake.quarantine),
         )
     return version.read("run_outcomes").drop("run_date", "started_at")
 
 
 def read_staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows that :func:`stage_daily_files` last staged for each run in ``out_dir``."""
-    return _staging_table(spark, out_dir).read().dropna(subset="line_no")
+    return _staging_table(Store(spark, out_dir)).read().dropna(subset="line_no")
 
 
 def daily_load(
@@ -169,19 +163,18 @@ def daily_load(
             side_by_side(
                 spark,
                 partial(version.write_all, **checks),
-                partial(failures.append, _failed_runs(intake.outcomes), key=["run_id", "message"]),
+                partial(failures.append, intake.failures, key=["run_id", "message"]),
             )
         with stages.running("service"):
-            merged = updated_master(tables.services, intake.latest_reports(intake.loaded_runs))
-            services = version.write("master_servicio", merged)
+            reports = intake.latest_reports(intake.loaded_runs)
+            merged = updated_master(tables.for_update("master_servicio"), reports)
+            services = write_back(version, "master_servicio", merged)
         with stages.running("phone"):
-            hits = pair_hits(services, tables, rules)
-            refreshed = refreshed_records(tables.records, tables.debtors, hits, rules)
-            records = version.write("detalle_moroso", refreshed)
+            stored, hits = tables.for_update("detalle_moroso"), pair_hits(services, tables, rules)
+            refreshed = refreshed_records(stored, tables.debtors, hits, rules)
+            records = write_back(version, "detalle_moroso", refreshed)
         version.write("stage_times", stages.times(spark))
-    return with_old_state(records, tables.records).select(
-        "id_detalle", "moroso", "descripcion", "old_estado", "tipo_estado"
-    )
+    return records.select("id_detalle", "moroso", "descripcion", "old_estado", "tipo_estado")
 
 
 def feed_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -251,24 +244,9 @@ class _Stages:
         return spark.tvf.inline(F.array(*self._finished))
 
 
-def _failed_runs(outcomes: DataFrame) -> DataFrame:
-    entries = (
-        F.when(
-            F.col("outcome") == outcome,
-            F.struct(F.lit(stage).alias("stage"), F.lit(message).alias("message")),
-        )
-        for outcome, (stage, message) in FAILURES.items()
-    )
-    return (
-        outcomes.withColumn("entry", F.coalesce(*entries))
-        .dropna(subset="entry")
-        .select("run_id", "entry.*", F.localtimestamp().alias("error_at"))
-    )
-
-
-def _staging_table(spark: SparkSession, out_dir: str) -> LayeredTable:
+def _staging_table(store: Store) -> LayeredTable:
     return LayeredTable(
-        Store(spark, f"{out_dir}/staging"),
+        store,
         schema=(
             "run_date date, started_at timestamp_ntz, run_id bigint, file_no int, "
             f"file_id bigint, line_no bigint, {SERVICE_STATUS_FIELDS}"

@@ -18,6 +18,7 @@ from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
+from linekeeper.sources.write_back import write_back
 
 
 def missing_debtor_phones(
@@ -59,8 +60,8 @@ def merge_duplicate_phones(
     Publishes ``detalle_moroso`` without the others. Returns, for every phone record, the record
     that survives it and whether the merged records disagreed on their state.
     """
-    records = Tables(spark, data_dir).records
-    phones = phone_records(records)
+    tables = Tables(spark, data_dir)
+    phones = phone_records(tables.records)
     same_number = ["moroso", "phone"]
     some_states_null = F.count("tipo_estado").between(1, F.count("*") - 1)
     duplicates = (
@@ -82,7 +83,8 @@ def merge_duplicate_phones(
     with Store(spark, out_dir).new_version() as version:
         merges = version.write("record_merges", outcome)
         dropped = merges.where(F.col("id_detalle") != F.col("kept_id"))
-        version.write("detalle_moroso", records.join(dropped, "id_detalle", "left_anti"))
+        kept = tables.for_update("detalle_moroso").join(dropped, "id_detalle", "left_anti")
+        write_back(version, "detalle_moroso", kept)
     return merges
 
 

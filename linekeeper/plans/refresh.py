@@ -1,6 +1,7 @@
 """The refresh: merge the status delta into the services, then update the debtors' phone states."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,18 @@ from linekeeper.operators.cascade import (
     phone_records,
     refreshed_records,
     with_hits,
-    with_old_state,
     with_person,
 )
-from linekeeper.operators.delta import latest_reports, rejected_reports
+from linekeeper.operators.delta import (
+    REPORT_ORDER,
+    daily_reports,
+    delta_id,
+    is_valid,
+    latest_reports,
+    rejected_reports,
+)
 from linekeeper.operators.joins import join_split, keep_matching
-from linekeeper.operators.replay import replayed_records
+from linekeeper.operators.replay import replayed_records, replayed_services
 from linekeeper.operators.services import (
     changed_services,
     merge_statuses,
@@ -37,10 +44,12 @@ from linekeeper.operators.services import (
     updated_master,
 )
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
+from linekeeper.session import side_by_side
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
+from linekeeper.sources.write_back import write_back
 
 
 def refresh_phone_status(
@@ -53,18 +62,22 @@ def refresh_phone_status(
     """Merge the delta into the services and push their statuses down to the phone records.
 
     Publishes ``master_servicio``, ``detalle_moroso`` and the invalid reports (``quarantine``) as
-    one version, so the two tables never disagree. Returns every record's state before and after.
+    one version, so the two tables never disagree. Both keep any undeclared columns. Returns every
+    record's state before and after.
     """
     tables = Tables(spark, data_dir)
+    merged = updated_master(tables.for_update("master_servicio"), latest_reports(tables.delta))
     with Store(spark, out_dir).new_version() as version:
-        services, _ = version.write_all(
-            master_servicio=updated_master(tables.services, latest_reports(tables.delta)),
-            quarantine=rejected_reports(tables.delta),
+        services, stored, _ = side_by_side(
+            spark,
+            partial(write_back, version, "master_servicio", merged),
+            partial(tables.for_update, "detalle_moroso"),
+            lambda: version.write("quarantine", rejected_reports(tables.delta)),
         )
         hits = pair_hits(services, tables, rules)
-        refreshed = refreshed_records(tables.records, tables.debtors, hits, rules)
-        records = version.write("detalle_moroso", refreshed)
-    return with_old_state(records, tables.records).select("id_detalle", "old_estado", "tipo_estado")
+        refreshed = refreshed_records(stored, tables.debtors, hits, rules)
+        records = write_back(version, "detalle_moroso", refreshed)
+    return records.select("id_detalle", "old_estado", "tipo_estado")
 
 
 def incremental_phone_refresh(
@@ -100,12 +113,9 @@ def incremental_phone_refresh(
     with Store(spark, out_dir).new_version() as version:
         touched = version.write("touched_records", checked)
         updates = touched.select("id_detalle", F.col("tipo_estado").alias("new_estado"))
-        version.write(
-            "detalle_moroso",
-            tables.records.join(updates, "id_detalle", "left")
-            .withColumn("tipo_estado", F.coalesce("new_estado", "tipo_estado"))
-            .drop("new_estado"),
-        )
+        records = tables.for_update("detalle_moroso").join(updates, "id_detalle", "left")
+        updated = records.withColumn("tipo_estado", F.coalesce("new_estado", "tipo_estado"))
+        write_back(version, "detalle_moroso", updated.drop("new_estado"))
     return touched
 
 
@@ -126,13 +136,18 @@ def replay_daily_refresh(
     """
     tables = Tables(spark, data_dir)
     delta = tables.delta.where(within_days("file_date", first_day, last_day))
-    replayed = materialise(replayed_records(delta, tables, rules))
+    daily = daily_reports(delta).withColumnRenamed("line_id", "reported_as_of")
+    merged = replayed_services(tables.for_update("master_servicio"), daily).drop("status_as_of")
     with Store(spark, out_dir).new_version() as version:
-        version.write_all(
-            master_servicio=updated_master(tables.services, latest_reports(delta)),
-            detalle_moroso=replayed.select(tables.records.columns),
+        services, stored, (start,) = side_by_side(
+            spark,
+            partial(write_back, version, "master_servicio", merged),
+            partial(tables.for_update, "detalle_moroso"),
+            delta.where(is_valid()).agg(F.min("file_date")).first,
         )
-    return replayed.select("id_detalle", "tipo_estado", "n_changes", "last_change")
+        replayed = replayed_records(stored, services, start, tables, rules)
+        records = write_back(version, "detalle_moroso", replayed)
+    return records.select("id_detalle", "tipo_estado", "n_changes", "last_change")
 
 
 def phone_change_log(
@@ -144,8 +159,8 @@ def phone_change_log(
 ) -> DataFrame:
     """Record every state change of the refresh, with the pass and the services that caused it.
 
-    Entries are appended to ``phone_changes`` under the delta's last line id. A rerun on the same
-    delta adds nothing, while a later delta may log the same record again. Returns this delta's.
+    Entries are appended to the folder of ``phone_changes`` that belongs to this delta. A rerun adds
+    nothing, while another delta may log the same record again. Returns this delta's entries.
     """
     tables = Tables(spark, data_dir)
     moved = (
@@ -165,16 +180,14 @@ def phone_change_log(
         )
         for pass_no in rules.numbered
     )
-    last_line = F.lit(tables.delta.agg(F.max("line_id")).first()[0]).cast("bigint")
     changes = (
         join_split(with_person(phone_records(tables.records), tables.debtors, "inner"), hits, PAIR)
-        .select("id_detalle", F.inline(F.array(*steps)), last_line.alias("last_line_id"))
+        .select("id_detalle", F.inline(F.array(*steps)))
         .where(differs("from_estado", "to_estado"))
     )
-    path = f"{output_folder(spark, out_dir)}/phone_changes"
-    append_new(changes, path, key=["id_detalle", "pass_no", "last_line_id"])
-    logged = read_log(spark, path, changes.schema)
-    return logged.where(F.col("last_line_id").eqNullSafe(last_line)).drop("last_line_id")
+    path = f"{output_folder(spark, out_dir)}/phone_changes/delta_id={delta_id(tables.delta)}"
+    append_new(changes, path, key=["id_detalle", "pass_no"])
+    return read_log(spark, path, changes.schema)
 
 
 def cascade_counts(
@@ -185,11 +198,11 @@ def cascade_counts(
     Step 0 is the service merge and the others are the phone passes. Nothing is written.
     """
     tables = Tables(spark, data_dir)
-    merged = _merged(tables)
-    merge_step = merged.where("matched").agg(
+    merged = materialise(_merged(tables).drop("cod_servicio", *REPORT_ORDER))
+    merge_step = merged.agg(
         F.lit(0).alias("step_no"),
-        F.count("*").alias("n_matched"),
-        F.count("*").alias("n_updated"),
+        F.count_if("matched").alias("n_matched"),
+        F.count_if("matched").alias("n_updated"),
         F.count_if(status_changed()).alias("n_lasting"),
     )
     hits = pair_hits(merged, tables, rules)

@@ -6,7 +6,7 @@ Reports are kept in ``reports`` under ``out_dir`` and delivered to ``outbound_di
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekeeper.functions.times import (
@@ -15,7 +15,7 @@ from linekeeper.functions.times import (
     previous_business_day,
     report_file_name,
 )
-from linekeeper.functions.values import first_label, total
+from linekeeper.functions.values import first_label
 from linekeeper.operators.cascade import with_number, with_person
 from linekeeper.operators.joins import join_split
 from linekeeper.operators.report_lines import report_lines
@@ -24,7 +24,7 @@ from linekeeper.rules import PARTNER_CREDITOR
 from linekeeper.sources.failure_log import FailureLog
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.layouts import SEPARATOR, join_fields
-from linekeeper.sources.report_files import LINE_END, write_named_files
+from linekeeper.sources.report_files import file_length, write_named_files
 from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
@@ -57,8 +57,7 @@ def export_daily_report(
             .select("file_name", "id_gestion", "line")
             .withColumn("position", F.monotonically_increasing_id())
         )
-        name = spark.range(1).select(report_file_name(report_date).alias("file_name"))
-        write_named_files(name, lines, "id_gestion", _folders(out_dir, outbound_dir))
+        _deliver(lines, report_date, _folders(out_dir, outbound_dir))
     numbered = number_rows(lines, ["file_name"], ["id_gestion", "position"], "line_no")
     return numbered.select("line_no", "file_name", "id_gestion", "line")
 
@@ -74,15 +73,13 @@ def export_report_backfill(
     """Deliver the reports that all logged run dates ask for, skipping those already delivered.
 
     Files appear only when complete, so after a stop the outbound folder itself tells what is left.
-    Publishes and returns a ``manifest`` with the lines and bytes due in each report.
+    A file that lacks its due length, because actions were recorded since, is delivered again.
+    Publishes and returns a ``manifest`` with the lines and bytes of each delivered report.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     folders = _folders(store.root, outbound_dir)
     lines = report_lines(tables.actions, creditor)
-    sizes = lines.groupBy("report_date").agg(
-        F.count("*").alias("n_lines"),
-        total(F.octet_length("line") + len(LINE_END)).alias("n_bytes"),
-    )
+    sizes = lines.groupBy("report_date").agg(F.count("*").alias("n_lines"), file_length())
     due = (
         tables.runs.groupBy(previous_business_day("run_date").alias("report_date"))
         .agg(
@@ -94,32 +91,37 @@ def export_report_backfill(
     )
     with FailureLog(spark, store.root).watching("backfill"), store.new_version() as version:
         manifest = version.write("manifest", due)
-        missing = manifest.where(~F.col("file_name").isin(Folder(spark, folders[-1]).names()))
-        days = missing.agg(F.collect_list("report_date")).first()[0]
-        if days:
-            wanted = lines.where(F.col("report_date").isin(days))
-            write_named_files(missing, wanted, "id_gestion", folders)
+        outbound = Folder(spark, folders[-1])
+        # The manifest has one row per calendar day.
+        missing = [r for r in manifest.collect() if outbound.size_of(r.file_name) != r.n_bytes]
+        if missing:
+            is_due = F.col("report_date").isin([report.report_date for report in missing])
+            write_named_files(manifest.where(is_due), lines.where(is_due), "id_gestion", folders)
     return manifest
 
 
 def compose_report_lines(
     spark: SparkSession,
     data_dir: DataDir,
+    out_dir: str | None = None,
     *,
     run_date: date = DEFAULT_RUN_DATE,
     creditor: int = PARTNER_CREDITOR,
+    outbound_dir: str | None = None,
 ) -> DataFrame:
-    """Build a self-contained report line for each action of the business day before ``run_date``.
+    """Deliver the report of the business day before ``run_date`` with self-contained lines.
+
+    The file is named and delivered as by :func:`export_daily_report`. Returns its lines.
 
     The layout is this library's own, pipe-delimited: action id, day (yyyyMMdd), time recorded
     (HH:mm:ss), the partner's code for the person, debtor id, number dialled, its state, 1 or 0 for
     whether the debtor was reached, and the agent's note. What is unknown stays empty. Separators
     and line breaks inside text become blanks, so every action is one line of nine fields.
     """
-    tables = Tables(spark, data_dir)
+    tables, report_date = Tables(spark, data_dir), previous_business_day(F.lit(run_date))
     actions = (
         report_lines(tables.actions, creditor)
-        .where(F.col("report_date") == previous_business_day(F.lit(run_date)))
+        .where(F.col("report_date") == report_date)
         .drop("linea")
         .distinct()
     )
@@ -138,7 +140,12 @@ def compose_report_lines(
         F.col("contacto").cast("int"),
         F.trim(note),
     )
-    return described.select("id_gestion", "report_date", "file_name", line.alias("line"))
+    composed = described.select("id_gestion", "report_date", "file_name", line.alias("line"))
+    out_dir = output_folder(spark, out_dir)
+    with FailureLog(spark, out_dir).watching("export"):
+        lines = materialise(composed)
+        _deliver(lines, report_date, _folders(out_dir, outbound_dir))
+    return lines
 
 
 def unexported_actions(
@@ -164,5 +171,10 @@ def unexported_actions(
     )
 
 
+def _deliver(lines: DataFrame, report_date: Column, folders: list[str]) -> None:
+    report = lines.agg(report_file_name(report_date).alias("file_name"), file_length())
+    write_named_files(report, lines, "id_gestion", folders)
+
+
 def _folders(out_dir: str, outbound_dir: str | None) -> list[str]:
     return [f"{out_dir}/reports", outbound_dir or f"{out_dir}/outbound"]

@@ -12,9 +12,11 @@ from linekeeper.operators.delta import MATCH_KEY
 from linekeeper.operators.inputs import RUN_ORDER
 from linekeeper.operators.intake import Intake
 from linekeeper.operators.services import merge_newer_statuses
+from linekeeper.sources.logs import days_of
 from linekeeper.sources.schemas import SERVICE_KEY
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Draft, Store
+from linekeeper.sources.write_back import read_back, write_back
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +67,13 @@ def daily_load_restart(
 def _committed(tables: Tables, store: Store) -> tuple[DataFrame, DataFrame]:
     """The services and the ledger of the last commit, or the starting point without one."""
     if version := store.latest():
-        return version.read("master_servicio"), version.read("applied_runs")
+        return read_back(version, "master_servicio"), version.read("applied_runs")
     untouched = {
         "status_as_of": F.lit(None).cast(_RUN_POSITION),
         "times_applied": F.lit(0).cast("bigint"),
     }
-    return tables.services.withColumns(untouched), tables.runs.select(RUN_ORDER).limit(0)
+    services = tables.for_update("master_servicio").withColumns(untouched)
+    return services, tables.runs.select(RUN_ORDER).limit(0)
 
 
 def _prepare_commits(tables: Tables, store: Store, days_per_commit: int | None) -> Iterator[Draft]:
@@ -83,16 +86,15 @@ def _prepare_commits(tables: Tables, store: Store, days_per_commit: int | None)
         reports = intake.latest_reports(runs).join(intake.report_counts(runs), MATCH_KEY)
         merged = merge_newer_statuses(services, reports)
         times_applied = F.col("times_applied") + F.coalesce("n_runs", F.lit(0))
-        services, ledger = draft.write_all(
-            master_servicio=merged.withColumn("times_applied", times_applied).drop("n_runs"),
-            applied_runs=ledger.union(runs.select(RUN_ORDER)),
-        )
+        counted = merged.withColumn("times_applied", times_applied).drop("n_runs")
+        services = write_back(draft, "master_servicio", counted)
+        ledger = draft.write("applied_runs", ledger.union(runs.select(RUN_ORDER)))
         yield draft
         draft = store.draft(draft.number + 1)
 
 
 def _batches(runs: DataFrame, size: int | None) -> list[tuple[date, date]]:
     """The first and last day of each batch of ``size`` run dates; without one, of each half."""
-    days = sorted(runs.agg(F.collect_set("run_date")).first()[0])
+    days = days_of(runs, "run_date")
     size = size or max(1, (len(days) + 1) // 2)
     return [(days[at], days[: at + size][-1]) for at in range(0, len(days), size)]

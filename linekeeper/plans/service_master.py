@@ -1,5 +1,7 @@
 """Jobs that apply the staged delta to the service master, or show what doing so amounts to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from linekeeper.operators.services import (
     merge_statuses,
     status_changed,
 )
-from linekeeper.sources.deliveries import fits_feed_format, write_feed_lines
+from linekeeper.session import side_by_side
+from linekeeper.sources.deliveries import write_feed_lines
 from linekeeper.sources.layouts import DELTA_LAYOUT, join_fields
 from linekeeper.sources.schemas import ACCOUNT_KEY, CLIENT_KEY, SERVICE_KEY
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
+from linekeeper.sources.write_back import write_back
 
 
 def merge_service_status(
@@ -31,13 +35,16 @@ def merge_service_status(
     with its status before and after.
     """
     tables = Tables(spark, data_dir)
-    merged = merge_statuses(tables.services, latest_reports(tables.delta))
+    stored = tables.for_update("master_servicio")
+    merged = merge_statuses(stored, latest_reports(tables.delta))
+    noted = merged.select(*stored.columns, "matched", "old_estado")
     with Store(spark, out_dir).new_version() as version:
-        version.write_all(
-            master_servicio=merged.select(tables.services.columns),
-            quarantine=rejected_reports(tables.delta),
+        services, _ = side_by_side(
+            spark,
+            partial(write_back, version, "master_servicio", noted),
+            lambda: version.write("quarantine", rejected_reports(tables.delta)),
         )
-    return merged.select(*SERVICE_KEY, "telefono", "matched", "old_estado", "cod_estado")
+    return services.select(*SERVICE_KEY, "telefono", "matched", "old_estado", "cod_estado")
 
 
 def upsert_service_master(
@@ -49,26 +56,25 @@ def upsert_service_master(
     were refused (``unknown_accounts``). Returns the new master with what happened to each row.
     """
     tables = Tables(spark, data_dir)
-    columns = tables.services.columns
+    stored = tables.for_update("master_servicio")
     reports = materialise(latest_reports(tables.delta))
     new_keys = reports.join(known_keys(tables.services), MATCH_KEY, "left_anti")
     new = materialise(
         flag_matching(new_keys, trim_account(tables.accounts), ACCOUNT_KEY, "has_account")
     )
-    inserted = new.where("has_account").withColumns(
-        {"telefono": F.lit(None).cast("string"), "outcome": F.lit("inserted")}
-    )
-    existing = merge_statuses(tables.services, reports).withColumn(
-        "outcome", F.when(status_changed(), "updated").otherwise("unchanged")
+    inserted = new.where("has_account").select(
+        *SERVICE_KEY, "cod_estado", F.lit("inserted").alias("outcome")
     )
-    upserted = existing.select(*columns, "outcome").union(inserted.select(*columns, "outcome"))
+    outcome = F.when(status_changed(), "updated").otherwise("unchanged").alias("outcome")
+    existing = merge_statuses(stored, reports).select(*stored.columns, outcome)
+    upserted = existing.unionByName(inserted, allowMissingColumns=True)
     with Store(spark, out_dir).new_version() as version:
+        services = write_back(version, "master_servicio", upserted)
         version.write_all(
-            master_servicio=upserted.select(columns),
             quarantine=rejected_reports(tables.delta),
             unknown_accounts=new.where(~F.col("has_account")).drop("key_hash", "has_account"),
         )
-    return upserted
+    return services.select(*tables.services.columns, "outcome")
 
 
 def export_service_changes(
@@ -76,9 +82,9 @@ def export_service_changes(
 ) -> DataFrame:
     """Boil the backlog down to the reports that change a service, as a delta file for other copies.
 
-    Publishes the lines in the feed's own format and encoding in the folder ``net_delta``, and as
-    the table ``net_changes``. There ``in_file`` is false for any line whose key that format cannot
-    carry. Returns all the lines.
+    Publishes the table ``net_changes``, and every one of its lines in the feed's own format under
+    ``net_delta/encoding=...``: in the feed's encoding, or in UTF-8 if that lacks a character of the
+    key. A key with a line break cannot be written, so nothing is published. Returns the lines.
     """
     tables = Tables(spark, data_dir)
     line = join_fields(*(F.col(field.name) for field in DELTA_LAYOUT))
@@ -86,10 +92,9 @@ def export_service_changes(
     # Stored keys that differ only in padding share one report.
     net = changed_services(tables.services, reports).select("line_id", "line").distinct()
     with Store(spark, out_dir).new_version() as version:
-        in_file = fits_feed_format("line", DELTA_LAYOUT)
-        changes = version.write("net_changes", net.withColumn("in_file", in_file))
-        write_feed_lines(changes.where("in_file"), f"{version.path}/net_delta")
-    return changes.drop("in_file")
+        changes = version.write("net_changes", net)
+        write_feed_lines(changes, f"{version.path}/net_delta")
+    return changes
 
 
 def unmatched_delta_rows(

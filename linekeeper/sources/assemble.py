@@ -20,7 +20,7 @@ _COPY_BYTES = 8 << 20
 def can_reach(uri: str) -> bool:
     """Whether Arrow has a working client for the file system of a folder."""
     try:
-        system, path = _open_folder(uri)
+        system, path = open_folder(uri)
         system.get_file_info(path)
     except (OSError, pa.ArrowException):
         return False
@@ -32,13 +32,13 @@ def assemble_files(
 ) -> Iterator[pa.RecordBatch]:
     """Build each ``file_name`` from its parts, in each of the folders in turn.
 
-    A file is written under a hidden name and renamed when complete, so a retried task or a rerun
-    replaces it in one step and no reader finds half of it.
+    A file is written under a hidden name and renamed once it has its ``n_bytes``, so a retried task
+    or a rerun replaces it in one step and no reader finds half of it.
     """
-    source, parts_root = _open_folder(parts_uri)
-    targets = [_open_folder(uri) for uri in folder_uris]
+    source, parts_root = open_folder(parts_uri)
+    targets = [open_folder(uri) for uri in folder_uris]
     for batch in batches:
-        for name in batch.column("file_name").to_pylist():
+        for name, n_bytes in zip(batch["file_name"].to_pylist(), batch["n_bytes"].to_pylist()):
             parts = _parts_in_order(source, f"{parts_root}/file_name={name}")
             for target, folder in targets:
                 target.create_dir(folder)
@@ -47,11 +47,19 @@ def assemble_files(
                     for part in parts:
                         with source.open_input_stream(part) as content:
                             shutil.copyfileobj(content, output, _COPY_BYTES)
+                check_length(name, target.get_file_info(unfinished).size, n_bytes)
                 target.move(unfinished, f"{folder}/{name}")
         yield batch
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+def check_length(name: str, written: int, due: int) -> None:
+    """Refuse a file that is not as long as its lines, for instance since parts went missing."""
+    if written != due:
+        raise OSError(f"{name} came to {written} bytes instead of {due} and was not delivered.")
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client for a folder's file system, and the folder's path in it."""
     # Hadoop and Arrow name the S3 scheme differently.
     return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 

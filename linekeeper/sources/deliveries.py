@@ -4,49 +4,43 @@ Python only inflates archives and cuts the text into blocks. The blocks are spre
 cluster before they are decoded and split, so one very large file is parsed by many tasks.
 """
 
-import re
-from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linekeeper.functions.paths import is_zipped, payload_member, without_suffix
-from linekeeper.sources import unpack
+from linekeeper.sources import listing, unpack
 from linekeeper.sources.filesystem import Folder
-from linekeeper.sources.layouts import SEPARATOR, Field
+from linekeeper.sources.scratch import materialise
 
 FEED_ENCODING = "ISO-8859-1"
 
-# How streams watch a folder. A backlog is worked off in batches of bounded size, and no file is
-# passed over for its age, which Spark would otherwise do after a week.
-STREAM_OPTIONS = {
-    "recursiveFileLookup": True,
-    "maxBytesPerTrigger": 100 << 30,
-    "maxFileAge": "36500d",
-}
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``root`` in the shape of ``partner_files``.
+    """The files under ``root``, empty ones too, in the shape of ``partner_files``.
 
     ``root`` mirrors the partner's server: ``root/in/a.txt`` gets the path ``/in/a.txt``. A file's
-    id is a hash of its path and upload time, so it is the same in every listing.
+    id is a hash of its path, upload time and length, so it is the same in every listing, and
+    another once the file is replaced.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    listed = _as_partner_files(files, root)
-    return listed.union(_as_partner_files(_empty_files(files, root), root))
-
-
-def watch_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`read_delivery_folder` as a stream. It takes each path once, and no empty files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_partner_files(reader.options(**STREAM_OPTIONS).load(root), root)
+    root_uri = Folder(spark, root).uri.rstrip("/")
+    address = _decoded_path(F.col("_metadata.file_path"))
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = scanned.select(
+        F.substr(address, F.length(_decoded_path(F.lit(root_uri))) + 1).alias("path"),
+        F.col("_metadata.file_modification_time").alias("uploaded"),
+        "length",
+        "content",
+    ).union(_empty_files(spark, root_uri))
+    return files.select(
+        F.xxhash64("path", "uploaded", "length").alias("file_id"),
+        "path",
+        F.col("uploaded").cast("timestamp_ntz").alias("mtime"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )
 
 
 def plain_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -69,8 +63,8 @@ def payload_sizes(files: DataFrame) -> DataFrame:
 
     Null if the archive is damaged or lacks the member that is named like it.
     """
-    requests = _requests(files, payload_member("path"))
-    return requests.mapInArrow(unpack.measure, from_arrow_schema(unpack.SIZE_SCHEMA))
+    opened = _opened(files, payload_member("path"), F.lit(False), unpack.BLOCK_BYTES)
+    return opened.select("file_id", "text_bytes")
 
 
 def payload_lines(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> DataFrame:
@@ -78,72 +72,76 @@ def payload_lines(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> Da
 
     An archive that is damaged or lacks its payload gives one row: line 0, with null text.
     """
-    return _lines(_requests(files, payload_member("path")), block_bytes).drop("member_name")
+    opened = _opened(files, payload_member("path"), F.lit(True), block_bytes)
+    return _lines(opened.where(F.isnull("text_bytes"))).drop("member_name", "text_bytes")
 
 
-def member_lines(archives: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> DataFrame:
-    """Like :func:`payload_lines`, for every member of each archive and with its ``member_name``."""
-    return _lines(_requests(archives, F.lit(None).cast("string")), block_bytes)
+def measured_lines(files: DataFrame, wanted: Column) -> DataFrame:
+    """Both in one pass: the ``wanted`` files' lines, and every file's ``text_bytes`` as line 0."""
+    opened = _opened(files, payload_member("path"), wanted, unpack.BLOCK_BYTES)
+    return _lines(opened).drop("member_name")
 
 
-def fits_feed_format(line: str, layout: Sequence[Field]) -> Column:
-    """Whether a line would be read back as it is: the feed has no quoting and only Latin-1."""
-    whole_fields = F.array_size(F.split(line, re.escape(SEPARATOR))) == len(layout)
-    return whole_fields & ~F.col(line).rlike(r"\n|[^\x00-\xFF]")
+def member_lines(archives: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> DataFrame:
+    """Like :func:`payload_lines`, for every member of each archive and with its ``member_name``."""
+    opened = _opened(archives, F.lit(None).cast("string"), F.lit(True), block_bytes)
+    return _lines(opened.where(F.isnull("text_bytes"))).drop("text_bytes")
 
 
 def write_feed_lines(lines: DataFrame, path: str) -> None:
-    """Write the column ``line`` as text files in the feed's encoding."""
+    """Write every ``line`` to text files, in a folder that is named after their ``encoding``.
+
+    That is the feed's, or UTF-8 for a line with characters that the feed's lacks. A line that holds
+    a line feed would be read back as two, so it fails the write.
+    """
+    line = F.col("line")
+    is_wide = line.rlike(r"[^\x00-\xFF]")
+    refusal = F.raise_error(F.concat(F.lit("A feed file cannot carry the line break in "), line))
+    encoded = (
+        F.when(line.contains("\n"), refusal)
+        .when(is_wide, F.encode(line, "UTF-8"))
+        .otherwise(F.encode(line, FEED_ENCODING))
+    )
+    encoding = F.when(is_wide, "UTF-8").otherwise(FEED_ENCODING).alias("encoding")
     # The text writer copies a string's bytes unchecked, so it passes encoded text through.
-    lines.select(F.encode("line", FEED_ENCODING).cast("string")).write.text(path)
+    lines.select(encoded.cast("string"), encoding).write.partitionBy("encoding").text(path)
 
 
-def _empty_files(files: DataFrame, root: str) -> DataFrame:
-    """Rows for the files that Spark lists but leaves out of the scan for having no bytes."""
-    spark, folder = files.sparkSession, Folder(files.sparkSession, root)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    scanned = files.select(_decoded_path(F.col("_metadata.file_path")).alias("scanned"))
-    skipped = listed.join(scanned, _decoded_path(F.col("uri")) == F.col("scanned"), "left_anti")
-    rows = []
-    for (uri,) in skipped.collect():
-        modified = folder.modified_at(unquote(uri))
-        rows.append((uri, modified, 0, b"", (uri, modified)))
-    metadata = "_metadata struct<file_path: string, file_modification_time: timestamp>"
-    return spark.createDataFrame(rows, f"{_BINARY_FILE_SCHEMA}, {metadata}")
+def _empty_files(spark: SparkSession, root_uri: str) -> DataFrame:
+    """One task lists the root, and many then share its subfolders."""
+    schema = from_arrow_schema(listing.ENTRY_SCHEMA)
+    entries = spark.range(1).select(F.lit("").alias("path")).to(schema)
+    for to_any_depth in (False, True):
+        look = partial(listing.look_inside, root_uri=root_uri, to_any_depth=to_any_depth)
+        tasks = spark.sparkContext.defaultParallelism if to_any_depth else 1
+        entries = entries.repartition(tasks).mapInArrow(look, schema)
+    # Spark's readers take names that start with a dot or an underscore to be hidden.
+    visible = materialise(entries.where(~F.col("path").rlike("/[._]")))
+    return visible.select("path", F.timestamp_millis("millis"), F.lit(0).cast("long"), F.lit(b""))
 
 
-def _as_partner_files(files: DataFrame, root: str) -> DataFrame:
-    root_uri = Folder(files.sparkSession, root).uri.rstrip("/")
-    address = _decoded_path(F.col("_metadata.file_path"))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substr(address, F.length(_decoded_path(F.lit(root_uri))) + 1).alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("mtime"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-
-
-def _requests(files: DataFrame, member: Column) -> DataFrame:
-    return files.select(
-        "file_id", is_zipped("path").alias("zipped"), member.alias("member"), "content"
+def _opened(files: DataFrame, member: Column, wanted: Column, block_bytes: int) -> DataFrame:
+    zipped = is_zipped("path")
+    requests = files.select(
+        "file_id",
+        F.when(~zipped, F.length("content")).alias("plain_bytes"),
+        member.alias("member"),
+        wanted.alias("is_wanted"),
+        F.when(zipped | wanted, F.col("content")).alias("content"),
     )
+    open_files = partial(unpack.open_files, block_bytes=block_bytes)
+    return requests.mapInArrow(open_files, from_arrow_schema(unpack.BLOCK_SCHEMA))
 
 
-def _lines(requests: DataFrame, block_bytes: int) -> DataFrame:
-    blocks = requests.mapInArrow(
-        partial(unpack.cut_into_blocks, block_bytes=block_bytes),
-        from_arrow_schema(unpack.BLOCK_SCHEMA),
-    )
+def _lines(blocks: DataFrame) -> DataFrame:
     pieces = F.split(F.decode("block", FEED_ENCODING), "\n")
-    lines = blocks.hint("rebalance").select(
-        "file_id", "member_name", "lines_before", F.posexplode_outer(pieces).alias("offset", "raw")
-    )
+    lines = blocks.hint("rebalance").select("*", F.posexplode_outer(pieces).alias("offset", "raw"))
     return lines.where(F.col("raw").isNull() | ~F.col("raw").isin("", "\r")).select(
         "file_id",
         "member_name",
         F.coalesce(F.col("lines_before") + F.col("offset") + 1, F.lit(0)).alias("line_no"),
         without_suffix("raw", "\r").alias("line"),
+        "text_bytes",
     )
 
 

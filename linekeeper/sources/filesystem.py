@@ -3,7 +3,6 @@
 Only names and small marker files pass through here, never table data.
 """
 
-from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -41,10 +40,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def modified_at(self, name: str) -> datetime:
-        """When an entry was last written."""
-        millis = self._system.getFileStatus(self._entry(name)).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
+    def size_of(self, name: str) -> int | None:
+        """The length of a file, if it exists."""
+        return self._system.getFileStatus(self._entry(name)).getLen() if self.exists(name) else None
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

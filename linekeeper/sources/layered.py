@@ -1,13 +1,16 @@
-"""A table that takes frequent small updates without being rewritten for each."""
+"""Tables that take frequent small updates without being rewritten for each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linekeeper.sources.versions import Store
+from linekeeper.operators.latest import latest_by
+from linekeeper.sources.logs import append_new, no_rows, read_days, read_log
+from linekeeper.sources.versions import Draft, Store
 
 LAYER = "layer"
 
@@ -16,8 +19,9 @@ LAYER = "layer"
 class LayeredTable:
     """Each update is a version holding only the changed rows, numbered in the column ``layer``.
 
-    ``resolve`` picks the current rows from stacked layers. Every ``fold_every`` updates the whole
-    current table is written instead, so a reader never stacks more layers than that.
+    ``resolve`` picks the current rows from stacked layers. Every ``fold_every`` updates are folded
+    into one layer, every ``fold_every`` of those into one, and so on. So a reader stacks few
+    layers, and a row is rewritten only a few times however long the table lives.
     """
 
     store: Store
@@ -28,28 +32,73 @@ class LayeredTable:
 
     def update(self, changes: DataFrame, number: int | None = None) -> DataFrame:
         """Add a layer and return its rows. A ``number`` that is already published is a replay."""
-        published = self.store.numbers()
-        if number in published:
+        if number in self.store.numbers():
             # A stateful stream commits its state only as the rows of a batch are consumed.
             changes.write.format("noop").mode("append").save()
             return self.store.version(number).read("rows").drop(LAYER)
         with self.store.new_version(number) as version:
-            rows = changes.withColumn(LAYER, F.lit(version.number).cast("bigint"))
-            if published and len(published) % self.fold_every == 0:
-                rows = self.resolve(self._stack(published).unionByName(rows)).select(rows.columns)
-            return version.write("rows", rows, self.partition_by).drop(LAYER)
+            return self.add_layer(version, changes)
+
+    def add_layer(self, version: Draft, changes: DataFrame) -> DataFrame:
+        """Like :meth:`update`, in a draft that the caller publishes along with other tables."""
+        rows = changes.withColumn(LAYER, F.lit(version.number).cast("bigint"))
+        published = self.store.numbers()
+        if (span := self._span(len(published))) > 1:
+            folded = self._stack(published, depth=span - 1).unionByName(rows)
+            rows = self.resolve(folded).select(rows.columns)
+        return version.write("rows", rows, self.partition_by).drop(LAYER)
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``only`` may pick whole keys first, so that just those are resolved."""
         published = self.store.numbers()
         if not published:
-            return self.store.spark.createDataFrame([], self.schema)
-        layers = self._stack(published)
+            return no_rows(self.store.spark, self.schema)
+        layers = self._stack(published, depth=len(published))
         picked = only(layers) if only else layers
         current = self.resolve(picked) if len(published) > 1 else picked
         return current.select(layers.columns).drop(LAYER)
 
-    def _stack(self, published: list[int]) -> DataFrame:
-        last_fold = (len(published) - 1) // self.fold_every * self.fold_every
-        layers = (self.store.version(number).read("rows") for number in published[last_fold:])
-        return reduce(DataFrame.unionByName, layers)
+    def _span(self, position: int) -> int:
+        """How many updates the layer at a position holds, its own included."""
+        span = 1
+        while position and position % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return span
+
+    def _stack(self, published: list[int], depth: int) -> DataFrame:
+        """The layers that hold the last ``depth`` updates."""
+        layers, position = [], len(published) - 1
+        while position >= len(published) - depth:
+            layers.append(self.store.version(published[position]).read("rows"))
+            position -= self._span(position)
+        return reduce(DataFrame.unionByName, reversed(layers))
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """A stream's table in which each row belongs to a ``day``, and an update touches few days.
+
+    Updates are appended to the folders of their days and count once their batch is published. Of
+    the rows with one day and ``key``, that of the latest batch is current.
+    """
+
+    store: Store
+    schema: str
+    key: Sequence[str]
+
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. A batch that was cut short must be repeated with the same rows."""
+        rows = changes.withColumn(LAYER, F.lit(batch_id).cast("bigint"))
+        with self.store.new_version(batch_id):
+            append_new(rows, self._path, ["day", *self.key, LAYER], day="day")
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The current rows of the given days, or of all."""
+        log = self.store.spark, self._path, f"{self.schema}, day date, {LAYER} bigint"
+        rows = read_log(*log) if days is None else read_days(*log, "day", days)
+        published = rows.where(F.col(LAYER) <= max(self.store.numbers(), default=-1))
+        return latest_by(published, ["day", *self.key], [LAYER]).select(rows.columns).drop(LAYER)
+
+    @property
+    def _path(self) -> str:
+        return f"{self.store.root}/rows"

@@ -39,38 +39,42 @@ class Text:
 
 
 @dataclass(frozen=True)
-class Amount:
-    """A sum of money below ``limit``, with an optional sign and at most two decimals."""
+class Cents:
+    """A sum of money: up to ``digits`` ASCII digits, a point and two more. It is read as cents."""
 
     name: str
-    limit: int = 10**12
+    digits: int
 
     def parse(self, text: Column) -> Column:
-        is_money = text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]{1,2})? *\z")
-        return F.when(is_money, text.try_cast("decimal(18,2)"))
+        is_money = text.rlike(rf"\A[0-9]{{1,{self.digits}}}\.[0-9]{{2}}\z")
+        return F.when(is_money, F.replace(text, F.lit(".")).try_cast("bigint"))
 
     def fits(self, value: Column) -> Column:
-        return F.abs(value) < self.limit
+        return value.isNotNull()
 
 
-Field = Number | Text | Amount
+Field = Number | Text | Cents
 
-# The fields of a service delta, with the ranges and lengths that the partner declares for them.
+# The fields of a service delta and of a debt file, with their declared ranges and lengths.
 ACCOUNT_FIELDS = (
     Number("cod_sistema", 255),
     Number("cod_cliente", 2_147_483_647),
     Text("cod_cuenta", 10),
 )
 DELTA_LAYOUT = (*ACCOUNT_FIELDS, Text("cod_servicio", 12), Number("cod_estado", 255))
+DEBT_LAYOUT = (*ACCOUNT_FIELDS, Cents("amount_cents", 9), Text("movimiento", 2**31 - 1))
 
 
-def parse_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Sequence[Field], padded: bool = False) -> DataFrame:
     """Add a typed column for each field of ``line``, and the flag ``malformed``.
 
     An empty field is null. A line is malformed if it has the wrong number of fields or one of them
-    breaks its declaration; all its fields are then null.
+    breaks its declaration; all its fields are then null. If the file is ``padded``, numbers too
+    may end in blanks, and a field of nothing else is empty.
     """
     texts = {field: F.get("_texts", at) for at, field in enumerate(layout)}
+    if padded:
+        texts = {field: F.rtrim(text) for field, text in texts.items()}
     typed = lines.withColumn("_texts", F.split("line", re.escape(SEPARATOR))).withColumns(
         {field.name: field.parse(text) for field, text in texts.items()}
     )

@@ -1,6 +1,6 @@
 """Append-only Parquet tables that stay free of duplicates when a job is run again."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,34 @@ from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.versions import write_parquet
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Everything appended so far; no rows if nothing was."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not Folder(spark, path).exists():
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    return _read(spark, path, schema, [path] if Folder(spark, path).exists() else [])
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType | str, day: str, days: Iterable[object]
+) -> DataFrame:
+    """Some days of a log that is partitioned by the column ``day``. No other is even listed."""
+    log = Folder(spark, path)
+    names = (f"{day}={value}" for value in days)
+    return _read(spark, path, schema, [f"{path}/{name}" for name in names if log.exists(name)])
+
+
+def logged_days(spark: SparkSession, path: str) -> list[str]:
+    """The days that a partitioned log has rows for."""
+    return [name.partition("=")[2] for name in Folder(spark, path).names()]
+
+
+def days_of(rows: DataFrame, day: str) -> list:
+    """The distinct values of a column of days, in order. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(day)).first()[0])
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str | None = None) -> None:
@@ -25,14 +46,32 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str | None =
     The log is its own record of what was written, so repeating an append, even one that was cut
     short, adds exactly what is missing. One writer at a time is assumed.
 
-    ``day`` names a date column, never null, that the key determines. The log is then partitioned
-    by it and only the days in ``rows`` are searched, so an append does not slow down as it grows.
+    ``day`` names a column of dates or day numbers, never null, that the key determines. The log is
+    then partitioned by it and only the days in ``rows`` are searched, so an append does not slow
+    down as the log grows.
     """
+    write_parquet(not_logged(rows, path, key, day), path, partition_by=day, mode="append")
+
+
+def not_logged(rows: DataFrame, path: str, key: Sequence[str], day: str | None = None) -> DataFrame:
+    """The rows that :func:`append_new` would append."""
     spark = rows.sparkSession
-    if Folder(spark, path).names():
+    if not Folder(spark, path).exists():
+        return rows
+    if day:
+        logged = read_days(spark, path, rows.schema, day, days_of(rows, day))
+    else:
         logged = read_log(spark, path, rows.schema)
-        if day:
-            logged = logged.where(F.col(day).isin(rows.agg(F.collect_set(day)).first()[0]))
-        same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in key]
-        rows = rows.alias("new").join(logged.alias("old"), same_key, "left_anti")
-    write_parquet(rows, path, partition_by=day, mode="append")
+    same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in key]
+    return rows.alias("new").join(logged.alias("old"), same_key, "left_anti")
+
+
+def _read(spark: SparkSession, path: str, schema: StructType | str, parts: list[str]) -> DataFrame:
+    if not parts:
+        return no_rows(spark, schema)
+    schema = _struct(schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*parts).select(schema.names)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.paths import without_suffix
-from linekeeper.sources.assemble import PART_NAME, assemble_files, can_reach
+from linekeeper.functions.values import total
+from linekeeper.sources.assemble import PART_NAME, assemble_files, can_reach, check_length
 from linekeeper.sources.filesystem import Folder, TemporaryFolder
 from linekeeper.sources.scratch import scratch_path
 
@@ -15,6 +16,11 @@ LINE_END = "\r\n"
 LINES_PER_PART = 100_000
 
 
+def file_length() -> Column:
+    """Aggregate: the ``n_bytes`` of a file that holds each row's ``line``."""
+    return total(F.octet_length("line") + len(LINE_END)).alias("n_bytes")
+
+
 def write_named_files(
     names: DataFrame, lines: DataFrame, order: str, folders: Sequence[str]
 ) -> None:
@@ -23,6 +29,7 @@ def write_named_files(
     A file holds the ``line`` of its rows in ``lines`` by ascending ``order``, or nothing if it has
     none. Many tasks sort and write a file's lines as consecutive parts. Only the last step, which
     strings the finished parts together, has one writer per file, as a single file demands.
+    A file that does not come to the ``n_bytes`` given in ``names`` is not delivered.
 
     ``lines`` must be read straight from a table, so a retried task sees them in the same order.
     """
@@ -50,7 +57,7 @@ def _stream_parts(names: DataFrame, parts_uri: str, folder_uris: Sequence[str])
     """Copy bytes from store to store in the tasks, with no shuffle and in constant memory."""
     assemble = partial(assemble_files, parts_uri=parts_uri, folder_uris=folder_uris)
     tasks = names.sparkSession.sparkContext.defaultParallelism
-    spread = names.select("file_name").repartition(tasks)
+    spread = names.select("file_name", "n_bytes").repartition(tasks)
     spread.mapInArrow(assemble, spread.schema).write.format("noop").mode("append").save()
 
 
@@ -70,10 +77,11 @@ def _rewrite_parts(names: DataFrame, parts_path: str, folder: str) -> None:
             .write.partitionBy("file_name")
             .text(f"{unfinished}/files", compression="none", lineSep=LINE_END)
         )
-        for (name,) in names.select("file_name").toLocalIterator():
+        for name, n_bytes in names.select("file_name", "n_bytes").toLocalIterator():
             path = f"{unfinished}/files/file_name={name}"
             written = Folder(spark, path)
             if not written.exists():
                 written.create_text("empty", "")
             (file,) = written.names()
+            check_length(name, written.size_of(file), n_bytes)
             Folder(spark, folder).replace(name, f"{path}/{file}")

@@ -1,5 +1,9 @@
 """Declared schemas and keys of the input tables."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 CLIENT_KEY = ["cod_sistema", "cod_cliente"]
 ACCOUNT_KEY = [*CLIENT_KEY, "cod_cuenta"]
 SERVICE_KEY = [*ACCOUNT_KEY, "cod_servicio"]
@@ -38,6 +42,8 @@ SCHEMAS = {
         "download_start timestamp_ntz, download_end timestamp_ntz, sql1_start timestamp_ntz, "
         "sql1_end timestamp_ntz, sql2_end timestamp_ntz, error_at timestamp_ntz, error_text string"
     ),
+    "saldo_inicial": f"id_saldo bigint, {_ACCOUNT}, fecha_origen date, saldo_cents bigint",
+    "core_movimiento": "cod_movimiento bigint, movimiento string, signo int",
 }
 
 # The columns of load_runs that list who is told about a run.
@@ -53,3 +59,14 @@ BASE_TABLES = (
     "moroso",
     "detalle_moroso",
 )
+
+
+@cache
+def declared_schema(table: str) -> StructType:
+    """The declared columns of a table, with their types."""
+    return StructType.fromDDL(SCHEMAS[table])
+
+
+def declared_columns(table: str) -> list[str]:
+    """The names of a table's declared columns."""
+    return declared_schema(table).fieldNames()

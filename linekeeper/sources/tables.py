@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linekeeper.sources.filesystem import Folder
-from linekeeper.sources.schemas import SCHEMAS
-from linekeeper.sources.versions import Store
+from linekeeper.sources.schemas import declared_schema
+from linekeeper.sources.versions import NOTE_PREFIX, Store
+from linekeeper.sources.write_back import packed
 
 Location = str | PathLike | Mapping[str, DataFrame]
 DataDir = Location | Sequence[Location]
@@ -38,26 +39,55 @@ class Tables:
     actions = _table("gestion", "collection actions")
     files = _table("partner_files", "every version of every delivered file")
     runs = _table("load_runs", "settings and log of each start of the daily load")
+    opening_items = _table("saldo_inicial", "what accounts owed before any debt file was booked")
+    movement_kinds = _table("core_movimiento", "the words of debt lines, and their signs")
 
     def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self.spark = spark
         is_single = isinstance(data_dir, str | PathLike | Mapping)
         self._locations = [data_dir] if is_single else list(data_dir)
-        self._found: dict[str, DataFrame] = {}
+        self._sources: dict[str, DataFrame | str] = {}
+        self._declared: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """A table by its stored name. Once read it stays the same, whatever is published later."""
-        if name not in self._found:
-            self._found[name] = self._find(name)
-        return self._found[name]
+        """A table's declared columns. Once read it stays the same, whatever is published later."""
+        if name not in self._declared:
+            self._declared[name] = self._read(name, declared_schema(name))
+        return self._declared[name]
 
-    def _find(self, name: str) -> DataFrame:
+    def whole(self, name: str) -> DataFrame:
+        """A table's declared columns, followed by any others that it has."""
+        source, declared = self._source(name), declared_schema(name)
+        stored = self.spark.read.parquet(source) if isinstance(source, str) else source
+        others = [
+            field
+            for field in stored.schema
+            if field.name.lower() not in declared.names and not field.name.startswith(NOTE_PREFIX)
+        ]
+        return self._read(name, StructType([*declared, *others])) if others else self.read(name)
+
+    def for_update(self, name: str) -> DataFrame:
+        """A whole table with its undeclared columns packed, for a job that will write it back."""
+        return packed(name, self.whole(name))
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        source = self._source(name)
+        if isinstance(source, str):
+            return self.spark.read.schema(schema).parquet(source)
+        return source.to(schema)
+
+    def _source(self, name: str) -> DataFrame | str:
+        if name not in self._sources:
+            self._sources[name] = self._find(name)
+        return self._sources[name]
+
+    def _find(self, name: str) -> DataFrame | str:
         for location in self._locations:
             if isinstance(location, Mapping):
                 if name in location:
-                    return location[name].to(StructType.fromDDL(SCHEMAS[name]))
+                    return location[name]
             elif folder := self._folder_holding(name, str(location)):
-                return self.spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+                return f"{folder}/{name}.parquet"
         raise FileNotFoundError(f"Table {name} is in none of {self._locations}")
 
     def _folder_holding(self, name: str, location: str) -> str | None:

@@ -1,6 +1,6 @@
 """Task-side helpers that open delivered files. Spark has no reader for zip archives.
 
-Members are streamed, so a task holds one delivered file and one block of its text at a time.
+A task holds one delivered file and a bounded amount of its text at a time.
 """
 
 import io
@@ -19,6 +19,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+# No line leaves an archive until all of it has proved sound. This much of its text waits in memory
+# for that, and only what does not fit is inflated a second time.
+HELD_BYTES = 128 << 20
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -26,9 +29,9 @@ BLOCK_SCHEMA = pa.schema(
         "member_name": pa.string(),
         "lines_before": pa.int64(),
         "block": pa.binary(),
+        "text_bytes": pa.int64(),
     }
 )
-SIZE_SCHEMA = pa.schema({"file_id": pa.int64(), "text_bytes": pa.int64()})
 
 # What zipfile and its codecs raise for cut-off, corrupt, encrypted or exotic archives.
 _DAMAGE = (
@@ -43,83 +46,81 @@ _DAMAGE = (
     ValueError,
 )
 
+# The length and the text of members, by name.
+_Members = dict[str, tuple[int, BinaryIO]]
 
-def cut_into_blocks(
+
+def open_files(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Turn files into blocks of whole lines. An unreadable file gives one null block."""
-    pending, pending_bytes = [], 0
-    for file_id, members in _open_files(batches):
-        for name, lines_before, block in _blocks(members, block_bytes):
-            pending.append((file_id, name, lines_before, block))
-            pending_bytes += len(block or b"") + 1
-            if pending_bytes >= block_bytes:
-                yield _batch(pending, BLOCK_SCHEMA)
-                pending, pending_bytes = [], 0
-    if pending:
-        yield _batch(pending, BLOCK_SCHEMA)
-
-
-def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The unpacked length of each file; null if it is unreadable."""
-    for batch in batches:
-        sizes = [
-            (file_id, None if members is None else sum(size for _, size, _ in members))
-            for file_id, members in _open_files([batch])
-        ]
-        if sizes:
-            yield _batch(sizes, SIZE_SCHEMA)
+    """Turn each file into a row with its ``text_bytes`` and, if it is wanted, blocks of lines.
 
-
-_Members = Iterable[tuple[str, int, BinaryIO]]
-
-
-def _open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Members | None]]:
-    """Name, length and stream of the wanted members of each (file_id, zipped, member, content)."""
+    The input has the parameters of :func:`_rows_of` as columns. An unreadable file has null bytes.
+    """
+    pending, pending_bytes = [], 0
     for batch in batches:
         for cells in zip(*batch.columns, strict=True):
-            file_id, zipped, member, content = (cell.as_py() for cell in cells)
-            if zipped:
-                yield file_id, _open_archive(content, member)
-            else:
-                yield file_id, [("", len(content), io.BytesIO(content))]
+            for row in _rows_of(*(cell.as_py() for cell in cells), block_bytes):
+                pending.append(row)
+                pending_bytes += len(row[3] or b"") + 64
+                if pending_bytes >= block_bytes:
+                    yield _batch(pending)
+                    pending, pending_bytes = [], 0
+    if pending:
+        yield _batch(pending)
+
+
+def _rows_of(
+    file_id: int,
+    plain_bytes: int | None,
+    member: str | None,
+    is_wanted: bool,
+    content: bytes | None,
+    block_bytes: int,
+) -> Iterator[tuple]:
+    if plain_bytes is not None:
+        members = {"": (plain_bytes, io.BytesIO(content))}
+    elif (members := _open_archive(content, member, HELD_BYTES if is_wanted else 0)) is None:
+        yield file_id, "", 0, None, None
+        return
+    yield file_id, "", 0, None, sum(size for size, _ in members.values())
+    for name, (_, stream) in members.items():
+        lines_before = 0
+        with stream:
+            while is_wanted and (block := stream.read(block_bytes) + stream.readline()):
+                yield file_id, name, lines_before, block, None
+                lines_before += block.count(b"\n")
 
 
-def _open_archive(content: bytes, wanted: str | None) -> _Members | None:
+def _open_archive(content: bytes, wanted: str | None, room: int) -> _Members | None:
+    """The wanted member, or all; None if it is missing or any member is damaged."""
+    members = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-        # Checksums are verified first, so that a damaged archive gives no lines rather than some.
-        sizes = [_verified_size(archive, entry) for entry in entries]
+        for entry in archive.infolist():
+            if not entry.filename.endswith("/"):
+                size, text = _read_through(archive, entry, room)
+                name = entry.filename.rpartition("/")[2]
+                if wanted in (None, name):
+                    members[name] = size, archive.open(entry) if text is None else io.BytesIO(text)
+                    room -= len(text or b"")
     except _DAMAGE:
         return None
-    by_name = {
-        entry.filename.rpartition("/")[2]: (size, entry)
-        for size, entry in zip(sizes, entries, strict=True)
-    }
-    if wanted is not None:
-        if wanted not in by_name:
-            return None
-        by_name = {wanted: by_name[wanted]}
-    return ((name, size, archive.open(entry)) for name, (size, entry) in by_name.items())
+    return members if members or wanted is None else None
 
 
-def _verified_size(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int:
+def _read_through(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, room: int
+) -> tuple[int, bytes | None]:
+    """Verify a member's checksum. Returns its length, and its text if there is room for it."""
+    size, chunks = 0, []
     with archive.open(entry) as stream:
-        return sum(len(chunk) for chunk in iter(lambda: stream.read(BLOCK_BYTES), b""))
-
-
-def _blocks(members: _Members | None, block_bytes: int) -> Iterator[tuple[str, int, bytes | None]]:
-    if members is None:
-        yield "", 0, None
-        return
-    for name, _, stream in members:
-        lines_before = 0
-        with stream:
-            while block := stream.read(block_bytes) + stream.readline():
-                yield name, lines_before, block
-                lines_before += block.count(b"\n")
+        while chunk := stream.read(BLOCK_BYTES):
+            size += len(chunk)
+            if size <= room:
+                chunks.append(chunk)
+    return size, b"".join(chunks) if size <= room else None
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=schema)
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=BLOCK_SCHEMA)

@@ -20,12 +20,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linekeeper.functions.values import literally
 from linekeeper.session import side_by_side
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
+# Columns with this prefix are a job's own notes on a table's rows, and no part of the table.
+NOTE_PREFIX = "_note_"
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists"
@@ -50,11 +54,12 @@ class Version:
         """The folder that holds the tables."""
         return f"{self.store.root}/{self.folder}"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, with_notes: bool = False) -> DataFrame:
         """One of the tables, with its columns in the order they were written."""
-        schema = self.schemas[table]
+        fields = self.schemas[table]
+        schema = StructType([f for f in fields if with_notes or not f.name.startswith(NOTE_PREFIX)])
         rows = self.store.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
-        return rows.select(schema.names)
+        return rows if rows.columns == schema.names else rows.select(*map(literally, schema.names))
 
 
 class Draft(Version):

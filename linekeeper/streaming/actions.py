@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linekeeper.functions.times import date_of, is_after_day
-from linekeeper.operators.joins import keep_matching
-from linekeeper.operators.latest import latest_groups
+from linekeeper.operators.latest import latest_by
 from linekeeper.operators.report_lines import report_lines
-from linekeeper.operators.sessions import SESSION_GAP_MINUTES, contact_sessions
+from linekeeper.operators.sessions import (
+    SESSION_GAP_MINUTES,
+    contact_sessions,
+    on_each_day,
+    overlapping,
+    reaches,
+)
 from linekeeper.rules import PARTNER_CREDITOR
-from linekeeper.sources.layered import LAYER, LayeredTable
-from linekeeper.sources.logs import append_new, read_log
-from linekeeper.sources.scratch import output_folder
+from linekeeper.sources.layered import DailyTable
+from linekeeper.sources.logs import append_new, days_of, read_days, read_log
+from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir
 from linekeeper.sources.versions import Store
 from linekeeper.streaming.landing import catch_up, each_batch
@@ -66,19 +71,31 @@ def stream_report_export(
 def follow_sessions(
     actions: DataFrame, out_dir: str, gap_minutes: int = SESSION_GAP_MINUTES
 ) -> DataStreamWriter:
-    """Replace the sessions of the debtors that a batch has actions for.
+    """Form the sessions that a batch's actions fall into, and retire those that these absorb.
 
     A late action can lengthen a session or bridge two, so no session is ever closed for good. The
-    few columns that sessions need are kept in ``attempts`` for that reason.
+    few columns that sessions need are kept in ``attempts`` for that reason. Attempts and sessions
+    are filed by day, and a batch reads only the days of the sessions within its reach.
     """
     spark = actions.sparkSession
     log_path = f"{out_dir}/attempts"
     sessions = _session_table(spark, out_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in sessions.store.numbers():
+            return
         append_new(batch.distinct(), log_path, ["id_gestion"], day="day")
-        affected = keep_matching(read_log(spark, log_path, batch.schema), batch, ["moroso"])
-        sessions.update(contact_sessions(affected, gap_minutes), batch_id)
+        reach = materialise(reaches(batch, gap_minutes))
+        nearby = sessions.read(days_of(on_each_day(reach), "day")).where("live")
+        touched = overlapping(nearby, reach, "first_at", "last_at").drop("day").distinct()
+        touched = materialise(touched.withColumn("live", F.lit(False)))
+
+        spans = reach.union(touched.select(reach.columns))
+        logged = read_days(spark, log_path, batch.schema, "day", days_of(on_each_day(spans), "day"))
+        members = materialise(overlapping(logged, spans, "recorded_at", "recorded_at"))
+        formed = contact_sessions(members, gap_minutes).withColumn("live", F.lit(True))
+        changes = latest_by(formed.unionByName(touched), sessions.key, ["live"])
+        sessions.update(materialise(on_each_day(changes)), batch_id)
 
     day = date_of("recorded_at").alias("day")
     attempts = actions.select("id_gestion", "moroso", "recorded_at", "id_detalle", "contacto", day)
@@ -87,7 +104,8 @@ def follow_sessions(
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The sessions that :func:`follow_sessions` maintains, open ones included."""
-    return _session_table(spark, out_dir).read()
+    stored = _session_table(spark, out_dir).read()
+    return stored.where(F.col("live") & (F.col("day") == date_of("first_at"))).drop("live", "day")
 
 
 def stream_contact_sessions(
@@ -105,12 +123,13 @@ def stream_contact_sessions(
     return read_sessions(spark, out_dir)
 
 
-def _session_table(spark: SparkSession, out_dir: str) -> LayeredTable:
-    return LayeredTable(
+def _session_table(spark: SparkSession, out_dir: str) -> DailyTable:
+    """Each session under every day that it touches. One that another absorbed is not ``live``."""
+    return DailyTable(
         Store(spark, f"{out_dir}/sessions"),
         schema=(
             "moroso bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-            "n_actions bigint, n_records bigint, reached boolean"
+            "n_actions bigint, n_records bigint, reached boolean, live boolean"
         ),
-        resolve=partial(latest_groups, key=["moroso"], order=[LAYER]),
+        key=["moroso", "first_at"],
     )

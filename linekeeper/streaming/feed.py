@@ -41,11 +41,12 @@ def stream_latest_status(
     out_dir: str | None = None,
     *,
     landing_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a lookup table of what the feed last said about each key, known to the master or not."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_latest_status, out_dir=out_dir)
-    session = session_for_state(spark)
+    session = session_for_state(spark, state_partitions)
     catch_up(session, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
     return read_latest_status(spark, out_dir)
 
@@ -113,12 +114,13 @@ def stream_delta_hourly_counts(
     out_dir: str | None = None,
     *,
     landing_dir: str | None = None,
+    state_partitions: int | None = None,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the hourly figures that show a stalled or faulty feed while it is still coming in."""
     out_dir = output_folder(spark, out_dir)
     follow = partial(follow_hourly_counts, out_dir=out_dir, rules=rules)
-    session = session_for_state(spark)
+    session = session_for_state(spark, state_partitions)
     catch_up(session, _DELTA, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
     return read_hourly_counts(spark, out_dir, rules)
 

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from linekeeper.functions.paths import is_delta_file
-from linekeeper.functions.times import seconds_between
+from linekeeper.functions.paths import day_in_name, is_delta_file
+from linekeeper.functions.times import date_of, seconds_between
 from linekeeper.operators.delta_files import DELTA_FIELDS, bad_lines, checked_lines, ok_lines
 from linekeeper.operators.inputs import (
     RUN_ORDER,
@@ -16,18 +17,19 @@ from linekeeper.operators.inputs import (
     first_arrivals,
     readiness,
 )
-from linekeeper.operators.joins import join_split
+from linekeeper.operators.joins import join_split, keep_matching
 from linekeeper.operators.latest import latest_by, latest_groups
 from linekeeper.session import side_by_side
 from linekeeper.sources.layered import LAYER, LayeredTable
-from linekeeper.sources.logs import append_new, read_log
+from linekeeper.sources.logs import append_new, days_of, logged_days, read_days, read_log
 from linekeeper.sources.schemas import SERVICE_STATUS_FIELDS
-from linekeeper.sources.scratch import output_folder
+from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir
 from linekeeper.sources.versions import Store
-from linekeeper.streaming.landing import catch_up, each_batch
+from linekeeper.streaming.landing import catch_up, each_batch, land_deliveries
 
 _SIGNAL_SCHEMA = "run_id bigint, n_files bigint, ready_at timestamp_ntz, wait_secs double"
+_WANTED = [*RUN_ORDER, "file_no", "file_name", "remote_path"]
 
 
 def follow_delta_files(files: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -63,9 +65,17 @@ def stream_file_ingest(
     out_dir: str | None = None,
     *,
     landing_dir: str | None = None,
+    watch_dir: str | None = None,
 ) -> DataFrame:
-    """Ingest delta files, plain or zipped, as they land; a newer version replaces a path's rows."""
+    """Ingest delta files, plain or zipped, as they land; a newer version replaces a path's rows.
+
+    With ``watch_dir``, the files come from that folder of raw deliveries. One that is overwritten
+    or emptied there is a newer version.
+    """
     out_dir = output_folder(spark, out_dir)
+    if watch_dir:
+        landing_dir = landing_dir or f"{out_dir}/landing"
+        land_deliveries(spark, watch_dir, landing_dir)
     follow = partial(follow_delta_files, out_dir=out_dir)
     tables = ["partner_files"]
     catch_up(spark, tables, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
@@ -75,31 +85,31 @@ def stream_file_ingest(
 def follow_readiness(runs: DataFrame, files: DataFrame, out_dir: str) -> DataStreamWriter:
     """Append one row to ``signals`` when the last file that a run expects is there.
 
-    Files must come in order of upload, before or after their run. Each batch publishes the runs
-    still ``waiting`` and the first upload of every path (``arrivals``) for the next to go on from.
+    Files come in order of upload, before or after their run. Uploads are appended to ``arrivals``
+    under the day in their name, and runs that are not ready to ``waiting`` under their date. A
+    batch reads only the days that it bears on, so a run retires once uploads have passed its date.
     """
     spark = runs.sparkSession
-    store = Store(spark, out_dir)
-    wanted = [*RUN_ORDER, "file_no", "file_name", "remote_path"]
-    events = expected_files(runs).select(wanted).unionByName(
-        files.select("path", "mtime"), allowMissingColumns=True
-    )
-
-    def signal(batch: DataFrame, batch_id: int) -> None:
-        previous = store.latest()
-        if previous and previous.number >= batch_id:
-            return
-        expected = batch.select(wanted).dropna(subset="run_id")
-        uploads = batch.select("path", "mtime").dropna()
-        if previous:
-            expected = expected.union(previous.read("waiting"))
-            uploads = uploads.union(previous.read("arrivals"))
-        with store.new_version(batch_id) as version:
-            arrivals = version.write("arrivals", first_arrivals(uploads))
-            append_new(_signals(expected, arrivals), f"{out_dir}/signals", ["run_id"])
-            waiting = expected.join(read_signals(spark, out_dir), "run_id", "left_anti")
-            version.write("waiting", waiting.select(wanted))
+    arrivals, waiting, signals = (f"{out_dir}/{log}" for log in ("arrivals", "waiting", "signals"))
+    name_day = {"name_day": day_in_name("remote_path")}
+
+    def signal(batch: DataFrame, _: int) -> None:
+        new = batch.select(_WANTED).dropna(subset="run_id")
+        uploads = materialise(first_arrivals(batch.dropna(subset="path")).withColumns(name_day))
+        append_new(uploads, arrivals, ["remote_path"], day="name_day")
+        expected = materialise(new.union(_woken(waiting, new.schema, uploads)).distinct())
+        days = days_of(expected.withColumns(name_day), "name_day")
+        arrived = read_days(spark, arrivals, uploads.schema, "name_day", days)
+        ready = materialise(_signals(expected, arrived))
+        unready = new.join(ready, "run_id", "left_anti")
+        side_by_side(
+            spark,
+            partial(append_new, ready, signals, ["run_id"], day="run_date"),
+            partial(append_new, unready, waiting, ["run_id", "file_no"], day="run_date"),
+        )
 
+    wanted = expected_files(runs).select(_WANTED)
+    events = wanted.unionByName(files.select("path", "mtime"), allowMissingColumns=True)
     return each_batch(events, out_dir, signal)
 
 
@@ -123,11 +133,19 @@ def stream_input_readiness(
     return read_signals(spark, out_dir)
 
 
+def _woken(waiting: str, schema: StructType, uploads: DataFrame) -> DataFrame:
+    """All expected files of the waiting runs that one of the uploads has come in time for."""
+    spark, since = uploads.sparkSession, uploads.agg(F.min(date_of("arrived_at"))).first()[0]
+    days = [day for day in logged_days(spark, waiting) if since and day >= since.isoformat()]
+    expected = read_days(spark, waiting, schema, "run_date", days)
+    return keep_matching(expected, keep_matching(expected, uploads, ["remote_path"]), ["run_id"])
+
+
 def _signals(expected: DataFrame, arrivals: DataFrame) -> DataFrame:
     n_files = F.size(F.collect_set("remote_path")).cast("bigint").alias("n_files")
     wait_secs = seconds_between("started_at", "ready_at").cast("double").alias("wait_secs")
     ready = readiness(expected, arrivals, n_files).where("ready")
-    return ready.select("run_id", "n_files", "ready_at", wait_secs)
+    return ready.select("run_id", "n_files", "ready_at", wait_secs, "run_date")
 
 
 def _staging_table(spark: SparkSession, out_dir: str) -> LayeredTable:

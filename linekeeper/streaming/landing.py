@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linekeeper.session import side_by_side
-from linekeeper.sources.deliveries import STREAM_OPTIONS
+from linekeeper.operators.file_contents import land_files
+from linekeeper.session import STATE_STORE_SETTINGS, side_by_side
+from linekeeper.sources.deliveries import read_delivery_folder
 from linekeeper.sources.filesystem import Folder
 from linekeeper.sources.schemas import SCHEMAS
 from linekeeper.sources.scratch import scratch_scope
@@ -18,6 +19,14 @@ from linekeeper.sources.versions import Store
 REPLAY_BATCHES = 3
 FEWEST_STATE_PARTITIONS = 8
 
+# How streams watch a folder. A backlog is worked off in batches of bounded size, and no file is
+# passed over for its age, which Spark would otherwise do after a week.
+STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 100 << 30,
+    "maxFileAge": "36500d",
+}
+
 # The column that says when a row of each streamed table arrived.
 ARRIVAL_TIMES = {
     "master_servicio_delta": "received_at",
@@ -38,19 +47,45 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     )
 
 
-def session_for_state(spark: SparkSession) -> SparkSession:
-    """The session to start a stateful stream in.
+def land_deliveries(spark: SparkSession, root: str, landing_dir: str) -> None:
+    """Land, as ``partner_files``, each version of a raw file under ``root`` that has not landed.
+
+    Spark's own file source takes a path only once, and no empty file. Here a file lands again
+    whenever its upload time or length has changed, also to nothing.
+    """
+    Folder(spark, landing_dir).create("partner_files")
+    with scratch_scope(spark):
+        files = read_delivery_folder(spark, root)
+        land_files(files, files, f"{landing_dir}/partner_files")
+
+
+def watch_delivery_folder(spark: SparkSession, root: str, landing_dir: str) -> DataStreamWriter:
+    """A writer that runs :func:`land_deliveries` at every trigger."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return each_batch(
+        ticks, f"{landing_dir}/_watch", lambda *_: land_deliveries(spark, root, landing_dir)
+    )
+
+
+def session_for_state(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """The session to start a stateful stream in: this one, or a copy with the settings it lacks.
 
-    Every state partition writes files in every batch, and adaptive execution cannot merge them. So
-    unless the session has chosen a number of partitions, a copy of it with one per core is used.
+    State is kept in RocksDB unless the session has chosen another store. The first start fixes the
+    number of state ``partitions`` for good. It defaults to the session's shuffle partitions if they
+    are set, and else to one per core, since each writes files in every batch.
     """
     setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None):
+    per_core = max(spark.sparkContext.defaultParallelism, FEWEST_STATE_PARTITIONS)
+    defaults = STATE_STORE_SETTINGS | {setting: per_core}
+    changes = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+    if partitions:
+        changes[setting] = partitions
+    if not changes:
         return spark
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | changes).items():
         session.conf.set(name, value)
-    session.conf.set(setting, max(spark.sparkContext.defaultParallelism, FEWEST_STATE_PARTITIONS))
     return session
 
 

@@ -18,10 +18,9 @@ from linekeeper.operators.candidates import (
     pair_hits,
     with_service_number,
 )
-from linekeeper.operators.cascade import phone_records, refreshed_records, with_old_state
+from linekeeper.operators.cascade import phone_records, refreshed_records
 from linekeeper.operators.delta import MATCH_KEY, REPORT_ORDER, latest_reports, rejected_reports
 from linekeeper.operators.joins import join_split
-from linekeeper.operators.latest import latest_by
 from linekeeper.operators.services import join_reports, merge_newer_statuses
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.session import side_by_side
@@ -31,6 +30,7 @@ from linekeeper.sources.schemas import SCHEMAS, SERVICE_KEY
 from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
+from linekeeper.sources.write_back import unpacked
 from linekeeper.streaming.landing import catch_up, each_batch
 
 
@@ -49,12 +49,12 @@ def follow_refresh(
 
 def read_services(spark: SparkSession, out_dir: str) -> DataFrame:
     """``master_servicio`` as :func:`follow_refresh` maintains it."""
-    return _service_table(spark, out_dir).read().drop("status_as_of")
+    return unpacked("master_servicio", _service_table(spark, out_dir).read().drop("status_as_of"))
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """``detalle_moroso`` as :func:`follow_refresh` maintains it."""
-    return _record_table(spark, out_dir).read()
+    return unpacked("detalle_moroso", _record_table(spark, out_dir).read().drop("old_estado"))
 
 
 def stream_delta_refresh(
@@ -73,13 +73,13 @@ def stream_delta_refresh(
     follow = partial(follow_refresh, data_dir=data_dir, out_dir=out_dir, rules=rules)
     streamed = ["master_servicio_delta"]
     catch_up(spark, streamed, follow, data_dir=data_dir, out_dir=out_dir, landing_dir=landing_dir)
-    tables = Tables(spark, data_dir)
-    if _record_table(spark, out_dir).store.numbers():
-        records = read_records(spark, out_dir)
+    if (maintained := _record_table(spark, out_dir)).store.numbers():
+        records = maintained.read()
     else:
+        tables = Tables(spark, data_dir)
         hits = pair_hits(tables.services, tables, rules)
         records = refreshed_records(tables.records, tables.debtors, hits, rules)
-    return with_old_state(records, tables.records).select("id_detalle", "old_estado", "tipo_estado")
+    return records.select("id_detalle", "old_estado", "tipo_estado")
 
 
 class _Refresher:
@@ -90,6 +90,7 @@ class _Refresher:
     ) -> None:
         self._spark, self._out_dir, self._rules = spark, out_dir, rules
         self._stored = Tables(spark, data_dir)
+        self._stored_records = self._stored.for_update("detalle_moroso")
         self._services = _service_table(spark, out_dir)
         self._records = _record_table(spark, out_dir)
 
@@ -112,9 +113,10 @@ class _Refresher:
     def _merge_first(self, reports: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Write all services. Returns the records to refresh, here all, and their services."""
         never_reported = F.lit(None).cast(reports.schema["reported_as_of"].dataType)
-        services = self._stored.services.withColumn("status_as_of", never_reported)
+        stored = self._stored.for_update("master_servicio")
+        services = stored.withColumn("status_as_of", never_reported)
         merged = self._services.update(merge_newer_statuses(services, reports), batch_id)
-        return self._stored.records, merged
+        return self._stored_records, merged
 
     def _merge_later(self, reports: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Write the reported services. Returns the records and services that share their numbers.
@@ -128,7 +130,7 @@ class _Refresher:
         numbers = materialise(with_service_number(merged).select("phone").distinct())
         affected = partial(join_split, lookup=numbers, on=["phone"], how="left_semi")
         return (
-            affected(phone_records(self._stored.records)).drop("phone"),
+            affected(phone_records(self._stored_records)).drop("phone"),
             self._services.read(only=lambda layers: affected(with_service_number(layers))),
         )
 
@@ -150,5 +152,7 @@ def _record_table(spark: SparkSession, out_dir: str) -> LayeredTable:
 
 
 def _table(spark: SparkSession, out_dir: str, name: str, key: list[str]) -> LayeredTable:
-    resolve = partial(latest_by, key=key, order=[LAYER])
+    def resolve(layers: DataFrame) -> DataFrame:
+        return layers.groupBy(key).agg(F.max_by(F.struct("*"), LAYER).alias("row")).select("row.*")
+
     return LayeredTable(Store(spark, f"{out_dir}/{name}"), SCHEMAS[name], resolve)

@@ -8,7 +8,7 @@ from datetime import date, datetime, time, timedelta
 from itertools import product
 from random import Random
 
-from tests.support.tables import archive
+from tests.support.tables import MOVEMENT_KINDS, archive
 
 FIRST_DAY = date(2024, 12, 20)
 SYSTEMS = [1, 1, 1, 200, 9]
@@ -38,8 +38,10 @@ BAD_LINES = [
     *("1|2|12345678901|1|10", "1|2|A|1234567890123|10", "1|99999999999999999999|A|1|10"),
 ]
 DEBT_LINES = [
-    *("1|2|A|10.50|cargo   ", "1|2|A |3|abono", "1|3|01|0.05|interés", "9|7|Z|-2.5|cargo"),
-    *("1|2|A|1.005|cargo", "1|2|A||cargo", "1|2|A|4.00|ajuste", "fin"),
+    *("1|2|A|10.50|cargo   ", "1 |02 |A |3.00 |abono", "1|3|01|0.05|interés", "9|7|Z|2.50|cargo"),
+    *("1|100000000|a|7.25|abono", "200|4|A|999999999.99|depósito", "1|3|01|0.00|abono"),
+    *("1|2|A|1.005|cargo", "1|2|A||cargo", "1|2|A|4.00|ajuste", "fin", "1|2| |1.00|cargo"),
+    *("1|2|A|-2.50|cargo", "1|2|A|3|abono", "1|2|A|1000000000.00|cargo", "256|2|A|1.00|cargo"),
 ]
 
 
@@ -60,6 +62,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "gestion": _actions(random, debtors),
         "partner_files": _files(random),
         "load_runs": [_run(random, run_id) for run_id in random.sample(range(999), 200)],
+        "saldo_inicial": _opening_items(random),
+        "core_movimiento": MOVEMENT_KINDS,
     }
 
 
@@ -139,6 +143,12 @@ def _actions(random: Random, debtors: list[int]) -> list[tuple]:
     return random.sample(rows, len(rows))
 
 
+def _opening_items(random: Random) -> list[tuple]:
+    days = [None, *(FIRST_DAY - timedelta(age) for age in range(-25, 80))]
+    amounts = [None, 0, 500, 500, -500, -120, 9_000, 5_000_000_000]
+    return [(id_, *_pick(random, SYSTEMS, CLIENTS, ACCOUNTS, days, amounts)) for id_ in range(400)]
+
+
 def _delta_text(random: Random) -> bytes:
     keys = list(product(["1", "001"], ["2", "100000000"], ["A", "Ñ123456789  ", " "], ["1", "2"]))
     chosen = random.sample(keys[:12] if random.random() < 0.8 else keys, random.randrange(7))

@@ -10,9 +10,7 @@ import statistics
 import zipfile
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from contextlib import suppress
 from datetime import date, datetime, timedelta
-from decimal import Decimal
 from fractions import Fraction
 from functools import cached_property
 from itertools import groupby, pairwise
@@ -88,20 +86,12 @@ def ok_statuses(file) -> dict[tuple, int | None]:
     return {line[2:6]: line[6] for line in delta_lines(file) if line[1] == "ok"}
 
 
-def debt_movements(file) -> Iterator[tuple[tuple, str, Decimal]]:
-    account, amount = r"([0-9]+)\|([0-9]+)\|([^|]{1,10}) *", r"(-?[0-9]+(?:\.[0-9]{1,2})?)"
-    layout = rf"{account}\|{amount}\|(cargo|interés|abono) *"
-    for _, line in numbered_lines(payload(file)):
-        if match := re.fullmatch(layout, line):
-            yield (int(match[1]), int(match[2]), match[3].rstrip(" ")), match[5], Decimal(match[4])
+def is_debt(file) -> bool:
+    return "TRAN_DEUDA" in name_of(file)
 
 
-def debt_totals(movements: list[tuple]) -> tuple:
-    charges, interest, payments = (
-        sum(amount for _, movement, amount, *_ in movements if movement == kind)
-        for kind in ("cargo", "interés", "abono")
-    )
-    return len(movements), charges, interest, payments, charges + interest - payments
+def debt_figures(values: list[int]) -> tuple[int, int, int]:
+    return len(values), sum(max(v, 0) for v in values), sum(max(-v, 0) for v in values)
 
 
 def key_of(row) -> tuple:
@@ -128,6 +118,9 @@ class BruteForce:
         self._files = sorted(self._table("partner_files"), key=lambda f: (f.mtime, f.file_id))
         self._runs = sorted(self._table("load_runs"), key=lambda r: (r.started_at, r.run_id))
         self._services = self._table("master_servicio")
+        self._records = self._table("detalle_moroso")
+        self._person_of = {debtor.moroso: debtor.cod_luna for debtor in self._table("moroso")}
+        self._signs = {kind.movimiento: kind.signo for kind in self._table("core_movimiento")}
         self._versions = defaultdict(list)
         for file in self._files:
             self._versions[file.path].append(file)
@@ -208,19 +201,27 @@ class BruteForce:
             yield *list(vars(service).values())[:4], status, run_id, len(touches)
 
     def daily_load(self) -> Iterator[tuple]:
-        person_of = {debtor.moroso: debtor.cod_luna for debtor in self._table("moroso")}
-        statuses = self._statuses_by_pair(person_of)
-        for record in self._table("detalle_moroso"):
-            state = record.tipo_estado
-            if record.tipo_detalle == 1 and None not in (state, record.descripcion):
-                number = record.descripcion.strip(" ")
-                number = number[1:16].rstrip(" ") if number.startswith(("0", "#")) else number
-                found = statuses[person_of.get(record.moroso), number]
-                state = 7 if found & {20, 22, 23, 24, 25} else state
-                state = 8 if 30 in found and state not in (2, 10) else state
-                state = 6 if found & {10, 21} and state not in (2, 3) else state
+        stored = [record.tipo_estado for record in self._records]
+        states = self._after_passes(stored, [row[4] for row in self.daily_load_restart()])
+        for record, state in zip(self._records, states, strict=True):
             yield record.id_detalle, record.moroso, record.descripcion, record.tipo_estado, state
 
+    def whole_day_cycle(self) -> Iterator[tuple]:
+        statuses = [service.cod_estado for service in self._services]
+        states = [record.tipo_estado for record in self._records]
+        loaded = [run for run in self._runs if run.outcome == "loaded"]
+        for day in sorted({run.run_date for run in loaded}):
+            files = (file for run in loaded if run.run_date == day for file in run.files)
+            reported = {key: status for file in files for key, status in ok_statuses(file).items()}
+            statuses = [reported.get(key_of(s), old) for s, old in zip(self._services, statuses)]
+            states = self._after_passes(states, statuses)
+        for *account, _, opening, _, _, _, balance in self.load_debt_transactions():
+            yield "account", *account, None, None, opening, balance
+        for service, status in zip(self._services, statuses, strict=True):
+            yield "service", *list(vars(service).values())[:4], None, service.cod_estado, status
+        for record, state in zip(self._records, states, strict=True):
+            yield "record", None, None, None, None, record.id_detalle, record.tipo_estado, state
+
     def load_audit(self) -> Iterator[tuple]:
         for run in self._runs:
             stamps = [getattr(run, name) for name in STAMPS]
@@ -281,36 +282,82 @@ class BruteForce:
             yield run_id, size, secs, expected, secs > 1.5 * expected
 
     def load_debt_transactions(self) -> Iterator[tuple]:
-        picks = [(f, run.run_date) for run in self._runs for f in run.files]
-        picks.sort(key=lambda pick: (pick[0].mtime, pick[0].file_id))
-        booked = {(f.path, day): f for f, day in picks if name_of(f).startswith("TRAN_DEUDA")}
-        accounts = defaultdict(list)
-        for (_, day), file in booked.items():
-            for movement in debt_movements(file):
-                accounts[movement[0]].append((*movement, day))
-        for account, movements in accounts.items():
-            yield *account, *debt_totals(movements), max(day for *_, day in movements)
+        for account, (opening, moved) in self._accounts.items():
+            start, values = sum(cents for _, cents in opening), [cents for _, cents in moved]
+            yield *account, len(opening), start, *debt_figures(values), start + sum(values)
 
     def debt_balance_summary(self) -> Iterator[tuple]:
-        newest = {
-            (file.path, self._named_day(file)): file
-            for file in self._files
-            if re.fullmatch(r"TRAN_DEUDA.*\.(txt|zip)", name_of(file))
-        }
-        days = defaultdict(list)
-        for (_, day), file in newest.items():
-            for movement in debt_movements(file):
-                days[day, movement[0][0]].append(movement)
-        accounts = set(map(account_of, self._table("master_cuenta")))
-        clients = {client for client, persons in self._persons.items() if persons}
-        closing = Counter()
-        for (day, system), movements in sorted(days.items()):
-            totals = debt_totals(movements)
-            closing[system] += totals[-1]
-            no_account = debt_totals([m for m in movements if m[0] not in accounts])[-1]
-            no_person = debt_totals([m for m in movements if m[0][:2] not in clients])[-1]
-            n_accounts = len({movement[0] for movement in movements})
-            yield day, system, n_accounts, *totals, no_account, no_person, closing[system]
+        on_record = set(map(account_of, self._table("master_cuenta")))
+        for system in {account[0] for account in self._accounts}:
+            own = {account: e for account, e in self._accounts.items() if account[0] == system}
+            start = sum(cents for opening, _ in own.values() for _, cents in opening)
+            moved = [(account, *entry) for account, (_, moved) in own.items() for entry in moved]
+            for today in {run.run_date for run in self._runs}:
+                todays = [(account, cents) for account, day, cents in moved if day == today]
+                yield (
+                    today,
+                    system,
+                    *debt_figures([cents for _, cents in todays]),
+                    sum(cents for account, cents in todays if account not in on_record),
+                    sum(cents for account, cents in todays if not self._persons[account[:2]]),
+                    start + sum(cents for _, day, cents in moved if day <= today),
+                )
+
+    def balance_summary_outbox(self) -> Iterator[tuple]:
+        summary = list(self.debt_balance_summary())
+        for run in self._runs:
+            lists = list(map(",".join, map(items, (run.emails_to, run.emails_cc, run.emails_bcc))))
+            asks = (run.send_excel_file or "").strip(" \t\r\n").lower() == "true"
+            if run.outcome == "loaded" and asks and any(lists):
+                balances = [row[-1] for row in summary if row[0] == run.run_date]
+                subject = f"RESUMEN DE SALDOS AL {run.run_date.day}.{run.run_date:%m}"
+                yield run.run_id, *lists, subject, len(balances), sum(balances)
+
+    def reconcile_debt_files(self) -> Iterator[tuple]:
+        picked = {file.file_id for run in self._runs for file in run.files}
+        expected = {path for run in self._runs for path in self._paths(run)}
+        for file in filter(is_debt, self._files):
+            booked, day = self._booked.get(file.path, (None, None))
+            outcomes = {
+                "unusable": payload(file) is None,
+                "booked": booked is file,
+                "replaced": file.file_id in picked,
+                "not_fetched": file.path in expected,
+                "unexpected": True,
+            }
+            values = [cents for *_, cents in self._movements(file)]
+            figures = len(values), len(numbered_lines(payload(file))) - len(values), sum(values)
+            outcome = next(filter(outcomes.get, outcomes))
+            yield file.file_id, outcome, day if booked is file else None, bool(booked), *figures
+
+    def debt_aging(self) -> Iterator[tuple]:
+        today = max((run.run_date for run in self._runs), default=None)
+        for account, (opening, moved) in self._accounts.items():
+            credit = -sum(min(cents, 0) for _, cents in opening + moved)
+            bands, days = [0, 0, 0, 0], []
+            for day, cents in sorted(opening + moved, key=lambda entry: entry[0] or date.min):
+                paid = min(credit, max(cents, 0))
+                credit -= paid
+                if cents > paid:
+                    age = (today - day).days if today and day else math.inf
+                    bands[sum(age > limit for limit in (30, 60, 90))] += cents - paid
+                    days.append(day)
+            if days:
+                yield *account, sum(bands), *bands, min(filter(None, days), default=None)
+
+    def attribute_payments(self) -> Iterator[tuple]:
+        contacts = defaultdict(list)
+        for action in self._table("gestion"):
+            if action.gestion_cliente == 15 and action.contacto and action.fecha_gestion:
+                entry = action.fecha_gestion, action.id_gestion, action.moroso
+                contacts[self._person_of.get(action.moroso)].append(entry)
+        for file, day in self._booked.values():
+            for line_no, account, cents in self._movements(file):
+                if cents < 0:
+                    own = (c for person in self._persons[account[:2]] for c in contacts[person])
+                    timely = (c for c in own if 0 <= (day - c[0]).days <= 30)
+                    then, *action = max(timely, default=[None] * 3)
+                    yield file.file_id, line_no, day, -cents, *action, then and (day - then).days
 
     def status_forecast(self) -> Iterator[tuple]:
         reports = sorted(self._table("master_servicio_delta"), key=lambda row: row.line_id)
@@ -346,9 +393,12 @@ class BruteForce:
         templates = [] if run.remote_dir is None else items(run.remote_files)
         return [template.replace("$$$", f"{run.run_date:%d%m}") for template in templates]
 
+    @staticmethod
+    def _paths(run) -> list[str]:
+        return [f"{run.remote_dir.removesuffix('/')}/{name}" for name in run.names]
+
     def _picks(self, run) -> list:
-        paths = (f"{run.remote_dir.removesuffix('/')}/{name}" for name in run.names)
-        offers = [self._versions.get(path) for path in paths]
+        offers = [self._versions.get(path) for path in self._paths(run)]
         if not all(versions and versions[0].mtime.date() <= run.run_date for versions in offers):
             return []
         ready_at = max([run.started_at, *(versions[0].mtime for versions in offers)])
@@ -366,13 +416,31 @@ class BruteForce:
         }
         return next((outcome for outcome, applies in checks.items() if applies), "loaded")
 
-    @staticmethod
-    def _named_day(file) -> date:
-        uploaded, days = file.mtime.date(), []
-        for year in range(uploaded.year - 1, uploaded.year + 2):
-            with suppress(ValueError):
-                days.append(date(year, int(file.path[-6:-4]), int(file.path[-8:-6])))
-        return min(days, key=lambda day: abs(day - uploaded), default=uploaded)
+    def _movements(self, file) -> Iterator[tuple[int, tuple, int]]:
+        layout = r"([0-9]+) *\|([0-9]+) *\|([^|]{0,9}[^| ]) *\|([0-9]{1,9})\.([0-9]{2}) *\|(.*?) *"
+        for line_no, line in numbered_lines(payload(file)):
+            if (match := re.fullmatch(layout, line)) and match[6] in self._signs:
+                account = int(match[1]), int(match[2]), match[3]
+                if account[0] <= 255 and account[1] < 2**31:
+                    yield line_no, account, int(match[4] + match[5]) * self._signs[match[6]]
+
+    @cached_property
+    def _booked(self) -> dict[str, tuple]:
+        """The booked file of each path, and its day. No test table spans half a year."""
+        picks = [(f, run.run_date) for run in self._runs for f in filter(is_debt, run.files)]
+        picks.sort(key=lambda pick: (pick[0].mtime, pick[0].file_id, -pick[1].toordinal()))
+        return {file.path: (file, day) for file, day in picks if payload(file) is not None}
+
+    @cached_property
+    def _accounts(self) -> dict[tuple, tuple[list, list]]:
+        """Each account's opening items and booked movements, as (day, cents)."""
+        accounts = defaultdict(lambda: ([], []))
+        for item in self._table("saldo_inicial"):
+            accounts[account_of(item)][0].append((item.fecha_origen, item.saldo_cents or 0))
+        for file, day in self._booked.values():
+            for _, account, cents in self._movements(file):
+                accounts[account][1].append((day, cents))
+        return accounts
 
     @cached_property
     def _touches(self) -> dict[tuple, list[tuple]]:
@@ -391,14 +459,26 @@ class BruteForce:
             persons[client.cod_sistema, client.cod_cliente] |= {client.cod_luna} - {None}
         return persons
 
-    def _statuses_by_pair(self, person_of: dict[int, int | None]) -> dict[tuple, set[int]]:
+    def _after_passes(self, states: list, merged: list) -> list:
+        statuses, after = self._statuses_by_pair(merged), []
+        for record, state in zip(self._records, states, strict=True):
+            if record.tipo_detalle == 1 and None not in (state, record.descripcion):
+                number = record.descripcion.strip(" ")
+                number = number[1:16].rstrip(" ") if number.startswith(("0", "#")) else number
+                found = statuses[self._person_of.get(record.moroso), number]
+                state = 7 if found & {20, 22, 23, 24, 25} else state
+                state = 8 if 30 in found and state not in (2, 10) else state
+                state = 6 if found & {10, 21} and state not in (2, 3) else state
+            after.append(state)
+        return after
+
+    def _statuses_by_pair(self, merged: list) -> dict[tuple, set[int]]:
         excluded = {993623, 988348, 1244113, 1170435}
-        eligible = {person for debtor, person in person_of.items() if debtor not in excluded}
+        eligible = {person for debtor, person in self._person_of.items() if debtor not in excluded}
         accounts = set(map(account_of, self._table("master_cuenta")))
         systems = {row.cod_sistema for row in self._table("core_sistema")}
         listed = {row.cod_estado for row in self._table("core_estado_servicio")}
         statuses = defaultdict(set)
-        merged = (row[4] for row in self.daily_load_restart())
         for service, status in zip(self._services, merged, strict=True):
             on_record = service.cod_sistema in systems and account_of(service) in accounts
             if on_record and status in listed and service.telefono is not None:

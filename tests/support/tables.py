@@ -87,3 +87,5 @@ ONE_DEBTOR = {
     "core_sistema": [(1,)],
     "core_estado_servicio": [(code,) for code in (10, 20, 21, 22, 23, 24, 25, 30, 40)],
 }
+
+MOVEMENT_KINDS = [(1, "cargo", 1), (2, "abono", -1), (3, "interés", 1), (4, "depósito", -1)]

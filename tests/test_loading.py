@@ -1,15 +1,14 @@
 """The daily load: what it writes, what it logs, and how it takes reruns and stops."""
 
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from linekeeper.operators import inputs
-from linekeeper.plans import debts, loading, resumable_load, run_log
+from linekeeper.operators import file_contents
+from linekeeper.plans import loading, resumable_load, run_log
 from linekeeper.sources.failure_log import FailureLog
-from linekeeper.sources.versions import Store
+from linekeeper.sources.versions import Draft, Store
 from tests.support.compare import rows_of
 from tests.support.tables import ONE_DEBTOR, archive, delivered, run
 
@@ -21,12 +20,12 @@ def delta_file(file_id, day, text, hour=5):
     return delivered(file_id, path, f"2025-01-0{day} 0{hour}:00", text)
 
 
-@pytest.fixture(params=[inputs.MOST_BROADCAST_PICKS, 0], ids=["few picks", "many picks"])
-def either_way_to_open_files(request, monkeypatch):
-    monkeypatch.setattr(inputs, "MOST_BROADCAST_PICKS", request.param)
+@pytest.fixture(params=[file_contents.BROADCAST_ROWS, 1], ids=["roomy bitmap", "crowded bitmap"])
+def any_number_of_picks(request, monkeypatch):
+    monkeypatch.setattr(file_contents, "BROADCAST_ROWS", request.param)
 
 
-@pytest.mark.usefixtures("either_way_to_open_files")
+@pytest.mark.usefixtures("any_number_of_picks")
 def test_failed_runs_are_logged_once_and_change_nothing(spark, tables, out_dir):
     # The junk lines and the cut-off archive are made up for the test.
     data_dir = tables(
@@ -45,8 +44,9 @@ def test_failed_runs_are_logged_once_and_change_nothing(spark, tables, out_dir):
             delta_file(2, 2, b"1|1|A|s|10\n1|1|A |s|10\n"),
             delta_file(3, 1, b"junk sent after the run\n1|1|A|s|10\n", hour=9),
             delta_file(4, 4, b"1|1|A|s|10\n"),
-            delivered(9, "/in/TRAN_DEUDA_0401.zip", "2025-01-04", archive(("a", b"b"))[:20]),
+            delivered(999, "/in/TRAN_DEUDA_0401.zip", "2025-01-04", archive(("a", b"b"))[:20]),
             delta_file(5, 5, b"1|1|A|s|20\n"),
+            *(delta_file(file_id, 1, b"junk, never picked", hour=9) for file_id in range(10, 200)),
         ],
     )
     for _ in range(2):
@@ -61,37 +61,14 @@ def test_failed_runs_are_logged_once_and_change_nothing(spark, tables, out_dir):
         (1, 1, "malformed", "junk"),
         (2, 1, "duplicate_key", "1|1|A|s|10"),
         (2, 2, "duplicate_key", "1|1|A |s|10"),
-        (9, 0, "unreadable", None),
+        (999, 0, "unreadable", None),
     ]
     sizes = version.read("file_sizes").select("file_id", "text_bytes")
-    assert rows_of(sizes) == [(1, 16), (2, 23), (4, 11), (9, None)]
+    assert rows_of(sizes) == [(1, 16), (2, 23), (4, 11), (999, None)]
     stages = version.read("stage_times").where("secs > 0").orderBy("start_at").collect()
     assert [row.stage for row in stages] == ["download", "unzip", "service", "phone"]
 
 
-@pytest.mark.usefixtures("either_way_to_open_files")
-def test_a_corrected_debt_file_is_booked_instead_of_the_first(spark, tables, out_dir):
-    # The debt lines, good and faulty, are made up for the test.
-    versions = {
-        2: "1|1|A|999.00|cargo\nfaulty, but replaced",
-        3: "1|1|A|10.00|cargo  \n1|1|A |0.50|interés\n1|1|A|4|abono\n1|1|A|1|ajuste",
-    }
-    files = [
-        delivered(hour, "/in/TRAN_DEUDA_0201.txt", f"2025-01-02 0{hour}:00", text.encode("latin-1"))
-        for hour, text in versions.items()
-    ]
-    files.append(delivered(1, "/in/TRAN_DEUDA_0101.txt", "2025-01-01", b"1|1|A|1.25|cargo"))
-    starts = ["2025-01-01 06:00", "2025-01-02 02:30", "2025-01-02 03:30", "2025-01-02 04:30"]
-    runs = [run(number, start, "TRAN_DEUDA_$$$.txt") for number, start in enumerate(starts)]
-    data_dir = tables(load_runs=runs, partner_files=files)
-
-    (account,) = debts.load_debt_transactions(spark, data_dir, out_dir).collect()
-
-    assert (account.n_transactions, account.balance) == (4, Decimal("7.75"))
-    quarantine = Store(spark, out_dir).latest().read("quarantine")
-    assert rows_of(quarantine.select("verdict", "line")) == [("unknown_movement", "1|1|A|1|ajuste")]
-
-
 def test_an_error_is_logged_under_its_stage_and_nothing_is_published(spark, tables, out_dir):
     data_dir = tables(**SERVICE)
     Path(data_dir, "moroso.parquet").unlink()
@@ -104,6 +81,7 @@ def test_an_error_is_logged_under_its_stage_and_nothing_is_published(spark, tabl
     assert Store(spark, out_dir).latest() is None
 
 
+@pytest.mark.usefixtures("any_number_of_picks")
 def test_only_newer_versions_are_landed(spark, tables, out_dir):
     data_dir = tables(
         load_runs=[run(hour, f"2025-01-01 0{hour}:30") for hour in (2, 3, 5)],
@@ -119,6 +97,35 @@ def test_only_newer_versions_are_landed(spark, tables, out_dir):
     assert rows_of(version.read("held_copies").select("file_id")) == [(5,)]
 
 
+def test_a_later_call_knows_the_copies_that_are_held(spark, tables, out_dir):
+    def fetch(*runs):
+        files = [delta_file(1, 1, b"a"), delta_file(2, 2, b"b"), delta_file(3, 1, b"c", hour=8)]
+        data_dir = tables(load_runs=runs, partner_files=files)
+        fetches = loading.fetch_daily_files(spark, data_dir, out_dir)
+        held = Store(spark, out_dir).latest().read("held_copies").select("file_id")
+        return rows_of(fetches.select("run_id", "downloaded")), rows_of(held)
+
+    first, other_day = run(1, "2025-01-01 06:00"), run(2, "2025-01-02 06:00")
+    assert fetch(first, other_day) == ([(1, True), (2, True)], [(1,), (2,)])
+    assert fetch(run(3, "2025-01-01 07:00")) == ([(3, False)], [(1,), (2,)])
+    assert fetch(first, run(4, "2025-01-01 09:00")) == ([(1, True), (4, True)], [(2,), (3,)])
+    landed = spark.read.parquet(f"{out_dir}/landed_files").select("content")
+    assert rows_of(landed) == [(b"a",), (b"b",), (b"c",)]
+
+
+def test_staged_rows_appear_only_together_with_their_outcomes(spark, tables, out_dir, monkeypatch):
+    def stop(*_, **__):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(Draft, "write_all", stop)
+    files = [delta_file(1, 1, b"1|1|A|s|10")]
+    data_dir = tables(load_runs=[run(1, "2025-01-01 06:00")], partner_files=files)
+    with pytest.raises(OSError, match="stopped"):
+        loading.stage_daily_files(spark, data_dir, out_dir)
+
+    assert loading.read_staged_rows(spark, out_dir).isEmpty()
+
+
 def test_staging_a_run_again_replaces_only_its_rows(spark, tables, out_dir):
     def stage(second_day_text, **days):
         data_dir = tables(
@@ -131,7 +138,7 @@ def test_staging_a_run_again_replaces_only_its_rows(spark, tables, out_dir):
     assert stage(b"1|1|A|s|20\n1|1|A|t|21") == [(1, 10), (2, 20), (2, 21)]
     assert stage(b"1|1|A|s|30", first_day=date(2025, 1, 2)) == [(1, 10), (2, 30)]
     assert stage(b"1||A|s|30", first_day=date(2025, 1, 2)) == [(1, 10)]
-    assert list(Path(out_dir).glob("staging/*/*/run_date=2025-01-02"))
+    assert list(Path(out_dir).glob("*/*/run_date=2025-01-02"))
 
 
 @pytest.fixture

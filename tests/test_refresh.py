@@ -152,3 +152,14 @@ def test_change_log_skips_a_rerun_but_takes_a_later_delta(spark, one_line, out_d
         assert rows_of(entries) == [(1, 2, 1, 1, 8, 1, True)]
 
     assert spark.read.parquet(f"{out_dir}/phone_changes").count() == 2
+
+
+def test_change_log_tells_apart_daily_files_that_all_start_at_line_one(spark, one_line, out_dir):
+    for day, (status, before, after) in enumerate([(30, 1, 8), (20, 8, 7), (30, 7, 8)], start=1):
+        for arrival in ("2025-02-01", "2025-02-02"):
+            data_dir = one_line(report(1, f"2025-01-0{day}", "s", status, arrival), state=before)
+            entries = refresh.phone_change_log(spark, data_dir, out_dir)
+        assert rows_of(entries.select("from_estado", "to_estado")) == [(before, after)]
+
+    logged = spark.read.parquet(f"{out_dir}/phone_changes").orderBy("delta_id").collect()
+    assert [(row.from_estado, row.to_estado) for row in logged] == [(1, 8), (8, 7), (7, 8)]

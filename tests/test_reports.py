@@ -6,12 +6,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
 from linekeeper.plans import reports
 from linekeeper.sources import report_files
 from linekeeper.sources.failure_log import FailureLog
 from tests.support.compare import rows_of
-from tests.support.tables import action, read_table, run
+from tests.support.tables import ONE_DEBTOR, action, read_table, run
 
 
 def contents(folder):
@@ -88,24 +89,62 @@ def test_backfilled_files_hold_what_the_manifest_says(spark, data_dir, out_dir):
     assert all(row.n_bytes == len(texts[row.report_date]) for row in manifest)
 
 
-def test_backfill_writes_only_the_files_still_missing(spark, tables, out_dir):
+def test_backfill_writes_only_the_files_that_are_missing_or_outdated(spark, tables, out_dir):
     data_dir = tables(
         load_runs=[run(day, f"2025-01-0{day}") for day in (2, 3, 4, 6)],
         gestion=[action(1, "2025-01-01", linea="ñ"), action(2, "2025-01-03", linea="a\nb")],
     )
     outbound = Path(out_dir, "outbound")
     outbound.mkdir(parents=True)
-    (outbound / "10_20250101.txt").write_bytes(b"delivered before the stop")
+    (outbound / "10_20250101.txt").write_bytes("ñ\r\n".encode())
+    (outbound / "10_20250103.txt").write_bytes(b"")
 
     manifest = reports.export_report_backfill(spark, data_dir, out_dir)
 
     assert contents(outbound) == {
-        "10_20250101.txt": b"delivered before the stop",
+        "10_20250101.txt": "ñ\r\n".encode(),
         "10_20250102.txt": b"",
         "10_20250103.txt": b"a\nb\r\n",
     }
+    assert contents(f"{out_dir}/reports").keys() == {"10_20250102.txt", "10_20250103.txt"}
+    assert all(r.n_bytes == (outbound / r.file_name).stat().st_size for r in manifest.collect())
     assert rows_of(manifest.drop("report_date")) == [
         ("10_20250101.txt", 1, 1, 4),
         ("10_20250102.txt", 1, 0, 0),
         ("10_20250103.txt", 2, 1, 5),
     ]
+
+
+def test_a_report_whose_parts_went_missing_is_not_delivered(spark, out_dir):
+    names = spark.createDataFrame([("report.txt", 3)], "file_name string, n_bytes long")
+    lines = spark.createDataFrame([], "file_name string, id long, line string")
+
+    with pytest.raises(PythonException, match="0 bytes instead of 3"):
+        report_files.write_named_files(names, lines, "id", [out_dir])
+    assert not Path(out_dir, "report.txt").exists()
+
+
+def test_composed_lines_reach_the_dated_file(spark, tables, out_dir):
+    called = action(2, "2025-01-03 09:05:07.9", moroso=1, id_detalle=1, contacto=True, linea="sí")
+    data_dir = tables(
+        **ONE_DEBTOR,
+        detalle_moroso=[(1, 1, " 0911 ", 8, 1), (2, 1, "Main Street 5", 1, 2)],
+        gestion=[
+            action(3, "2025-01-03 23:59", moroso=1, id_detalle=2, contacto=False, linea=" a|b\nc "),
+            called,
+            called,
+            action(1, "2025-01-05 08:00", fecha_gestion=date(2025, 1, 3), moroso=9, id_detalle=9),
+            action(4, "2025-01-03 10:00", gestion_cliente=3),
+            action(5, "2025-01-04 10:00"),
+        ],
+    )
+    lines = reports.compose_report_lines(spark, data_dir, out_dir)
+
+    expected = [
+        "1|20250103|08:00:00||9||||",
+        "2|20250103|09:05:07|100|1|911|8|1|sí",
+        "3|20250103|23:59:00|100|1||1|0|a b c",
+    ]
+    assert [row[-1] for row in rows_of(lines)] == expected
+    text = "".join(f"{line}\r\n" for line in expected).encode()
+    assert contents(f"{out_dir}/outbound") == {"10_20250103.txt": text}

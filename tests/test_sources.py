@@ -1,26 +1,31 @@
 """Reading tables and delivered files, and the kinds of output that jobs write."""
 
 import os
+import time
+import zipfile
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
 from linekeeper.operators.delta_files import DeltaFileError, read_delta_file
-from linekeeper.operators.inputs import files_to_open
+from linekeeper.operators.file_contents import files_to_open
 from linekeeper.operators.latest import latest_groups
 from linekeeper.plans import deliveries
 from linekeeper.session import side_by_side
-from linekeeper.sources.deliveries import payload_lines, read_delivery_folder, watch_delivery_folder
+from linekeeper.sources import unpack
+from linekeeper.sources.deliveries import payload_lines, read_delivery_folder
 from linekeeper.sources.layered import LAYER, LayeredTable
 from linekeeper.sources.logs import append_new, read_log
 from linekeeper.sources.scratch import materialise, scratch_scope, shared_folder
 from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
-from linekeeper.streaming.files import follow_delta_files, read_ingested_lines
+from linekeeper.streaming.files import stream_file_ingest
+from linekeeper.streaming.landing import watch_delivery_folder
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import archive, delivered
 
@@ -73,8 +78,16 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert lasting.exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_single_process_needs_no_shared_folder_and_keeps_its_settings(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+    assert Path(urlparse(folder).path).is_dir()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -100,6 +113,12 @@ def test_a_layered_table_folds_and_ignores_replays(spark, out_dir):
 
     assert rows_of(table.read()) == [(1, 12), (2, 21), (2, 22), (3, 30)]
     assert not any("v000001" in file for file in table.read().inputFiles())
+    assert rows_of(table.store.version(2).read("rows").drop(LAYER)) == [(1, 12), (3, 30)]
+
+    table.update(spark.createDataFrame([(3, 31)], schema))
+    assert rows_of(table.read()) == [(1, 12), (2, 21), (2, 22), (3, 31)]
+    layers = {Path(file).parts[-3][:7] for file in table.read().inputFiles()}
+    assert layers == {"v000000", "v000004"}
 
 
 @pytest.mark.parametrize("block_bytes", [1, 4, 1000])
@@ -115,6 +134,20 @@ def test_line_numbers_do_not_depend_on_how_the_text_is_cut(spark, tables, block_
     assert rows_of(lines) == [(file_id, *line) for file_id in (1, 2) for line in expected]
 
 
+@pytest.mark.parametrize(("held_bytes", "times_inflated"), [(8, 1), (7, 2)])
+def test_a_payload_is_inflated_once_if_it_can_be_held(monkeypatch, held_bytes, times_inflated):
+    request = [[1], [None], ["a.txt"], [True], [archive(("a.txt", b"one\ntwo\n"))]]
+    opened, real_open = [], zipfile.ZipFile.open
+    monkeypatch.setattr(unpack, "HELD_BYTES", held_bytes)
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *a: opened.append(a) or real_open(*a))
+
+    (batch,) = unpack.open_files([pa.record_batch(request, names=list("abcde"))])
+
+    assert batch["text_bytes"].to_pylist() == [8, None]
+    assert batch["block"].to_pylist() == [None, b"one\ntwo\n"]
+    assert len(opened) == times_inflated
+
+
 def test_no_single_damaged_byte_stops_the_unpacking(spark, tables, out_dir):
     # The damage is made up for the test: each copy of the archive has another byte inverted.
     sound = archive(("a.txt", b"one\ntwo\n" * 5))
@@ -169,14 +202,38 @@ def test_real_files_are_ingested_as_they_land_whatever_their_age(spark, tmp_path
         name = f"MASTER_SERVICIO_DELTA_0{day}01"
         (server / f"{name}.zip").write_bytes(archive((f"{name}.txt", b"1|1|A|s|%d" % day)))
         os.utime(server / f"{name}.zip", (datetime(year, 1, 1).timestamp(),) * 2)
-        ingest = follow_delta_files(watch_delivery_folder(spark, str(server)), out_dir)
-        ingest.trigger(availableNow=True).start().awaitTermination()
+        staged = stream_file_ingest(spark, [], out_dir, watch_dir=str(server))
 
-    assert rows_of(read_ingested_lines(spark, out_dir).select("path", "cod_estado")) == [
+    assert rows_of(staged.select("path", "cod_estado")) == [
         (f"/MASTER_SERVICIO_DELTA_0{day}01.zip", day) for day in (1, 2)
     ]
 
 
+def test_a_real_file_that_is_corrected_or_emptied_replaces_its_rows(spark, tmp_path, out_dir):
+    file = tmp_path / "server" / "in" / "MASTER_SERVICIO_DELTA_0101.txt"
+    file.parent.mkdir(parents=True)
+    versions = {"1|1|A|s|10": [(10,)], "1|1|A|s|30": [(30,)], "": []}
+    for hour, (text, statuses) in enumerate(versions.items()):
+        file.write_text(text)
+        os.utime(file, (datetime(2025, 1, 1, hour).timestamp(),) * 2)
+        staged = stream_file_ingest(spark, [], out_dir, watch_dir=str(tmp_path / "server"))
+
+        assert rows_of(staged.select("cod_estado")) == statuses
+
+
+def test_a_watcher_keeps_looking_and_lands_each_version_once(spark, tmp_path):
+    (tmp_path / "server").mkdir()
+    (tmp_path / "server" / "a.txt").write_text("a")
+    watcher = watch_delivery_folder(spark, f"{tmp_path}/server", f"{tmp_path}/landing").start()
+    while watcher.isActive and len(watcher.recentProgress) < 2:
+        time.sleep(0.1)
+    watcher.stop()
+
+    landed = spark.read.parquet(f"{tmp_path}/landing/partner_files")
+    assert len(watcher.recentProgress) >= 2
+    assert rows_of(landed.select("path", "content")) == [("/a.txt", b"a")]
+
+
 def test_a_plain_delta_file_is_read_in_splits(spark, tmp_path, caplog):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1k")

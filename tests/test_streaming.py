@@ -134,6 +134,30 @@ def test_runs_wait_across_restarts_and_are_signalled_once(feed_to):
     ]
 
 
+def spoil(folder):
+    """Make Parquet files unreadable, to prove that they are not read. The damage is made up."""
+    parts = list(Path(folder).rglob("*.parquet"))
+    assert parts
+    for part in parts:
+        part.write_bytes(b"spoilt")
+
+
+def test_readiness_reads_only_the_days_that_a_batch_bears_on(spark, feed_to, out_dir):
+    def upload(file_id, name, at):
+        return delivered(file_id, f"/in/{name}", at, b"")
+
+    runs = [run(day, f"2025-01-0{day} 06:00", "a_$$$, b_$$$") for day in (1, 2, 3)]
+    uploads = [upload(day, f"a_0{day}01", f"2025-01-0{day}") for day in (1, 2, 3)]
+    assert feed_to(files.stream_input_readiness, load_runs=runs, partner_files=uploads) == []
+    for day in (1, 2):
+        spoil(f"{out_dir}/waiting/run_date=2025-01-0{day}")
+    spoil(f"{out_dir}/arrivals/name_day=101")
+
+    late, timely = (upload(day + 3, f"b_0{day}01", "2025-01-03 07:00") for day in (2, 3))
+    signals = feed_to(files.stream_input_readiness, partner_files=[late, timely])
+    assert signals == [(3, 2, datetime(2025, 1, 3, 7), 3600.0)]
+
+
 def test_late_actions_reach_the_spool_folder_of_their_day(feed_to, out_dir):
     first = action(1, "2025-01-05 10:00", linea="a\nb")
     late = action(2, "2025-02-01", fecha_gestion=date(2025, 1, 5))
@@ -159,6 +183,36 @@ def test_a_late_action_bridges_two_sessions(feed_to):
     assert sessions_after((4, "10:30", 6), apart[0]) == [(3, 2, True), (1, 0, False)]
 
 
+def test_after_a_long_history_a_batch_touches_only_its_own_sessions(spark, feed_to, out_dir):
+    ids = count()
+
+    def sessions_after(*moments):
+        rows = [action(next(ids), f"2025-01-{moment}", moroso=1) for moment in moments]
+        return [row[1:4] for row in feed_to(actions.stream_contact_sessions, gestion=rows)]
+
+    history = [f"{day:02d} 12:00" for day in range(1, 21)]
+    sessions_after(*history, "09 23:20", "09 23:50", "10 00:20", "10 01:20")
+    for day in {*range(1, 21)} - {9, 10}:
+        spoil(f"{out_dir}/attempts/day=2025-01-{day:02d}")
+
+    sessions = sessions_after("10 00:50")
+    assert len(sessions) == 21
+    assert (datetime(2025, 1, 9, 23, 20), datetime(2025, 1, 10, 1, 20), 5) in sessions
+    written = spark.read.parquet(f"{out_dir}/sessions/rows").where("layer = 1")
+    assert rows_of(written.select("live", "n_actions")) == [(False, 1), (True, 5), (True, 5)]
+
+
+def test_state_is_kept_off_the_heap_in_as_many_partitions_as_asked_for(spark):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    plain = spark.newSession()
+    plain.conf.unset(store)
+
+    copy = session_for_state(plain, partitions=37)
+
+    assert "RocksDB" in copy.conf.get(store) and "RocksDB" not in plain.conf.get(store)
+    assert copy.conf.get("spark.sql.shuffle.partitions") == "37"
+
+
 def test_state_partitions_follow_the_session_or_else_the_cores(spark):
     setting = "spark.sql.shuffle.partitions"
     undecided = spark.newSession()

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from linekeeper.plans import (
     base_tables,
@@ -40,7 +41,8 @@ def test_merge_clears_statuses_and_ignores_unknown_keys(spark, tables, out_dir):
 
 def test_later_merges_into_a_bucketed_master_shuffle_only_the_delta(spark, tables, out_dir, capsys):
     rows = awkward_tables(seed=2)
-    delta = sorted(rows["master_servicio_delta"], key=lambda row: (row[1], row[0]))
+    # The reports come in random order, so many of the later ones are older.
+    delta = rows["master_servicio_delta"]
     first = tables(master_servicio=rows["master_servicio"], master_servicio_delta=delta[:300])
     later = tables(master_servicio_delta=delta[300:])
 
@@ -83,7 +85,7 @@ def test_upsert_is_idempotent_and_refuses_unknown_accounts(spark, tables, out_di
     assert Store(spark, out_dir).latest().read("unknown_accounts").first().line_id == 2
 
 
-def test_exported_changes_read_back_as_a_delta_file(spark, tables, out_dir):
+def test_every_exported_change_is_in_a_file_that_reads_back_as_a_delta(spark, tables, out_dir):
     statuses = {"Ñ": 20, '"q': None, "same": 10, "😀": 30, "a|b": 30}
     data_dir = tables(
         master_servicio=[(1, 1, "A", service, 10, None) for service in statuses],
@@ -91,15 +93,32 @@ def test_exported_changes_read_back_as_a_delta_file(spark, tables, out_dir):
             report(number, "2025-01-01", *change) for number, change in enumerate(statuses.items())
         ],
     )
-    assert service_master.export_service_changes(spark, data_dir, out_dir).count() == 4
-
-    version = Store(spark, out_dir).latest()
-    text = b"".join(part.read_bytes() for part in Path(version.path).glob("net_delta/part-*"))
-    sent = delivered(1, "MASTER_SERVICIO_DELTA_0101.txt", "2025-01-01", text)
+    returned = service_master.export_service_changes(spark, data_dir, out_dir).collect()
+
+    texts = {
+        folder.name.removeprefix("encoding="): b"".join(map(Path.read_bytes, folder.glob("part-*")))
+        for folder in Path(Store(spark, out_dir).latest().path).glob("net_delta/encoding=*")
+    }
+    written = "".join(text.decode(encoding) for encoding, text in texts.items()).splitlines()
+    assert len(returned) == 4 and sorted(written) == sorted(row.line for row in returned)
+    sent = delivered(1, "MASTER_SERVICIO_DELTA_0101.txt", "2025-01-01", texts["ISO-8859-1"])
     lines = deliveries.read_service_delta(spark, tables(partner_files=[sent]))
-    assert rows_of(lines.select("cod_servicio", "cod_estado")) == [('"q', None), ("Ñ", 20)]
-    left_out = version.read("net_changes").where("NOT in_file").select("line_id")
-    assert rows_of(left_out) == [(3,), (4,)]
+    assert rows_of(lines.select("verdict", "cod_servicio", "cod_estado")) == [
+        ("malformed", None, None),
+        ("ok", '"q', None),
+        ("ok", "Ñ", 20),
+    ]
+
+
+def test_changes_that_no_text_file_can_carry_are_not_published(spark, tables, out_dir):
+    data_dir = tables(
+        master_servicio=[(1, 1, "A", "a\nb", 10, None)],
+        master_servicio_delta=[report(1, "2025-01-01", "a\nb", 20)],
+    )
+    with pytest.raises(PySparkException, match="line break"):
+        service_master.export_service_changes(spark, data_dir, out_dir)
+
+    assert Store(spark, out_dir).latest() is None
 
 
 def test_merging_duplicates_twice_merges_nothing_more(spark, tables, out_dir):
