@@ -1,7 +1,9 @@
 """From raw documents to a shuffled, tokenised training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns of ``documents``.
+corpus tables. All but the last return the columns of ``documents``. In every stage, other columns
+are ignored and dropped, any column may be null, a repeated row counts as a row of its own, and an
+empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

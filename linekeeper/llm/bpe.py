@@ -71,20 +71,30 @@ def decode(
 ) -> DataFrame:
     """Every row with the bytes of its ``token_ids`` as ``decoded``.
 
-    They are bytes because a range of tokens may cut a character. A null or empty list gives no
-    bytes, and a list with a null or unknown id gives null.
+    They are bytes because a range of tokens may cut a character. Where rows still have their
+    ``token_offsets``, each token must land on its own, counted from the first; that exposes a lost
+    token or the wrong vocabulary. A null or empty list gives no bytes. A list with a null, unknown
+    or misplaced token gives null.
     """
     vocabulary = pa.array(_tokens_by_id(ranks), pa.large_binary())
 
-    def compute(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
+    def compute(lists: pa.Array, retained: pa.Array | None = None) -> list[pa.Array]:
+        ids, counts = _flatten(lists)
         tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
         data, token_edges = text_bytes(tokens)
-        cuts = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
-        n_unknown = np.diff(np.searchsorted(np.flatnonzero(tokens.is_null()), cuts))
-        return [pc.if_else(n_unknown == 0, cut_bytes(data, token_edges[cuts]), None)]
+        cuts, rows = np.append(0, np.cumsum(counts)), np.repeat(np.arange(len(lists)), counts)
+        is_sound = np.ones(len(lists), bool)
+        is_sound[rows[np.asarray(tokens.is_null())]] = False
+        if retained is not None:
+            is_sound &= _flatten(retained)[1] == counts
+            compared = is_sound[rows]
+            shifts = _flatten(retained.filter(is_sound))[0] - token_edges[:-1][compared]
+            rows = rows[compared]
+            is_sound[rows[1:][(np.diff(shifts) != 0) & (np.diff(rows) == 0)]] = False
+        return [pc.if_else(is_sound, cut_bytes(data, token_edges[cuts]), None)]
 
-    return map_slices(encoded, keep, [F.col("token_ids")], compute, "decoded binary")
+    inputs = ["token_ids", *({"token_offsets"} & set(encoded.columns))]
+    return map_slices(encoded, keep, list(map(F.col, inputs)), compute, "decoded binary")
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -127,6 +137,12 @@ def _merge_all(pieces: np.ndarray, ranks: Mapping[bytes, int], cache: dict) -> p
     return pa.array([cache.get(piece) or merge(piece) for piece in pieces], pa.large_binary())
 
 
+def _flatten(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the lists in a row, with -1 for null, and the length of each list."""
+    lengths = pc.list_value_length(lists).fill_null(0)
+    return lists.flatten().fill_null(-1).to_numpy(), lengths.to_numpy()
+
+
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> list[bytes | None]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")

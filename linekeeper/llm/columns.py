@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linekeeper.functions.values import literally
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
@@ -25,8 +27,7 @@ def ascii_lower(text: Column) -> Column:
 def carried(keep: Sequence[str], results: Iterable[str]) -> list[Column]:
     """The columns of ``keep``, taken literally, that are not named like one of the results."""
     taken = {name.lower() for name in results}
-    names = (name.replace("`", "``") for name in keep if name.lower() not in taken)
-    return [F.col(f"`{name}`") for name in names]
+    return [literally(name) for name in keep if name.lower() not in taken]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linekeeper.llm.columns import ascii_lower, indexes, or_empty
+from linekeeper.llm.columns import ascii_lower, or_empty
 from linekeeper.llm.license_templates import DEFAULT_TEMPLATES, LicenseTemplate
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Templates with more words than this in all are not broadcast, and the grams are shuffled to them.
+MOST_BROADCAST_WORDS = 500_000
+
 _DOCUMENT = ["doc_id", "text_hash", "n_words"]
 
 
@@ -35,6 +38,9 @@ def find_licenses(
     """
     wordings = _wordings(documents.sparkSession, templates, k)
     places = _grams(wordings, k, "template", "slack").withColumnRenamed("offset", "place")
+    places = places.where(F.col("gram")[k - 1].isNotNull())
+    if sum(len(_words(template)) for template in templates) <= MOST_BROADCAST_WORDS:
+        wordings, places = F.broadcast(wordings), F.broadcast(places)
     texts = documents.select(
         "doc_id",
         F.xxhash64(or_empty("text")).alias("text_hash"),
@@ -43,7 +49,7 @@ def find_licenses(
 
     # A document's first gram stays even without a hit, so that every document reaches the result.
     hits = _grams(texts, k, *_DOCUMENT).join(places.drop("gram"), "hash", "left")
-    hits = hits.where(F.col("template").isNotNull() | (F.col("offset") == 0))
+    hits = hits.where(F.col("template").isNotNull() | (F.coalesce("offset", F.lit(0)) == 0))
     diagonal = (F.col("offset") - F.col("place")).alias("diagonal")
     diagonals = hits.groupBy(*_DOCUMENT, "template", "slack", diagonal).agg(
         F.collect_set(F.struct("offset", "place", "gram")).alias("votes")
@@ -53,11 +59,14 @@ def find_licenses(
     return spans.groupBy(*_DOCUMENT).agg(licenses).drop("text_hash")
 
 
+def _words(template: LicenseTemplate) -> list[str]:
+    return re.findall(WORD, template.text.encode().lower().decode())
+
+
 def _wordings(spark: SparkSession, templates: Sequence[LicenseTemplate], k: int) -> DataFrame:
-    """The templates as a local table, whose known size lets Spark decide to broadcast it."""
     rows = []
     for number, template in enumerate(templates):
-        words = re.findall(WORD, template.text.encode().lower().decode())
+        words = _words(template)
         if len(words) < k:
             raise ValueError(f"A template needs at least {k} words: {template.text!r}")
         rows.append(
@@ -75,10 +84,11 @@ def _wordings(spark: SparkSession, templates: Sequence[LicenseTemplate], k: int)
 
 
 def _grams(rows: DataFrame, k: int, *kept: str) -> DataFrame:
-    """Every run of k ``words``. Fewer words give one run padded with nulls, which verifies none."""
-    offsets = indexes(F.greatest(F.size("words") - k + 1, F.lit(1)))
-    run = [F.get("words", F.col("offset") + i) for i in range(k)]
-    return rows.withColumn("offset", F.explode(offsets)).select(
+    """The k ``words`` from each offset on, padded with nulls. No words give one row of nulls."""
+    shifted = (F.slice("words", i + 1, F.size("words")).alias(f"word_{i}") for i in range(k))
+    run = [F.col(f"run.word_{i}") for i in range(k)]
+    each_run = F.posexplode_outer(F.arrays_zip(*shifted)).alias("offset", "run")
+    return rows.select(*kept, each_run).select(
         *kept, "offset", F.xxhash64(*run).alias("hash"), F.array(*run).alias("gram")
     )
 

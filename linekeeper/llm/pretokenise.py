@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 
 from linekeeper.llm.batches import code_points, cut_bytes
 
-# The characters with Unicode's White_Space property.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+# The code points with Unicode's White_Space property.
+_WHITE_SPACE = [
+    *(0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+]
 # What follows the apostrophe in a contraction.
 _SHORT_SUFFIXES = "stmd"
 _LONG_SUFFIXES = ("re", "ve", "ll")
@@ -95,7 +96,7 @@ def class_table() -> np.ndarray:
     table = np.full(len(points), _Class.OTHER, np.uint8)
     table[np.asarray(pc.utf8_is_alpha(characters))] = _Class.LETTER
     table[np.asarray(pc.utf8_is_numeric(characters))] = _Class.NUMBER
-    table[code_points(_WHITE_SPACE)] = _Class.SPACE
+    table[_WHITE_SPACE] = _Class.SPACE
     table[code_points(_SHORT_SUFFIXES)] = _Class.SHORT_SUFFIX
     table[ord("'")] = _Class.APOSTROPHE
     return table

@@ -7,7 +7,6 @@ groups. Points at most d apart differ in at most d groups, so they share a cell
 that leave d groups out. Points of a cell that are in range are then verified bit by bit.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, count, repeat

@@ -29,7 +29,7 @@ def library(ranks):
 
 def tricky_texts(count: int) -> list[str]:
     dice = random.Random(1)
-    alphabet = "''' \n\t  srtevlmdSé1²!😀\xa0\x1c　"
+    alphabet = "''' \n\t  srtevlmdSé1²!😀\xa0\x1c\N{IDEOGRAPHIC SPACE}"
     return ["".join(dice.choices(alphabet, k=dice.randrange(14))) for _ in range(count)]
 
 
@@ -38,7 +38,8 @@ def test_pieces_are_the_matches_of_the_pattern():
     data, edges = text_bytes(pa.array(texts))
     pieces = cut_bytes(data, np.append(piece_starts(data, edges, class_table()), len(data)))
 
-    assert pieces.to_pylist() == [m.encode() for text in texts for m in regex.findall(PATTERN, text)]
+    matches = [match.encode() for text in texts for match in regex.findall(PATTERN, text)]
+    assert pieces.to_pylist() == matches
 
 
 def test_ids_offsets_and_round_trip_on_odd_rows(spark, ranks, library):
@@ -80,6 +81,22 @@ def test_lists_that_cannot_be_decoded_give_null(spark, ranks):
     assert [row.decoded for row in found] == [b"", b"", b"hi", None, None, None, b"\xc3"]
 
 
+def test_offsets_admit_any_range_of_tokens_but_expose_a_lost_one(spark, ranks):
+    one, two, three = ranks[b"one"], ranks[b" two"], ranks[b" three"]
+    rows = [
+        (0, [one, two, three], [0, 3, 7]),
+        (1, [one, two], [0]),
+        (2, [two, three], [3, 7]),
+        (3, [one, three], [0, 7]),
+        (4, [], None),
+    ]
+    numbers = pa.list_(pa.int32())
+    schema = pa.schema({"doc_id": pa.int64(), "token_ids": numbers, "token_offsets": numbers})
+    found = sorted(bpe.decode(frame(spark, rows, schema).coalesce(1), ranks).collect())
+
+    assert [row.decoded for row in found] == [b"one two three", None, b" two three", None, b""]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_text(spark, ranks, rows):
     decoded = bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)

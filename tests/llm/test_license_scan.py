@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linekeeper.llm import license_scan
 from linekeeper.llm.license_scan import WORD, find_licenses
 from linekeeper.llm.license_templates import BASE_TEMPLATES, DEFAULT_TEMPLATES, LicenseTemplate
 from linekeeper.llm.queries import license_report
@@ -34,7 +35,9 @@ def places(found) -> list:
     )
 
 
-def test_exact_phrases_on_odd_rows(strained):
+@pytest.mark.parametrize("most_broadcast", [license_scan.MOST_BROADCAST_WORDS, 0])
+def test_exact_phrases_on_odd_rows(strained, monkeypatch, most_broadcast):
+    monkeypatch.setattr(license_scan, "MOST_BROADCAST_WORDS", most_broadcast)
     texts = [
         "CC-BY-NC cc_by_nc cc by cc by nc",
         "Under\nthe (MIT) License; under the MIT under the mit license",
@@ -55,7 +58,8 @@ def test_the_report_on_the_sample(spark, sample):
         base, every = brute_force(text, BASE_TEMPLATES), brute_force(text, EXACT)
         ends = (pick((at for at, _ in base), default=None) for pick in (min, max))
         labels = (",".join(sorted({label for _, label in found})) for found in (base, every))
-        expected.append((doc_id, len(words_of(text)), len(base), *ends, *labels, float(bool(every))))
+        score = float(bool(every))
+        expected.append((doc_id, len(words_of(text)), len(base), *ends, *labels, score))
 
     assert in_order(license_report(spark, str(sample)).collect()) == in_order(expected)
 

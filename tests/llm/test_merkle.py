@@ -14,7 +14,8 @@ BOOK = "".join(f"Line {n} 😀 begins. Line {n} ends!\n" for n in range(2000))
 def differences(spark, pairs):
     rows = frame(spark, [(i, *pair) for i, pair in enumerate(pairs)], PAIRS)
     trees = merkle_trees(rows, {"old": "old", "new": "new"})
-    return [row.change for row in sorted(compare_trees(trees, {"change": ("old", "new")}).collect())]
+    compared = compare_trees(trees, {"change": ("old", "new")})
+    return [row.change for row in sorted(compared.collect())]
 
 
 def test_roots_are_equal_exactly_for_equal_texts_and_levels_tile_the_text(spark, sample):
