@@ -33,7 +33,8 @@ def land_files(files: DataFrame, picks: DataFrame, path: str) -> None:
 
     The missing ids are found first, without any content, and then broadcast a portion at a time.
     """
-    missing = materialise(not_logged(picks.select("file_id", "mtime").distinct(), path, ["file_id"]))
+    picked = picks.select("file_id", "mtime").distinct()
+    missing = materialise(not_logged(picked, path, ["file_id"]))
     portions = math.ceil(2 * missing.count() / BROADCAST_ROWS)
     for portion in range(portions):
         ids = missing.where(F.pmod(F.xxhash64("file_id"), F.lit(portions)) == portion)
