@@ -139,8 +139,11 @@ def _probe(
         F.struct(segment.of("query").alias("home"), segment.flips(radius).alias("flips"))
         for segment in segments
     ]
+    # The planner takes the probes to be as few as the queries. Left alone, it would make them all
+    # in one task and broadcast them.
     probes = (
-        pending.select("query", "bound", F.posexplode(F.array(*homes)).alias("segment", "ring"))
+        pending.repartition(pending.sparkSession.sparkContext.defaultParallelism)
+        .select("query", "bound", F.posexplode(F.array(*homes)).alias("segment", "ring"))
         .select("query", "bound", "segment", "ring.home", F.explode("ring.flips").alias("flip"))
         .select("query", "bound", "segment", F.expr("home ^ flip").alias("bucket"))
     )
@@ -151,7 +154,7 @@ def _probe(
     this_sighting = F.col("segment") + radius * len(gaps)
     is_first = F.least(this_sighting, *sightings) == this_sighting
     return (
-        join_split(index, probes, ["segment", "bucket"])
+        join_split(probes.hint("merge"), index, ["segment", "bucket"])
         .where((distance <= F.col("bound")) & is_first)
         .select("query", F.struct(distance.alias("distance"), "id").alias("neighbour"))
     )
