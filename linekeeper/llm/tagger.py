@@ -4,18 +4,20 @@ import random
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle, islice
+from itertools import cycle, groupby, islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.llm.batches import map_slices
 from linekeeper.llm.columns import valid_text
 from linekeeper.llm.lstm_crf import Network, fit, symbols_of
+from linekeeper.operators.joins import join_split
+from linekeeper.sources.scratch import materialise
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 WINDOW = 256
@@ -114,13 +116,15 @@ def _sample_excerpts(
     excerpt = "struct<stratum: string, pieces: array<struct<kind: string, text: string>>>"
     inputs = [valid_text("text"), F.col("spans")]
     found = map_slices(labelled, [], inputs, compute, f"excerpts array<{excerpt}>")
-    by_hash = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), "pieces"))
-    excerpts = found.select(F.inline("excerpts")).distinct()
-    ranked = excerpts.withColumn("n", F.row_number().over(by_hash))
-    strata = {}
-    for stratum, pieces, _ in sorted(ranked.where(F.col("n") <= size).collect()):
-        strata.setdefault(stratum, []).append([tuple(piece) for piece in pieces])
-    return strata
+    excerpts = materialise(found.select(F.inline("excerpts")).distinct())
+    # Each excerpt draws a lot from as many as its stratum has, so about ``size`` draw a low one.
+    counted = join_split(excerpts, materialise(excerpts.groupBy("stratum").count()), ["stratum"])
+    lot = F.pmod(F.xxhash64(F.lit(seed), "pieces"), F.col("count"))
+    picked = sorted(counted.where(lot < size).select("stratum", lot, "pieces").collect())
+    return {
+        stratum: [list(map(tuple, row.pieces)) for row in islice(rows, size)]
+        for stratum, rows in groupby(picked, lambda row: row.stratum)
+    }
 
 
 def _excerpts(text: str, spans: list[dict], kinds: Sequence[str]) -> Iterator[tuple[str, _Excerpt]]:
