@@ -24,6 +24,7 @@ _OPTION_HELP = {
     "buckets": "number of buckets; default: that of the shuffle partitions",
     "state_partitions": "partitions of the stream's state, fixed for good by its first start",
     "watch_dir": "folder of raw deliveries whose new and replaced files are landed first",
+    "books_dir": "output folder of a job that keeps the debt books; default: book afresh",
     "rules": "JSON file with passes and excluded debtors",
 }
 

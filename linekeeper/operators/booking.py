@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.paths import is_debt_file
+from linekeeper.functions.times import within_days
 from linekeeper.functions.values import any_null, first_label, total
 from linekeeper.operators.candidates import trim_account
 from linekeeper.operators.file_contents import files_to_open
@@ -135,8 +136,8 @@ def book_debts(
 
 
 def movements_since(version: Version, day: date | None) -> DataFrame:
-    """The booked movements of a version's books from a ``day`` on, each with its own."""
-    recent = version.read("debt_files").where(F.col("booked") & (F.col("day") >= F.lit(day)))
+    """The booked movements of a version's books from a ``day`` on, or all, each with its own."""
+    recent = version.read("debt_files").where(F.col("booked") & within_days("day", day, None))
     return stored_movements(version, recent)
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linekeeper.functions.values import list_items, parse_flag, total
-from linekeeper.operators.booking import book_debts, movement_figures, movements_since
+from linekeeper.operators.booking import movement_figures, movements_since
 from linekeeper.operators.candidates import client_owners, trim_account
-from linekeeper.operators.inputs import picked_versions
 from linekeeper.operators.intake import Intake
 from linekeeper.operators.joins import flag_matching, join_split
+from linekeeper.plans.debts import write_books
 from linekeeper.sources.logs import append_new, days_of, not_logged, read_log
 from linekeeper.sources.report_files import file_length, write_named_files
 from linekeeper.sources.schemas import ACCOUNT_KEY, ADDRESS_LISTS, CLIENT_KEY
@@ -32,9 +32,9 @@ def debt_balance_summary(
     account, or to no person, on record are shown apart, because nobody can be asked to pay those.
     Publishes ``balance_summary`` with the books, and returns it.
     """
-    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    with store.new_version() as version:
-        book_debts(version, store.latest(), picked_versions(tables.runs, tables.files), tables)
+    tables = Tables(spark, data_dir)
+    with Store(spark, out_dir).new_version() as version:
+        write_books(version, tables)
         return version.write("balance_summary", _summary(version, tables))
 
 

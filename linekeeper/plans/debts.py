@@ -12,6 +12,7 @@ from linekeeper.operators.booking import (
     book_debts,
     booked_movements,
     debt_lines,
+    movements_since,
     picked_debt_files,
     with_booked,
     with_usable,
@@ -27,7 +28,7 @@ from linekeeper.sources.quarantine import append_quarantine
 from linekeeper.sources.schemas import ACCOUNT_KEY, CLIENT_KEY
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
-from linekeeper.sources.versions import Store
+from linekeeper.sources.versions import Draft, Store
 
 # The age bands of unpaid debt with the greatest age of each, in days, and the band for the rest.
 AGE_BANDS = {"cents_0_30": 30, "cents_31_60": 60, "cents_61_90": 90}
@@ -44,13 +45,18 @@ def load_debt_transactions(
     corrects. Publishes ``debt_balances`` with the ledger ``debt_files`` and the new files'
     ``debt_movements``, and appends rejects to ``quarantine``. Returns the balances.
     """
-    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    picks = materialise(picked_versions(tables.runs, tables.files))
-    with store.new_version() as version:
-        append_quarantine(store.root, book_debts(version, store.latest(), picks, tables), picks)
+    with Store(spark, out_dir).new_version() as version:
+        write_books(version, Tables(spark, data_dir))
     return version.read("debt_balances")
 
 
+def write_books(version: Draft, tables: Tables) -> None:
+    """The work of :func:`load_debt_transactions`, in a draft that the caller publishes."""
+    picks = materialise(picked_versions(tables.runs, tables.files))
+    lines = book_debts(version, version.store.latest(), picks, tables)
+    append_quarantine(version.store.root, lines, picks)
+
+
 def reconcile_debt_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Account for every delivered debt file: whether it is booked, why not, and what it carries.
 
@@ -99,15 +105,18 @@ def reconcile_debt_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
-def debt_aging(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def debt_aging(
+    spark: SparkSession, data_dir: DataDir, *, books_dir: str | None = None
+) -> DataFrame:
     """Split what each owing account owes by the age of the debt, as of the last run date.
 
     Payments and credits settle the oldest debt first, and undated debt before any other. Debt of
-    unknown age counts as the oldest band.
+    unknown age counts as the oldest band. Movements come from the books in ``books_dir``, which go
+    back further than the delivered files, or else from booking those files afresh.
     """
     tables = Tables(spark, data_dir)
     today = F.lit(tables.runs.agg(F.max("run_date")).first()[0]).cast("date")
-    movements = booked_movements(picked_versions(tables.runs, tables.files), tables)
+    movements = _movements(tables, books_dir)
     items = trim_account(tables.opening_items).select(*ACCOUNT_KEY, "fecha_origen", "saldo_cents")
     value = F.col("value_cents")
     daily = (
@@ -139,15 +148,15 @@ def attribute_payments(
     *,
     creditor: int = PARTNER_CREDITOR,
     window_days: int = 30,
+    books_dir: str | None = None,
 ) -> DataFrame:
     """Credit each booked payment to the last action that reached one of the payer's debtors.
 
     The action must be the creditor's and lie at most ``window_days`` before the payment. Payments
-    without one came in unprompted, and have nulls.
+    without one came in unprompted, and have nulls. ``books_dir`` is as for :func:`debt_aging`.
     """
     tables = Tables(spark, data_dir)
-    movements = booked_movements(picked_versions(tables.runs, tables.files), tables)
-    payments = movements.where(F.col("value_cents") < 0)
+    payments = _movements(tables, books_dir).where(F.col("value_cents") < 0)
     reached = tables.actions.where(F.col("contacto") & (F.col("gestion_cliente") == creditor))
     order, occasion = ["fecha_gestion", "id_gestion"], [*CLIENT_KEY, "day"]
     # Both sides are reduced to one row per day before they meet, so no pairs are formed.
@@ -174,3 +183,11 @@ def attribute_payments(
         "moroso",
         "days_after",
     )
+
+
+def _movements(tables: Tables, books_dir: str | None) -> DataFrame:
+    if not books_dir:
+        return booked_movements(picked_versions(tables.runs, tables.files), tables)
+    if books := Store(tables.spark, books_dir).latest():
+        return movements_since(books, None)
+    raise FileNotFoundError(f"No debt books have been published in {books_dir}")

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Plans are described to listeners again at every adaptive step; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Micro-batches and graph steps repeat their plans; keep and share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

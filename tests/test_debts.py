@@ -43,7 +43,7 @@ def book(spark, inputs, out_dir):
     return call
 
 
-def test_calls_add_up_and_a_correction_reverses_a_file_that_is_gone(spark, book, out_dir):
+def test_calls_add_up_and_a_correction_reverses_a_file_that_is_gone(spark, inputs, book, out_dir):
     first = debt_file(1, "2025-01-01", "1|1|A|100.00|cargo", "1|1|typo|1.00|cargo", "fin")
     second = debt_file(2, "2025-01-02", "1|1|A |5.00|interés")
     corrected = debt_file(3, "2025-01-01 08:00", "1|1|A|60.00|cargo", "1|1|A|1.00|ajuste")
@@ -58,6 +58,9 @@ def test_calls_add_up_and_a_correction_reverses_a_file_that_is_gone(spark, book,
         (1, "malformed", "fin"),
         (3, "unknown_movement", "1|1|A|1.00|ajuste"),
     ]
+    a_month_later = inputs([run(4, "2025-02-01 06:00", DATED)], [])
+    aged = debts.debt_aging(spark, a_month_later, books_dir=out_dir)
+    assert rows_of(aged) == [(1, 1, "A", 6_500, 500, 6_000, 0, 0, date(2025, 1, 1))]
 
 
 def test_a_file_picked_on_two_dates_counts_once_but_next_years_is_another(book):

@@ -1,15 +1,31 @@
 """Columns that the library does not know survive every job that rewrites their table."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from linekeeper.jobs import JOBS
+from linekeeper.session import side_by_side
 from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
 from linekeeper.streaming import live_refresh
 from tests.support.tables import ONE_DEBTOR, delivered, report, run
 
 SERVICES, RECORDS = "master_servicio", "detalle_moroso"
+WRITERS = {
+    "refresh_phone_status": [SERVICES, RECORDS],
+    "replay_daily_refresh": [SERVICES, RECORDS],
+    "daily_load": [SERVICES, RECORDS],
+    "whole_day_cycle": [SERVICES, RECORDS],
+    "snapshot_base_tables": [SERVICES, RECORDS],
+    "incremental_phone_refresh": [RECORDS],
+    "merge_duplicate_phones": [RECORDS],
+    "merge_service_status": [SERVICES],
+    "upsert_service_master": [SERVICES],
+    "merge_bucketed_master": [SERVICES],
+    "resume_daily_load": [SERVICES],
+}
 
 # Some are named like the jobs' own working columns, and a map cannot be compared or hashed.
 EXTRA = {"Agent.Name": "Ana", "phone": 5, "old_estado": "x", "history": None, "tags": {"a": 1}}
@@ -38,28 +54,16 @@ def undeclared(table, rows):
     return dict(list(row.asDict().items())[6 if table == SERVICES else 5 :])
 
 
-@pytest.mark.parametrize(
-    ("job", "written"),
-    [
-        ("refresh_phone_status", [SERVICES, RECORDS]),
-        ("replay_daily_refresh", [SERVICES, RECORDS]),
-        ("daily_load", [SERVICES, RECORDS]),
-        ("whole_day_cycle", [SERVICES, RECORDS]),
-        ("snapshot_base_tables", [SERVICES, RECORDS]),
-        ("incremental_phone_refresh", [RECORDS]),
-        ("merge_duplicate_phones", [RECORDS]),
-        ("merge_service_status", [SERVICES]),
-        ("upsert_service_master", [SERVICES]),
-        ("merge_bucketed_master", [SERVICES]),
-        ("resume_daily_load", [SERVICES]),
-    ],
-)
-def test_undeclared_columns_are_published_unchanged(spark, wide_tables, out_dir, job, written):
-    JOBS[job](spark, wide_tables, out_dir)
-
-    for table in written:
-        assert undeclared(table, Store(spark, out_dir).latest().read(table)) == EXTRA
-        assert undeclared(table, Tables(spark, out_dir).whole(table)) == EXTRA
+def test_undeclared_columns_are_published_unchanged(spark, wide_tables, out_dir):
+    def published_by(job):
+        folder = f"{out_dir}/{job}"
+        JOBS[job](spark, wide_tables, folder)
+        readers = Store(spark, folder).latest().read, Tables(spark, folder).whole
+        return [undeclared(table, read(table)) for table in WRITERS[job] for read in readers]
+
+    found = side_by_side(spark, *(partial(published_by, job) for job in WRITERS))
+
+    assert dict(zip(WRITERS, found)) == {job: [EXTRA] * 2 * len(WRITERS[job]) for job in WRITERS}
 
 
 def test_undeclared_columns_pass_from_one_job_to_the_next(spark, wide_tables, out_dir):
