@@ -3,7 +3,8 @@
 Each code is cut into m segments and filed under every one of them. Two codes that differ in fewer
 than m * (r + 1) bits differ in at most r bits in some segment. So once all buckets within radius r
 of a query's segments are probed, every code nearer than that has been seen. The radius grows by one
-per step, and a query leaves as soon as its kth verified distance is covered.
+per step, in only as many segments as a query still needs, and the query leaves as soon as its kth
+verified distance is covered.
 (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012.)
 """
 
@@ -11,11 +12,12 @@ import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, count, pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linekeeper.llm.columns import indexes
 from linekeeper.operators.joins import join_split
 from linekeeper.sources.scratch import materialise
 
@@ -36,12 +38,6 @@ class _Segment:
         word = F.shiftrightunsigned(F.col(code)[self.word], self.shift)
         return word.bitwiseAND((1 << self.width) - 1)
 
-    def flips(self, radius: int) -> Column:
-        """All masks of this width with ``radius`` bits set."""
-        chosen = combinations(range(self.width), radius)
-        masks = ", ".join(str(sum(1 << bit for bit in bits)) for bits in chosen)
-        return F.expr(f"array({masks})").cast("array<bigint>")
-
 
 def sign_code(vector: Column, bits: int) -> Column:
     """A vector's code, as 64-bit words: bit i is set if component i is positive.
@@ -121,11 +117,11 @@ def _first(rows: DataFrame, k: int, group: str, *order: Column) -> DataFrame:
 
 def _segments(bits: int, size: int) -> list[_Segment]:
     """Segments about as wide as it takes to spread ``size`` codes over their buckets."""
-    width = min(32, max(4, round(math.log2(1 + size / _CODES_PER_BUCKET))))
+    width = min(32, max(4, math.log2(1 + size / _CODES_PER_BUCKET)))
     segments = []
     for word, start in enumerate(range(0, bits, WORD_BITS)):
         length = min(WORD_BITS, bits - start)
-        parts = math.ceil(length / width)
+        parts = max(1, round(length / width))
         cuts = [length * part // parts for part in range(parts + 1)]
         segments += [_Segment(word, low, high - low) for low, high in pairwise(cuts)]
     return segments
@@ -135,23 +131,25 @@ def _probe(
     pending: DataFrame, index: DataFrame, segments: list[_Segment], radius: int
 ) -> DataFrame:
     """The items that are first seen at this radius and lie within their query's ``bound``."""
-    homes = [
-        F.struct(segment.of("query").alias("home"), segment.flips(radius).alias("flips"))
-        for segment in segments
-    ]
+    homes = [F.struct(s.of("query").alias("bucket"), F.lit(s.width).alias("bit")) for s in segments]
+    # No item is nearer than the rank of the probe that first sees it.
+    this_sighting = F.col("segment") + radius * len(segments)
     # The planner takes the probes to be as few as the queries. Left alone, it would make them all
     # in one task and broadcast them.
     probes = (
         pending.repartition(pending.sparkSession.sparkContext.defaultParallelism)
-        .select("query", "bound", F.posexplode(F.array(*homes)).alias("segment", "ring"))
-        .select("query", "bound", "segment", "ring.home", F.explode("ring.flips").alias("flip"))
-        .select("query", "bound", "segment", F.expr("home ^ flip").alias("bucket"))
+        .select("query", "bound", F.posexplode(F.array(*homes)).alias("segment", "home"))
+        .where(this_sighting <= F.col("bound"))
+        .select("query", "bound", "segment", "home.*")
     )
+    for _ in range(radius):
+        probes = probes.withColumn("bit", F.explode(indexes(F.col("bit"))))
+        probes = probes.withColumn("bucket", F.expr("bucket ^ shiftleft(1L, bit)"))
+
     gaps = [F.bit_count(segment.of("query").bitwiseXOR(segment.of("code"))) for segment in segments]
     distance = reduce(operator.add, gaps)
     # An item counts only under the first of its nearest segments, so it is never found twice.
     sightings = [gap * len(gaps) + number for number, gap in enumerate(gaps)]
-    this_sighting = F.col("segment") + radius * len(gaps)
     is_first = F.least(this_sighting, *sightings) == this_sighting
     return (
         join_split(probes.hint("merge"), index, ["segment", "bucket"])
