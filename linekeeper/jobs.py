@@ -21,6 +21,7 @@ from linekeeper.plans import (
     service_master,
     status_history,
     whole_day,
+    worklist,
 )
 from linekeeper.streaming import actions, feed, files, live_refresh
 
@@ -94,6 +95,7 @@ JOBS = {
         debts.attribute_payments,
         balance_summary.debt_balance_summary,
         balance_summary.balance_summary_outbox,
+        worklist.collection_worklist,
         whole_day.whole_day_cycle,
         base_tables.snapshot_base_tables,
         base_tables.referential_integrity,

@@ -18,6 +18,7 @@ from itertools import groupby, pairwise
 from tests.support.tables import read_table
 
 STAMPS = ["download_start", "download_end", "sql1_start", "sql1_end", "sql2_end"]
+EXCLUDED = {993623, 988348, 1244113, 1170435}
 
 
 def days_between(first: date, last: date) -> list[date]:
@@ -102,6 +103,13 @@ def account_of(row) -> tuple:
     return row.cod_sistema, row.cod_cliente, row.cod_cuenta.rstrip(" ")
 
 
+def number_of(record) -> str | None:
+    if record.tipo_detalle != 1 or record.descripcion is None:
+        return None
+    number = record.descripcion.strip(" ")
+    return number[1:16].rstrip(" ") if number.startswith(("0", "#")) else number
+
+
 def kind_of(name: str) -> str | None:
     if "TRAN_DEUDA" in name:
         return "debt"
@@ -345,6 +353,27 @@ class BruteForce:
             if days:
                 yield *account, sum(bands), *bands, min(filter(None, days), default=None)
 
+    def collection_worklist(self) -> Iterator[tuple]:
+        statuses = self._statuses_by_pair([service.cod_estado for service in self._services])
+        person_of = {d: person for d, person in self._person_of.items() if d not in EXCLUDED}
+        answers, leads = defaultdict(list), defaultdict(list)
+        for action in self._table("gestion"):
+            if action.contacto and action.fecha_gestion:
+                answers[action.id_detalle].append(action.fecha_gestion)
+        for record in self._records:
+            number, person = number_of(record), person_of.get(record.moroso)
+            if len(number or "") >= 7:
+                rank = bool(statuses[person, number]), max(answers[record.id_detalle], default=None)
+                leads[person].append((*rank, record.id_detalle, record.moroso, number))
+        with_debtor = set(person_of.values())
+        for *account, balance, _, _, _, _, oldest in self.debt_aging():
+            persons = self._persons[account[0], account[1]]
+            own = [lead for person in persons for lead in leads[person]]
+            needs = {"no_person": persons, "no_debtor": persons & with_debtor, "no_phone": own}
+            obstacle = next((name for name, found in needs.items() if not found), None)
+            best = max(own, key=lambda x: (x[0], x[1] or date.min, x[2]), default=[None] * 5)
+            yield *account, balance, oldest, obstacle, *best
+
     def attribute_payments(self) -> Iterator[tuple]:
         contacts = defaultdict(list)
         for action in self._table("gestion"):
@@ -462,10 +491,8 @@ class BruteForce:
     def _after_passes(self, states: list, merged: list) -> list:
         statuses, after = self._statuses_by_pair(merged), []
         for record, state in zip(self._records, states, strict=True):
-            if record.tipo_detalle == 1 and None not in (state, record.descripcion):
-                number = record.descripcion.strip(" ")
-                number = number[1:16].rstrip(" ") if number.startswith(("0", "#")) else number
-                found = statuses[self._person_of.get(record.moroso), number]
+            if state is not None:
+                found = statuses[self._person_of.get(record.moroso), number_of(record)]
                 state = 7 if found & {20, 22, 23, 24, 25} else state
                 state = 8 if 30 in found and state not in (2, 10) else state
                 state = 6 if found & {10, 21} and state not in (2, 3) else state
@@ -473,11 +500,11 @@ class BruteForce:
         return after
 
     def _statuses_by_pair(self, merged: list) -> dict[tuple, set[int]]:
-        excluded = {993623, 988348, 1244113, 1170435}
-        eligible = {person for debtor, person in self._person_of.items() if debtor not in excluded}
+        eligible = {person for debtor, person in self._person_of.items() if debtor not in EXCLUDED}
         accounts = set(map(account_of, self._table("master_cuenta")))
         systems = {row.cod_sistema for row in self._table("core_sistema")}
         listed = {row.cod_estado for row in self._table("core_estado_servicio")}
+        listed &= {10, 20, 21, 22, 23, 24, 25, 30}
         statuses = defaultdict(set)
         for service, status in zip(self._services, merged, strict=True):
             on_record = service.cod_sistema in systems and account_of(service) in accounts

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from linekeeper.plans import balance_summary, debts
+from linekeeper.plans import balance_summary, debts, worklist
 from linekeeper.sources.quarantine import read_quarantine
 from tests.support.compare import rows_of
 from tests.support.tables import MOVEMENT_KINDS, ONE_DEBTOR, action, archive, delivered, run
@@ -153,6 +153,29 @@ def test_a_payment_goes_to_the_last_contact_within_the_window(spark, inputs):
     ]
 
 
+def test_the_worklist_prefers_confirmed_then_answered_then_newer_phones(spark, inputs):
+    rows = ONE_DEBTOR | {
+        "saldo_inicial": [(client, 1, client, "A", None, 5) for client in range(1, 6)],
+        "master_cliente": [(1, 1, 100), (1, 2, 200), (1, 3, 300), (1, 4, 400), (1, 5, None)],
+        "moroso": [(1, 100), (2, 200), (3, 300), (993623, 400)],
+        "master_servicio": [(1, 1, "A", "s", 20, "9000001")],
+        "detalle_moroso": [
+            *((n, debtor, f"900000{n}", 1, 1) for n, debtor in enumerate([1, 1, 1, 2, 2, 2])),
+            *[(6, 3, "S/N", 1, 1), (7, 993623, "9000007", 1, 1)],
+        ],
+        "gestion": [action(n, "2025-01-02", id_detalle=n, contacto=n < 5) for n in (2, 3, 4, 5)],
+    }
+    listed = worklist.collection_worklist(spark, inputs([], [], **rows))
+
+    assert rows_of(listed.select("cod_cliente", "obstacle", "id_detalle", "confirmed")) == [
+        (1, None, 1, True),
+        (2, None, 4, False),
+        (3, "no_phone", None, None),
+        (4, "no_debtor", None, None),
+        (5, "no_person", None, None),
+    ]
+
+
 def test_each_message_is_queued_once_and_keeps_the_attachment_it_names(spark, inputs, out_dir):
     asks = {"send_excel_file": " True", "emails_cc": "a@x.example, ,A@x.example"}
     runs = [
