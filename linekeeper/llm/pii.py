@@ -19,6 +19,7 @@ from linekeeper.llm.pii_patterns import (
     sure_spans,
 )
 from linekeeper.llm.tagger import SPANS, Tagger, train_tagger
+from linekeeper.sources.scratch import materialise
 
 TRAINING_DOCUMENTS = 20_000
 
@@ -39,6 +40,8 @@ def tagger_from_patterns(
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(max(documents.count(), 1)))
     sample = documents.where(lot < training_documents)
     labelled = map_slices(sample, ["text"], [valid_text("text")], compute, f"spans {SPANS}")
+    # Labelling and cutting excerpts in one task would double the Python workers on each executor.
+    labelled = materialise(labelled)
     return train_tagger(labelled, KINDS, respellings=RESPELLINGS, decoys=DECOYS, seed=seed)
 
 
