@@ -81,6 +81,8 @@ def drop_near_duplicates(
     ).alias("key")
     keyed = simhash_fingerprints(documents.select(key, "text"), shingle_words, ["key"])
     least = _least_linked(materialise(keyed), F.col("key"), max_distance)
+    # With keys of exactly one type, the join reuses the shuffle that drops repeated rows.
+    key = key.cast(least.schema["least"].dataType).alias("key")
     return (
         documents.select(key, F.struct(*carried(documents.columns, [])).alias("row"))
         .dropDuplicates(["key"])
