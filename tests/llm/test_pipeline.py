@@ -35,7 +35,10 @@ def test_planted_cases_are_caught_and_clean_documents_pass(spark, samples, tmp_p
         5003: split[:2000] + " someone@example.org and so on.",
     }
     odd = [(doc_id and doc_id + 5000, text) for doc_id, text in ODD_ROWS]
-    added = [{"doc_id": doc_id, "text": text} for doc_id, text in [*planted.items(), *odd]]
+    added = [
+        {"doc_id": doc_id, "text": text, "n_chars": len(text) if text else None}
+        for doc_id, text in [*planted.items(), *odd]
+    ]
     corpus = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
     pq.write_table(corpus, tmp_path / "documents.parquet")
     pq.write_table(labels, tmp_path / "labels.parquet")
