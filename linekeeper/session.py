@@ -18,6 +18,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Plans are described to listeners again at every adaptive step; the short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation starts with a zeroed page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Micro-batches and graph steps repeat their plans; keep and share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
