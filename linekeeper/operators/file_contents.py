@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.times import date_of
+from linekeeper.operators.joins import maybe_matching
 from linekeeper.sources.logs import not_logged
 from linekeeper.sources.scratch import materialise
 from linekeeper.sources.versions import write_parquet
@@ -20,12 +21,7 @@ def files_to_open(files: DataFrame, picks: DataFrame) -> DataFrame:
     The picks' ids are hashed into a bitmap of fixed size, whose nonzero words are broadcast. With a
     million picks it lets through one in 270 of the other files uploaded in the same days.
     """
-    hashed = F.xxhash64("file_id")
-    word = F.shiftrightunsigned(hashed, 6) % BROADCAST_ROWS
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = picks.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return files.where(_within_span_of(picks)).join(F.broadcast(bitmap), is_marked, "left_semi")
+    return maybe_matching(files.where(_within_span_of(picks)), picks, ["file_id"], BROADCAST_ROWS)
 
 
 def land_files(files: DataFrame, picks: DataFrame, path: str) -> None:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No broadcast is forced here: Spark broadcasts a side whose size is under its threshold and
-shuffles both sides otherwise.
+Only a bitmap of fixed size is broadcast by force. Any other side is broadcast if Spark finds its
+size under the threshold, and shuffled otherwise.
 """
 
 from collections.abc import Sequence
@@ -46,6 +46,20 @@ def flag_matching(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: st
     return join_split(rows, keys, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def maybe_matching(rows: DataFrame, other: DataFrame, on: Sequence[str], words: int) -> DataFrame:
+    """The rows whose key occurs in ``other``, and some more, without a shuffle of ``rows``.
+
+    The keys of ``other`` are hashed into a bitmap of so many 64-bit ``words``, of which the nonzero
+    ones are broadcast. A row without a match gets through as often as a bit is set.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    word = F.shiftrightunsigned(hashed, 6) % words
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = other.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def is_listed(code_list: DataFrame, name: str) -> Column:
     """Whether the column ``name`` holds one of the codes in a list's column of that name.
 

@@ -49,6 +49,16 @@ def test_keys_of_different_types_are_refused_rather_than_missed(spark):
         joins.join_split(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
 
 
+@pytest.mark.parametrize("words, most_strays", [(1, 2_000), (1_024, 20)])
+def test_a_bitmap_of_any_size_loses_no_match_whatever_the_key_type(strained, words, most_strays):
+    wanted = strained.range(0, 2_000, 10).select(F.col("id").cast("int"))
+
+    passed = rows_of(joins.maybe_matching(strained.range(2_000), wanted, ["id"], words))
+
+    assert [row for row in passed if row[0] % 10 == 0] == rows_of(wanted)
+    assert len(passed) <= 200 + most_strays
+
+
 @pytest.mark.parametrize("longest_inlined", [0, 1_000])
 def test_code_lists_of_any_length(spark, monkeypatch, longest_inlined):
     monkeypatch.setattr(joins, "LONGEST_INLINED_LIST", longest_inlined)
