@@ -6,6 +6,10 @@ of a query's segments are probed, every code nearer than that has been seen. The
 per step, in only as many segments as a query still needs, and the query leaves as soon as its kth
 verified distance is covered.
 (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012.)
+
+A crowded bucket's items are cut into blocks and its queries into lanes, and each block meets each
+lane under a join key of its own. A query first searches one block of its bucket and then ever more,
+so that the distances it has already found rule out nearly all pairs as they are compared.
 """
 
 import math
@@ -22,8 +26,11 @@ from linekeeper.operators.joins import join_split
 from linekeeper.sources.scratch import materialise
 
 WORD_BITS = 64
+BLOCK_CODES = 256
 # A probe is shuffled and a candidate merely compared, so buckets should hold a few codes each.
 _CODES_PER_BUCKET = 8
+_WAVE_GROWTH = 32
+_BUCKET = ["segment", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -39,6 +46,23 @@ class _Segment:
         return word.bitwiseAND((1 << self.width) - 1)
 
 
+@dataclass(frozen=True)
+class _Index:
+    """The items by bucket, block and lane, and how many of the last two crowded buckets have."""
+
+    segments: list[_Segment]
+    entries: DataFrame
+    crowded: DataFrame
+    most_blocks: int
+
+    def waves(self, radius: int) -> list[range]:
+        """The blocks to search, step by step. Only the first radius starts without any bound."""
+        cuts = [0, self.most_blocks if radius else 1]
+        while cuts[-1] < self.most_blocks:
+            cuts.append(min(cuts[-1] * _WAVE_GROWTH, self.most_blocks))
+        return [range(low, high) for low, high in pairwise(cuts)]
+
+
 def sign_code(vector: Column, bits: int) -> Column:
     """A vector's code, as 64-bit words: bit i is set if component i is positive.
 
@@ -58,7 +82,11 @@ def sign_code(vector: Column, bits: int) -> Column:
 
 
 def nearest_codes(
-    items: DataFrame, queries: DataFrame, k: int = 10, bits: int = WORD_BITS
+    items: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    bits: int = WORD_BITS,
+    block_codes: int = BLOCK_CODES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``neighbour_id`` and ``distance`` of each query's k nearest items.
 
@@ -66,28 +94,29 @@ def nearest_codes(
     columns are ignored. Ties go to the smaller id, and a query that is also an item finds itself.
     Repeated rows count once. Rows with a null id, or a null or incomplete code, neither search nor
     are found. With fewer than k items a query gets them all, and with none it gets no row.
+    ``block_codes`` is the size of a crowded bucket's blocks and lanes, and changes no result.
     """
-    if k < 1 or bits < 1:
-        raise ValueError("k and bits must be positive.")
+    if min(k, bits, block_codes) < 1:
+        raise ValueError("k, bits and block_codes must be positive.")
     queries = materialise(_usable(queries, bits))
     # Of the items that share a code, only the k smallest ids can be anyone's neighbour.
     items = materialise(_first(_usable(items, bits), k, "code", F.col("id")))
     size = items.count()
     segments = _segments(bits, size)
-    buckets = F.posexplode(F.array(*(segment.of("code") for segment in segments)))
-    index = items.select("id", "code", buckets.alias("segment", "bucket"))
+    sought = queries.select("code").distinct()
+    index = _index(items, sought, segments, block_codes)
 
     neighbour = f"struct<distance: int, id: {items.schema['id'].dataType.simpleString()}>"
-    pending = queries.select(F.col("code").alias("query")).distinct()
-    pending = pending.withColumn("best", F.array().cast(f"array<{neighbour}>"))
+    pending = sought.toDF("query").withColumn("best", F.array().cast(f"array<{neighbour}>"))
     kth_distance = F.coalesce(F.get("best", min(k, size) - 1)["distance"], F.lit(bits))
     settled = []
     for radius in count():
-        found = _probe(pending.withColumn("bound", kth_distance), index, segments, radius)
-        state = materialise(_merge(pending, found, k))
+        for wave in index.waves(radius):
+            found = _probe(pending.withColumn("bound", kth_distance), index, radius, wave)
+            pending = materialise(_merge(pending, found, k))
         is_covered = kth_distance < len(segments) * (radius + 1)
-        settled.append(state.where(is_covered))
-        pending = state.where(~is_covered)
+        settled.append(pending.where(is_covered))
+        pending = pending.where(~is_covered)
         if not size or pending.isEmpty():
             break
 
@@ -127,10 +156,41 @@ def _segments(bits: int, size: int) -> list[_Segment]:
     return segments
 
 
-def _probe(
-    pending: DataFrame, index: DataFrame, segments: list[_Segment], radius: int
-) -> DataFrame:
-    """The items that are first seen at this radius and lie within their query's ``bound``."""
+def _index(
+    items: DataFrame, sought: DataFrame, segments: list[_Segment], block_codes: int
+) -> _Index:
+    """File the items. A bucket is crowded if many of them, or many ``sought`` codes, fall in it."""
+
+    def filed(rows: DataFrame) -> DataFrame:
+        buckets = F.posexplode(F.array(*(segment.of("code") for segment in segments)))
+        return rows.select("*", buckets.alias(*_BUCKET))
+
+    def parts(is_counted: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(is_counted) / block_codes), F.lit(1)).cast("int")
+
+    both = filed(items.unionByName(sought, allowMissingColumns=True))
+    sizes = both.groupBy(_BUCKET).agg(
+        parts(F.isnotnull("id")).alias("blocks"), parts(F.isnull("id")).alias("lanes")
+    )
+    crowded = materialise(sizes.where("blocks > 1 OR lanes > 1"))
+    entries = _with_parts(filed(items), crowded).select(
+        "id",
+        "code",
+        *_BUCKET,
+        F.pmod(F.hash("id", "code"), F.col("blocks")).alias("block"),
+        F.explode(indexes(F.col("lanes"))).alias("lane"),
+    )
+    return _Index(segments, entries, crowded, crowded.agg(F.max("blocks")).first()[0] or 1)
+
+
+def _with_parts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the numbers of ``blocks`` and ``lanes`` of each row's bucket."""
+    return join_split(rows, crowded, _BUCKET, "left").fillna(1, ["blocks", "lanes"])
+
+
+def _probe(pending: DataFrame, index: _Index, radius: int, wave: range) -> DataFrame:
+    """The items of a wave that are first seen at this radius and lie within a query's ``bound``."""
+    segments = index.segments
     homes = [F.struct(s.of("query").alias("bucket"), F.lit(s.width).alias("bit")) for s in segments]
     # No item is nearer than the rank of the probe that first sees it.
     this_sighting = F.col("segment") + radius * len(segments)
@@ -145,6 +205,14 @@ def _probe(
     for _ in range(radius):
         probes = probes.withColumn("bit", F.explode(indexes(F.col("bit"))))
         probes = probes.withColumn("bucket", F.expr("bucket ^ shiftleft(1L, bit)"))
+    last_block = F.least("blocks", F.lit(wave.stop)) - 1
+    probes = (
+        _with_parts(probes, index.crowded)
+        .where(last_block >= wave.start)
+        .withColumn("block", F.explode(F.sequence(F.lit(wave.start), last_block)))
+        .withColumn("lane", F.pmod(F.hash("query"), F.col("lanes")))
+    )
+    entries = index.entries.where(F.col("block").between(wave.start, wave.stop - 1))
 
     gaps = [F.bit_count(segment.of("query").bitwiseXOR(segment.of("code"))) for segment in segments]
     distance = reduce(operator.add, gaps)
@@ -152,7 +220,7 @@ def _probe(
     sightings = [gap * len(gaps) + number for number, gap in enumerate(gaps)]
     is_first = F.least(this_sighting, *sightings) == this_sighting
     return (
-        join_split(probes.hint("merge"), index, ["segment", "bucket"])
+        join_split(probes.hint("merge"), entries, [*_BUCKET, "block", "lane"])
         .where((distance <= F.col("bound")) & is_first)
         .select("query", F.struct(distance.alias("distance"), "id").alias("neighbour"))
     )

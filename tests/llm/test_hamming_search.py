@@ -54,6 +54,18 @@ def test_long_codes_with_copies_ties_and_unusable_rows(strained):
     assert in_order(found) == brute_force(codes, queries, 5)
 
 
+def test_a_bucket_that_holds_most_items_and_queries_is_searched_exactly_in_blocks(strained):
+    dice = random.Random(2)
+    codes = {i: dice.getrandbits(10) << 10 if i % 4 else dice.getrandbits(20) for i in range(400)}
+    queries = {i: code for i, code in codes.items() if i % 8 == 1}
+
+    def table(rows: dict[int, int]):
+        return frame(strained, [(i, [code]) for i, code in rows.items()], CODES)
+
+    found = nearest_codes(table(codes), table(queries), k=4, bits=20, block_codes=5).collect()
+    assert in_order(found) == brute_force(codes, queries, 4)
+
+
 def test_fewer_items_than_k_are_all_returned_however_far(spark):
     items = frame(spark, [(1, [0b0000]), (2, [0b0111])], CODES)
 
