@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linekeeper.llm.batches import map_slices
 from linekeeper.llm.columns import or_empty
-from linekeeper.operators.joins import join_split
+from linekeeper.operators.joins import join_split, maybe_matching
 from linekeeper.sources.scratch import materialise
 
 ACCEPTED_FROM = 0.3
@@ -45,6 +45,8 @@ _KINDS = string.ascii_uppercase, string.digits, ".,", set(string.punctuation) -
 _BYTE_KINDS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _KINDS], float)
 _ROWS_PER_TASK = 50_000
 _SCORE_STEPS = 256
+# With a million labels, a bitmap of this many words lets one in 17 unlabelled texts through.
+_BITMAP_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -112,8 +114,9 @@ def fit_quality(
     """
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     known = known.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
-    # The labels meet the statistics and not the texts, so no text is ever shuffled.
-    rows = materialise(join_split(document_statistics(documents), known, ["doc_id"]))
+    # Few unlabelled texts are measured, and labels meet only statistics, so no text is shuffled.
+    texts = maybe_matching(documents.select("doc_id", "text"), known, ["doc_id"], _BITMAP_WORDS)
+    rows = materialise(join_split(document_statistics(texts), known, ["doc_id"]))
     each = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     size, centre, spread = rows.agg(
         F.count("*"),

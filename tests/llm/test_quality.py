@@ -5,6 +5,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from linekeeper.llm import quality
 from linekeeper.llm.queries import quality_scores, training_labels
@@ -55,6 +56,16 @@ def test_odd_rows_and_the_ridge_solution(strained):
     assert model.weights == pytest.approx(dual @ design, abs=1e-8)
 
 
+def test_the_fit_does_not_measure_unlabelled_texts(strained):
+    text = F.when(F.col("id") < 2, F.lit([PROSE, JUNK])[F.col("id")])
+    unreadable = F.raise_error(F.lit("An unlabelled text was measured."))
+    docs = strained.range(500).select("id", text.otherwise(unreadable)).toDF("doc_id", "text")
+    labels = frame(strained, [(0, 1), (1, 0)], LABELS)
+
+    alone = quality.fit_quality(documents(strained, [(0, PROSE), (1, JUNK)]), labels)
+    assert quality.fit_quality(docs, labels).weights == pytest.approx(alone.weights)
+
+
 def test_with_nothing_to_learn_from_every_text_scores_one_half(spark):
     model = quality.fit_quality(documents(spark, []), frame(spark, [], LABELS))
 
