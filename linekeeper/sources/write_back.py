@@ -38,6 +38,12 @@ def unpacked(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def without_notes(table: str, rows: DataFrame) -> DataFrame:
+    """Like :func:`unpacked`, with the table's own columns only."""
+    whole = unpacked(table, rows)
+    return whole.drop(*(name for name in whole.columns if name.startswith(NOTE_PREFIX)))
+
+
 def write_back(version: Draft, table: str, rows: DataFrame) -> DataFrame:
     """Add an updated table to a version, and return its rows as written."""
     version.write(table, unpacked(table, rows))

@@ -1,8 +1,9 @@
 """The refresh as a stream: service statuses and phone states follow the reports as they arrive.
 
 A service remembers which report gave it its status, so an older report that arrives later is
-ignored, and phone states always start from the stored ones. The tables therefore depend only on
-which reports have arrived, not on their order or batching.
+ignored. A record remembers its stored state and how many services each pass has for it, so a batch
+only adds and subtracts the services that it moved. The tables therefore depend only on which
+reports have arrived, not on their order or batching.
 """
 
 from functools import partial
@@ -12,16 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linekeeper.operators.candidates import (
+    PAIR,
     count_hits,
     counting_services,
     debtor_accounts,
+    hits_column,
+    in_pass,
     pair_hits,
-    with_service_number,
 )
-from linekeeper.operators.cascade import phone_records, refreshed_records
+from linekeeper.operators.cascade import cascade_states, refreshed_records, with_hits, with_number
 from linekeeper.operators.delta import MATCH_KEY, REPORT_ORDER, latest_reports, rejected_reports
-from linekeeper.operators.joins import join_split
-from linekeeper.operators.services import join_reports, merge_newer_statuses
+from linekeeper.operators.joins import join_split, keep_matching
+from linekeeper.operators.services import (
+    join_reports,
+    merge_newer_statuses,
+    status_changed,
+    status_flows,
+)
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.session import side_by_side
 from linekeeper.sources.layered import LAYER, LayeredTable
@@ -30,7 +38,7 @@ from linekeeper.sources.schemas import SCHEMAS, SERVICE_KEY
 from linekeeper.sources.scratch import materialise, output_folder
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Store
-from linekeeper.sources.write_back import unpacked
+from linekeeper.sources.write_back import without_notes
 from linekeeper.streaming.landing import catch_up, each_batch
 
 
@@ -40,8 +48,8 @@ def follow_refresh(
     """Update the services and then the contact records after each batch; quarantine bad reports.
 
     The first batch writes both tables whole. A later one writes only the services it reports on
-    and the records that hold one of their numbers. The other tables and the rules are taken to be
-    fixed: to change them, start again with a new ``out_dir``.
+    and the records that gain or lose one of them, and searches each table once to find those. The
+    other tables and the rules are taken to be fixed: to change them, start with a new ``out_dir``.
     """
     refresher = _Refresher(delta.sparkSession, data_dir, out_dir, rules)
     return each_batch(delta, out_dir, refresher.apply)
@@ -49,12 +57,12 @@ def follow_refresh(
 
 def read_services(spark: SparkSession, out_dir: str) -> DataFrame:
     """``master_servicio`` as :func:`follow_refresh` maintains it."""
-    return unpacked("master_servicio", _service_table(spark, out_dir).read().drop("status_as_of"))
+    return without_notes("master_servicio", _service_table(spark, out_dir).read())
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """``detalle_moroso`` as :func:`follow_refresh` maintains it."""
-    return unpacked("detalle_moroso", _record_table(spark, out_dir).read().drop("old_estado"))
+    return without_notes("detalle_moroso", _record_table(spark, out_dir).read())
 
 
 def stream_delta_refresh(
@@ -90,7 +98,6 @@ class _Refresher:
     ) -> None:
         self._spark, self._out_dir, self._rules = spark, out_dir, rules
         self._stored = Tables(spark, data_dir)
-        self._stored_records = self._stored.for_update("detalle_moroso")
         self._services = _service_table(spark, out_dir)
         self._records = _record_table(spark, out_dir)
 
@@ -99,40 +106,54 @@ class _Refresher:
             *MATCH_KEY, "cod_estado", F.struct(*REPORT_ORDER).alias("reported_as_of")
         )
         quarantine = f"{self._out_dir}/quarantine"
-        (records, services), accounts, _ = side_by_side(
+        merged, accounts, _ = side_by_side(
             self._spark,
-            partial(self._merge_later if batch_id else self._merge_first, reports, batch_id),
+            partial(self._merge, reports, batch_id),
             self._accounts,
             partial(append_new, rejected_reports(batch), quarantine, ["line_id"]),
         )
+        records = (self._recounted if batch_id else self._counted)(merged, accounts)
+        state = cascade_states(self._rules, F.col("old_estado"))[-1]
+        self._records.update(records.withColumn("tipo_estado", state), batch_id)
+
+    def _merge(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """Write and return the batch's services, with their status before it as ``old_estado``."""
+        if batch_id:
+            # As a table the reports have a size: if it is small, the services are not shuffled.
+            reports = materialise(reports)
+            services = self._services.read(partial(join_reports, reports=reports, how="left_semi"))
+        else:
+            never_reported = F.lit(None).cast(reports.schema["reported_as_of"].dataType)
+            stored = self._stored.for_update("master_servicio")
+            services = stored.withColumn("status_as_of", never_reported)
+        notes = {"old_estado": F.col("cod_estado"), "batch_id": F.lit(batch_id).cast("bigint")}
+        merged = merge_newer_statuses(services.withColumns(notes), reports)
+        # A folded layer also holds the services of earlier batches, whose moves were counted then.
+        return self._services.update(merged, batch_id).where(F.col("batch_id") == batch_id)
+
+    def _counted(self, services: DataFrame, accounts: DataFrame) -> DataFrame:
+        """All records, with their person, their number and the hits of every pass."""
         counting = counting_services(services, self._stored, self._rules, accounts)
-        hits = count_hits(counting, self._rules)
-        refreshed = refreshed_records(records, self._stored.debtors, hits, self._rules)
-        self._records.update(refreshed, batch_id)
-
-    def _merge_first(self, reports: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write all services. Returns the records to refresh, here all, and their services."""
-        never_reported = F.lit(None).cast(reports.schema["reported_as_of"].dataType)
-        stored = self._stored.for_update("master_servicio")
-        services = stored.withColumn("status_as_of", never_reported)
-        merged = self._services.update(merge_newer_statuses(services, reports), batch_id)
-        return self._stored_records, merged
-
-    def _merge_later(self, reports: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Write the reported services. Returns the records and services that share their numbers.
-
-        Reports and numbers are materialised so that, when they are few, the large tables are
-        filtered as they are scanned instead of being shuffled.
-        """
-        reports = materialise(reports)
-        reported = self._services.read(only=partial(join_reports, reports=reports, how="left_semi"))
-        merged = self._services.update(merge_newer_statuses(reported, reports), batch_id)
-        numbers = materialise(with_service_number(merged).select("phone").distinct())
-        affected = partial(join_split, lookup=numbers, on=["phone"], how="left_semi")
-        return (
-            affected(phone_records(self._stored_records)).drop("phone"),
-            self._services.read(only=lambda layers: affected(with_service_number(layers))),
+        stored = self._stored.for_update("detalle_moroso")
+        numbered = with_number(stored.withColumn("old_estado", F.col("tipo_estado")))
+        records = with_hits(numbered, self._stored.debtors, count_hits(counting, self._rules))
+        return records.fillna(0, list(map(hits_column, self._rules.numbered)))
+
+    def _recounted(self, merged: DataFrame, accounts: DataFrame) -> DataFrame:
+        """The records for which a service entered or left a pass, with their new hits."""
+        sides = {"old_estado": "from_estado", "cod_estado": "to_estado"}
+        flows = status_flows(merged.where(status_changed()).withColumnsRenamed(sides))
+        passes = {hits_column(pass_no): rule for pass_no, rule in self._rules.numbered.items()}
+        nets = (F.sum(F.when(in_pass(r), F.col("flow")).otherwise(0)) for r in passes.values())
+        gains = materialise(
+            counting_services(flows, self._stored, self._rules, accounts)
+            .groupBy(PAIR)
+            .agg(F.array(*nets).alias("gains"))
+            .where(F.exists("gains", lambda gain: gain != 0))
         )
+        affected = self._records.read(partial(keep_matching, other=gains, on=PAIR))
+        hits = {name: F.col(name) + F.col("gains")[place] for place, name in enumerate(passes)}
+        return join_split(affected, gains, PAIR).withColumns(hits).drop("gains")
 
     def _accounts(self) -> DataFrame:
         """Who owns which account does not depend on the reports, so it is worked out once."""

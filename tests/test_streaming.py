@@ -1,11 +1,14 @@
 """The streams, fed out of order, stopped after every batch, and made to repeat batches."""
 
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from linekeeper.sources.layered import LayeredTable
 from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
 from linekeeper.streaming import actions, feed, files, live_refresh
@@ -72,6 +75,30 @@ def test_a_later_batch_rewrites_only_the_rows_it_affects(spark, feed_to, tables,
         assert Store(spark, f"{out_dir}/{table}").latest().read("rows").count() == 1
 
 
+def test_a_move_counts_once_across_a_stop_and_a_fold(feed_to, tables, monkeypatch):
+    monkeypatch.setattr(live_refresh, "LayeredTable", partial(LayeredTable, fold_every=2))
+    static = tables(
+        **ONE_DEBTOR,
+        master_servicio=[(1, 1, "A", service, 20, "911") for service in "stu"],
+        detalle_moroso=[(1, 1, "911", 1, 1)],
+    )
+
+    def stopped_between_the_tables(*arguments, **options):
+        with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="Zero"):
+            broken.setattr(live_refresh, "cascade_states", lambda *_: 1 / 0)
+            live_refresh.stream_delta_refresh(*arguments, **options)
+        return live_refresh.stream_delta_refresh(*arguments, **options)
+
+    def states_after(line_id, service, status, job=live_refresh.stream_delta_refresh):
+        reports = [report(line_id, "2025-01-01", service, status)]
+        return feed_to(job, static, master_servicio_delta=reports)
+
+    assert states_after(1, "s", 22) == [(1, 1, 7)]
+    assert states_after(2, "s", None) == [(1, 1, 7)]
+    assert states_after(3, "t", 40, stopped_between_the_tables) == [(1, 1, 7)]
+    assert states_after(4, "u", 40) == [(1, 1, 1)]
+
+
 def test_latest_status_counts_late_reports_without_taking_them(feed_to):
     def statuses_after(*reports):
         return feed_to(feed.stream_latest_status, master_servicio_delta=reports)
