@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linekeeper.functions.phones import service_number
 from linekeeper.operators.joins import is_listed, join_split, keep_matching
+from linekeeper.operators.sieve import Sieve
 from linekeeper.rules import PhonePass, RefreshRules
 from linekeeper.sources.schemas import ACCOUNT_KEY, CLIENT_KEY
 from linekeeper.sources.tables import Tables
@@ -48,6 +49,16 @@ def with_service_number(services: DataFrame) -> DataFrame:
     )
 
 
+def phone_sieve(numbered: DataFrame) -> Sieve:
+    """Picks the services or records whose ``phone`` may be that of one of these rows."""
+    return Sieve(numbered.where(F.col("phone").isNotNull()), ["phone"])
+
+
+def account_sieve(services: DataFrame) -> Sieve:
+    """Picks the accounts that one of these services may belong to, whatever their padding."""
+    return Sieve(services, [*CLIENT_KEY, F.rtrim("cod_cuenta")])
+
+
 def client_owners(clients: DataFrame) -> DataFrame:
     """Each client once for each ``cod_luna`` that it stands for."""
     return clients.where(F.col("cod_luna").isNotNull()).distinct()

@@ -4,11 +4,20 @@ The master holds each key once and reports are reduced per key before they meet
 have no hot keys, and they reuse the partitioning and order that the reduction leaves behind.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.functions.values import differs
 from linekeeper.operators.delta import MATCH_KEY, daily_reports, match_key, with_previous_report
+from linekeeper.operators.sieve import Sieve
+from linekeeper.sources.scratch import materialise
+
+
+def service_sieve(keyed: DataFrame) -> Sieve:
+    """Picks the services or reports that may share a key with these rows, padding aside."""
+    return Sieve(keyed, [match_key()["key_hash"]])
 
 
 def join_reports(services: DataFrame, reports: DataFrame, how: str) -> DataFrame:
@@ -48,9 +57,12 @@ def merge_newer_statuses(services: DataFrame, reports: DataFrame) -> DataFrame:
     """Merge reports that may be older than what the master has already taken.
 
     Reports carry a sortable ``reported_as_of``. The master keeps that of its current status in
-    ``status_as_of``, null for a stored status, so batches may be applied in any order.
+    ``status_as_of``, null for a stored status, so batches may be applied in any order. Services
+    without a report bypass the join.
     """
-    return take_newer_status(join_reports(services, reports, "left"))
+    reports = materialise(reports)
+    join = partial(join_reports, reports=reports, how="left")
+    return take_newer_status(service_sieve(reports).apply(services, join))
 
 
 def take_newer_status(joined: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linekeeper.operators.latest import latest_by
+from linekeeper.operators.sieve import Sieve
 from linekeeper.sources.logs import append_new, no_rows, read_days, read_log
 from linekeeper.sources.versions import Draft, Store
 
@@ -22,6 +23,9 @@ class LayeredTable:
     ``resolve`` picks the current rows from stacked layers. Every ``fold_every`` updates are folded
     into one layer, every ``fold_every`` of those into one, and so on. So a reader stacks few
     layers, and a row is rewritten only a few times however long the table lives.
+
+    If ``resolve`` only picks the latest row of each ``key``, naming that key spares it the rows of
+    the first layer that were never updated.
     """
 
     store: Store
@@ -29,6 +33,7 @@ class LayeredTable:
     resolve: Callable[[DataFrame], DataFrame]
     partition_by: str | None = None
     fold_every: int = 32
+    key: Sequence[str] = ()
 
     def update(self, changes: DataFrame, number: int | None = None) -> DataFrame:
         """Add a layer and return its rows. A ``number`` that is already published is a replay."""
@@ -55,7 +60,16 @@ class LayeredTable:
             return no_rows(self.store.spark, self.schema)
         layers = self._stack(published, depth=len(published))
         picked = only(layers) if only else layers
-        current = self.resolve(picked) if len(published) > 1 else picked
+        if len(published) == 1:
+            current = picked
+        elif only or not self.key:
+            current = self.resolve(picked)
+        else:
+            first = self.store.version(published[0]).read("rows")
+            updates = self._stack(published, depth=len(published) - 1)
+            current = Sieve(updates, self.key).apply(
+                first, lambda updated: self.resolve(updated.unionByName(updates))
+            )
         return current.select(layers.columns).drop(LAYER)
 
     def _span(self, position: int) -> int:

@@ -14,22 +14,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linekeeper.operators.candidates import (
     PAIR,
+    account_sieve,
     count_hits,
     counting_services,
     debtor_accounts,
     hits_column,
     in_pass,
     pair_hits,
+    phone_sieve,
+    with_service_number,
 )
-from linekeeper.operators.cascade import cascade_states, refreshed_records, with_hits, with_number
+from linekeeper.operators.cascade import cascade_states, refreshed_records, with_number, with_person
 from linekeeper.operators.delta import MATCH_KEY, REPORT_ORDER, latest_reports, rejected_reports
-from linekeeper.operators.joins import join_split, keep_matching
+from linekeeper.operators.joins import join_split
 from linekeeper.operators.services import (
     join_reports,
     merge_newer_statuses,
+    service_sieve,
     status_changed,
     status_flows,
+    take_newer_status,
 )
+from linekeeper.operators.sieve import Sieve
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.session import side_by_side
 from linekeeper.sources.layered import LAYER, LayeredTable
@@ -48,8 +54,9 @@ def follow_refresh(
     """Update the services and then the contact records after each batch; quarantine bad reports.
 
     The first batch writes both tables whole. A later one writes only the services it reports on
-    and the records that gain or lose one of them, and searches each table once to find those. The
-    other tables and the rules are taken to be fixed: to change them, start with a new ``out_dir``.
+    and the records that gain or lose one of them. It scans each table once to find those, and
+    shuffles little else. The other tables and the rules are taken to be fixed: to change them,
+    start with a new ``out_dir``.
     """
     refresher = _Refresher(delta.sparkSession, data_dir, out_dir, rules)
     return each_batch(delta, out_dir, refresher.apply)
@@ -118,31 +125,38 @@ class _Refresher:
 
     def _merge(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Write and return the batch's services, with their status before it as ``old_estado``."""
+        notes = {"old_estado": F.col("cod_estado"), "batch_id": F.lit(batch_id).cast("bigint")}
         if batch_id:
-            # As a table the reports have a size: if it is small, the services are not shuffled.
             reports = materialise(reports)
-            services = self._services.read(partial(join_reports, reports=reports, how="left_semi"))
+            services = self._services.read(service_sieve(reports).keep).withColumns(notes)
+            merged = take_newer_status(join_reports(services, reports, "inner"))
         else:
             never_reported = F.lit(None).cast(reports.schema["reported_as_of"].dataType)
             stored = self._stored.for_update("master_servicio")
-            services = stored.withColumn("status_as_of", never_reported)
-        notes = {"old_estado": F.col("cod_estado"), "batch_id": F.lit(batch_id).cast("bigint")}
-        merged = merge_newer_statuses(services.withColumns(notes), reports)
+            services = stored.withColumn("status_as_of", never_reported).withColumns(notes)
+            merged = merge_newer_statuses(services, reports)
         # A folded layer also holds the services of earlier batches, whose moves were counted then.
         return self._services.update(merged, batch_id).where(F.col("batch_id") == batch_id)
 
     def _counted(self, services: DataFrame, accounts: DataFrame) -> DataFrame:
         """All records, with their person, their number and the hits of every pass."""
-        counting = counting_services(services, self._stored, self._rules, accounts)
         stored = self._stored.for_update("detalle_moroso")
         numbered = with_number(stored.withColumn("old_estado", F.col("tipo_estado")))
-        records = with_hits(numbered, self._stored.debtors, count_hits(counting, self._rules))
+        on_record = phone_sieve(numbered).keep(with_service_number(services))
+        counting = counting_services(on_record, self._stored, self._rules, accounts)
+        hits = materialise(count_hits(counting, self._rules))
+        records = Sieve(hits, PAIR).apply(
+            with_person(numbered, self._stored.debtors),
+            partial(join_split, lookup=hits, on=PAIR, how="left"),
+        )
         return records.fillna(0, list(map(hits_column, self._rules.numbered)))
 
     def _recounted(self, merged: DataFrame, accounts: DataFrame) -> DataFrame:
         """The records for which a service entered or left a pass, with their new hits."""
         sides = {"old_estado": "from_estado", "cod_estado": "to_estado"}
-        flows = status_flows(merged.where(status_changed()).withColumnsRenamed(sides))
+        moved = merged.where(status_changed())
+        flows = status_flows(moved.withColumnsRenamed(sides))
+        accounts = account_sieve(moved).keep(accounts)
         passes = {hits_column(pass_no): rule for pass_no, rule in self._rules.numbered.items()}
         nets = (F.sum(F.when(in_pass(r), F.col("flow")).otherwise(0)) for r in passes.values())
         gains = materialise(
@@ -151,7 +165,7 @@ class _Refresher:
             .agg(F.array(*nets).alias("gains"))
             .where(F.exists("gains", lambda gain: gain != 0))
         )
-        affected = self._records.read(partial(keep_matching, other=gains, on=PAIR))
+        affected = self._records.read(Sieve(gains, PAIR).keep)
         hits = {name: F.col(name) + F.col("gains")[place] for place, name in enumerate(passes)}
         return join_split(affected, gains, PAIR).withColumns(hits).drop("gains")
 
@@ -176,4 +190,4 @@ def _table(spark: SparkSession, out_dir: str, name: str, key: list[str]) -> Laye
     def resolve(layers: DataFrame) -> DataFrame:
         return layers.groupBy(key).agg(F.max_by(F.struct("*"), LAYER).alias("row")).select("row.*")
 
-    return LayeredTable(Store(spark, f"{out_dir}/{name}"), SCHEMAS[name], resolve)
+    return LayeredTable(Store(spark, f"{out_dir}/{name}"), SCHEMAS[name], resolve, key=key)

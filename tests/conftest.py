@@ -1,12 +1,13 @@
 """Sessions and table folders shared by the tests."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from linekeeper.operators.running import HOT_GROUP_SETTING
 from linekeeper.session import build_session
@@ -79,6 +80,21 @@ def tables(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
     return lambda **rows: write_tables(tmp_path / f"tables-{next(numbers)}", **rows)
 
 
+@pytest.fixture
+def shuffles(monkeypatch, capsys) -> Callable[[], list[float]]:
+    """Returns the rows in each shuffle behind the tables written since it was last called."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.collect()
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    row_count = re.compile(r"ShuffleQueryStage .*rowCount=([^)]+)\)")
+    return lambda: [float(rows) for rows in row_count.findall(capsys.readouterr().out)]
+
+
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")

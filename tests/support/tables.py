@@ -88,4 +88,13 @@ ONE_DEBTOR = {
     "core_estado_servicio": [(code,) for code in (10, 20, 21, 22, 23, 24, 25, 30, 40)],
 }
 
+# Service s and record 1 share a number. The other 2,000 services and records share none.
+CROWD = ONE_DEBTOR | {
+    "master_servicio": [
+        (1, 1, "A", "s ", 40, "911"),
+        *((1, 1, "A", f"s{n}", 20, f"7{n}") for n in range(2_000)),
+    ],
+    "detalle_moroso": [(1, 1, "0911", 1, 1), *((n + 2, 1, f"8{n}", 1, 1) for n in range(2_000))],
+}
+
 MOVEMENT_KINDS = [(1, "cargo", 1), (2, "abono", -1), (3, "interés", 1), (4, "depósito", -1)]

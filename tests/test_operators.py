@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from linekeeper.operators import joins, running
+from linekeeper.operators import joins, running, sieve
 from linekeeper.operators.graph import connected_components, nearest_sources
 from linekeeper.operators.running import exact_medians, join_as_of, with_preceding
 from linekeeper.operators.typos import one_typo_apart
@@ -59,6 +59,21 @@ def test_a_bitmap_of_any_size_loses_no_match_whatever_the_key_type(strained, wor
     assert len(passed) <= 200 + most_strays
 
 
+@pytest.mark.parametrize("most_blocks, most_strays", [(1, 1_800), (1_000, 100)])
+def test_a_sieve_loses_no_match_and_no_row(strained, monkeypatch, most_blocks, most_strays):
+    monkeypatch.setattr(sieve, "MOST_BLOCKS", most_blocks)
+    rows = strained.range(2_000).withColumn("key", F.nullif(F.col("id") % 1_000, F.lit(0)))
+    wanted = sieve.Sieve(rows.where("id % 10 = 0"), ["key"])
+
+    marked = wanted.apply(rows, lambda kept: kept.withColumn("kept", F.lit(True)))
+
+    assert rows_of(marked.drop("kept")) == rows_of(rows)
+    assert marked.where("kept and id % 10 = 0").count() == 200
+    assert marked.where("kept").count() <= 200 + most_strays
+    with pytest.raises(TypeError, match="different types"):
+        wanted.keep(rows.withColumn("key", F.col("key").cast("int")))
+
+
 @pytest.mark.parametrize("longest_inlined", [0, 1_000])
 def test_code_lists_of_any_length(spark, monkeypatch, longest_inlined):
     monkeypatch.setattr(joins, "LONGEST_INLINED_LIST", longest_inlined)

@@ -14,7 +14,7 @@ from linekeeper.sources.versions import Store
 from linekeeper.streaming import actions, feed, files, live_refresh
 from linekeeper.streaming.landing import session_for_state
 from tests.support.compare import rows_of
-from tests.support.tables import ONE_DEBTOR, action, archive, delivered, report, run
+from tests.support.tables import CROWD, ONE_DEBTOR, action, archive, delivered, report, run
 
 
 @pytest.fixture
@@ -75,6 +75,26 @@ def test_a_later_batch_rewrites_only_the_rows_it_affects(spark, feed_to, tables,
         assert Store(spark, f"{out_dir}/{table}").latest().read("rows").count() == 1
 
 
+def test_a_batch_does_not_shuffle_the_rows_it_leaves_alone(strained, tables, tmp_path, shuffles):
+    static, landing = tables(**CROWD), tmp_path / "landing"
+
+    def large_shuffles_after(line_id, status, state):
+        arriving = tables(master_servicio_delta=[report(line_id, "2025-01-01", "s", status)])
+        Tables(strained, arriving).delta.write.parquet(f"{landing}/master_servicio_delta/{line_id}")
+        result = live_refresh.stream_delta_refresh(
+            strained, static, f"{tmp_path}/out", landing_dir=str(landing)
+        )
+        result.write.parquet(f"{tmp_path}/result-{line_id}")
+        assert set(rows_of(result)) == {(1, 1, state), *((n + 2, 1, 1) for n in range(2_000))}
+        assert result.count() == 2_001
+        return [rows for rows in shuffles() if rows > 200]
+
+    # Only the first batch has to look up every record's person.
+    assert large_shuffles_after(1, status=20, state=7)
+    assert large_shuffles_after(2, status=30, state=8) == []
+    assert large_shuffles_after(3, status=None, state=1) == []
+
+
 def test_a_move_counts_once_across_a_stop_and_a_fold(feed_to, tables, monkeypatch):
     monkeypatch.setattr(live_refresh, "LayeredTable", partial(LayeredTable, fold_every=2))
     static = tables(
