@@ -2,21 +2,31 @@
 
 Only the days on which a (person, phone) pair gains or loses a status group can change its records.
 Those days are worked out from the status moves, and each record folds over its own short timeline.
-The number of shuffles does not depend on the number of days.
+The number of shuffles does not depend on the number of days. Services without a report bypass them,
+and so do the numbers that only a service or only a record has.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linekeeper.functions.values import differs, total
-from linekeeper.operators.candidates import PAIR, counting_services, hits_column, in_pass
+from linekeeper.operators.candidates import (
+    PAIR,
+    counting_services,
+    hits_column,
+    in_pass,
+    phone_sieve,
+    with_service_number,
+)
 from linekeeper.operators.cascade import cascade_states, with_hits, with_number
 from linekeeper.operators.delta import MATCH_KEY
-from linekeeper.operators.services import join_reports
+from linekeeper.operators.services import join_reports, service_sieve
 from linekeeper.rules import RefreshRules
 from linekeeper.sources.schemas import ACCOUNT_KEY
+from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import Tables
 
 
@@ -27,6 +37,7 @@ def replayed_services(services: DataFrame, daily: DataFrame) -> DataFrame:
     :func:`~linekeeper.operators.services.merge_newer_statuses`, a report counts only if its
     ``reported_as_of`` is later than the service's ``status_as_of``, where services have one.
     """
+    daily = materialise(daily)
     report = F.struct("file_date", "reported_as_of", "cod_estado")
     histories = daily.groupBy(*MATCH_KEY).agg(F.sort_array(F.collect_list(report)).alias("history"))
     if "status_as_of" not in services.columns:
@@ -43,7 +54,8 @@ def replayed_services(services: DataFrame, daily: DataFrame) -> DataFrame:
         "status_as_of": F.coalesce(last["reported_as_of"], "status_as_of"),
     }
     history = F.coalesce(F.filter("history", is_newer), F.array())
-    joined = join_reports(services, histories, "left")
+    join = partial(join_reports, reports=histories, how="left")
+    joined = service_sieve(daily).apply(services, join)
     return joined.withColumn("history", history).withColumns(final)
 
 
@@ -53,15 +65,26 @@ def replayed_records(
     first_day: date | None,
     tables: Tables,
     rules: RefreshRules,
+    accounts: DataFrame | None = None,
+    settled: bool = False,
 ) -> DataFrame:
     """The records after a refresh on ``first_day`` and each later day of :func:`replayed_services`.
 
     Adds on how many days a record changed and the last of them (``n_changes``, ``last_change``).
+    ``accounts`` are as in :func:`~linekeeper.operators.candidates.counting_services`. Records are
+    ``settled`` if they were already refreshed on the services' old statuses, with these tables and
+    rules. Only the numbers of services that have moved since are then replayed.
     """
     if not rules.is_idempotent():
         raise ValueError("These passes keep changing states on unchanged services: no replay.")
-    counting = counting_services(_flows(services, first_day), tables, rules)
-    matched = with_hits(with_number(records), tables.debtors, _timelines(counting, rules))
+    numbered, services = with_number(records), with_service_number(services)
+    moved = F.exists("history", lambda entry: differs(entry["cod_estado"], "old_estado"))
+    due = phone_sieve(services.where(moved)).keep(numbered) if settled else numbered
+    # A sieve keeps all services of a number or none, so every timeline is complete.
+    flows = _flows(phone_sieve(due).keep(services), first_day)
+    timelines = materialise(_timelines(counting_services(flows, tables, rules, accounts), rules))
+    join = partial(with_hits, debtors=tables.debtors, hits=timelines)
+    matched = phone_sieve(timelines).apply(numbered, join)
 
     def refresh(so_far: Column, day: Column) -> Column:
         before = so_far["tipo_estado"]

@@ -1,13 +1,14 @@
 """The whole day as one restartable job: debts, then service statuses, then phone states."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linekeeper.functions.times import within_days
 from linekeeper.operators.booking import book_debts
+from linekeeper.operators.candidates import debtor_accounts
 from linekeeper.operators.delta_files import bad_lines
 from linekeeper.operators.intake import Intake
 from linekeeper.operators.replay import replayed_records, replayed_services
@@ -17,6 +18,7 @@ from linekeeper.sources.failure_log import FailureLog
 from linekeeper.sources.logs import days_of
 from linekeeper.sources.quarantine import append_quarantine
 from linekeeper.sources.schemas import SERVICE_KEY
+from linekeeper.sources.scratch import materialise
 from linekeeper.sources.tables import DataDir, Tables
 from linekeeper.sources.versions import Draft, Store, Version
 from linekeeper.sources.write_back import read_back, write_back
@@ -44,6 +46,7 @@ def whole_day_cycle(
     Returns every account, service and record with its value before the first day and now.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    refresher = _Refresher(tables, rules)
     with FailureLog(spark, store.root).watching("cycle"):
         pending = tables.runs.where(within_days("run_date", first_day, last_day))
         if committed := store.latest():
@@ -53,18 +56,55 @@ def whole_day_cycle(
         for start in range(0, len(days) if committed else max(len(days), 1), days_per_commit):
             runs = pending.where(F.col("run_date").isin(days[start : start + days_per_commit]))
             with store.new_version() as version:
-                _perform(Intake(runs, tables.files), version, store.latest(), tables, rules)
+                _perform(Intake(runs, tables.files), version, store.latest(), tables, refresher)
     return _before_and_after(store.latest())
 
 
+class _Refresher:
+    """Updates services and records in the successive commits of one call.
+
+    The input tables and rules hold for the whole call, so who owns which account is worked out
+    once, and only the first loaded date has to visit every record. The next call may bring other
+    tables, and starts over.
+    """
+
+    def __init__(self, tables: Tables, rules: RefreshRules) -> None:
+        self._tables, self._rules = tables, rules
+        self._settled = False
+
+    def apply(self, intake: Intake, version: Draft, previous: Version | None) -> None:
+        def current(table: str, value: str) -> DataFrame:
+            if previous:
+                return read_back(previous, table)
+            return self._tables.for_update(table).withColumn("first_value", F.col(value))
+
+        daily = intake.latest_reports(intake.loaded_runs, "run_date")
+        merged = replayed_services(
+            current("master_servicio", "cod_estado").drop("history"),
+            daily.withColumnRenamed("run_date", "file_date"),
+        )
+        services = write_back(version, "master_servicio", merged)
+        first_day = intake.loaded_runs.agg(F.min("run_date")).first()[0]
+        records = current("detalle_moroso", "tipo_estado")
+        replayed = replayed_records(
+            records, services, first_day, self._tables, self._rules, self._accounts, self._settled
+        )
+        write_back(version, "detalle_moroso", replayed.select(records.columns))
+        self._settled |= first_day is not None
+
+    @cached_property
+    def _accounts(self) -> DataFrame:
+        return materialise(debtor_accounts(self._tables, self._rules))
+
+
 def _perform(
-    intake: Intake, version: Draft, previous: Version | None, tables: Tables, rules: RefreshRules
+    intake: Intake, version: Draft, previous: Version | None, tables: Tables, refresher: _Refresher
 ) -> None:
     """Write the draft. The logs are appended to first, and take no entry twice after a stop."""
     debt_lines, _ = side_by_side(
         tables.spark,
         partial(book_debts, version, previous, intake.picks, tables),
-        partial(_refresh, intake, version, previous, tables, rules),
+        partial(refresher.apply, intake, version, previous),
     )
     out_dir = version.store.root
     ledger = intake.outcomes.union(previous.read("performed_runs")) if previous else intake.outcomes
@@ -77,26 +117,6 @@ def _perform(
     )
 
 
-def _refresh(
-    intake: Intake, version: Draft, previous: Version | None, tables: Tables, rules: RefreshRules
-) -> None:
-    def current(table: str, value: str) -> DataFrame:
-        if previous:
-            return read_back(previous, table)
-        return tables.for_update(table).withColumn("first_value", F.col(value))
-
-    daily = intake.latest_reports(intake.loaded_runs, "run_date")
-    merged = replayed_services(
-        current("master_servicio", "cod_estado").drop("history"),
-        daily.withColumnRenamed("run_date", "file_date"),
-    )
-    services = write_back(version, "master_servicio", merged)
-    first_day = intake.loaded_runs.agg(F.min("run_date")).first()[0]
-    records = current("detalle_moroso", "tipo_estado")
-    replayed = replayed_records(records, services, first_day, tables, rules)
-    write_back(version, "detalle_moroso", replayed.select(records.columns))
-
-
 def _before_and_after(version: Version) -> DataFrame:
     entities = {
         "account": (version.read("debt_balances"), "opening_cents", "balance_cents"),

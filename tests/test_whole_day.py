@@ -10,9 +10,10 @@ import pytest
 from linekeeper.plans.whole_day import whole_day_cycle
 from linekeeper.sources.failure_log import FailureLog
 from linekeeper.sources.quarantine import read_quarantine
+from linekeeper.sources.tables import Tables
 from linekeeper.sources.versions import Store
 from tests.support.compare import rows_of
-from tests.support.tables import MOVEMENT_KINDS, ONE_DEBTOR, delivered, run
+from tests.support.tables import CROWD, MOVEMENT_KINDS, ONE_DEBTOR, delivered, run
 
 
 @pytest.fixture
@@ -82,3 +83,25 @@ def test_an_older_run_that_arrives_late_undoes_nothing(spark, days, out_dir):
 
     result = whole_day_cycle(spark, late, out_dir)
     assert values(result) == [(1_000, 1_200), (2, 2), (40, None), (40, 21)]
+
+
+def test_commits_do_not_shuffle_the_rows_that_match_nothing(strained, days, tables, shuffles):
+    stored = Tables(strained, tables(**CROWD))
+    crowd = {name: stored.read(name) for name in CROWD}
+    deliveries = days(("01 06", "1|1|A|s|20", ""), ("02 06", "1|1|A|s|30", ""))
+
+    result = whole_day_cycle(strained, [crowd, deliveries], days_per_commit=1)
+
+    assert result.count() == 1 + 2 * 2_001
+    assert values(result.where("old_value != new_value")) == [(1, 8), (40, 30)]
+    assert max(shuffles()) <= 200
+
+
+def test_unmoved_services_count_from_the_first_date_that_loads(spark, days, tables):
+    services = [(1, 1, "A", "s", 20, "911"), (1, 1, "A", "t", 30, "911")]
+    stored = {"master_servicio": Tables(spark, tables(master_servicio=services)).services}
+    failed, quiet = ("01 06", "1|1|A|s|10\n1|1|A|s|10", ""), ("02 06", "1|1|A|unknown|10", "")
+
+    for later in ([], [("03 06", "1|1|A|s|22", "")]):
+        result = whole_day_cycle(spark, [stored, days(failed, quiet, *later)], days_per_commit=1)
+        assert values(result.where("entity = 'record'")) == [(2, 8)]
