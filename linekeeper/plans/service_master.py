@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linekeeper.functions.phones import service_number
@@ -140,27 +140,48 @@ def service_status_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         F.nullif(service_number("telefono"), F.lit("")).alias("phone"),
         status_changed().alias("changed"),
     )
-    # Each grain is grouped once by client and once by phone; counting those groups gives the
-    # distinct counts. The rows themselves are counted on the client side, which is never null.
-    grains = [["cod_sistema", "cod_estado"], ["cod_sistema"], ["cod_estado"], []]
-    members = [["client_system", "cod_cliente"], ["phone"]]
-    by_system, by_status = F.grouping("cod_sistema") == 0, F.grouping("cod_estado") == 0
-    grain = first_label(
-        {"both": by_system & by_status, "system": by_system, "status": by_status}, "total"
-    )
+    # Only the finest grain is grouped by client and by phone. That leaves each of them one row per
+    # system and status, and a coarser grain counts it in the first of its rows there.
+    cell, members = ["cod_sistema", "cod_estado"], [["client_system", "cod_cliente"], ["phone"]]
     groups = merged.groupingSets(
-        [[*columns, *member] for columns in grains for member in members],
-        *merged.drop("changed").columns,
-    ).agg(grain.alias("grain"), F.count("*").alias("rows"), F.count_if("changed").alias("changed"))
+        [[*cell, *member] for member in members], *merged.drop("changed").columns
+    ).agg(F.count("*").alias("rows"), F.count_if("changed").alias("changed"))
+    graded = groups.withColumn("grains", _grains("client_system", "cod_cliente", "phone")).select(
+        F.inline("grains"), "cod_cliente", "phone", "rows", "changed"
+    )
     total_even_if_empty = spark.range(1).select(F.lit("total").alias("grain"))
+    # The services themselves are counted on the client side, which is never null.
     is_client = F.col("cod_cliente").isNotNull()
     return (
-        groups.unionByName(total_even_if_empty, allowMissingColumns=True)
-        .groupBy("grain", "cod_sistema", "cod_estado")
+        graded.unionByName(total_even_if_empty, allowMissingColumns=True)
+        .groupBy("grain", *cell)
         .agg(
             total("rows", is_client).alias("n_services"),
             total("changed", is_client).alias("n_changed"),
-            F.count("cod_cliente").alias("n_clients"),
-            F.count("phone").alias("n_phones"),
+            F.count_if(F.col("is_first") & is_client).alias("n_clients"),
+            F.count_if(F.col("is_first") & F.col("phone").isNotNull()).alias("n_phones"),
         )
     )
+
+
+def _grains(*member: str) -> Column:
+    """A row's group at each grain, and whether it ``is_first`` of its ``member``'s rows there."""
+    own_rows = Window.partitionBy(F.hash(*member), *member)
+    system, status, summed = F.col("cod_sistema"), F.col("cod_estado"), F.lit(None).cast("bigint")
+
+    def place(order: Column) -> Column:
+        return F.row_number().over(own_rows.orderBy(order))
+
+    def first_with(value: Column) -> Column:
+        return place(value) == F.rank().over(own_rows.orderBy(value))
+
+    def group(grain: str, system: Column, status: Column, is_first: Column) -> Column:
+        key = system.alias("cod_sistema"), status.alias("cod_estado")
+        return F.struct(F.lit(grain).alias("grain"), *key, is_first.alias("is_first"))
+
+    return F.array(
+        group("both", system, status, F.lit(True)),
+        group("system", system, summed, first_with(system)),
+        group("status", summed, status, first_with(status)),
+        group("total", summed, summed, place(system) == 1),
+    )
