@@ -99,9 +99,11 @@ def count_hits(counting: DataFrame, rules: RefreshRules, *aggregates: Column) ->
     return counting.groupBy(*PAIR).agg(*counts, *aggregates)
 
 
-def pair_hits(services: DataFrame, tables: Tables, rules: RefreshRules) -> DataFrame:
+def pair_hits(
+    services: DataFrame, tables: Tables, rules: RefreshRules, accounts: DataFrame | None = None
+) -> DataFrame:
     """:func:`count_hits` over the :func:`counting_services`."""
-    return count_hits(counting_services(services, tables, rules), rules)
+    return count_hits(counting_services(services, tables, rules, accounts), rules)
 
 
 def list_candidates(hits: DataFrame, rules: RefreshRules) -> DataFrame:

@@ -10,11 +10,14 @@ from linekeeper.functions.times import within_days
 from linekeeper.functions.values import differs
 from linekeeper.operators.candidates import (
     PAIR,
+    account_sieve,
     count_hits,
     counting_services,
+    debtor_accounts,
     hits_column,
     in_pass,
     pair_hits,
+    phone_sieve,
     with_owners,
     with_service_number,
 )
@@ -35,14 +38,16 @@ from linekeeper.operators.delta import (
     latest_reports,
     rejected_reports,
 )
-from linekeeper.operators.joins import join_split, keep_matching
+from linekeeper.operators.joins import join_split
 from linekeeper.operators.replay import replayed_records, replayed_services
 from linekeeper.operators.services import (
     changed_services,
     merge_statuses,
+    service_sieve,
     status_changed,
     updated_master,
 )
+from linekeeper.operators.sieve import Sieve
 from linekeeper.rules import DEFAULT_RULES, RefreshRules
 from linekeeper.session import side_by_side
 from linekeeper.sources.logs import append_new, read_log
@@ -94,17 +99,19 @@ def incremental_phone_refresh(
     """
     tables = Tables(spark, data_dir)
     reports = materialise(latest_reports(tables.delta))
+    reported = service_sieve(reports).keep(tables.services)
     changed = materialise(
-        with_owners(changed_services(tables.services, reports), tables.clients)
+        with_owners(changed_services(reported, reports), tables.clients)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_changed_services"))
     )
-    numbered = with_service_number(tables.services)
-    relevant = updated_master(keep_matching(numbered, changed, ["phone"]), reports)
-    owned = with_person(phone_records(tables.records), tables.debtors, "inner")
-    checked = join_split(
-        join_split(owned, changed, PAIR), pair_hits(relevant, tables, rules), PAIR, "left"
-    ).select(
+    numbered = phone_sieve(changed).keep(phone_records(tables.records))
+    owned = with_person(numbered, tables.debtors, "inner")
+    due = materialise(join_split(owned.select("id_detalle", "tipo_estado", *PAIR), changed, PAIR))
+    relevant = materialise(phone_sieve(due).keep(with_service_number(tables.services)))
+    merged = updated_master(relevant, service_sieve(relevant).keep(reports))
+    accounts = account_sieve(relevant).keep(debtor_accounts(tables, rules))
+    checked = join_split(due, pair_hits(merged, tables, rules, accounts), PAIR, "left").select(
         "id_detalle",
         "n_changed_services",
         F.col("tipo_estado").alias("old_estado"),
@@ -113,7 +120,10 @@ def incremental_phone_refresh(
     with Store(spark, out_dir).new_version() as version:
         touched = version.write("touched_records", checked)
         updates = touched.select("id_detalle", F.col("tipo_estado").alias("new_estado"))
-        records = tables.for_update("detalle_moroso").join(updates, "id_detalle", "left")
+        records = Sieve(updates, ["id_detalle"]).apply(
+            tables.for_update("detalle_moroso"),
+            lambda stored: stored.join(updates, "id_detalle", "left"),
+        )
         updated = records.withColumn("tipo_estado", F.coalesce("new_estado", "tipo_estado"))
         write_back(version, "detalle_moroso", updated.drop("new_estado"))
     return touched

@@ -9,7 +9,7 @@ from linekeeper.plans import matching, refresh
 from linekeeper.rules import PhonePass, RefreshRules
 from linekeeper.sources.versions import Store
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import ONE_DEBTOR, report
+from tests.support.tables import CROWD, ONE_DEBTOR, report
 
 # The final state by stored state, for hits 000, 001, 010, ... 111 of passes 1, 2 and 3.
 FINAL_STATES = {
@@ -145,6 +145,21 @@ def test_incremental_refresh_leaves_untouched_records_as_stored(spark, one_line,
     assert rows_of(written) == [(1, 1, "911", 8, 1), (2, 1, "922", 1, 1), (3, 1, "911", None, 1)]
 
 
+def test_incremental_refresh_shuffles_only_what_the_delta_bears_on(
+    strained, tables, out_dir, shuffles
+):
+    accounts = {"master_cuenta": [(1, 1, "A "), *((1, 1, f"B{n}") for n in range(2_000))]}
+    delta = [report(1, "2025-01-01", "s", 30)]
+    data_dir = tables(**CROWD | accounts, master_servicio_delta=delta)
+
+    touched = refresh.incremental_phone_refresh(strained, data_dir, out_dir)
+
+    assert rows_of(touched) == [(1, 1, 1, 8)]
+    written = Store(strained, out_dir).latest().read("detalle_moroso")
+    assert rows_of(written.groupBy("tipo_estado").count()) == [(1, 2_000), (8, 1)]
+    assert max(shuffles()) <= 200
+
+
 def test_change_log_skips_a_rerun_but_takes_a_later_delta(spark, one_line, out_dir):
     first, later = (one_line(report(line_id, "2025-01-01", "s", 30)) for line_id in (1, 2))
     for data_dir in (first, first, later):
